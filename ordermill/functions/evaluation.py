@@ -1,0 +1,13 @@
+"""Control over where an expression is evaluated."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a column that the optimizer cannot inline into later filters or functions.
+
+    Pushing a filter down copies the expressions that it reads, however costly they are. It stops
+    at a generator, and this one yields exactly one row.
+    """
+    return F.explode(F.array(value))
