@@ -4,9 +4,6 @@ Spark's casts alone are too lenient for a quarantine: they read ``2024`` as a ti
 as a price. So a cell is first matched against its type's form, and only then cast.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +11,7 @@ from pyspark.sql import functions as F
 _CELL = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 _INTEGER = r"[+-]?[0-9]+"
+_DECIMAL = r"[+-]?0*[0-9]{1,38}"
 _WHOLE_NUMBER = _INTEGER + r"(?:\.0+)?"
 _PLAIN_NUMBER = _INTEGER + r"(?:\.[0-9]+)?"
 _ANY_NUMBER = r" *(?:[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN) *"
@@ -41,20 +39,14 @@ def without_carriage_return(line: Column) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """The cells of a line, still quoted. A backslash is an ordinary character."""
-    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
-
-
-def unquote(cell: Column) -> Column:
-    """A cell without its CSV quoting."""
-    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.like('"%"'), inner).otherwise(cell)
+    """The cells of a line, without their quoting. A backslash is an ordinary character."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def cell_text(cell: Column) -> Column:
-    """What a cell holds: its text without quoting, or null if there is none."""
-    return F.when(~cell.isin("", '""'), unquote(cell))
+def cell_at(cells: Column | str, index: Column | str) -> Column:
+    """The cell at an index from 0; null if it is empty or the line has no such cell."""
+    return F.nullif(F.get(cells, index), F.lit(""))
 
 
 def declared_value(cell: Column, data_type: str) -> Column:
@@ -71,37 +63,38 @@ def declared_value(cell: Column, data_type: str) -> Column:
 
 
 def is_invalid(cell: Column, value: Column) -> Column:
-    """Whether a cell holds something and yet gave no value."""
-    return value.isNull() & cell.isNotNull() & (F.trim(cell) != "")
+    """True if a cell holds something and yet gave no value."""
+    return F.isnull(value) & (F.trim(cell) != "")
 
 
 def fitting_types(cell: Column) -> Column:
     """The types that a cell fits, as bits; ``bit_and`` gives those that a whole column fits."""
 
-    def bit_if(name: str, condition: Column) -> Column:
-        return condition.cast("int") * _BIT[name]
-
-    integer_bits = [
-        bit_if("int", cell.try_cast("bigint").between(-(2**31), 2**31 - 1).eqNullSafe(True)),
-        bit_if("bigint", cell.try_cast("bigint").isNotNull()),
-        bit_if("decimal", F.length(F.ltrim(cell, F.lit("+-0"))) <= 38),
-        F.lit(_BIT["double"]),
-    ]
-    time_bits = bit_if("date", F.length(cell) == len("YYYY-MM-DD")) + _BIT["timestamp"]
-    narrower_bits = (
-        F.when(_has_form(cell, _INTEGER), reduce(add, integer_bits))
-        .when(_has_form(cell, _ANY_NUMBER), _BIT["double"])
-        .when(_timestamp(cell).isNotNull(), time_bits)
-        .when(_has_form(cell, "(?i)true|false"), _BIT["boolean"])
-        .otherwise(0)
+    def bits(*names: str) -> int:
+        return sum(_BIT[name] for name in (*names, "string"))
+
+    whole = cell.try_cast("bigint")
+    integer_bits = (
+        F.when(whole.between(-(2**31), 2**31 - 1), bits("int", "bigint", "decimal", "double"))
+        .when(F.isnotnull(whole), bits("bigint", "decimal", "double"))
+        .when(_has_form(cell, _DECIMAL), bits("decimal", "double"))
+        .otherwise(bits("double"))
+    )
+    is_date = F.length(cell) == len("YYYY-MM-DD")
+    time_bits = F.when(is_date, bits("date", "timestamp")).otherwise(bits("timestamp"))
+    return (
+        F.when(_has_form(cell, _INTEGER), integer_bits)
+        .when(_has_form(cell, _ANY_NUMBER), bits("double"))
+        .when(F.isnotnull(_timestamp(cell)), time_bits)
+        .when(_has_form(cell, "(?i)true|false"), bits("boolean"))
+        .when(F.isnotnull(cell), bits())
     )
-    return F.when(cell.isNotNull(), narrower_bits + _BIT["string"])
 
 
 def narrowest_type(bits: Column) -> Column:
     """The name of the first type in ``bits``; ``string`` for a column without values."""
-    fitting = [F.when(bits.bitwiseAND(bit) != 0, name) for name, bit in _BIT.items()]
-    return F.coalesce(*fitting, F.lit("string"))
+    lowest_bit_no = F.bit_count(bits.bitwiseXOR(bits - 1))
+    return F.coalesce(F.elt(lowest_bit_no, *map(F.lit, TYPE_LADDER)), F.lit("string"))
 
 
 def inferred_value(cell: Column, type_name: str) -> Column:
@@ -113,6 +106,11 @@ def _has_form(text: Column, form: str) -> Column:
     return text.rlike(rf"\A(?:{form})\z")
 
 
+def _unquote(cell: Column) -> Column:
+    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.like('"%"'), inner).otherwise(cell)
+
+
 def _timestamp(text: Column) -> Column:
     with_zone = (
         F.when(_has_form(text, _DATE + _TIME + _ZONE), text)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from ordermill.entities import ORDER_ITEMS
 from ordermill.functions.calendar import utc_day
+from ordermill.operators.batch_keys import BatchKeys
 from ordermill.operators.joins import join_groups, weighted_join
 from ordermill.operators.ordered import first_per_group
 from ordermill.plans import marts
@@ -83,11 +84,15 @@ class IncrementalMostSold(StoredQuantities):
         distribution_centers: DataFrame,
     ) -> None:
         """Add the load's matches. An item leaves the all-null group when its stock row arrives."""
+        if self._mart.has(load_no):
+            return
         key = "inventory_item_id"
         lookup = inventory_lookup(inventory_items, "product_id", "center_id")
         new_items = self._items.write(load_no, units_per_inventory_item(order_items))
         new_stock = self._stock.write(load_no, lookup)
-        old_items, old_stock = self._items.read(load_no), self._stock.read(load_no)
+        touched = BatchKeys(new_items.select(key).union(new_stock.select(key)), [key])
+        old_items = self._items.read(load_no, touched.narrow)
+        old_stock = self._stock.read(load_no, touched.narrow)
 
         arriving = weighted_join(new_items, old_stock.unionByName(new_stock), key, "left")
         matched_late = weighted_join(old_items, new_stock, key)
@@ -116,16 +121,16 @@ class StoredSummaries:
 
     def add(self, batch_no: int, units: DataFrame, products: DataFrame) -> None:
         """Upsert the orders of these units."""
-        line = ["order_id", "product_id"]
-        counted = self._lines.read(batch_no).where(F.col("unique_products") == 1)
-        counted = counted.select(*line, F.lit(0).alias("again"))
-        lines = join_groups(marts.order_lines(units, products), counted, line, "left")
-        lines = lines.withColumn("unique_products", F.coalesce("again", "unique_products"))
+        line, lines = ["order_id", "product_id"], marts.order_lines(units, products)
 
         def summarise(parts: DataFrame) -> DataFrame:
             return marts.add_summaries(parts).withColumn("last_load_no", F.lit(batch_no))
 
-        self._orders.merge(batch_no, summarise(self._lines.write(batch_no, lines)), summarise)
+        lines = self._lines.write(batch_no, lines)
+        earlier = self._lines.read(batch_no, BatchKeys(lines, line).select)
+        counted_before = earlier.select(*line).distinct().withColumn("unique_products", F.lit(-1))
+        changes = summarise(lines.unionByName(counted_before, allowMissingColumns=True))
+        self._orders.merge(batch_no, changes, summarise)
 
     def read(self) -> DataFrame:
         """The summary as it stands; ``last_load_no`` is the last batch that added to an order."""
@@ -146,10 +151,15 @@ class IncrementalOrderSummary(StoredSummaries):
         self, load_no: int, order_items: DataFrame, inventory_items: DataFrame, products: DataFrame
     ) -> None:
         """Add the matches of which this load brings the item, the inventory row or both."""
+        if self._orders.has(load_no):
+            return
+        key = "inventory_item_id"
         new_items = self._items.write(load_no, order_items)
         new_stock = self._stock.write(load_no, inventory_lookup(inventory_items, "product_id"))
-        arriving = match_items(new_items, self._stock.read(load_no + 1))
-        matched_late = match_items(self._items.read(load_no), new_stock)
+        touched = BatchKeys(new_items.select(key).union(new_stock.select(key)), [key])
+        old_stock = self._stock.read(load_no, touched.narrow)
+        arriving = match_items(new_items, old_stock.unionByName(new_stock))
+        matched_late = match_items(self._items.read(load_no, touched.narrow), new_stock)
         self.add(load_no, arriving.unionByName(matched_late), products)
 
 
@@ -167,11 +177,11 @@ class DailySales:
         per_order = order_items.groupBy(utc_day("created_at").alias("sale_date"), "order_id").agg(
             F.count("*").alias("units"), F.sum("sale_price").alias("revenue")
         )
-        touched = self._orders.write(load_no, per_order).select("sale_date").distinct()
+        new = self._orders.write(load_no, per_order)
         # The broadcast has at most one row per calendar day.
-        orders = self._orders.read(load_no + 1)
-        orders = join_groups(orders, F.broadcast(touched), ["sale_date"], "left_semi")
-        days = orders.groupBy("sale_date").agg(
+        touched = F.broadcast(new.select("sale_date").distinct())
+        earlier = join_groups(self._orders.read(load_no), touched, ["sale_date"], "left_semi")
+        days = earlier.unionByName(new).groupBy("sale_date").agg(
             F.sum("units").alias("units"),
             F.count_distinct("order_id").alias("order_count"),
             money_total("revenue").alias("revenue"),

@@ -7,7 +7,7 @@ and the join multiplies the ``units`` weight of a row instead of emitting the ro
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key counts as heavy if a sample of this share holds it this often. That finds a key with 600
@@ -54,15 +54,15 @@ def weighted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inne
     return rows.join(lookup, key, how).withColumn("units", units).drop("copies")
 
 
-def left_join_rows(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """A left join that emits every combination, also if the lookup has heavy keys.
+def left_join_rows(rows: DataFrame, lookup: DataFrame, key: str, condition: Column) -> DataFrame:
+    """A left join that emits every combination, also if the lookup's ``key`` has heavy values.
 
     Spark cannot split the right side of a left join, but it can split both sides of an inner one.
     """
     if not has_heavy_keys(lookup, key):
-        return rows.join(lookup, key, "left")
-    unmatched = rows.join(fold_copies(lookup.select(key), key), key, "left_anti")
-    return rows.join(lookup, key).unionByName(unmatched, allowMissingColumns=True)
+        return rows.join(lookup, condition, "left")
+    unmatched = rows.join(fold_copies(lookup, key), condition, "left_anti")
+    return rows.join(lookup, condition).unionByName(unmatched, allowMissingColumns=True)
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -4,38 +4,42 @@ Few sites travel with the plan, so the points are not shuffled at all. Many site
 equi-join on grid cells, which grow until every point has a site that is provably the nearest.
 """
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from math import pi
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermill.functions import geo
 from ordermill.storage import materialize
 
 # The most sites that are collected and put into the plan.
-FEW_SITES = 256
+FEW_SITES = 128
 
 
 @dataclass(frozen=True)
 class Metric:
-    """A distance between places, and a grid in which near places fall into near cells.
+    """A distance between places that grows with the straight line between their ``axes``.
 
-    Places that lie over ``width`` apart on any axis must be further apart than ``reach(width)``.
-    No two places are as far apart as ``reach(extent)``.
+    Places that lie over ``width`` apart on any axis are further apart than ``reach(width)``, and no
+    two are as far apart as ``reach(extent)``. If computing the axes rounds, squared lengths within
+    the relative ``tie_margin`` count as equal.
     """
 
     distance: Callable[[Column, Column], Column]
     axes: Callable[[Column], list[Column]]
     reach: Callable[[float], float]
     extent: float
+    tie_margin: float = 0.0
 
 
 GREAT_CIRCLE = Metric(
-    geo.great_circle_km, geo.space_coordinates_km, float, extent=1.01 * pi * geo.EARTH_RADIUS_KM
+    geo.great_circle_km,
+    geo.space_coordinates_km,
+    lambda width: width,
+    extent=4 * geo.EARTH_RADIUS_KM,
+    tie_margin=1e-11,
 )
 FLAT_DEGREES = Metric(
     geo.squared_degrees,
@@ -60,17 +64,15 @@ def nearest_site(
 
     Points and sites have a unique ``id`` and a ``place``. Without sites there are no rows.
     """
-    first = sites.select("id", "place").take(few_sites + 1)
+    first = sites.select("id", "place.*", *metric.axes(F.col("place"))).take(few_sites + 1)
+    if not first:
+        nothing = {"distance": F.lit(None).cast("double"), "site_id": F.lit(None).cast("bigint")}
+        return points.limit(0).withColumns(nothing)
     if len(first) > few_sites:
         found = _search_grid(points, sites, metric)
     else:
-        listed = F.from_json(
-            F.lit(json.dumps([site.asDict(recursive=True) for site in first])),
-            "array<struct<id: bigint, place: struct<latitude: double, longitude: double>>>",
-        )
-        options = F.transform(listed, lambda site: _option(metric, site))
-        found = points.where(F.lit(bool(first))).withColumn("nearest", F.array_min(options))
-    return found.select(*points.columns, F.inline(F.array("nearest")))
+        found = _search_list(points, sorted(first), metric)
+    return found.select(*points.columns, "nearest.*")
 
 
 def _option(metric: Metric, site: Column) -> Column:
@@ -78,6 +80,24 @@ def _option(metric: Metric, site: Column) -> Column:
     return F.struct(distance.alias("distance"), site["id"].alias("site_id"))
 
 
+def _search_list(points: DataFrame, sites: list[Row], metric: Metric) -> DataFrame:
+    """Compare each point with all the sites, which ascend by id, in one compiled expression."""
+    axes = {f"_axis_{no}": axis for no, axis in enumerate(metric.axes(F.col("place")))}
+    listed, squares = [], []
+    for no, (site_id, latitude, longitude, *position) in enumerate(sites):
+        place = f"named_struct('latitude', {latitude!r}D, 'longitude', {longitude!r}D)"
+        listed.append(f"named_struct('id', {site_id}L, 'place', {place})")
+        square = " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(axes, position))
+        squares.append(f"({square}) * {1 + no * metric.tie_margin!r}D")
+    least_at = "int(array_position(_squares, array_min(_squares)))"
+    return (
+        points.withColumns({name: F.zeroifnull(axis) for name, axis in axes.items()})
+        .withColumn("_squares", F.expr(f"array({', '.join(squares)})"))
+        .withColumn("_site", F.expr(f"element_at(array({', '.join(listed)}), {least_at})"))
+        .withColumn("nearest", _option(metric, F.col("_site")))
+    )
+
+
 def _search_grid(points: DataFrame, sites: DataFrame, metric: Metric) -> DataFrame:
     sites = materialize(sites.select(F.struct("id", "place").alias("site")), "sites")
     width = metric.extent / (16 * sites.count() ** 0.5)

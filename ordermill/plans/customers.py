@@ -24,26 +24,28 @@ def customer_summary(
     a second one counts them. So a guest account with a third of all rows burdens no single task.
     """
     units = with_products(sold_units(order_items, inventory_items, "product_id"), products)
-    listed = ("order_id", "product_id", "day")
+    no_id = F.lit(None).cast("bigint")
+    listings = F.stack(F.lit(3), "order_id", no_id, no_id, "product_id", no_id, no_id)
+    # The third listing, by day, also carries the figures that are added up.
+    by_day = F.isnull("order") & F.isnull("product")
+    moment = F.when(by_day, F.col("created_at"))
     facts = (
-        units.withColumn("day", F.unix_date(utc_day("created_at")))
-        .groupingSets([("user_id", name) for name in listed], "user_id", *listed)
+        units.select("*", listings.alias("order", "product"))
+        .groupBy("user_id", "order", "product", F.unix_date(utc_day(moment)).alias("day"))
         .agg(
-            F.sum("units").alias("units"),
-            F.sum(amount()).alias("amount"),
-            F.min("created_at").alias("earliest"),
-            F.max("created_at").alias("latest"),
+            F.sum(F.when(by_day, F.col("units"))).alias("units"),
+            F.sum(F.when(by_day, amount())).alias("amount"),
+            F.min(moment).alias("earliest"),
+            F.max(moment).alias("latest"),
         )
     )
-    # Every unit has a product, so the rows by product count each unit once.
-    by_product = F.isnotnull("product_id")
     return (
         facts.groupBy("user_id")
         .agg(
-            F.count("order_id").alias("total_orders"),
-            F.sum(F.when(by_product, F.col("units"))).alias("total_items"),
-            money_total(F.when(by_product, F.col("amount"))).alias("total_amount"),
-            F.count("product_id").alias("unique_products"),
+            F.count("order").alias("total_orders"),
+            F.sum("units").alias("total_items"),
+            money_total("amount").alias("total_amount"),
+            F.count("product").alias("unique_products"),
             F.min("earliest").alias("first_order_date"),
             F.max("latest").alias("last_order_date"),
             # At most one entry per calendar day.

@@ -33,17 +33,17 @@ def csv_type_inference(files: DataFrame) -> DataFrame:
     records = split_records(headed, cells.split_cells(F.col("header")).alias("heads"), header=True)
     # The header line is read as a record without cells, so a file without records has columns too.
     record_cells = F.when(F.col("line_no") > 1, cells.split_cells(F.col("line")))
-    fitting = F.bit_and(cells.fitting_types(F.col("cell")))
     return (
         records.withColumn("cells", record_cells)
-        .select("file_name", "cells", F.posexplode("heads").alias("position", "head"))
-        .withColumn("cell", cells.cell_text(F.get("cells", "position")))
-        .groupBy("file_name", "position", "head")
-        .agg(cells.narrowest_type(fitting).alias("inferred_type"))
+        .select("file_name", "cells", F.posexplode("heads").alias("position", "column_name"))
+        .withColumn("cell", cells.cell_at("cells", "position"))
+        .withColumn("fits", cells.fitting_types(F.col("cell")))
+        .groupBy("file_name", "position", "column_name")
+        .agg(cells.narrowest_type(F.bit_and("fits")).alias("inferred_type"))
         .select(
             "file_name",
             (F.col("position") + 1).alias("column_no"),
-            cells.unquote(F.col("head")).alias("column_name"),
+            "column_name",
             "inferred_type",
         )
     )

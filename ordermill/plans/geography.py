@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import midnight
-from ordermill.functions.evaluation import computed_once
 from ordermill.functions.geo import great_circle_km
+from ordermill.operators.evaluation import with_computed
 from ordermill.operators.joins import splittable
 from ordermill.operators.nearest import FLAT_DEGREES, GREAT_CIRCLE, nearest_site, pin_sites
 from ordermill.operators.transport import cheapest_flows
@@ -112,7 +112,7 @@ def stock_transfer_plan(
         "senders.place",
         lambda start: F.transform("receivers.place", lambda end: great_circle_km(start, end)),
     )
-    problems = problems.withColumn("distances", computed_once(F.flatten(distances)))
+    problems = with_computed(problems, "distances", F.flatten(distances))
     flows = cheapest_flows(F.col("senders.units"), F.col("receivers.units"), F.col("distances"))
     sender, receiver = F.get("senders", "sender"), F.get("receivers", "receiver")
     return problems.select("*", F.inline(flows)).select(

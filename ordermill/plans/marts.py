@@ -142,11 +142,11 @@ def order_item_detail(
         utc_month("created_at").alias("order_month"),
     )
     stock = inventory_rows(inventory_items, "product_id", "center_id")
-    stock = stock.toDF("inventory_item_id", "product_key", "center_key")
+    stock = stock.toDF("unit", "product_key", "center_key")
     catalogue = product_rows(products, "product_name", "category")
     centers = center_rows(distribution_centers, "distribution_center")
     return (
-        left_join_rows(items, stock, "inventory_item_id")
+        left_join_rows(items, stock, "unit", F.col("inventory_item_id") == F.col("unit"))
         .join(catalogue, F.col("product_key") == F.col("product_id"), "left")
         .join(centers, F.col("center_key") == F.col("center_id"), "left")
         .select(*items.columns, *catalogue.columns, *centers.columns)

@@ -19,8 +19,8 @@ RECOMMENDATIONS = 10
 MIN_CONFIDENCE = 0.02
 # Added to A's baskets, so that a rule from a handful of orders weighs less.
 _DOUBT_BASKETS = 10
-# Votes are added as decimals, so that scores and ties do not depend on the order of the rows.
-_VOTE = "decimal(12,11)"
+# Votes are added as whole numbers, so that scores and ties do not depend on the order of the rows.
+_FULL_VOTE = 10**12
 _RANKS_PER_ROW = 10_000
 
 
@@ -42,7 +42,7 @@ def product_recommendations(
         .select("user_id", "order_id", "product_id"),
         "purchases",
     )
-    bought = purchases.select("user_id", "product_id").distinct()
+    bought = materialize(purchases.select("user_id", "product_id").distinct(), "bought")
     votes = (
         _rule_votes(purchases, bought)
         .unionByName(_popularity_votes(bought, count))
@@ -55,7 +55,7 @@ def product_recommendations(
         .where("is_new")
     )
     best = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], count)
-    return best.select("user_id", "place", "product_id", F.col("score").cast("double"))
+    return best.select("user_id", "place", "product_id", (F.col("score") / _FULL_VOTE).alias("score"))
 
 
 def _rule_votes(purchases: DataFrame, bought: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def _rule_votes(purchases: DataFrame, bought: DataFrame) -> DataFrame:
         counted_pairs(basket_members(purchases), PAIR_MIN_BASKETS)
         .select("basket_count", both_ways.alias("owned", "product_id", "baskets"))
         .where(together >= baskets * MIN_CONFIDENCE)
-        .withColumn("vote", (together / (baskets + _DOUBT_BASKETS)).cast(_VOTE))
+        .withColumn("vote", F.ceil(together / (baskets + _DOUBT_BASKETS) * _FULL_VOTE))
     )
     return bought.toDF("user_id", "owned").join(rules, "owned").select("user_id", "product_id", "vote")
 
@@ -77,19 +77,23 @@ def _popularity_votes(bought: DataFrame, count: int) -> DataFrame:
     buyers = bought.groupBy("product_id").count()
     customers = bought.agg(F.count_distinct("user_id")).scalar()
     ranked = with_running(buyers, [], [F.desc("count"), "product_id"], rank=(F.sum, F.lit(1)))
-    ranked = ranked.withColumn("vote", (F.col("count") / customers).cast(_VOTE))
-    # A guest account needs nearly all ranks, so they are listed in stretches that spread over tasks.
-    stretches = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))
+    ranked = ranked.withColumn("vote", F.ceil(F.col("count") / customers * _FULL_VOTE))
+    depths = bought.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
     ranks = F.explode(F.sequence("start", F.least("depth", F.col("start") + _RANKS_PER_ROW - 1)))
-    return (
-        bought.groupBy("user_id")
-        .agg((F.count("*") + count).alias("depth"))
-        .withColumn("start", stretches)
-        .repartition("user_id", "start")
+
+    # Everyone needs the first ranks, so that stretch is broadcast. A guest account needs nearly all
+    # the others too, and its stretches are spread over the tasks.
+    first_ranks = F.broadcast(ranked.where(F.col("rank") <= _RANKS_PER_ROW))
+    first = depths.withColumn("start", F.lit(1)).withColumn("rank", ranks).join(first_ranks, "rank")
+    further_starts = F.sequence(F.lit(_RANKS_PER_ROW + 1), "depth", F.lit(_RANKS_PER_ROW))
+    further = (
+        depths.where(F.col("depth") > _RANKS_PER_ROW)
+        .withColumn("start", F.explode(further_starts))
+        .repartition(bought.sparkSession.sparkContext.defaultParallelism, "user_id", "start")
         .withColumn("rank", ranks)
         .join(ranked, "rank")
-        .select("user_id", "product_id", "vote")
     )
+    return first.unionByName(further).select("user_id", "product_id", "vote")
 
 
 def run_product_recommendations(spark: SparkSession, folder: str) -> DataFrame:

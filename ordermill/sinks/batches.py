@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ordermill.errors import OrdermillError
+from ordermill.operators.batch_keys import BatchKeys
 from ordermill.operators.joins import join_groups
 from ordermill.operators.ordered import first_per_group
 from ordermill.sinks.lake import FINISHED_MARKER, write_marked
-from ordermill.storage import glob, materialize
+from ordermill.storage import glob, materialize, scratch_scope
 
 # A keyed table is written whole after this many batches, which bounds what a reader must merge.
 SNAPSHOT_EVERY = 16
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class AppendTable:
     """A table to which each batch adds rows."""
@@ -45,10 +48,23 @@ class AppendTable:
             self._store("batch", batch_no, rows)
         return self._scan([self._path("batch", batch_no)]).drop("_batch")
 
-    def read(self, before: float = inf) -> DataFrame:
-        """The table as it stands, or as it stood before some batch."""
-        paths = [self._path("batch", no) for no in self._finished("batch") if no < before]
-        return self._scan(paths).drop("_batch")
+    def read(self, before: float = inf, narrow: Step | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before some batch.
+
+        ``narrow`` filters the stored rows first. It is not called while there are none.
+        """
+        paths = self._live_paths(before)
+        return self._assemble(paths, narrow if narrow and paths else _unchanged).drop("_batch")
+
+    def _assemble(self, paths: list[str], narrow: Step) -> DataFrame:
+        return narrow(self._scan(paths))
+
+    def _live_paths(self, before: float) -> list[str]:
+        """The latest snapshot, if there is one, and the batches after it."""
+        snapshots = [no for no in self._finished("snapshot") if no < before][-1:]
+        after = max(snapshots, default=-1)
+        batches = [self._path("batch", no) for no in self._finished("batch") if after < no < before]
+        return [self._path("snapshot", no) for no in snapshots] + batches
 
     def _store(self, kind: str, batch_no: int, rows: DataFrame) -> None:
         declared = [F.col(field.name).cast(field.dataType) for field in self._schema]
@@ -84,9 +100,7 @@ class KeyedTable(AppendTable):
             self._store("snapshot", batch_no, self.read(batch_no + 1))
         return stored
 
-    def merge(
-        self, batch_no: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, batch_no: int, changes: DataFrame, combine: Step) -> None:
         """Upsert ``changes``, which have one key each.
 
         ``combine`` gets the changes together with the stored rows of their keys, and must return
@@ -94,30 +108,27 @@ class KeyedTable(AppendTable):
         """
         if self.has(batch_no):
             return
-        if self._live_paths(batch_no):
-            changes = materialize(changes, "changes")
-            changes = combine(self.lookup(changes, batch_no).unionByName(changes))
-        self.write(batch_no, changes)
-
-    def read(self, before: float = inf) -> DataFrame:
-        """The table as it stands, or as it stood before some batch."""
-        paths = self._live_paths(before)
-        return self._newest(self._scan(paths), len(paths))
+        with scratch_scope(self._spark):
+            if self._live_paths(batch_no):
+                changes = materialize(changes, "changes")
+                changes = combine(self.lookup(changes, batch_no).unionByName(changes))
+            self.write(batch_no, changes)
 
     def lookup(self, wanted: DataFrame, before: float = inf) -> DataFrame:
         """The part of :meth:`read` whose keys occur in ``wanted``."""
-        paths = self._live_paths(before)
-        found = join_groups(self._scan(paths), wanted.select(*self._keys), self._keys, "left_semi")
-        return self._newest(found, len(paths))
-
-    def _newest(self, versions: DataFrame, most_per_key: int) -> DataFrame:
-        if most_per_key > 1:
-            versions = first_per_group(versions, self._keys, [F.desc("_batch")])
-        return versions.drop("_batch")
-
-    def _live_paths(self, before: float) -> list[str]:
-        """The latest snapshot, if there is one, and the batches after it."""
-        snapshots = [no for no in self._finished("snapshot") if no < before][-1:]
-        after = max(snapshots, default=-1)
-        batches = [self._path("batch", no) for no in self._finished("batch") if after < no < before]
-        return [self._path("snapshot", no) for no in snapshots] + batches
+        return self.read(before, BatchKeys(wanted, self._keys).select)
+
+    def _assemble(self, paths: list[str], narrow: Step) -> DataFrame:
+        """The newest row of each key. The oldest part, which is the largest, is only filtered."""
+        oldest = narrow(self._scan(paths[:1]))
+        if len(paths) < 2:
+            return oldest
+        newer = narrow(self._scan(paths[1:]))
+        unchanged = join_groups(oldest, newer.select(*self._keys), self._keys, "left_anti")
+        if len(paths) > 2:
+            newer = first_per_group(newer, self._keys, [F.desc("_batch")])
+        return unchanged.unionByName(newer)
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows

@@ -44,8 +44,7 @@ class CsvExport:
         """The sound records with all columns. Each further column gets a type that fits every cell."""
         records, names, value = self._sound_records(), self._names(), F.col("value")
         further = [name for name in names if name not in self.entity.required]
-        fits = [cells.narrowest_type(F.bit_and(cells.fitting_types(value[n]))) for n in further]
-        inferred = dict(zip(further, records.agg(*fits).first())) if further else {}
+        inferred = _inferred_types(records, further) if further else {}
         columns = [
             cells.inferred_value(value[name], inferred[name]) if name in inferred else value[name]
             for name in names
@@ -100,7 +99,11 @@ def parse_export(lines: DataFrame, files: DataFrame, entity: Entity) -> CsvExpor
     """Parse the lines of those checked ``files`` that are usable. Other lines are passed over."""
     usable = files.where((F.col("entity") == entity.name) & F.isnull("unusable"))
     usable = usable.withColumn("names", _told_apart(F.col("names")))
-    types = {name: entity.required.get(name, "string") for name in _column_names(usable, entity)}
+    names, size_bytes = _names_and_size(usable, entity)
+    types = {name: entity.required.get(name, "string") for name in names}
+    # Spark gives a task only a few dozen files, however small; each task would write one more.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    lines = lines.coalesce(1 + max(size_bytes // 2**26, min(size_bytes // 2**19, cores - 1)))
     layouts = usable.select("file_name", "header", column_positions(list(types)))
     records = lines.where(F.col("line") != "").join(layouts, "file_name")
     invalid = F.when(F.col("line") == F.col("header"), "*").otherwise(F.col("invalid_columns"))
@@ -109,6 +112,13 @@ def parse_export(lines: DataFrame, files: DataFrame, entity: Entity) -> CsvExpor
     return CsvExport(entity, materialize(parsed, entity.name))
 
 
+def _inferred_types(records: DataFrame, names: list[str]) -> dict[str, str]:
+    stacked = records.select(F.posexplode(F.array(*(F.col("value")[name] for name in names))))
+    fitted = stacked.withColumn("fits", cells.fitting_types(F.col("col")))
+    narrowest = fitted.groupBy("pos").agg(cells.narrowest_type(F.bit_and("fits")))
+    return {names[no]: type_name for no, type_name in narrowest.collect()}
+
+
 def _told_apart(names: Column) -> Column:
     """Header names in which an empty or repeated one ends in its position, as ``_c2`` does."""
     return F.transform(
@@ -119,13 +129,13 @@ def _told_apart(names: Column) -> Column:
     )
 
 
-def _column_names(usable: DataFrame, entity: Entity) -> list[str]:
-    """The names of all headers, each once, by its earliest position."""
-    placed = usable.select(F.posexplode("names").alias("position", "name"))
-    earliest = placed.groupBy("name").agg(F.min("position").alias("position"))
+def _names_and_size(usable: DataFrame, entity: Entity) -> tuple[list[str], int]:
+    """All header names by their earliest position, and the bytes under the most widespread one."""
+    placed = usable.select("size_bytes", F.posexplode("names").alias("position", "name"))
+    earliest = placed.groupBy("name").agg(F.min("position").alias("position"), F.sum("size_bytes"))
     found = earliest.orderBy("position", "name").take(MAX_COLUMNS + 1)
     if not found:
         raise MissingInputError(f"{entity.name} has no usable CSV file")
     if len(found) > MAX_COLUMNS:
         raise OrdermillError(f"the headers of {entity.name} name over {MAX_COLUMNS} columns")
-    return [row["name"] for row in found]
+    return [name for name, _, _ in found], max(size for _, _, size in found)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ordermill.entities import LANDED, Entity
 from ordermill.functions import cells
-from ordermill.functions.evaluation import computed_once
 from ordermill.functions.text import plain_label
+from ordermill.operators.evaluation import with_computed
 from ordermill.settings import DRIVE_FOLDER, FILE_PREFIX
 from ordermill.sources.drive import select_files
 
@@ -52,7 +52,7 @@ def check_headers(files: DataFrame, entities: Sequence[Entity]) -> DataFrame:
         )
     )
     header_cells = cells.split_cells(F.ltrim("header", F.lit("\N{BYTE ORDER MARK}")))
-    names = F.transform(header_cells, lambda cell: plain_label(cells.unquote(cell)))
+    names = F.transform(header_cells, plain_label)
     found = F.filter("names", lambda name: F.array_contains("required", name))
     unusable = (
         F.when(F.isnull("header"), "unreadable")
@@ -65,8 +65,9 @@ def check_headers(files: DataFrame, entities: Sequence[Entity]) -> DataFrame:
 
 
 def column_positions(columns: Sequence[str]) -> Column:
-    """``positions``: where each column first stands in a file's ``names``, from 1; 0 if nowhere."""
-    return F.array(*(F.array_position("names", name) for name in columns)).alias("positions")
+    """``positions``: where each column first stands in a file's ``names``, from 0, or else -1."""
+    found = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name) - 1)
+    return found.cast("array<int>").alias("positions")
 
 
 def split_records(files: DataFrame, *carried: Column | str, header: bool = False) -> DataFrame:
@@ -100,15 +101,17 @@ def parse_records(records: DataFrame, entity: Entity, types: Mapping[str, str])
     Adds the structs ``text`` and ``value`` with a field per column, and ``invalid_columns``: the
     required columns whose cell is invalid, joined by commas, or null for a sound record.
     """
-    position = {name: F.col("positions")[no].cast("int") - 1 for no, name in enumerate(types)}
-    texts = [cells.cell_text(F.get("cells", position[name])).alias(name) for name in types]
-    text, value = F.col("text"), F.col("value")
+    positions = F.col("positions")
+    texts = [cells.cell_at("cells", F.get(positions, no)).alias(name) for no, name in enumerate(types)]
+    text = {name: F.col("text")[name] for name in types}
     values = [cells.declared_value(text[name], types[name]).alias(name) for name in types]
-    invalid = [F.when(cells.is_invalid(text[name], value[name]), name) for name in entity.required]
+    invalid = [
+        F.when(cells.is_invalid(text[name], F.col("value")[name]), name) for name in entity.required
+    ]
     return (
         records.withColumn("cells", cells.split_cells(F.col("line")))
-        .withColumn("text", F.struct(*texts))
-        .withColumn("value", computed_once(F.struct(*values)))
+        .transform(with_computed, "text", F.struct(*texts))
+        .transform(with_computed, "value", F.struct(*values))
         .withColumn("invalid_columns", F.nullif(F.concat_ws(",", *invalid), F.lit("")))
         .drop("cells", "positions")
     )

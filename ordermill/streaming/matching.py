@@ -5,84 +5,82 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import MICROS_PER_HOUR
 from ordermill.jobs.common import Job
-from ordermill.operators.joins import fold_heavy_copies
+from ordermill.operators.joins import left_join_rows, splittable
 from ordermill.sinks.batches import AppendTable
 from ordermill.streaming.runner import run_stream, stream_export
 
 MATCH_WITHIN_HOURS = 30 * 24
 
-_ITEM = ["item_id", "order_id", "inventory_item_id", "exported_at"]
-_STOCK = ["stock_id", "stock_exported_at", "product_id", "center_id"]
+# Both streams in one shape. `unit` is the inventory id, `moment` the export time in microseconds.
+_ARRIVALS = """is_item boolean, unit bigint, moment bigint,
+    item_id bigint, order_id bigint, product_id bigint, center_id bigint"""
+_RESULTS = """item_id bigint, order_id bigint, inventory_item_id bigint, exported_at timestamp,
+    product_id bigint, center_id bigint, matched boolean, item_came_first boolean"""
 
 
 class ItemMatches:
     """Order items with the inventory rows of their id that were exported near them in time.
 
     A match is settled, and stored, in the batch that brings its second row. An item without one
-    stays open, since its inventory row may still come; a reader sees it as unmatched until then.
+    is stored as open, since its inventory row may still come, and reads as unmatched until then.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_hours: int) -> None:
-        item = "item_id bigint, order_id bigint, inventory_item_id bigint, exported_at timestamp"
-        place = "product_id bigint, center_id bigint"
-        stock = f"stock_id bigint, stock_exported_at timestamp, {place}"
-        self._arrivals = AppendTable(spark, f"{folder}/arrivals", f"{item}, {stock}")
-        self._matches = AppendTable(spark, f"{folder}/matches", f"{item}, {place}, was_open boolean")
-        self._opened = AppendTable(spark, f"{folder}/opened", item)
+        self._arrivals = AppendTable(spark, f"{folder}/arrivals", _ARRIVALS)
+        self._results = AppendTable(spark, f"{folder}/results", _RESULTS)
         self._reach = within_hours * MICROS_PER_HOUR
 
     def apply(self, batch_no: int, arrivals: DataFrame) -> None:
         """Take a batch in which each row is either an item or an inventory row."""
         new = self._arrivals.write(batch_no, arrivals)
-        old = self._within_reach(self._arrivals.read(batch_no), new)
+        old = self._arrivals.read(batch_no, lambda earlier: self._within_reach(earlier, new))
         (new_items, new_stock), (old_items, old_stock) = _sides(new), _sides(old)
-        apart = F.abs(F.unix_micros("exported_at") - F.unix_micros("stock_exported_at"))
-        match = (F.col("inventory_item_id") == F.col("stock_id")) & (apart <= self._reach)
-
-        stock = old_stock.unionByName(new_stock)
-        at_once = new_items.join(stock, match).withColumn("was_open", F.lit(False))
-        later = old_items.join(new_stock, match).withColumn("was_open", F.lit(True))
-        self._matches.write(batch_no, at_once.unionByName(later))
-        stock_times = fold_heavy_copies(stock.select("stock_id", "stock_exported_at"), "stock_id")
-        self._opened.write(batch_no, new_items.join(stock_times, match, "left_anti"))
+        apart = F.abs(F.unix_micros("exported_at") - F.col("moment"))
+        match = (F.col("inventory_item_id") == F.col("unit")) & (apart <= self._reach)
+        arriving = left_join_rows(new_items, old_stock.unionByName(new_stock), "unit", match)
+        awaited = old_items.join(new_stock, match).withColumn("item_came_first", F.lit(True))
+        results = arriving.unionByName(awaited, allowMissingColumns=True)
+        self._results.write(batch_no, results.withColumn("matched", F.isnotnull("unit")))
 
     def read(self) -> DataFrame:
         """One row per match, and one per item that has none so far."""
-        matches = self._matches.read()
+        results = self._results.read()
         # Whether an item matches depends on these two columns alone.
         deciding = ["inventory_item_id", "exported_at"]
-        closed = matches.where("was_open").select(*deciding).distinct()
-        still_open = self._opened.read().join(closed, deciding, "left_anti")
-        return (
-            matches.drop("was_open")
-            .withColumn("matched", F.lit(True))
-            .unionByName(still_open.withColumn("matched", F.lit(False)), allowMissingColumns=True)
+        closed = results.where("item_came_first").select(*deciding).distinct()
+        unmatched = results.where("NOT matched").join(
+            splittable(closed, "inventory_item_id"), deciding, "left_anti"
         )
+        return results.where("matched").unionByName(unmatched).drop("item_came_first")
 
     def _within_reach(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
-        """The earlier rows that lie near enough in time to match a new one."""
-        moment = F.unix_micros(F.coalesce("exported_at", "stock_exported_at"))
-        first, last = new.agg(F.min(moment), F.max(moment)).first()
-        return earlier.where(moment.between(F.lit(first) - self._reach, F.lit(last) + self._reach))
+        """The earlier rows that lie near enough in time to match a new one; others are not read."""
+        first, last = new.agg(F.min("moment") - self._reach, F.max("moment") + self._reach).first()
+        return earlier.where(F.col("moment").between(first, last))
 
 
 def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    items = arrivals.where(F.isnotnull("exported_at")).select(*_ITEM)
-    return items, arrivals.where(F.isnotnull("stock_exported_at")).select(*_STOCK)
+    items = arrivals.where("is_item").selectExpr(
+        "item_id", "order_id", "unit AS inventory_item_id", "timestamp_micros(moment) AS exported_at"
+    )
+    return items, arrivals.where("NOT is_item").select("unit", "moment", "product_id", "center_id")
 
 
 def stream_item_inventory_match(job: Job, within_hours: int = MATCH_WITHIN_HOURS) -> DataFrame:
-    """Attach product and center to streaming order items; returns the stored :class:`ItemMatches`."""
-    items, stock = (
-        stream_export(job, name).where(F.isnotnull("exported_at"))
-        for name in ("order_items", "inventory_items")
+    """Attach product and center to streaming order items; returns the stored matches."""
+
+    def arrivals(name: str, *columns: str) -> DataFrame:
+        timed = stream_export(job, name).where(F.isnotnull("exported_at"))
+        return timed.selectExpr("unix_micros(exported_at) AS moment", *columns)
+
+    items = arrivals(
+        "order_items", "true AS is_item", "inventory_item_id AS unit", "id AS item_id", "order_id"
     )
-    items = items.select("id", *_ITEM[1:]).toDF(*_ITEM)
-    stock = stock.select("id", "exported_at", "product_id", "product_distribution_center_id")
+    center = "product_distribution_center_id AS center_id"
+    stock = arrivals("inventory_items", "false AS is_item", "id AS unit", "product_id", center)
     folder = job.state_path("streams/item_matches")
     matches = ItemMatches(job.spark, folder, within_hours)
-    arrivals = items.unionByName(stock.toDF(*_STOCK), allowMissingColumns=True)
-    run_stream(job, arrivals, folder, matches.apply)
+    run_stream(job, items.unionByName(stock, allowMissingColumns=True), folder, matches.apply)
     return matches.read()
 
 
