@@ -24,13 +24,15 @@ def customer_summary(
     a second one counts them. So a guest account with a third of all rows burdens no single task.
     """
     units = with_products(sold_units(order_items, inventory_items, "product_id"), products)
-    no_id = F.lit(None).cast("bigint")
-    listings = F.stack(F.lit(3), "order_id", no_id, no_id, "product_id", no_id, no_id)
-    # The third listing, by day, also carries the figures that are added up.
-    by_day = F.isnull("order") & F.isnull("product")
+    # Every unit is listed by its order, by its product and by its day. The last listing also
+    # carries the figures that are added up.
+    listings = F.expr(
+        "stack(3, order_id, NULL, false, NULL, product_id, false, NULL, NULL, true)"
+    ).alias("order", "product", "by_day")
+    by_day = F.col("by_day")
     moment = F.when(by_day, F.col("created_at"))
     facts = (
-        units.select("*", listings.alias("order", "product"))
+        units.select("*", listings)
         .groupBy("user_id", "order", "product", F.unix_date(utc_day(moment)).alias("day"))
         .agg(
             F.sum(F.when(by_day, F.col("units"))).alias("units"),
@@ -61,7 +63,7 @@ def _longest_step(ascending: Column) -> Column:
 
 
 def cohort_retention(order_items: DataFrame) -> DataFrame:
-    """Customers by the month of their first order: how many buy in each later month, and for what."""
+    """Customers by the month of their first order: how many buy in each month, and for what."""
     user_months = (
         order_items.where(F.isnotnull("user_id") & F.isnotnull("created_at"))
         .groupBy("user_id", utc_month("created_at").alias("month"))
