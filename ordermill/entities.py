@@ -28,6 +28,11 @@ class Entity:
         """The type of every declared column."""
         return {**self.required, **self.optional}
 
+    @property
+    def required_ddl(self) -> str:
+        """The required columns as the text of a schema."""
+        return ", ".join(f"{name} {data_type}" for name, data_type in self.required.items())
+
 
 ORDER_ITEMS = Entity(
     "order_items",

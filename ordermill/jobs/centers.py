@@ -21,17 +21,18 @@ SQL_TYPES = {
 
 
 def append_centers(job: Job) -> int:
-    """Create the table if it is absent and append the export; returns the number of new rows.
+    """Create DISTRIBUTION_CENTERS with fixed types if it is absent, and append the export.
 
     Earlier rows stay, so a second run adds every center again. A row that the table's types
-    cannot hold goes to the quarantine instead of being cut to fit.
+    cannot hold goes to the quarantine instead of being cut to fit. Returns the number of new rows.
     """
     not_finite = [float("nan"), float("inf"), float("-inf")]
+    latitude, longitude = F.col("latitude"), F.col("longitude")
     rules = {
         "unfit_id": F.isnull(F.col("id").try_cast("int")),
         "missing_name": F.isnull("name"),
         "long_name": F.length("name") > NAME_LENGTH,
-        "unfit_coordinate": F.col("latitude").isin(not_finite) | F.col("longitude").isin(not_finite),
+        "unfit_coordinate": latitude.isin(not_finite) | longitude.isin(not_finite),
     }
     judged = with_reasons(job.read("distribution_centers").select(*SQL_TYPES), rules)
     job.set_aside("distribution_centers_rows", judged.where(F.col("reasons") != ""))

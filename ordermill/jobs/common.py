@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
 from enum import StrEnum
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,9 @@ from ordermill.errors import IncompleteRunError, MissingInputError
 from ordermill.settings import Drive, Lake, Settings, Source, sources_in
 from ordermill.sinks.warehouse import Warehouse, open_quarantine, open_warehouse
 from ordermill.sources import csv_folder
+from ordermill.sources.csv_folder import Columns, CsvExport
 from ordermill.sources.tables import read_table
-from ordermill.storage import materialize, work_folder
+from ordermill.storage import is_file, materialize, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +55,8 @@ class Job:
         self.quarantine: Warehouse = open_quarantine(spark, settings)
 
     @classmethod
-    def trial(cls, spark: SparkSession, folder: str, **settings) -> "Job":
-        """A job on a folder of Parquet exports that writes only to a new part of the work folder."""
+    def trial(cls, spark: SparkSession, folder: str, **settings: object) -> Self:
+        """A job on a folder of Parquet exports. It writes only to a new part of the work folder."""
         root = work_folder(spark, "trial")
         defaults = {
             "warehouse": Lake(f"{root}/warehouse", "SHOP"),
@@ -69,35 +71,45 @@ class Job:
         """Where the job of this name keeps what must last between its runs."""
         return f"{self.settings.state_folder}/{name}"
 
-    def read(self, name: str, all_columns: bool = False) -> DataFrame:
-        """An export from its configured source.
+    def read(self, name: str, columns: Columns = Columns.DECLARED) -> DataFrame:
+        """An export from its configured source, with its declared types.
 
-        Of CSV files, only the declared columns are typed, unless ``all_columns`` are wanted.
+        ``columns`` matters for CSV files only; of a table, Spark itself reads just what is used.
         """
-        source, entity = self.settings.source(name), entity_named(name)
-        if source.format != "csv":
-            return read_table(self.spark, source, entity)
-        pattern = source.pattern or csv_folder.file_pattern(entity)
-        lines = csv_folder.read_lines(self.spark, source.location, pattern)
-        files = materialize(csv_folder.find_headers(lines, entity), "headers")
-        unusable = report_files(files, "unusable")
-        if unusable and not source.skip_unusable:
-            raise MissingInputError(f"{unusable} files of {name} lack or repeat a needed column")
-        export = csv_folder.parse_export(lines, files, entity)
-        self.set_aside(f"{name}_records", export.rejected_records())
-        return export.whole_rows() if all_columns else export.declared_rows()
-
-    def read_all(self, names: Sequence[str]) -> list[DataFrame]:
+        source = self.settings.source(name)
+        if source.format == "csv":
+            return self._read_csv(name, source, columns).typed_rows()
+        return read_table(self.spark, source, entity_named(name))
+
+    def read_raw(self, name: str) -> DataFrame:
+        """An export with all its columns and values; see :meth:`CsvExport.raw_rows`."""
+        source = self.settings.source(name)
+        if source.format == "csv":
+            return self._read_csv(name, source, Columns.ALL).raw_rows()
+        return self.read(name)
+
+    def read_all(
+        self, names: Sequence[str], columns: Columns = Columns.DECLARED
+    ) -> list[DataFrame]:
         """Several exports. The settings of all are checked before the first is read."""
         for name in names:
             self.settings.source(name)
-        return [self.read(name) for name in names]
+        return self.in_parallel(lambda name: self.read(name, columns), names)
+
+    def parse_csv(
+        self, name: str, lines: DataFrame, files: DataFrame, columns: Columns
+    ) -> CsvExport:
+        """Parse the lines of an export's checked files, and quarantine the rejected records."""
+        export = csv_folder.parse_export(lines, files, entity_named(name), columns)
+        self.set_aside(rejected_records_table(name), export.rejected_records())
+        return export
 
     def publish(self, table: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
         """Replace a warehouse table, log its schema and first rows by ``order``, and return it."""
         stored = self.warehouse.replace(table, rows, self.settings.batch_size(table))
         first = (stored.orderBy(*order) if order else stored).limit(PREVIEW_ROWS)
-        lines = [line for (line,) in first.select(F.to_json(F.struct("*"))).collect()]
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        lines = [line for (line,) in first.select(as_json).collect()]
         log.info("stored %s (%s)\n%s", table, stored.schema.toDDL(), "\n".join(lines))
         return stored
 
@@ -105,7 +117,7 @@ class Job:
         """Replace a quarantine table, report its size, and return it."""
         stored = self.quarantine.replace(table, rejected)
         if count := stored.count():
-            log.warning("%d rows are in the quarantine %s/%s", count, self.quarantine.address, table)
+            log.warning("%d rows quarantined in %s/%s", count, self.quarantine.address, table)
         return stored
 
     def in_parallel[T, R](self, work: Callable[[T], R], items: Sequence[T]) -> list[R]:
@@ -117,13 +129,28 @@ class Job:
             ]
         return [task.result() for task in tasks]
 
+    def _read_csv(self, name: str, source: Source, columns: Columns) -> CsvExport:
+        entity = entity_named(name)
+        usual = "*" if is_file(self.spark, source.location) else csv_folder.file_pattern(entity)
+        lines = csv_folder.read_lines(self.spark, source.location, source.pattern or usual)
+        files = materialize(csv_folder.find_headers(lines, entity), "headers")
+        unusable = report_files(files, "unusable")
+        if unusable and not source.skip_unusable:
+            raise MissingInputError(f"{unusable} files of {name} lack or repeat a needed column")
+        return self.parse_csv(name, lines, files, columns)
+
+
+def rejected_records_table(name: str) -> str:
+    """The quarantine table for the CSV records of an export."""
+    return f"{name}_records"
+
 
 def report_files(files: DataFrame, problem: str) -> int:
-    """Log how many files have each value of the ``problem`` column; returns their total."""
+    """Log how many files have each kind of value in the ``problem`` column; returns their total."""
     troubled = files.where(F.isnotnull(problem)).groupBy(F.substring_index(problem, ":", 1))
-    kinds = troubled.agg(F.count("*"), F.min("file_name")).collect()
-    for kind, count, example in kinds:
-        log.warning("%d files left out (%s), such as %s", count, kind, example)
+    kinds = troubled.agg(F.count("*"), F.min(F.struct("file_name", problem))).collect()
+    for _, count, (file_name, reason) in kinds:
+        log.warning("%d files left out, such as %s (%s)", count, file_name, reason)
     return sum(count for _, count, _ in kinds)
 
 

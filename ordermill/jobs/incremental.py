@@ -109,6 +109,6 @@ def run_order_summary_incremental(spark: SparkSession, folder: str) -> DataFrame
 
 
 def run_daily_sales_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily sales of ``folder`` after a first load and a backfill, which ``rewritten`` shows."""
+    """The daily sales of ``folder`` after a first load and a backfill of ``rewritten`` days."""
     days = backfill_daily_sales(Job.trial(spark, folder), TWO_LOADS).read()
     return days.withColumn("rewritten", F.col("last_load_no") > 1).drop("last_load_no")

@@ -1,6 +1,7 @@
 """Jobs on the shared drive: fetching its files, and reading or quarantining their records."""
 
 import logging
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from ordermill.entities import LANDED, ORDER_ITEMS, PRODUCTS, Entity
 from ordermill.functions.cells import is_invalid
 from ordermill.jobs.common import Job, report_files
+from ordermill.settings import Source
 from ordermill.sources import csv_records
+from ordermill.sources.csv_folder import file_pattern
 from ordermill.sources.drive import copy_files, read_drive, select_files
 from ordermill.storage import materialize
 
@@ -24,12 +27,24 @@ def fetch_files(job: Job) -> DataFrame:
     """
     drive = job.settings.required("drive")
     files = select_files(read_drive(job.spark, drive), drive.folder, drive.prefix)
-    labelled = csv_records.label_files(files, LANDED, drive.prefix)
+    labelled = csv_records.label_files(files, job.settings.landed_entities, drive.prefix)
     manifest = materialize(copy_files(labelled, drive.source_folder), "manifest")
     report_files(manifest, "error")
     return manifest
 
 
+def on_fetched_files(job: Job) -> Job:
+    """Fetch, and return a job that takes its exports from the usable files in the source folder."""
+    fetch_files(job)
+    drive = job.settings.drive
+    files = Source("csv", drive.source_folder, skip_unusable=True)
+    sources = {
+        entity.name: replace(files, pattern=file_pattern(entity, drive.prefix))
+        for entity in job.settings.landed_entities
+    }
+    return Job(job.spark, replace(job.settings, sources=sources))
+
+
 def landed_files(job: Job) -> DataFrame:
     """The drive's entity files, with their content and their checked headers."""
     drive = job.settings.required("drive")
@@ -49,7 +64,10 @@ def read_landed(job: Job, entity: Entity, with_optional: bool = False) -> DataFr
 
 
 def quarantine_landed(job: Job) -> DataFrame:
-    """Replace each entity's quarantine by its rejected lines; returns a row per invalid cell."""
+    """Replace each entity's quarantine by the lines on the drive that have an invalid cell.
+
+    Returns one row per invalid cell, with its file, line and column.
+    """
     files = landed_files(job)
 
     def invalid_cells(entity: Entity) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from ordermill.entities import ORDER_ITEMS
 from ordermill.functions.calendar import utc_day
 from ordermill.operators.batch_keys import BatchKeys
-from ordermill.operators.joins import join_groups, weighted_join
+from ordermill.operators.joins import weighted_join
 from ordermill.operators.ordered import first_per_group
 from ordermill.plans import marts
 from ordermill.plans.sold_units import (
@@ -71,8 +71,9 @@ class IncrementalMostSold(StoredQuantities):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        items = "inventory_item_id bigint, units bigint"
         stock = "inventory_item_id bigint, product_id bigint, center_id bigint, copies bigint"
-        self._items = AppendTable(spark, f"{folder}/items", "inventory_item_id bigint, units bigint")
+        self._items = AppendTable(spark, f"{folder}/items", items)
         self._stock = AppendTable(spark, f"{folder}/stock", stock)
 
     def apply(
@@ -142,9 +143,8 @@ class IncrementalOrderSummary(StoredSummaries):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        items = ", ".join(f"{name} {data_type}" for name, data_type in ORDER_ITEMS.required.items())
         stock = "inventory_item_id bigint, product_id bigint, copies bigint"
-        self._items = AppendTable(spark, f"{folder}/items", items)
+        self._items = AppendTable(spark, f"{folder}/items", ORDER_ITEMS.required_ddl)
         self._stock = AppendTable(spark, f"{folder}/stock", stock)
 
     def apply(
@@ -178,10 +178,9 @@ class DailySales:
             F.count("*").alias("units"), F.sum("sale_price").alias("revenue")
         )
         new = self._orders.write(load_no, per_order)
-        # The broadcast has at most one row per calendar day.
-        touched = F.broadcast(new.select("sale_date").distinct())
-        earlier = join_groups(self._orders.read(load_no), touched, ["sale_date"], "left_semi")
-        days = earlier.unionByName(new).groupBy("sale_date").agg(
+        touched = BatchKeys(new.select("sale_date").distinct(), ["sale_date"])
+        orders = self._orders.read(load_no, touched.select).unionByName(new)
+        days = orders.groupBy("sale_date").agg(
             F.sum("units").alias("units"),
             F.count_distinct("order_id").alias("order_count"),
             money_total("revenue").alias("revenue"),

@@ -4,14 +4,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill.entities import ENTITIES
 from ordermill.jobs.common import Job
+from ordermill.jobs.landing import on_fetched_files
 from ordermill.operators.ordered import first_rows
 from ordermill.plans import marts
 from ordermill.plans.sold_units import sold_units
 from ordermill.sinks.csv_export import read_numbered_csv, write_sorted_csv
+from ordermill.sources.csv_folder import Columns
+from ordermill.sources.tables import required_columns
 
 
 @dataclass(frozen=True)
@@ -22,15 +24,18 @@ class Mart:
     inputs: Sequence[str]
     plan: Callable[..., DataFrame]
     preview_order: Callable[[], list[Column | str]] = list
+    columns: Columns = Columns.REQUIRED
 
 
 MOST_SOLD_PRODUCTS = Mart(
     "MOST_SOLD_PRODUCTS", marts.MOST_SOLD_INPUTS, marts.most_sold_products, marts.most_sold_order
 )
 ORDER_SUMMARY = Mart(
-    "ORDER_SUMMARY", marts.ORDER_SUMMARY_INPUTS, marts.order_summary, lambda: [F.asc("order_id")]
+    "ORDER_SUMMARY", marts.ORDER_SUMMARY_INPUTS, marts.order_summary, lambda: ["order_id"]
+)
+ORDER_ITEM_DETAIL = Mart(
+    "ORDER_ITEM_DETAIL", marts.MOST_SOLD_INPUTS, marts.order_item_detail, columns=Columns.DECLARED
 )
-ORDER_ITEM_DETAIL = Mart("ORDER_ITEM_DETAIL", marts.MOST_SOLD_INPUTS, marts.order_item_detail)
 
 
 def publish_mart(job: Job, mart: Mart, exports: Sequence[DataFrame] | None = None) -> DataFrame:
@@ -40,17 +45,37 @@ def publish_mart(job: Job, mart: Mart, exports: Sequence[DataFrame] | None = Non
     """
     capped = [
         first_rows(export, list(ENTITIES[name].required), job.settings.mart_caps.get(name))
-        for name, export in zip(mart.inputs, exports or job.read_all(mart.inputs))
+        for name, export in zip(mart.inputs, exports or job.read_all(mart.inputs, mart.columns))
     ]
-    return job.publish(mart.table, mart.plan(*capped), mart.preview_order())
+    with required_columns(mart.table):
+        rows = mart.plan(*capped)
+    return job.publish(mart.table, rows, mart.preview_order())
+
+
+def publish_most_sold_products(job: Job) -> DataFrame:
+    """Replace MOST_SOLD_PRODUCTS: units sold per product and distribution center."""
+    return publish_mart(job, MOST_SOLD_PRODUCTS)
+
+
+def publish_order_summary(job: Job) -> DataFrame:
+    """Replace ORDER_SUMMARY: items, amount, products and dates of each order."""
+    return publish_mart(job, ORDER_SUMMARY)
+
+
+def publish_order_item_detail(job: Job) -> DataFrame:
+    """Replace ORDER_ITEM_DETAIL: every sold unit with its product and distribution center."""
+    return publish_mart(job, ORDER_ITEM_DETAIL)
 
 
 def export_order_summary(job: Job) -> DataFrame:
-    """Replace the CSV export of the order summary; returns its records with their positions."""
+    """Replace the export of the order summary: CSV files that ascend by order.
+
+    Returns the exported records with their positions.
+    """
     folder = f"{job.settings.required('outgoing_folder')}/order_summary"
-    order_items, inventory_items, products = job.read_all(marts.ORDER_SUMMARY_INPUTS)
+    items, stock, products = job.read_all(ORDER_SUMMARY.inputs, ORDER_SUMMARY.columns)
     # The amount stays a decimal here: a large double would be written with an exponent.
-    lines = marts.order_lines(sold_units(order_items, inventory_items, "product_id"), products)
+    lines = marts.order_lines(sold_units(items, stock, "product_id"), products)
     summary = marts.add_summaries(lines)
     write_sorted_csv(summary, "order_id", folder)
     return marts.with_double_amount(read_numbered_csv(job.spark, folder, summary.schema))
@@ -58,17 +83,27 @@ def export_order_summary(job: Job) -> DataFrame:
 
 def run_most_sold_products(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the most sold products of the exports in ``folder``."""
-    return publish_mart(Job.trial(spark, folder), MOST_SOLD_PRODUCTS)
+    return publish_most_sold_products(Job.trial(spark, folder))
 
 
 def run_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the order summary of the exports in ``folder``."""
-    return publish_mart(Job.trial(spark, folder), ORDER_SUMMARY)
+    return publish_order_summary(Job.trial(spark, folder))
+
+
+def run_landed_most_sold_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the most sold products of the CSV files on the drive listed in ``folder``."""
+    return publish_most_sold_products(on_fetched_files(Job.trial(spark, folder)))
+
+
+def run_landed_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the order summary of the CSV files on the drive listed in ``folder``."""
+    return publish_order_summary(on_fetched_files(Job.trial(spark, folder)))
 
 
 def run_order_item_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the order item detail of the exports in ``folder``."""
-    return publish_mart(Job.trial(spark, folder), ORDER_ITEM_DETAIL)
+    return publish_order_item_detail(Job.trial(spark, folder))
 
 
 def run_order_summary_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,12 +16,15 @@ SMALL_RAW_CAPS = {"inventory_items": 500_000, "order_items": 100_000}
 
 
 def load_raw_tables(job: Job) -> list[Outcome]:
-    """Replace the table of every route. One that fails does not stop the others, but the run."""
+    """Replace the raw table of every route by a copy of its export.
+
+    A table that fails does not stop the others, but fails the run.
+    """
     for route in job.settings.routes:
         job.settings.source(route.source)
 
     def load(route: Route) -> Outcome:
-        return attempt(route.table, lambda: copy_export(job, route, job.read(route.source, True)))
+        return attempt(route.table, lambda: copy_export(job, route, job.read_raw(route.source)))
 
     return conclude(job.in_parallel(load, job.settings.routes))
 

@@ -6,24 +6,32 @@ only the tables that were not finished and those whose files or settings changed
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.entities import ENTITIES, LANDED
+from ordermill.entities import entity_named
 from ordermill.errors import IncompleteRunError, MissingInputError
-from ordermill.jobs.common import Job, Outcome, Status, attempt, conclude, report_files
+from ordermill.jobs.common import (
+    Job,
+    Outcome,
+    Status,
+    attempt,
+    conclude,
+    rejected_records_table,
+    report_files,
+)
 from ordermill.jobs.landing import fetch_files
 from ordermill.jobs.marts import MOST_SOLD_PRODUCTS, ORDER_SUMMARY, Mart, publish_mart
 from ordermill.jobs.raw_load import copy_export
 from ordermill.plans.sold_units import money_total
 from ordermill.settings import Route
 from ordermill.sinks.lake import write_marked
-from ordermill.sources import csv_folder
+from ordermill.sources.csv_folder import Columns, CsvExport, file_pattern, read_lines
 from ordermill.sources.csv_records import check_headers
 from ordermill.storage import read_note, scratch_scope, write_note
 
@@ -40,32 +48,57 @@ CONTROL_COLUMNS = {
 
 
 def refresh_warehouse(job: Job) -> list[Outcome]:
-    """Bring all tables up to date. If any is left unfinished, fail once the others are done."""
+    """Fetch the drive's files, then bring the raw tables and both marts up to date.
+
+    Tables whose files have not changed are kept. If any table is left unfinished, the run fails
+    once the others are done.
+    """
     with scratch_scope(job.spark):
         run = _Refresh(job, fetch_files(job))
         outcomes = job.in_parallel(run.raw_table, job.settings.routes)
         return conclude(outcomes + [run.mart(mart) for mart in MARTS])
 
 
+def refresh_available(job: Job) -> list[Outcome]:
+    """:func:`refresh_warehouse` for a caller to whom a missing input is no failure."""
+    try:
+        return refresh_warehouse(job)
+    except IncompleteRunError as error:
+        if any(outcome.status is Status.FAILED for outcome in error.outcomes):
+            raise
+        return error.outcomes
+
+
 def control_totals(job: Job, tables: Sequence[str]) -> DataFrame:
     """For each of these stored tables: its rows, its rejected records and its control total."""
-    sources = {route.table: route.source for route in job.settings.routes}
-
-    def totals(table: str) -> DataFrame:
-        rejected = F.lit(0).cast("bigint")
-        if table in sources:
-            rejected = job.quarantine.read(f"{sources[table]}_records").agg(F.count("*")).scalar()
-        control = F.col(CONTROL_COLUMNS[table]) if table in CONTROL_COLUMNS else F.lit(None)
-        counted = job.warehouse.read(table).agg(
-            F.count("*").alias("row_count"),
-            money_total(control.cast("decimal(38,2)")).alias("control_total"),
+    no_value = F.lit(None)
+
+    def marked(rows: DataFrame, name: Column, stored: bool | None, control: Column) -> DataFrame:
+        return rows.select(
+            name.alias("table_name"),
+            F.lit(stored).cast("boolean").alias("stored"),
+            control.cast("decimal(38,2)").alias("control"),
         )
-        name = F.lit(table).alias("table_name")
-        return counted.select(name, "row_count", rejected.alias("rejected_count"), "control_total")
 
-    schema = "table_name string, row_count bigint, rejected_count bigint, control_total double"
-    no_tables = job.spark.createDataFrame([], schema).limit(0)
-    return reduce(DataFrame.unionByName, map(totals, tables), no_tables)
+    # A row that is neither stored nor rejected keeps an empty table in the result.
+    every_name = F.explode(F.lit(list(tables)).cast("array<string>"))
+    parts = [marked(job.spark.range(0, 1, 1, 1), every_name, None, no_value)]
+    for table in tables:
+        control = F.col(CONTROL_COLUMNS[table]) if table in CONTROL_COLUMNS else no_value
+        parts.append(marked(job.warehouse.read(table), F.lit(table), True, control))
+    for route in job.settings.routes:
+        if route.table in tables:
+            rejected = job.quarantine.read(rejected_records_table(route.source))
+            parts.append(marked(rejected, F.lit(route.table), False, no_value))
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("table_name")
+        .agg(
+            F.count_if("stored").alias("row_count"),
+            F.count_if(~F.col("stored")).alias("rejected_count"),
+            money_total("control").alias("control_total"),
+        )
+    )
 
 
 class _Refresh:
@@ -74,7 +107,7 @@ class _Refresh:
     def __init__(self, job: Job, manifest: DataFrame) -> None:
         self._job = job
         self._files_path = job.state_path(f"refresh/files/{uuid4().hex}")
-        files = check_headers(manifest.where(F.isnotnull("entity")), LANDED)
+        files = check_headers(manifest.where(F.isnotnull("entity")), job.settings.landed_entities)
         files = files.withColumn("unusable", F.coalesce("unusable", "error"))
         self._files = write_marked(files, self._files_path)
         report_files(self._files, "unusable")
@@ -82,28 +115,31 @@ class _Refresh:
         digest = F.sum(F.xxhash64("file_name", "sha256").cast("decimal(38,0)")).cast("string")
         usable = self._files.where(F.isnull("unusable"))
         self._digests = dict(usable.groupBy("entity").agg(digest).collect())
-        self._exports: dict[str, csv_folder.CsvExport] = {}
+        self._exports: dict[str, CsvExport] = {}
         self._locks = {name: Lock() for name in self._digests}
 
     def raw_table(self, route: Route) -> Outcome:
         """Bring a raw table up to date."""
 
         def store() -> None:
-            copy_export(self._job, route, self._export(route.source).whole_rows())
+            copy_export(self._job, route, self._export(route.source).raw_rows())
 
-        return attempt(route.table, lambda: self._update(route.table, {route.source: route.cap}, store))
+        caps = {route.source: route.cap}
+        return attempt(route.table, lambda: self._update(route.table, caps, store))
 
     def mart(self, mart: Mart) -> Outcome:
         """Bring a mart up to date. It is built from the files, not from the raw tables."""
 
         def store() -> None:
-            publish_mart(self._job, mart, [self._export(n).declared_rows() for n in mart.inputs])
+            publish_mart(self._job, mart, [self._export(name).typed_rows() for name in mart.inputs])
 
         caps = {name: self._job.settings.mart_caps.get(name) for name in mart.inputs}
         return attempt(mart.table, lambda: self._update(mart.table, caps, store))
 
-    def _update(self, table: str, caps: dict[str, int | None], store: Callable[[], None]) -> Status:
-        """Store the table from the inputs in ``caps``, unless the ledger shows that this is done."""
+    def _update(
+        self, table: str, caps: Mapping[str, int | None], store: Callable[[], None]
+    ) -> Status:
+        """Store the table from the inputs in ``caps``, unless the ledger shows that it is done."""
         if missing := [name for name in caps if name not in self._digests]:
             raise MissingInputError(f"no usable file of {', '.join(missing)}")
         spark, warehouse = self._job.spark, self._job.warehouse
@@ -111,7 +147,8 @@ class _Refresh:
         inputs = {name: {"files": self._digests[name], "cap": cap} for name, cap in caps.items()}
 
         def state() -> dict:
-            return {"inputs": inputs, "warehouse": warehouse.address, "rows": warehouse.row_count(table)}
+            rows = warehouse.row_count(table)
+            return {"inputs": inputs, "warehouse": warehouse.address, "rows": rows}
 
         recorded = _parse_entry(read_note(spark, ledger)).get("finished")
         if recorded and recorded == state():
@@ -122,15 +159,13 @@ class _Refresh:
         write_note(spark, ledger, json.dumps({"file_list": self._files_path, "finished": state()}))
         return Status.WRITTEN
 
-    def _export(self, name: str) -> csv_folder.CsvExport:
+    def _export(self, name: str) -> CsvExport:
         with self._locks[name]:
             if name not in self._exports:
-                drive, entity = self._job.settings.drive, ENTITIES[name]
-                pattern = csv_folder.file_pattern(entity, drive.prefix)
-                lines = csv_folder.read_lines(self._job.spark, drive.source_folder, pattern)
-                export = csv_folder.parse_export(lines, self._files, entity)
-                self._job.set_aside(f"{name}_records", export.rejected_records())
-                self._exports[name] = export
+                drive = self._job.settings.drive
+                pattern = file_pattern(entity_named(name), drive.prefix)
+                lines = read_lines(self._job.spark, drive.source_folder, pattern)
+                self._exports[name] = self._job.parse_csv(name, lines, self._files, Columns.ALL)
         return self._exports[name]
 
 
@@ -145,10 +180,5 @@ def _parse_entry(text: str | None) -> dict:
 def run_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh from the drive listed in ``folder``; the control totals of the tables it allows."""
     job = Job.trial(spark, folder)
-    try:
-        outcomes = refresh_warehouse(job)
-    except IncompleteRunError as error:
-        outcomes = error.outcomes
-        if any(outcome.status is Status.FAILED for outcome in outcomes):
-            raise
-    return control_totals(job, [outcome.table for outcome in outcomes if not outcome.error])
+    stored = [outcome.table for outcome in refresh_available(job) if not outcome.error]
+    return control_totals(job, stored)

@@ -7,21 +7,23 @@ from ordermill.jobs.common import Job
 from ordermill.operators.joins import splittable
 from ordermill.plans.marts import ORDER_SUMMARY_INPUTS
 from ordermill.plans.sold_units import sold_units, with_products
+from ordermill.sources.csv_folder import Columns
 
 _LOTS = 2**32
 
 
 def extract_sample(job: Job) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Store the chosen orders' items, the inventory rows they name and the products those name.
+    """Store a sample of whole orders, with the inventory rows and products that they need.
 
     An order's lot is a hash of the seed and its id, so the choice needs no shuffle, is the same in
     any row order, and stays the same when other orders are added.
     """
-    order_items, inventory_items, products = job.read_all(ORDER_SUMMARY_INPUTS)
+    order_items, inventory_items, products = job.read_all(ORDER_SUMMARY_INPUTS, Columns.ALL)
     lot = F.pmod(F.xxhash64(F.lit(job.settings.sample_seed), "order_id"), F.lit(_LOTS))
     is_chosen = F.isnotnull("order_id") & (lot < job.settings.sample_share * _LOTS)
     items = job.publish("SAMPLE_ORDER_ITEMS", order_items.where(is_chosen))
-    stock = job.publish("SAMPLE_INVENTORY_ITEMS", _named(inventory_items, items, "inventory_item_id"))
+    needed_stock = _named(inventory_items, items, "inventory_item_id")
+    stock = job.publish("SAMPLE_INVENTORY_ITEMS", needed_stock)
     return items, stock, job.publish("SAMPLE_PRODUCTS", _named(products, stock, "product_id"))
 
 
@@ -50,5 +52,5 @@ def _named(table: DataFrame, referrers: DataFrame, key: str) -> DataFrame:
 
 
 def run_order_sample_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Extract a sample of the orders in ``folder``, and say what each chosen order brought along."""
+    """Extract a sample of the orders in ``folder``, and say what each one brought along."""
     return rows_reached(*extract_sample(Job.trial(spark, folder)))

@@ -1,9 +1,4 @@
--- include: sources/landed_cells
-, sound AS (SELECT * FROM typed_records WHERE NOT is_rejected)
-, order_items AS (SELECT * FROM sound WHERE entity = 'order_items')
-, inventory_items AS (SELECT * FROM sound WHERE entity = 'inventory_items')
-, products AS (SELECT * FROM sound WHERE entity = 'products')
-, distribution_centers AS (SELECT * FROM sound WHERE entity = 'distribution_centers')
+-- include: sources/landed_exports
 , arrived AS (
     SELECT DISTINCT entity FROM entity_files JOIN headers USING (file_name) WHERE is_usable
 )

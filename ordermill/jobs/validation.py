@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.entities import ORDER_ITEMS
 from ordermill.jobs.common import Job
 from ordermill.plans.validation import order_item_rules, with_reasons
+from ordermill.sources.csv_folder import Columns
 
 log = logging.getLogger(__name__)
 
@@ -16,9 +17,12 @@ QUARANTINE_TABLE = "order_items_rows"
 
 
 def validate_order_items(job: Job) -> DataFrame:
-    """Store the passing rows in the warehouse and the others in the quarantine; returns those."""
+    """Split the order items into CLEAN_ORDER_ITEMS and a quarantine.
+
+    Returns the quarantined rows, with the rules that each breaks.
+    """
     rules = order_item_rules()
-    judged = with_reasons(job.read(ORDER_ITEMS.name), rules)
+    judged = with_reasons(job.read(ORDER_ITEMS.name, Columns.ALL), rules)
     job.publish(CLEAN_TABLE, judged.where(F.col("reasons") == "").drop("reasons"))
     failed = job.quarantine.replace(QUARANTINE_TABLE, judged.where(F.col("reasons") != ""))
     breaking = [F.count_if(F.find_in_set(F.lit(name), "reasons") > 0).alias(name) for name in rules]

@@ -6,44 +6,50 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import join_groups
-
-# The most rows of a batch whose keys are broadcast.
-BROADCAST_KEYS = 1_000_000
+from ordermill.operators.joins import BROADCAST_BYTES, join_groups
 
 
 class BatchKeys:
     """The keys of a batch, null included, as a filter.
 
-    Ids grow with time, so the batch's range of ids lets a scan skip all that is older than its
-    oldest row. The keys of a batch that is counted to be small are broadcast as well.
+    Ids and dates grow with time, so the batch's range of its first key lets a scan skip all that is
+    older than its oldest row. The keys of a batch that is measured to be small are broadcast too.
     """
 
-    def __init__(self, batch: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(
+        self, batch: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+    ) -> None:
         self._keys = list(keys)
         self._rows = batch.select(*keys)
-        self._leads_with_id = self._rows.dtypes[0][1] == "bigint"
+        self._broadcast_bytes = broadcast_bytes
 
     def select(self, history: DataFrame) -> DataFrame:
         """Exactly the rows of ``history`` whose keys are in the batch."""
-        wanted = F.broadcast(self._rows) if self._is_small() else self._rows
+        wanted = F.broadcast(self._rows) if self._is_small() else self._rows.distinct()
         return join_groups(self._in_range(history), wanted, self._keys, "left_semi")
 
     def narrow(self, history: DataFrame) -> DataFrame:
-        """At least those rows, without a shuffle: for a history that is then joined to the batch."""
+        """At least those rows, without a shuffle: for a history that is joined to the batch."""
         return self.select(history) if self._is_small() else self._in_range(history)
 
     def _is_small(self) -> bool:
-        return self._extent["rows"] <= BROADCAST_KEYS
+        return self._extent["size_bytes"] <= self._broadcast_bytes
 
     def _in_range(self, history: DataFrame) -> DataFrame:
-        if not self._leads_with_id:
+        key, data_type = self._rows.dtypes[0]
+        if data_type not in ("bigint", "date"):
             return history
-        key = F.col(self._keys[0])
-        return history.where(F.isnull(key) | key.between(self._extent["low"], self._extent["high"]))
+        low, high = (F.lit(self._extent[end]).cast(data_type) for end in ("low", "high"))
+        return history.where(F.isnull(key) | F.col(key).between(low, high))
 
     @cached_property
     def _extent(self) -> Row:
-        key = self._keys[0] if self._leads_with_id else F.lit(0)
-        figures = self._rows.agg(F.count("*"), F.min(key), F.max(key))
-        return figures.toDF("rows", "low", "high").first()
+        texts = [name for name, data_type in self._rows.dtypes if data_type == "string"]
+        # Spark holds a row in 8 bytes per value, 8 for the null flags, and the bytes of its texts.
+        fixed_bytes = F.lit(8 * (len(self._keys) + 1))
+        row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_bytes)
+        return self._rows.agg(
+            F.zeroifnull(F.sum(row_bytes)).alias("size_bytes"),
+            F.min(self._keys[0]).cast("string").alias("low"),
+            F.max(self._keys[0]).cast("string").alias("high"),
+        ).first()

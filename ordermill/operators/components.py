@@ -1,6 +1,6 @@
 """Connected components by alternating large and small stars (Kiveris et al., SoCC 2014).
 
-The number of rounds grows with the logarithm of the longest chain, the number of edges never
+The number of passes grows with the logarithm of the longest chain, the number of edges never
 grows, and no step gathers the neighbours of a node or the members of a component.
 """
 
@@ -27,7 +27,7 @@ def with_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
 
 
 def _stars(links: DataFrame) -> DataFrame:
-    """Rewire the links until each leads from a node (``high``) to its component's least (``low``)."""
+    """Rewire the links until each leads from a node, ``high``, to its component's ``low``."""
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where(F.col("high") > F.col("low")), "edges")

@@ -36,7 +36,7 @@ def frequent_sets(
     """The frequent sets of 2, 3, ... ``len(names)`` items, with ``basket_count``; a frame per size.
 
     A set's items fill the leading ``names`` in ascending order. Frequent sets that differ only in
-    their last item are the items of the next round, whose frequent pairs are one item larger.
+    their last item are the items of the next pass, whose frequent pairs are one item larger.
     """
     for size in range(2, len(names) + 1):
         stem, newest = list(names[: size - 2]), names[size - 2]

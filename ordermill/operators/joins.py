@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most that is broadcast of a table whose size has just been measured.
+BROADCAST_BYTES = 64 * 2**20
+
 # A key counts as heavy if a sample of this share holds it this often. That finds a key with 600
 # copies 99 times in 100, and never takes the few copies that a resent export leaves for heavy.
 _PROBE_SHARE = 0.02
@@ -33,8 +36,8 @@ def has_heavy_keys(lookup: DataFrame, key: str) -> bool:
 
 def fold_copies(lookup: DataFrame, key: str) -> DataFrame:
     """The different lookup rows that have a key, each with its number of ``copies``."""
-    counted = lookup.dropna(subset=key).groupBy(*lookup.columns).agg(F.count("*").alias("copies"))
-    return splittable(counted, key)
+    keyed = lookup.where(F.isnotnull(key))
+    return splittable(keyed.groupBy(*lookup.columns).agg(F.count("*").alias("copies")), key)
 
 
 def fold_heavy_copies(lookup: DataFrame, key: str) -> DataFrame:
@@ -45,7 +48,7 @@ def fold_heavy_copies(lookup: DataFrame, key: str) -> DataFrame:
     """
     if has_heavy_keys(lookup, key):
         return fold_copies(lookup, key)
-    return lookup.dropna(subset=key).withColumn("copies", F.lit(1).cast("bigint"))
+    return lookup.where(F.isnotnull(key)).withColumn("copies", F.lit(1).cast("bigint"))
 
 
 def weighted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -99,7 +99,8 @@ def _search_list(points: DataFrame, sites: list[Row], metric: Metric) -> DataFra
 
 
 def _search_grid(points: DataFrame, sites: DataFrame, metric: Metric) -> DataFrame:
-    sites = materialize(sites.select(F.struct("id", "place").alias("site")), "sites")
+    one_per_place = sites.groupBy("place").agg(F.min("id").alias("id"))
+    sites = materialize(one_per_place.select(F.struct("id", "place").alias("site")), "sites")
     width = metric.extent / (16 * sites.count() ** 0.5)
     settled = []
     while True:

@@ -14,8 +14,8 @@ def column_profile(table: DataFrame) -> DataFrame:
     slots = {f"slot_{no}": data_type for no, data_type in enumerate(dict.fromkeys(types))}
     stacked = []
     for no, data_type in enumerate(types):
-        stacked.append(F.lit(no))
-        stacked += [F.col(f"c{no}") if slot == data_type else F.lit(None) for slot in slots.values()]
+        row = [F.col(f"c{no}") if slot == data_type else F.lit(None) for slot in slots.values()]
+        stacked += [F.lit(no), *row]
     cells = table.toDF(*(f"c{no}" for no in range(len(types)))).select(
         F.stack(F.lit(len(types)), *stacked).alias("column_no", *slots)
     )

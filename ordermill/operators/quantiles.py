@@ -1,8 +1,8 @@
-"""Exact percentiles of groups of any size. Spark's own holds all of a group's values in one task."""
+"""Exact percentiles of groups of any size. Spark's own holds a whole group in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import join_groups
@@ -17,6 +17,10 @@ def exact_percentiles(
 
     Percentile ``p`` is the value at position ``ceil(p * count / 100)`` in ascending order.
     """
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("position") * 100 >= F.col("count") * percent, F.col(value)))
+
     counted = frame.groupBy(*keys, value).agg(F.sum(weight).alias(weight))
     counted = materialize(counted, "values")
     totals = counted.groupBy(*keys).agg(F.sum(weight).alias("count"))
@@ -26,9 +30,6 @@ def exact_percentiles(
         .groupBy(*keys, "count")
         .agg(
             (F.sum(F.col(value) * F.col(weight)) / F.col("count")).alias("mean"),
-            *(
-                F.min(F.when(F.col("position") * 100 >= F.col("count") * p, F.col(value))).alias(name)
-                for name, p in percents.items()
-            ),
+            *(percentile(percent).alias(name) for name, percent in percents.items()),
         )
     )

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.entities import INVENTORY_ITEMS
 from ordermill.functions.calendar import exported_between, hours_between, utc_day, utc_month
 from ordermill.operators.joins import splittable
 from ordermill.operators.ordered import first_rows
@@ -75,12 +76,14 @@ def duplicate_key_audit(
     products: DataFrame,
     distribution_centers: DataFrame,
 ) -> DataFrame:
-    """The repeated ids that inflate both marts; ``versions`` is 1 where the rows are plain copies."""
+    """The repeated ids that inflate both marts; ``versions`` is 1 for plain copies."""
 
     def repeated_ids(name: str, table: DataFrame) -> DataFrame:
-        versions = table.dropna(subset="id").groupBy(*table.columns).agg(F.count("*").alias("_rows"))
         return (
-            versions.groupBy(F.lit(name).alias("table_name"), "id")
+            table.where(F.isnotnull("id"))
+            .groupBy(*table.columns)
+            .agg(F.count("*").alias("_rows"))
+            .groupBy(F.lit(name).alias("table_name"), "id")
             .agg(F.sum("_rows").alias("row_count"), F.count("*").alias("versions"))
             .where(F.col("row_count") > 1)
         )
@@ -139,7 +142,7 @@ def cap_loss_audit(
         return units.select("order_id", F.col("units").alias(name))
 
     items = order_items.select("order_id", "inventory_item_id")
-    stock = inventory_items.select("id", "product_id")
+    stock = inventory_items.select(*INVENTORY_ITEMS.required)
     capped_items = first_rows(items, items.columns, caps.get("order_items"))
     capped_stock = first_rows(stock, stock.columns, caps.get("inventory_items"))
     orders = (

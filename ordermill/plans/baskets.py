@@ -25,7 +25,7 @@ def basket_members(units: DataFrame) -> DataFrame:
 
 
 def counted_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
-    """The frequent pairs, with ``first_baskets`` and ``second_baskets``: each product's own count."""
+    """The frequent pairs, with each product's count: ``first_baskets`` and ``second_baskets``."""
     pairs = frequent_pairs(members, min_baskets)
     per_item = members.groupBy("item").count()
     for end in ("first", "second"):

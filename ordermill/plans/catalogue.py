@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.text import plain_words
 from ordermill.operators.components import with_components
-from ordermill.operators.joins import splittable, weighted_join
+from ordermill.operators.joins import join_groups, splittable
 from ordermill.operators.ordered import first_per_group
 from ordermill.plans.marts import ORDER_SUMMARY_INPUTS
-from ordermill.plans.sold_units import inventory_lookup, units_per_inventory_item
+from ordermill.plans.sold_units import inventory_lookup, match_counted_items
 from ordermill.sources.tables import read_exports
 from ordermill.storage import materialize
 
@@ -57,7 +57,7 @@ def merged_best_sellers(
     """Units sold per product once its duplicate entries are merged, and how many ids sold them."""
     lookup = inventory_lookup(inventory_items, "product_id")
     return (
-        weighted_join(units_per_inventory_item(order_items), lookup, "inventory_item_id")
+        match_counted_items(order_items, lookup)
         .groupBy("product_id")
         .agg(F.sum("units").alias("units"))
         .join(product_duplicate_matching(products), "product_id")
@@ -103,17 +103,16 @@ def _name_keys(entries: DataFrame) -> DataFrame:
 
 def _links(keys: DataFrame) -> DataFrame:
     """Link every id to the least id with the same key and brand."""
-    sole_brand = F.when(F.min("brand") == F.max("brand"), F.min("brand"))
-    shared = (
-        keys.groupBy("key")
-        .agg(sole_brand.alias("sole_brand"), (F.min("id") < F.max("id")).alias("is_shared"))
-        .where("is_shared")
+    groups = keys.groupBy("key", "brand").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    shared = groups.where(F.col("least") < F.col("most"))
+    within_brand = join_groups(keys, shared, ["key", "brand"], "inner").select("id", "least")
+    # Entries without a brand go with the others of their key, unless those are of several brands.
+    to_sole_brand = (
+        groups.groupBy("key")
+        .agg(F.min("least"), F.max("least"), F.count("brand").alias("brands"))
+        .where(F.col("brands") == 1)
     )
-    # An entry without a brand goes with the others, unless they are of several brands.
-    brand = F.coalesce("brand", "sole_brand", F.lit(""))
-    members = keys.join(splittable(shared, "key"), "key").withColumn("brand", brand)
-    leaders = members.groupBy("key", "brand").agg(F.min("id").alias("least_id"))
-    return members.join(splittable(leaders, "key"), ["key", "brand"]).select("id", "least_id")
+    return within_brand.union(to_sole_brand.drop("key", "brands"))
 
 
 def run_product_duplicate_matching(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import utc_month
-from ordermill.operators.joins import weighted_join
 from ordermill.plans.marts import ORDER_SUMMARY_INPUTS
 from ordermill.plans.sold_units import (
     amount,
     inventory_lookup,
+    match_counted_items,
     money_total,
     sold_units,
-    units_per_inventory_item,
     with_products,
 )
 from ordermill.sources.tables import read_exports
@@ -82,7 +81,7 @@ def approx_best_sellers(
     """
     lookup = inventory_lookup(inventory_items, "product_id").where(F.isnotnull("product_id"))
     per_product = (
-        weighted_join(units_per_inventory_item(order_items), lookup, "inventory_item_id")
+        match_counted_items(order_items, lookup)
         .groupBy("product_id")
         .agg(F.sum("units").alias("approx_units"))
     )

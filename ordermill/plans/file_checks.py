@@ -8,7 +8,7 @@ from ordermill.sources.csv_records import entity_files, split_records
 from ordermill.sources.tables import read_exports
 
 
-def csv_header_check(files: DataFrame) -> DataFrame:
+def csv_header_check(landed_files: DataFrame) -> DataFrame:
     """Each entity file's ``status``, its missing and extra columns, and its number of records."""
 
     def listed(names: Column) -> Column:
@@ -16,20 +16,20 @@ def csv_header_check(files: DataFrame) -> DataFrame:
 
     # A record begins after every line end that is followed by more than another line end.
     record_count = F.zeroifnull(F.regexp_count("content", F.lit(r"\n(?!\r?(?:\n|\z))")))
-    status = F.coalesce("unusable", F.when(F.col("record_count") == 0, "no_records").otherwise("ok"))
-    return files.withColumn("record_count", record_count.cast("bigint")).select(
+    usable_status = F.when(F.col("record_count") == 0, "no_records").otherwise("ok")
+    return landed_files.withColumn("record_count", record_count.cast("bigint")).select(
         "file_name",
         "entity",
-        status.alias("status"),
+        F.coalesce("unusable", usable_status).alias("status"),
         listed(F.array_except("required", "names")).alias("missing_columns"),
         listed(F.array_except("names", "required")).alias("extra_columns"),
         "record_count",
     )
 
 
-def csv_type_inference(files: DataFrame) -> DataFrame:
+def csv_type_inference(landed_files: DataFrame) -> DataFrame:
     """For every column of every entity file, the narrowest type that all its cells fit."""
-    headed = files.where(F.col("size_bytes") > 0)
+    headed = landed_files.where(F.col("size_bytes") > 0)
     records = split_records(headed, cells.split_cells(F.col("header")).alias("heads"), header=True)
     # The header line is read as a record without cells, so a file without records has columns too.
     record_cells = F.when(F.col("line_no") > 1, cells.split_cells(F.col("line")))

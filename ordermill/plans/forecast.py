@@ -60,7 +60,8 @@ def demand_forecast(
 def _units_from(first_day: int, days: int, step: int = 1) -> Column:
     """The units of every ``step``-th day of a stretch of days."""
     since = F.col("day") - first_day
-    return F.sum(F.when(since.between(0, days - 1) & (since % step == 0), F.col("units")).otherwise(0))
+    counts = since.between(0, days - 1) & (since % step == 0)
+    return F.sum(F.when(counts, F.col("units")).otherwise(0))
 
 
 def _day_factors(weeks: int) -> Column:

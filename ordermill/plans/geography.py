@@ -38,7 +38,7 @@ def shipping_distance(
     shop_users: DataFrame,
     distribution_centers: DataFrame,
 ) -> DataFrame:
-    """How far each center ships, and how far the same items would travel from the nearest center."""
+    """How far each center ships, and how far the same items would travel from the nearest one."""
     centers = pin_sites(places(distribution_centers))
     users = nearest_site(places(shop_users), centers, GREAT_CIRCLE)
     users = users.select("id", "place", "distance").toDF("user_id", "home", "nearest_km")
@@ -51,7 +51,8 @@ def shipping_distance(
         .join(centers.toDF("center_id", "site"), "center_id")
         .withColumn("km", great_circle_km(F.col("home"), F.col("site")))
     )
-    units, km, nearest_km = F.col("units"), F.col("km"), F.col("nearest_km")
+    # Between centers that tie, rounding may put the chosen one a hair further away.
+    units, km, nearest_km = F.col("units"), F.col("km"), F.least("nearest_km", "km")
     return routes.groupBy("center_id").agg(
         F.sum(units).alias("item_count"),
         (F.sum(km * units) / F.sum(units)).alias("mean_km"),

@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import utc_month
-from ordermill.operators.joins import left_join_rows, weighted_join
+from ordermill.operators.joins import fold_copies, left_join_rows
 from ordermill.operators.ordered import top_per_group
 from ordermill.plans.sold_units import (
     amount,
     center_rows,
     inventory_lookup,
     inventory_rows,
+    match_counted_items,
     product_rows,
     sold_units,
-    units_per_inventory_item,
     with_centers,
     with_products,
 )
@@ -36,8 +36,7 @@ def most_sold_products(
     center stays, with nulls for what is missing. Centers with the same name merge.
     """
     lookup = inventory_lookup(inventory_items, "product_id", "center_id")
-    items = units_per_inventory_item(order_items)
-    units = weighted_join(items, lookup, "inventory_item_id", "left")
+    units = match_counted_items(order_items, lookup, "left")
     return quantities_by_name(units, products, distribution_centers)
 
 
@@ -92,18 +91,23 @@ def order_summary(
 def order_lines(units: DataFrame, products: DataFrame) -> DataFrame:
     """A partial summary per order and known product, with the amount as an exact decimal.
 
-    Grouping by both spreads a large order over the tasks, and counts each product once.
+    Grouping by both spreads a large order over the tasks, and counts each product once. The
+    catalogue is joined to these lines, not to the items.
     """
-    return (
-        with_products(units, products)
-        .groupBy("order_id", "product_id")
-        .agg(
-            F.sum("units").alias("total_items"),
-            F.sum(amount()).alias("total_amount"),
-            F.lit(1).cast("bigint").alias("unique_products"),
-            F.min("created_at").alias("first_order_date"),
-            F.max("created_at").alias("last_order_date"),
-        )
+    lines = units.groupBy("order_id", "product_id").agg(
+        F.sum("units").alias("units"),
+        F.sum(amount()).alias("amount"),
+        F.min("created_at").alias("first_order_date"),
+        F.max("created_at").alias("last_order_date"),
+    )
+    return lines.join(fold_copies(product_rows(products), "product_id"), "product_id").select(
+        "order_id",
+        "product_id",
+        (F.col("units") * F.col("copies")).alias("total_items"),
+        (F.col("amount") * F.col("copies")).alias("total_amount"),
+        F.lit(1).cast("bigint").alias("unique_products"),
+        "first_order_date",
+        "last_order_date",
     )
 
 

@@ -35,10 +35,10 @@ def product_recommendations(
     A product's score adds up the confidence of every association rule that leads to it from one of
     the customer's products. The most bought products also get their share of all customers.
     """
-    earlier = order_items.where(F.isnotnull("user_id") & (F.col("created_at") < midnight(history_end)))
+    earlier = order_items.where(F.col("created_at") < midnight(history_end))
     purchases = materialize(
         sold_units(earlier, inventory_items, "product_id")
-        .where(F.isnotnull("product_id"))
+        .where(F.isnotnull("user_id") & F.isnotnull("product_id"))
         .select("user_id", "order_id", "product_id"),
         "purchases",
     )
@@ -55,7 +55,8 @@ def product_recommendations(
         .where("is_new")
     )
     best = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], count)
-    return best.select("user_id", "place", "product_id", (F.col("score") / _FULL_VOTE).alias("score"))
+    score = F.col("score") / _FULL_VOTE
+    return best.select("user_id", "place", "product_id", score.alias("score"))
 
 
 def _rule_votes(purchases: DataFrame, bought: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def _rule_votes(purchases: DataFrame, bought: DataFrame) -> DataFrame:
         .where(together >= baskets * MIN_CONFIDENCE)
         .withColumn("vote", F.ceil(together / (baskets + _DOUBT_BASKETS) * _FULL_VOTE))
     )
-    return bought.toDF("user_id", "owned").join(rules, "owned").select("user_id", "product_id", "vote")
+    owned = bought.withColumnRenamed("product_id", "owned")
+    return owned.join(rules, "owned").select("user_id", "product_id", "vote")
 
 
 def _popularity_votes(bought: DataFrame, count: int) -> DataFrame:

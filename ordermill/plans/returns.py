@@ -53,7 +53,7 @@ def return_risk(
 def _delivered_items(
     order_items: DataFrame, inventory_items: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """One row per delivered item. Where its rows or its matches disagree, the least value counts."""
+    """One row per delivered item. Where its rows or matches disagree, the least value counts."""
 
     def least(*names: str) -> list[Column]:
         return [F.min(name).alias(name) for name in names]
@@ -67,6 +67,8 @@ def _delivered_items(
 
     days = F.round(hours_between("created_at", "delivered_at") / 24)
     log_price = F.round(F.log("sale_price") * 4) / 4
+    stock = one_per_key(inventory_rows(inventory_items, "product_id"))
+    catalogue = one_per_key(product_rows(products, "category", "department"))
     return (
         order_items.dropna(subset=["id", "created_at", "delivered_at"])
         .groupBy(F.col("id").alias("item_id"))
@@ -74,8 +76,8 @@ def _delivered_items(
             F.bool_or(F.isnotnull("returned_at")).alias("returned"),
             *least("created_at", "delivered_at", "sale_price", "inventory_item_id"),
         )
-        .join(one_per_key(inventory_rows(inventory_items, "product_id")), "inventory_item_id", "left")
-        .join(one_per_key(product_rows(products, "category", "department")), "product_id", "left")
+        .join(stock, "inventory_item_id", "left")
+        .join(catalogue, "product_id", "left")
         .withColumn("delivery_days", bounded(days, _MOST_DELIVERY_DAYS))
         .withColumn("log_price", bounded(log_price, _MOST_LOG_PRICE))
         .withColumn("has_price", F.isnotnull(log_price).cast("double"))

@@ -9,25 +9,23 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import fold_copies, fold_heavy_copies, weighted_join
 
-_INVENTORY_NAMES = {"id": "inventory_item_id", "product_distribution_center_id": "center_id"}
-_PRODUCT_NAMES = {"id": "product_id", "name": "product_name"}
-_CENTER_NAMES = {"id": "center_id", "name": "distribution_center"}
-
 
 def inventory_rows(inventory_items: DataFrame, *columns: Column | str) -> DataFrame:
     """``inventory_item_id`` and further columns; the center's id is called ``center_id``."""
-    renamed = inventory_items.withColumnsRenamed(_INVENTORY_NAMES)
-    return renamed.select("inventory_item_id", *columns)
+    names = {"inventory_item_id": F.col("id"), "center_id": F.col("product_distribution_center_id")}
+    return inventory_items.withColumns(names).select("inventory_item_id", *columns)
 
 
 def product_rows(products: DataFrame, *columns: Column | str) -> DataFrame:
     """``product_id`` and further columns; the name is called ``product_name``."""
-    return products.withColumnsRenamed(_PRODUCT_NAMES).select("product_id", *columns)
+    names = {"product_id": F.col("id"), "product_name": F.col("name")}
+    return products.withColumns(names).select("product_id", *columns)
 
 
 def center_rows(distribution_centers: DataFrame, *columns: Column | str) -> DataFrame:
     """``center_id`` and further columns; the name is called ``distribution_center``."""
-    return distribution_centers.withColumnsRenamed(_CENTER_NAMES).select("center_id", *columns)
+    names = {"center_id": F.col("id"), "distribution_center": F.col("name")}
+    return distribution_centers.withColumns(names).select("center_id", *columns)
 
 
 def inventory_lookup(inventory_items: DataFrame, *columns: Column | str) -> DataFrame:
@@ -55,6 +53,11 @@ def units_per_inventory_item(order_items: DataFrame) -> DataFrame:
     return order_items.groupBy("inventory_item_id").agg(F.count("*").alias("units"))
 
 
+def match_counted_items(order_items: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    """:func:`match_items` for such plans: the items are counted first, so a hot id is one row."""
+    return weighted_join(units_per_inventory_item(order_items), lookup, "inventory_item_id", how)
+
+
 def with_products(
     units: DataFrame, products: DataFrame, *columns: Column | str, how: str = "inner"
 ) -> DataFrame:

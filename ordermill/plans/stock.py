@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import hours_between, midnight, utc_day
 from ordermill.operators.ordered import with_running
-from ordermill.plans.sold_units import inventory_rows, money_total, units_per_inventory_item
+from ordermill.plans.sold_units import (
+    inventory_lookup,
+    inventory_rows,
+    money_total,
+    units_per_inventory_item,
+)
 from ordermill.sources.tables import read_exports
 
 YEAR_END = date(2025, 1, 1)
@@ -22,12 +27,13 @@ _NEVER = 2**63 - 1
 
 def stock_sell_through(inventory_items: DataFrame, order_items: DataFrame) -> DataFrame:
     """Received and ordered units per product and center, including stock that never sold."""
-    stock = inventory_rows(inventory_items, "product_id", "center_id")
     received, ordered = F.count("*"), F.count("units")
     return (
-        stock.where(F.isnotnull("inventory_item_id"))
-        .distinct()
+        inventory_lookup(inventory_items, "product_id", "center_id")
         .join(units_per_inventory_item(order_items), "inventory_item_id", "left")
+        # The join has brought the rows of an id together, so this needs no shuffle of its own.
+        .drop("copies")
+        .distinct()
         .groupBy("product_id", "center_id")
         .agg(
             received.alias("received_units"),
@@ -46,7 +52,8 @@ def stock_aging(inventory_items: DataFrame, as_of: date = YEAR_END) -> DataFrame
     bands = [F.when(age <= last_day, name) for last_day, name in AGE_BANDS.items()]
     center_units = F.sum("units").over(Window.partitionBy("center_id"))
     return (
-        inventory_rows(inventory_items.where(in_stock), "center_id", "product_id", "cost", "created_at")
+        inventory_rows(inventory_items, "center_id", "product_id", "cost", "created_at", "sold_at")
+        .where(in_stock)
         .groupBy("center_id", F.coalesce(*bands, F.lit(OLDEST_BAND)).alias("age_band"))
         .agg(
             F.count("*").alias("units"),

@@ -18,7 +18,8 @@ def order_item_rules() -> dict[str, Column]:
     """The conditions under which an order item must not reach the marts."""
     # An event is out of order if it is not the latest of those up to it. Nulls are skipped.
     too_early = [
-        F.col(event) < F.greatest(*ITEM_EVENTS[: no + 1]) for no, event in enumerate(ITEM_EVENTS) if no
+        F.col(ITEM_EVENTS[no]) < F.greatest(*ITEM_EVENTS[: no + 1])
+        for no in range(1, len(ITEM_EVENTS))
     ]
     return {
         "missing_order": F.isnull("order_id"),

@@ -1,5 +1,8 @@
 """The Spark session that the command line starts. The library itself works with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -19,3 +22,13 @@ SESSION_SETTINGS = {
 def session_builder(job_name: str) -> SparkSession.Builder:
     """A builder with the settings above. Master, resources and jars are left to spark-submit."""
     return SparkSession.builder.appName(f"ordermill {job_name}").config(map=SESSION_SETTINGS)
+
+
+@contextmanager
+def job_session(job_name: str) -> Iterator[SparkSession]:
+    """The caller's session if one is running; otherwise a new one that ends with the block."""
+    if running := SparkSession.getActiveSession():
+        yield running
+    else:
+        with session_builder(job_name).getOrCreate() as spark:
+            yield spark

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from ordermill.entities import ENTITIES, LANDED
+from ordermill.entities import ENTITIES, LANDED, Entity, entity_named
 from ordermill.errors import SettingsError
 
 USER_VARIABLE = "ORDERMILL_WAREHOUSE_USER"
@@ -38,10 +38,10 @@ def _check_count(value: object, least: int, what: str) -> None:
 
 @dataclass(frozen=True)
 class Source:
-    """Where one export lies: a folder of header CSV files, a Parquet path or a catalog table.
+    """Where one export lies: a header CSV file or a folder of such, a Parquet path or a table.
 
-    ``pattern`` chooses among the CSV files; it is ``cleaned_<name>*.csv`` unless given. A file
-    whose header does not fit fails the job, or with ``skip_unusable`` is reported and left out.
+    ``pattern`` chooses among a folder's CSV files; it is ``cleaned_<name>*.csv`` unless given. A
+    file whose header does not fit fails the job, or with ``skip_unusable`` is only reported.
     """
 
     format: str
@@ -175,6 +175,12 @@ class Settings:
         for table, size in self.batch_sizes.items():
             _check_count(size, 1, f"batch_sizes.{table}")
 
+    @property
+    def landed_entities(self) -> list[Entity]:
+        """The exports whose CSV files are looked for on the drive: the usual and the routed."""
+        names = [*(entity.name for entity in LANDED), *(route.source for route in self.routes)]
+        return [entity_named(name) for name in dict.fromkeys(names)]
+
     def source(self, name: str) -> Source:
         """The source of an export that the job cannot do without."""
         _require(name in self.sources, f"no source is set for {name}")

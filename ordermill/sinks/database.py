@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 STAGING_ATTEMPTS = 3
 
+# The classes of SQLSTATE in which databases report an unknown table or schema.
+_UNKNOWN_NAME_STATES = ("42", "3F", "S0")
+
 # How a table is renamed within its schema, and the vendors that say it differently.
 _RENAME = "ALTER TABLE {schema}.{old} RENAME TO {new}"
 _VENDOR_RENAMES = {
@@ -74,14 +77,28 @@ class DatabaseWarehouse:
             self._transact(take_over(staging, table))
 
     def read(self, table: str) -> DataFrame:
-        url, name = self._database.url, self._qualified(table)
-        return self._spark.read.jdbc(url, name, properties=self._properties)
+        """The stored rows, fetched in parallel by ranges of the first integer column."""
+        whole = self._read_whole(table)
+        integers = [name for name, data_type in whole.dtypes if data_type in ("int", "bigint")]
+        if not integers:
+            return whole
+        column, name = self._dialect().quoteIdentifier(integers[0]), self._qualified(table)
+        low, high = (self._number(f"SELECT {end}({column}) FROM {name}") for end in ("MIN", "MAX"))
+        url, parts = self._database.url, self._database.connections
+        return self._spark.read.jdbc(url, name, column, low, high, parts, None, self._properties)
 
     def row_count(self, table: str) -> int | None:
         if not self._exists(table):
             return None
+        return self._number(f"SELECT COUNT(*) FROM {self._qualified(table)}")
+
+    def _read_whole(self, table: str) -> DataFrame:
+        url, name = self._database.url, self._qualified(table)
+        return self._spark.read.jdbc(url, name, properties=self._properties)
+
+    def _number(self, query: str) -> int:
         with closing(self._connect()) as connection, closing(connection.createStatement()) as sql:
-            result = sql.executeQuery(f"SELECT COUNT(*) FROM {self._qualified(table)}")
+            result = sql.executeQuery(query)
             result.next()
             return result.getLong(1)
 
@@ -116,8 +133,8 @@ class DatabaseWarehouse:
     def _insert(self, staging: str, table: str) -> str:
         """Copy the staged rows into the table's columns of the same name, whatever their case."""
         quote = self._dialect().quoteIdentifier
-        staged = self.read(staging).columns
-        existing = {name.lower(): name for name in self.read(table).columns}
+        staged = self._read_whole(staging).columns
+        existing = {name.lower(): name for name in self._read_whole(table).columns}
         targets = ", ".join(quote(existing.get(name.lower(), name)) for name in staged)
         return (
             f"INSERT INTO {self._qualified(table)} ({targets}) "
@@ -129,8 +146,10 @@ class DatabaseWarehouse:
         with closing(self._connect()) as connection, closing(connection.createStatement()) as sql:
             try:
                 sql.executeQuery(probe)
-            except Py4JJavaError:
-                return False
+            except Py4JJavaError as error:
+                if str(error.java_exception.getSQLState()).startswith(_UNKNOWN_NAME_STATES):
+                    return False
+                raise
             return True
 
     def _transact(self, *statements: str) -> None:

@@ -1,26 +1,39 @@
-"""One entity's header CSV files in a folder. They are read in splits, so they may be of any size."""
+"""One entity's header CSV files in a folder. They are read in splits, so any size will do."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.entities import Entity
 from ordermill.errors import MissingInputError, OrdermillError
 from ordermill.functions import cells
+from ordermill.operators.joins import BROADCAST_BYTES
 from ordermill.settings import FILE_PREFIX
-from ordermill.sources.csv_records import (
-    check_headers,
-    column_positions,
-    parse_records,
-    without_sound_text,
-)
+from ordermill.sources import csv_records
 from ordermill.sources.tables import required_input
 from ordermill.storage import escape_glob, materialize
 
 # More different header names than this mean that some files start with data, not with a header.
 MAX_COLUMNS = 1_000
 
+# Stands in ``invalid_columns`` for a line that reads just like its file's header.
+HEADER_AGAIN = "(header)"
+
+# The text that one task parses, where the files are smaller than that.
+_LEAST_TASK_BYTES = 2**19
+_MOST_TASK_BYTES = 2**26
+
+
+class Columns(Enum):
+    """Which columns of an entity's CSV files are read."""
+
+    REQUIRED = auto()
+    DECLARED = auto()
+    ALL = auto()
+
 
 @dataclass(frozen=True)
 class CsvExport:
@@ -29,38 +42,34 @@ class CsvExport:
     entity: Entity
     parsed: DataFrame
 
-    def declared_rows(self) -> DataFrame:
-        """The sound records with the declared columns. An invalid optional cell becomes null."""
-        records, optional = self._sound_records(), self.entity.optional
-        names = [name for name in self._names() if name in self.entity.columns]
-        value = F.col("value")
-        columns = [
-            cells.declared_value(value[name], optional[name]) if name in optional else value[name]
-            for name in names
-        ]
-        return records.select(*columns).toDF(*names)
-
-    def whole_rows(self) -> DataFrame:
-        """The sound records with all columns. Each further column gets a type that fits every cell."""
-        records, names, value = self._sound_records(), self._names(), F.col("value")
-        further = [name for name in names if name not in self.entity.required]
-        inferred = _inferred_types(records, further) if further else {}
-        columns = [
-            cells.inferred_value(value[name], inferred[name]) if name in inferred else value[name]
-            for name in names
-        ]
-        return records.select(*columns).toDF(*names)
+    def typed_rows(self) -> DataFrame:
+        """The sound records with their declared types. An invalid optional cell becomes null."""
+        return self._rows_with(self._optional_values())
+
+    def raw_rows(self) -> DataFrame:
+        """The sound records, typed so that no cell becomes null.
+
+        An optional column has its declared type if all its cells are valid. Otherwise, or if it is
+        not declared at all, it has the narrowest type that fits them.
+        """
+        values = self._optional_values()
+        for name in self._with_invalid_cells(values):
+            del values[name]
+        untyped = [name for name in self._names() if name not in {*self.entity.required, *values}]
+        for name, type_name in self._inferred_types(untyped).items():
+            values[name] = cells.inferred_value(_stored(name), type_name)
+        return self._rows_with(values)
 
     def rejected_records(self) -> DataFrame:
         """``file_name``, ``invalid_columns`` and ``line`` of the records that cannot be loaded."""
-        rejected = self.parsed.dropna(subset="invalid_columns")
-        rejected = rejected.select("file_name", "invalid_columns", "line")
-        # A split does not know its line numbers, so each header was set aside by its text. Where a
-        # file holds that text again, the others are records.
-        like_header = F.col("invalid_columns") == "*"
+        rejected = self.parsed.where(F.isnotnull("invalid_columns")).drop("value")
+        # A split does not know its line numbers, so headers were set aside by their text. One such
+        # line in a file's first split is the header, and all others are records.
+        may_be_header = F.col("in_first_split") & (F.col("invalid_columns") == HEADER_AGAIN)
         copy_no = F.row_number().over(Window.partitionBy("file_name").orderBy("line"))
-        repeats = rejected.where(like_header).withColumn("copy_no", copy_no).where("copy_no > 1")
-        return rejected.where(~like_header).unionByName(repeats.drop("copy_no"))
+        repeats = rejected.where(may_be_header).withColumn("copy_no", copy_no).where("copy_no > 1")
+        records = rejected.where(~may_be_header).unionByName(repeats.drop("copy_no"))
+        return records.drop("in_first_split")
 
     def _names(self) -> list[str]:
         return self.parsed.schema["value"].dataType.names
@@ -68,6 +77,37 @@ class CsvExport:
     def _sound_records(self) -> DataFrame:
         return self.parsed.where(F.isnull("invalid_columns"))
 
+    def _rows_with(self, values: Mapping[str, Column]) -> DataFrame:
+        columns = [values.get(name, _stored(name)).alias(name) for name in self._names()]
+        return self._sound_records().select(*columns)
+
+    def _optional_values(self) -> dict[str, Column]:
+        return {
+            name: cells.declared_value(_stored(name), data_type)
+            for name, data_type in self.entity.optional.items()
+            if name in self._names()
+        }
+
+    def _with_invalid_cells(self, values: Mapping[str, Column]) -> list[str]:
+        names = [name for name in values if self.entity.optional[name] != "string"]
+        if not names:
+            return []
+        checks = [F.bool_or(cells.is_invalid(_stored(name), values[name])) for name in names]
+        found = self._sound_records().agg(*checks).first()
+        return [name for name, has_invalid in zip(names, found) if has_invalid]
+
+    def _inferred_types(self, names: Sequence[str]) -> dict[str, str]:
+        if not names:
+            return {}
+        narrowest = (
+            self._sound_records()
+            .select(F.posexplode(F.array(*map(_stored, names))).alias("no", "cell"))
+            .withColumn("fits", cells.fitting_types(F.col("cell")))
+            .groupBy("no")
+            .agg(cells.narrowest_type(F.bit_and("fits")))
+        )
+        return {names[no]: type_name for no, type_name in narrowest.collect()}
+
 
 def file_pattern(entity: Entity, prefix: str = FILE_PREFIX) -> str:
     """The glob pattern of an entity's file names."""
@@ -79,9 +119,10 @@ def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     with required_input(pattern, folder):
         lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
     # The name comes escaped as in a URI, where "+" stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    escaped = F.col("_metadata.file_name")
+    unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     return lines.select(
-        name.alias("file_name"),
+        F.when(escaped.contains("%"), unescaped).otherwise(escaped).alias("file_name"),
         F.col("_metadata.file_size").alias("size_bytes"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         cells.without_carriage_return(F.col("value")).alias("line"),
@@ -92,50 +133,72 @@ def find_headers(lines: DataFrame, entity: Entity) -> DataFrame:
     """One row per file that has a line, with the columns of ``check_headers``."""
     numbered = lines.where("in_first_split").withColumn("no", F.monotonically_increasing_id())
     files = numbered.groupBy("file_name", "size_bytes").agg(F.min_by("line", "no").alias("header"))
-    return check_headers(files.withColumn("entity", F.lit(entity.name)), [entity])
+    return csv_records.check_headers(files.withColumn("entity", F.lit(entity.name)), [entity])
 
 
-def parse_export(lines: DataFrame, files: DataFrame, entity: Entity) -> CsvExport:
+def parse_export(lines: DataFrame, files: DataFrame, entity: Entity, columns: Columns) -> CsvExport:
     """Parse the lines of those checked ``files`` that are usable. Other lines are passed over."""
     usable = files.where((F.col("entity") == entity.name) & F.isnull("unusable"))
     usable = usable.withColumn("names", _told_apart(F.col("names")))
-    names, size_bytes = _names_and_size(usable, entity)
-    types = {name: entity.required.get(name, "string") for name in names}
-    # Spark gives a task only a few dozen files, however small; each task would write one more.
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    lines = lines.coalesce(1 + max(size_bytes // 2**26, min(size_bytes // 2**19, cores - 1)))
-    layouts = usable.select("file_name", "header", column_positions(list(types)))
-    records = lines.where(F.col("line") != "").join(layouts, "file_name")
-    invalid = F.when(F.col("line") == F.col("header"), "*").otherwise(F.col("invalid_columns"))
-    parsed = parse_records(records, entity, types).withColumn("invalid_columns", invalid)
-    parsed = without_sound_text(parsed).select("file_name", "invalid_columns", "line", "value")
+    totals, *named = _header_totals(usable, entity)
+    wanted = {Columns.REQUIRED: entity.required, Columns.DECLARED: entity.columns}.get(columns)
+    types = {
+        row["name"]: entity.required.get(row["name"], "string")
+        for row in named
+        if not wanted or row["name"] in wanted
+    }
+    layouts = usable.select("file_name", "header", csv_records.column_positions(list(types)))
+    if totals["layout_bytes"] + 4 * len(types) * totals["files"] <= BROADCAST_BYTES:
+        layouts = F.broadcast(layouts)
+    records = _packed(lines, totals["text_bytes"]).where("line != ''").join(layouts, "file_name")
+    like_header = F.when(F.col("line") == F.col("header"), HEADER_AGAIN)
+    parsed = (
+        csv_records.parse_records(records, entity, types)
+        .withColumn("invalid_columns", F.coalesce(like_header, "invalid_columns"))
+        .transform(csv_records.without_sound_lines)
+        .select("file_name", "in_first_split", "invalid_columns", "line", "value")
+    )
     return CsvExport(entity, materialize(parsed, entity.name))
 
 
-def _inferred_types(records: DataFrame, names: list[str]) -> dict[str, str]:
-    stacked = records.select(F.posexplode(F.array(*(F.col("value")[name] for name in names))))
-    fitted = stacked.withColumn("fits", cells.fitting_types(F.col("col")))
-    narrowest = fitted.groupBy("pos").agg(cells.narrowest_type(F.bit_and("fits")))
-    return {names[no]: type_name for no, type_name in narrowest.collect()}
+def _stored(name: str) -> Column:
+    return F.col("value")[name]
 
 
 def _told_apart(names: Column) -> Column:
     """Header names in which an empty or repeated one ends in its position, as ``_c2`` does."""
-    return F.transform(
-        names,
-        lambda name, no: F.when((name != "") & (F.array_position(names, name) > no), name).otherwise(
-            F.concat(name, F.lit("_c"), no)
-        ),
-    )
-
 
-def _names_and_size(usable: DataFrame, entity: Entity) -> tuple[list[str], int]:
-    """All header names by their earliest position, and the bytes under the most widespread one."""
-    placed = usable.select("size_bytes", F.posexplode("names").alias("position", "name"))
-    earliest = placed.groupBy("name").agg(F.min("position").alias("position"), F.sum("size_bytes"))
-    found = earliest.orderBy("position", "name").take(MAX_COLUMNS + 1)
+    def told_apart(name: Column, no: Column) -> Column:
+        is_new = (name != "") & (F.array_position(names, name) > no)
+        return F.when(is_new, name).otherwise(F.concat(name, F.lit("_c"), no))
+
+    return F.transform(names, told_apart)
+
+
+def _header_totals(usable: DataFrame, entity: Entity) -> list[Row]:
+    """The number and sizes of all files, then of those with each ``name``, in header order."""
+    all_and_each = F.concat(F.array(F.lit(None).cast("string")), "names")
+    found = (
+        usable.select("*", F.posexplode(all_and_each).alias("position", "name"))
+        .groupBy("name")
+        .agg(
+            F.min("position").alias("position"),
+            F.count("*").alias("files"),
+            F.sum("size_bytes").alias("text_bytes"),
+            F.sum(F.octet_length(F.concat("file_name", "header"))).alias("layout_bytes"),
+        )
+        .orderBy("position", "name")
+        .take(MAX_COLUMNS + 2)
+    )
     if not found:
         raise MissingInputError(f"{entity.name} has no usable CSV file")
-    if len(found) > MAX_COLUMNS:
+    if len(found) > MAX_COLUMNS + 1:
         raise OrdermillError(f"the headers of {entity.name} name over {MAX_COLUMNS} columns")
-    return [name for name, _, _ in found], max(size for _, _, size in found)
+    return found
+
+
+def _packed(lines: DataFrame, text_bytes: int) -> DataFrame:
+    """Merge tiny partitions: Spark gives a task only a few dozen files, however small they are."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    busy = min(cores, 1 + text_bytes // _LEAST_TASK_BYTES)
+    return lines.coalesce(max(busy, 1 + text_bytes // _MOST_TASK_BYTES))

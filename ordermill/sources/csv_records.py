@@ -29,30 +29,30 @@ def entity_files(
 ) -> DataFrame:
     """The drive's CSV files of these entities, with the columns of :func:`check_headers`."""
     files = label_files(select_files(entries, folder, prefix), entities, prefix)
-    files = files.where(F.isnotnull("entity")).withColumn("content", F.col("content").cast("string"))
-    return check_headers(files, entities)
+    files = files.withColumn("content", F.col("content").cast("string"))
+    return check_headers(files.where(F.isnotnull("entity")), entities)
 
 
 def label_files(files: DataFrame, entities: Sequence[Entity], prefix: str) -> DataFrame:
-    """Add the ``entity`` that a file's name stands for and, if there is one, the ``header`` line."""
+    """Add the ``entity`` that a file's name stands for and, if there is one, its ``header``."""
     name = F.col("file_name")
-    by_start = [F.when(name.startswith(prefix + each.name), each.name) for each in entities]
+    longest_first = sorted((entity.name for entity in entities), key=len, reverse=True)
+    by_start = [F.when(name.startswith(prefix + each), each) for each in longest_first]
     entity = F.when(name.endswith(".csv"), F.coalesce(*by_start))
     first_line = F.substring_index(F.col("content").cast("string"), "\n", 1)
-    header = F.when(entity.isNotNull(), cells.without_carriage_return(first_line))
-    return files.withColumns({"entity": entity, "header": header})
+    header = F.ltrim(cells.without_carriage_return(first_line), F.lit("\N{BYTE ORDER MARK}"))
+    return files.withColumns({"entity": entity, "header": F.when(entity.isNotNull(), header)})
 
 
 def check_headers(files: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    """Add the header's ``names``, the ``required`` names, and why a file is ``unusable``, if it is."""
+    """Add the header's ``names``, the ``required`` names, and why a file may be ``unusable``."""
     required = F.coalesce(
         *(
             F.when(F.col("entity") == each.name, F.lit(list(each.required)).cast("array<string>"))
             for each in entities
         )
     )
-    header_cells = cells.split_cells(F.ltrim("header", F.lit("\N{BYTE ORDER MARK}")))
-    names = F.transform(header_cells, plain_label)
+    names = F.transform(cells.split_cells(F.col("header")), plain_label)
     found = F.filter("names", lambda name: F.array_contains("required", name))
     unusable = (
         F.when(F.isnull("header"), "unreadable")
@@ -101,8 +101,9 @@ def parse_records(records: DataFrame, entity: Entity, types: Mapping[str, str])
     Adds the structs ``text`` and ``value`` with a field per column, and ``invalid_columns``: the
     required columns whose cell is invalid, joined by commas, or null for a sound record.
     """
-    positions = F.col("positions")
-    texts = [cells.cell_at("cells", F.get(positions, no)).alias(name) for no, name in enumerate(types)]
+    texts = [
+        cells.cell_at("cells", F.get("positions", no)).alias(name) for no, name in enumerate(types)
+    ]
     text = {name: F.col("text")[name] for name in types}
     values = [cells.declared_value(text[name], types[name]).alias(name) for name in types]
     invalid = [
@@ -125,10 +126,10 @@ def parse_files(files: DataFrame, entity: Entity, types: Mapping[str, str]) -> D
     return parse_records(records, entity, types)
 
 
-def without_sound_text(parsed: DataFrame) -> DataFrame:
-    """Parsed records in the form to store: only those that were rejected keep their text."""
-    rejected = F.isnotnull("invalid_columns")
-    return parsed.withColumns({name: F.when(rejected, F.col(name)) for name in ("line", "text")})
+def without_sound_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed records in the form to store: without ``text``, and only rejected ones with a line."""
+    line = F.when(F.isnotnull("invalid_columns"), F.col("line"))
+    return parsed.withColumn("line", line).drop("text")
 
 
 def sound_records(parsed: DataFrame) -> DataFrame:
@@ -139,5 +140,5 @@ def sound_records(parsed: DataFrame) -> DataFrame:
 
 def rejected_records(parsed: DataFrame, *further: Column) -> DataFrame:
     """What a quarantine keeps of the rows of :func:`parse_files` that have an invalid cell."""
-    rejected = parsed.dropna(subset="invalid_columns")
+    rejected = parsed.where(F.isnotnull("invalid_columns"))
     return rejected.select("file_name", "line_no", "invalid_columns", "line", *further)

@@ -47,14 +47,16 @@ WITH declared (entity, column_name, column_type, is_required) AS (
     FROM records JOIN headers USING (file_name)
 ), parsed_cells AS (
     SELECT *,
-           CASE WHEN regexp_full_match(bare, '[+-]?\d+(\.0+)?') THEN try_cast(split_part(bare, '.', 1) AS BIGINT)
-           END AS as_bigint,
-           CASE WHEN regexp_full_match(bare, '[+-]?\d+(\.\d+)?') THEN try_cast(bare AS DECIMAL(18, 2))
-           END AS as_decimal,
-           CASE WHEN regexp_full_match(bare, '[+-]?\d+(\.\d+)?') THEN try_cast(bare AS DOUBLE) END AS as_double,
+           CASE WHEN regexp_full_match(bare, '[+-]?\d+(\.0+)?')
+                THEN try_cast(split_part(bare, '.', 1) AS BIGINT) END AS as_bigint,
+           CASE WHEN regexp_full_match(bare, '[+-]?\d+(\.\d+)?')
+                THEN try_cast(bare AS DECIMAL(18, 2)) END AS as_decimal,
+           CASE WHEN regexp_full_match(bare, '[+-]?\d+(\.\d+)?')
+                THEN try_cast(bare AS DOUBLE) END AS as_double,
            CASE WHEN bare NOT LIKE '0000%' AND regexp_full_match(bare, '\d{4}-\d\d-\d\d'
                     || '([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?( UTC|Z|[+-]\d\d:\d\d)?)?')
-                THEN CASE WHEN regexp_full_match(bare, '.*(Z|[+-]\d\d:\d\d)') THEN try_cast(bare AS TIMESTAMPTZ)
+                THEN CASE WHEN regexp_full_match(bare, '.*(Z|[+-]\d\d:\d\d)')
+                          THEN try_cast(bare AS TIMESTAMPTZ)
                           ELSE try_cast(bare AS TIMESTAMP) AT TIME ZONE 'UTC' END
            END AS as_timestamp
     FROM (SELECT *, trim(cell, ' ') AS bare FROM all_cells)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -28,6 +28,18 @@ def required_input(name: str, location: str) -> Iterator[None]:
         raise MissingInputError(f"{name}: nothing found at {location}") from error
 
 
+@contextmanager
+def required_columns(name: str) -> Iterator[None]:
+    """Turn Spark's error for an absent column into :class:`MissingInputError`."""
+    try:
+        yield
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+        column = error.getMessageParameters()["objectName"]
+        raise MissingInputError(f"{name} needs the column {column}") from error
+
+
 def read_table(spark: SparkSession, source: Source, entity: Entity) -> DataFrame:
     """All columns of a Parquet or catalog source, the declared ones with their declared types."""
     read = spark.table if source.format == "table" else spark.read.parquet
@@ -69,8 +81,15 @@ def _conform(frame: DataFrame, entity: Entity) -> DataFrame:
     if absent := [name for name in entity.required if name not in found]:
         raise MissingInputError(f"{entity.name} lacks the columns {', '.join(absent)}")
     casts = {
-        name: F.col(name).cast(declared)
+        name: _cast(F.col(name), found[name], declared)
         for name, declared in entity.columns.items()
         if found.get(name, declared) != declared
     }
     return frame.withColumns(casts) if casts else frame
+
+
+def _cast(value: Column, found: str, declared: str) -> Column:
+    """The value in its declared type. A time without a zone is in UTC, whatever the session's."""
+    if declared == "timestamp" and found in ("date", "timestamp_ntz"):
+        value = F.concat(value.cast("timestamp_ntz").cast("string"), F.lit("Z"))
+    return value.cast(declared)

@@ -14,25 +14,29 @@ from ordermill.streaming.runner import run_stream
 
 
 class LandedOrderItems:
-    """The typed ``rows`` of the files loaded so far, and the ``quarantine`` of their rejects."""
+    """The typed rows of the files loaded so far, and the ``quarantine`` of their rejected lines."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        values = ", ".join(f"{name} {data_type}" for name, data_type in ORDER_ITEMS.required.items())
+        rows = f"file_name string, {ORDER_ITEMS.required_ddl}"
         rejects = "file_name string, line_no bigint, invalid_columns string, line string"
-        self.rows = AppendTable(spark, f"{folder}/rows", f"file_name string, {values}")
+        self._rows = AppendTable(spark, f"{folder}/rows", rows)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", rejects)
 
     def apply(self, batch_no: int, files: DataFrame) -> None:
         """Load a batch of checked files. Unusable ones are reported and passed over."""
         parsed = csv_records.parse_files(files, ORDER_ITEMS, ORDER_ITEMS.required)
-        parsed = materialize(csv_records.without_sound_text(parsed).drop("text"), "records")
+        parsed = materialize(csv_records.without_sound_lines(parsed), "records")
         report_files(parsed, "unusable")
         self.quarantine.write(batch_no, csv_records.rejected_records(parsed))
-        self.rows.write(batch_no, csv_records.sound_records(parsed))
+        self._rows.write(batch_no, csv_records.sound_records(parsed))
+
+    def read(self) -> DataFrame:
+        """The stored rows, each with the name of its file."""
+        return self._rows.read()
 
     def per_file(self) -> DataFrame:
         """What was stored and what was rejected of each file."""
-        records = self.rows.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
+        records = self.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
         return records.groupBy("file_name").agg(
             F.count_if(F.isnull("line_no")).alias("loaded_rows"),
             F.count("line_no").alias("rejected_rows"),

@@ -1,52 +1,57 @@
-"""The two marts, kept current while order items stream in. The other exports are complete."""
+"""The two marts, kept current while order items stream in. The other exports are complete.
+
+The inventory is as large as all sales so far, so each batch first narrows it to its own ids.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.entities import ORDER_ITEMS
 from ordermill.jobs.common import Job
 from ordermill.jobs.maintained import StoredQuantities, StoredSummaries
-from ordermill.operators.joins import weighted_join
+from ordermill.operators.batch_keys import BatchKeys
 from ordermill.plans.marts import quantities_by_name
-from ordermill.plans.sold_units import inventory_lookup, match_items, units_per_inventory_item
+from ordermill.plans.sold_units import inventory_lookup, match_counted_items, match_items
 from ordermill.streaming.runner import run_stream, stream_export
 
 
-def stream_most_sold_products(job: Job) -> DataFrame:
-    """Add each batch's units to the stored most sold products; returns that mart."""
+def stream_most_sold_products(job: Job) -> StoredQuantities:
+    """Add each batch's units to the stored most sold products."""
     stock, products, centers = job.read_all(["inventory_items", "products", "distribution_centers"])
     lookup = inventory_lookup(stock, "product_id", "center_id")
     folder = job.state_path("streams/most_sold_products")
     mart = StoredQuantities(job.spark, folder)
 
     def apply_batch(batch_no: int, items: DataFrame) -> None:
-        units = weighted_join(units_per_inventory_item(items), lookup, "inventory_item_id", "left")
+        named = BatchKeys(items, ["inventory_item_id"]).narrow(lookup)
+        units = match_counted_items(items, named, "left")
         mart.add(batch_no, quantities_by_name(units, products, centers))
 
     items = stream_export(job, "order_items").select("inventory_item_id")
     run_stream(job, items, folder, apply_batch)
-    return mart.read()
+    return mart
 
 
-def stream_order_summary(job: Job) -> DataFrame:
-    """Upsert each batch's orders into the stored order summary; returns that summary."""
+def stream_order_summary(job: Job) -> StoredSummaries:
+    """Upsert each batch's orders into the stored order summary."""
     stock, products = job.read_all(["inventory_items", "products"])
     lookup = inventory_lookup(stock, "product_id")
     folder = job.state_path("streams/order_summary")
     summary = StoredSummaries(job.spark, folder)
 
     def apply_batch(batch_no: int, items: DataFrame) -> None:
-        summary.add(batch_no, match_items(items, lookup), products)
+        named = BatchKeys(items, ["inventory_item_id"]).narrow(lookup)
+        summary.add(batch_no, match_items(items, named), products)
 
     items = stream_export(job, "order_items").select(*ORDER_ITEMS.required)
     run_stream(job, items, folder, apply_batch)
-    return summary.read().drop("last_load_no")
+    return summary
 
 
 def run_stream_most_sold_products(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`stream_most_sold_products` over the exports in ``folder``."""
-    return stream_most_sold_products(Job.trial(spark, folder))
+    """The mart after :func:`stream_most_sold_products` has taken the exports in ``folder``."""
+    return stream_most_sold_products(Job.trial(spark, folder)).read()
 
 
 def run_stream_order_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`stream_order_summary` over the exports in ``folder``."""
-    return stream_order_summary(Job.trial(spark, folder))
+    """The summary after :func:`stream_order_summary` has taken the exports in ``folder``."""
+    return stream_order_summary(Job.trial(spark, folder)).read().drop("last_load_no")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import MICROS_PER_HOUR
 from ordermill.jobs.common import Job
+from ordermill.operators.batch_keys import BatchKeys
 from ordermill.operators.joins import left_join_rows, splittable
 from ordermill.sinks.batches import AppendTable
 from ordermill.streaming.runner import run_stream, stream_export
@@ -54,20 +55,23 @@ class ItemMatches:
         return results.where("matched").unionByName(unmatched).drop("item_came_first")
 
     def _within_reach(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
-        """The earlier rows that lie near enough in time to match a new one; others are not read."""
+        """The earlier rows that could match a new one, by their time and by their id."""
         first, last = new.agg(F.min("moment") - self._reach, F.max("moment") + self._reach).first()
-        return earlier.where(F.col("moment").between(first, last))
+        return BatchKeys(new, ["unit"]).narrow(earlier.where(F.col("moment").between(first, last)))
 
 
 def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    items = arrivals.where("is_item").selectExpr(
-        "item_id", "order_id", "unit AS inventory_item_id", "timestamp_micros(moment) AS exported_at"
+    items = arrivals.where("is_item").select(
+        "item_id",
+        "order_id",
+        F.col("unit").alias("inventory_item_id"),
+        F.timestamp_micros("moment").alias("exported_at"),
     )
     return items, arrivals.where("NOT is_item").select("unit", "moment", "product_id", "center_id")
 
 
-def stream_item_inventory_match(job: Job, within_hours: int = MATCH_WITHIN_HOURS) -> DataFrame:
-    """Attach product and center to streaming order items; returns the stored matches."""
+def stream_item_inventory_match(job: Job, within_hours: int = MATCH_WITHIN_HOURS) -> ItemMatches:
+    """Attach product and center to streaming order items, also if the inventory row comes later."""
 
     def arrivals(name: str, *columns: str) -> DataFrame:
         timed = stream_export(job, name).where(F.isnotnull("exported_at"))
@@ -81,9 +85,9 @@ def stream_item_inventory_match(job: Job, within_hours: int = MATCH_WITHIN_HOURS
     folder = job.state_path("streams/item_matches")
     matches = ItemMatches(job.spark, folder, within_hours)
     run_stream(job, items.unionByName(stock, allowMissingColumns=True), folder, matches.apply)
-    return matches.read()
+    return matches
 
 
 def run_stream_item_inventory_match(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`stream_item_inventory_match` over the exports in ``folder``."""
-    return stream_item_inventory_match(Job.trial(spark, folder))
+    """The matches after :func:`stream_item_inventory_match` has taken the exports in ``folder``."""
+    return stream_item_inventory_match(Job.trial(spark, folder)).read()

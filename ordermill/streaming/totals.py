@@ -1,6 +1,6 @@
-"""Live totals over a stream that resends rows, so that a new version must replace an earlier one."""
+"""Live totals over a stream that resends rows, where a new version must replace an earlier one."""
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,81 +14,115 @@ from ordermill.storage import materialize
 from ordermill.streaming.runner import run_stream, stream_export
 
 
-def stream_hourly_sales(job: Job) -> DataFrame:
-    """Keep units and revenue per hour of ordering, however late a row comes; returns the hours.
+class VersionedTotals(ABC):
+    """The number and ``sale_price`` of the current version of each key, added up by some group.
 
-    Rows with the same id and order time are one sale, at the lowest of their prices.
+    A batch adds the versions that are current after it and takes away those that were current
+    before it, for its own keys only.
     """
-    sale = ["id", "created_at"]
 
-    def lowest_price(versions: DataFrame) -> DataFrame:
-        return versions.groupBy(*sale).agg(F.min("sale_price").alias("sale_price"))
+    KEYS: tuple[str, ...]
 
-    sales = stream_export(job, "order_items").select(*sale, "sale_price").dropna(subset=sale)
-    hours = _keep_totals(job, "hourly_sales", sales, sale, lowest_price, utc_hour("created_at"))
-    return hours.select("group", add_hours("group", 1), "rows", "amount").toDF(
-        "window_start", "window_end", "units", "revenue"
-    )
+    def __init__(self, folder: str, versions: DataFrame) -> None:
+        """Open the tables in ``folder``, for batches with the columns of ``versions``."""
+        spark, totals = versions.sparkSession, _add_up(self._shares(versions, 1))
+        self._current = KeyedTable(spark, f"{folder}/current", versions.schema, self.KEYS)
+        self._totals = KeyedTable(spark, f"{folder}/totals", totals.schema, ["group"])
 
+    def apply(self, batch_no: int, versions: DataFrame) -> None:
+        """Take a batch of versions, older or newer than the stored ones."""
+        before = materialize(self._current.lookup(versions, batch_no), "replaced")
+        after = self._current.write(batch_no, self._choose(before.unionByName(versions)))
+        changes = self._shares(after, 1).unionByName(self._shares(before, -1))
+        self._totals.merge(batch_no, _add_up(changes), _add_up)
 
-def stream_status_counts(job: Job) -> DataFrame:
-    """Keep the number and value of order items by the status of their latest version."""
+    @abstractmethod
+    def _choose(self, versions: DataFrame) -> DataFrame:
+        """The current version of each key."""
 
-    def latest(versions: DataFrame) -> DataFrame:
-        ties = map(F.asc_nulls_last, ("sale_price", "status"))
-        return first_per_group(versions, ["id"], [F.desc_nulls_last("exported_at"), *ties])
+    @abstractmethod
+    def _group(self) -> Column:
+        """The group that a version counts in."""
 
-    items = stream_export(job, "order_items").where(F.isnotnull("id"))
-    items = items.select("id", "exported_at", "sale_price", plain_label("status").alias("status"))
-    statuses = _keep_totals(job, "status_counts", items, ["id"], latest, F.col("status"))
-    return statuses.toDF("status", "item_count", "total_amount")
-
-
-def _keep_totals(
-    job: Job,
-    name: str,
-    stream: DataFrame,
-    keys: Sequence[str],
-    choose: Callable[[DataFrame], DataFrame],
-    group: Column,
-) -> DataFrame:
-    """Run the stream; returns per ``group`` the ``rows`` and ``amount`` of the current versions.
-
-    ``choose`` picks the current version of each key. A batch adds the versions that are current
-    after it and takes away those that were current before it, for its own keys only.
-    """
+    def _groups(self) -> DataFrame:
+        """The ``rows`` and ``amount`` of each ``group`` that has a current version."""
+        amount = F.when(F.col("prices") > 0, F.col("amount").cast("double"))
+        return self._totals.read().where(F.col("rows") > 0).withColumn("amount", amount)
 
-    def shares(versions: DataFrame, sign: int) -> DataFrame:
+    def _shares(self, versions: DataFrame, sign: int) -> DataFrame:
         return versions.select(
-            group.alias("group"),
+            self._group().alias("group"),
             F.lit(sign).alias("rows"),
             F.when(F.isnotnull("sale_price"), sign).alias("prices"),
             (F.col("sale_price") * sign).alias("amount"),
         )
 
-    def add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("group").agg(*(F.sum(n).alias(n) for n in ("rows", "prices", "amount")))
 
-    folder = job.state_path(f"streams/{name}")
-    current = KeyedTable(job.spark, f"{folder}/current", stream.schema, keys)
-    totals = KeyedTable(job.spark, f"{folder}/totals", add_up(shares(stream, 1)).schema, ["group"])
+class HourlySales(VersionedTotals):
+    """Units and revenue per hour. Rows with one id and time are one sale, at their lowest price."""
+
+    KEYS = ("id", "created_at")
+
+    def read(self) -> DataFrame:
+        """The hours as they stand."""
+        hours = self._groups().select("group", add_hours("group", 1), "rows", "amount")
+        return hours.toDF("window_start", "window_end", "units", "revenue")
+
+    def _choose(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*self.KEYS).agg(F.min("sale_price").alias("sale_price"))
+
+    def _group(self) -> Column:
+        return utc_hour("created_at")
+
+
+class StatusCounts(VersionedTotals):
+    """The number and value of order items by the status of their latest version."""
+
+    KEYS = ("id",)
 
-    def apply_batch(batch_no: int, versions: DataFrame) -> None:
-        arriving = choose(versions)
-        before = materialize(current.lookup(arriving, batch_no), "replaced")
-        after = current.write(batch_no, choose(before.unionByName(versions)))
-        totals.merge(batch_no, add_up(shares(after, 1).unionByName(shares(before, -1))), add_up)
+    def read(self) -> DataFrame:
+        """The statuses as they stand."""
+        statuses = self._groups().select("group", "rows", "amount")
+        return statuses.toDF("status", "item_count", "total_amount")
 
-    run_stream(job, stream, folder, apply_batch)
-    amount = F.when(F.col("prices") > 0, F.col("amount").cast("double"))
-    return totals.read().where(F.col("rows") > 0).select("group", "rows", amount.alias("amount"))
+    def _choose(self, versions: DataFrame) -> DataFrame:
+        ties = map(F.asc_nulls_last, ("sale_price", "status"))
+        return first_per_group(versions, self.KEYS, [F.desc_nulls_last("exported_at"), *ties])
+
+    def _group(self) -> Column:
+        return F.col("status")
+
+
+def _add_up(shares: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("rows", "prices", "amount")]
+    return shares.groupBy("group").agg(*totals)
+
+
+def stream_hourly_sales(job: Job) -> HourlySales:
+    """Keep units and revenue per hour of ordering, correcting past hours when rows come late."""
+    sales = stream_export(job, "order_items").dropna(subset=HourlySales.KEYS)
+    sales = sales.select(*HourlySales.KEYS, "sale_price")
+    folder = job.state_path("streams/hourly_sales")
+    hours = HourlySales(folder, sales)
+    run_stream(job, sales, folder, hours.apply)
+    return hours
+
+
+def stream_status_counts(job: Job) -> StatusCounts:
+    """Keep the order items' totals by status, moving an item when a newer version arrives."""
+    items = stream_export(job, "order_items").where(F.isnotnull("id"))
+    items = items.select("id", "exported_at", "sale_price", plain_label("status").alias("status"))
+    folder = job.state_path("streams/status_counts")
+    statuses = StatusCounts(folder, items)
+    run_stream(job, items, folder, statuses.apply)
+    return statuses
 
 
 def run_stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`stream_hourly_sales` over the exports in ``folder``."""
-    return stream_hourly_sales(Job.trial(spark, folder))
+    """The hours after :func:`stream_hourly_sales` has taken the exports in ``folder``."""
+    return stream_hourly_sales(Job.trial(spark, folder)).read()
 
 
 def run_stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`stream_status_counts` over the exports in ``folder``."""
-    return stream_status_counts(Job.trial(spark, folder))
+    """The totals after :func:`stream_status_counts` has taken the exports in ``folder``."""
+    return stream_status_counts(Job.trial(spark, folder)).read()
