@@ -1,14 +1,26 @@
-"""Comparing results with SQL or with expected rows."""
+"""Building small exports, and comparing results with SQL or with expected rows."""
 
 import math
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ordermill.entities import ENTITIES
+from ordermill.entities import ENTITIES, MONEY
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    MONEY: pa.decimal128(18, 2),
+}
 
 
 def utc(text: str) -> datetime:
@@ -16,6 +28,52 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of these rows. Going through Arrow spares the start of Python workers."""
+    struct, rows = StructType.fromDDL(schema), list(rows)
+    columns = {name: [row[no] for row in rows] for no, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct)
+
+
+def export(name: str, columns: str = "", rows: Iterable[Sequence] = ()) -> pa.Table:
+    """An export with values in the named columns and null in all others.
+
+    Times and prices may be given as text.
+    """
+    records = [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+    def column(column_name: str, data_type: str) -> pa.Array:
+        parse = {"timestamp": utc, MONEY: Decimal}.get(data_type, str)
+        values = (record.get(column_name) for record in records)
+        parsed = [parse(value) if isinstance(value, str) else value for value in values]
+        return pa.array(parsed, _ARROW_TYPES[data_type])
+
+    return pa.table({key: column(key, value) for key, value in ENTITIES[name].columns.items()})
+
+
+def drive_listing(files: Mapping[str, str | None], *others: Sequence) -> pa.Table:
+    """A drive with these files in its inbox, and other (folder, name, kind, content) entries."""
+    entries = [*(("inbox", name, "file", content) for name, content in files.items()), *others]
+    names = ("folder", "name", "kind", "content")
+    schema = pa.schema([(name, pa.string()) for name in names])
+    return pa.Table.from_pylist([dict(zip(names, entry)) for entry in entries], schema)
+
+
+def write_exports(folder: Path, **tables: pa.Table) -> str:
+    """Store each table as ``<name>.parquet``; returns the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that computing the result ended with."""
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("== Initial Plan ==")[0]
+
+
 def sql_result(sql: str, folder: str) -> pa.Table:
     """What DuckDB makes of the SQL, over the exports in a folder."""
     with duckdb.connect() as database:
