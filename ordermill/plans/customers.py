@@ -100,15 +100,16 @@ def customer_segments(order_items: DataFrame, segments: int = SEGMENTS) -> DataF
     )
     (today,) = users.agg(F.max("last_day")).first()
     users = users.withColumn("recency_days", F.datediff(F.lit(today).cast("date"), "last_day"))
-    if today is None:
-        return users.select("user_id", *SEGMENT_TRAITS, F.lit(0).alias("segment"))
-
     logs = {f"scaled_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in SEGMENT_TRAITS}
     moments = users.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs.values())).first()
+    # A trait in which all customers are alike cannot tell them apart.
     scaled = {
-        name: (log - mean) / spread if spread > 1e-12 else F.lit(0.0)
+        name: (log - mean) / spread
         for (name, log), (mean, spread) in zip(logs.items(), moments)
+        if spread and spread > 1e-12
     }
+    if not scaled:
+        return users.select("user_id", *SEGMENT_TRAITS, F.lit(0).alias("segment"))
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
     points = assembler.transform(users.withColumns(scaled))
     model = KMeans(k=segments, seed=0, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
