@@ -21,7 +21,8 @@ MIN_CONFIDENCE = 0.02
 _DOUBT_BASKETS = 10
 # Votes are added as whole numbers, so that scores and ties do not depend on the order of the rows.
 _FULL_VOTE = 10**12
-_RANKS_PER_ROW = 10_000
+# The most ranks of popular products that one row is expanded into.
+RANKS_PER_ROW = 10_000
 
 
 def product_recommendations(
@@ -81,15 +82,15 @@ def _popularity_votes(bought: DataFrame, count: int) -> DataFrame:
     ranked = with_running(buyers, [], [F.desc("count"), "product_id"], rank=(F.sum, F.lit(1)))
     ranked = ranked.withColumn("vote", F.ceil(F.col("count") / customers * _FULL_VOTE))
     depths = bought.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
-    ranks = F.explode(F.sequence("start", F.least("depth", F.col("start") + _RANKS_PER_ROW - 1)))
+    ranks = F.explode(F.sequence("start", F.least("depth", F.col("start") + RANKS_PER_ROW - 1)))
 
     # Everyone needs the first ranks, so that stretch is broadcast. A guest account needs nearly all
     # the others too, and its stretches are spread over the tasks.
-    first_ranks = F.broadcast(ranked.where(F.col("rank") <= _RANKS_PER_ROW))
+    first_ranks = F.broadcast(ranked.where(F.col("rank") <= RANKS_PER_ROW))
     first = depths.withColumn("start", F.lit(1)).withColumn("rank", ranks).join(first_ranks, "rank")
-    further_starts = F.sequence(F.lit(_RANKS_PER_ROW + 1), "depth", F.lit(_RANKS_PER_ROW))
+    further_starts = F.sequence(F.lit(RANKS_PER_ROW + 1), "depth", F.lit(RANKS_PER_ROW))
     further = (
-        depths.where(F.col("depth") > _RANKS_PER_ROW)
+        depths.where(F.col("depth") > RANKS_PER_ROW)
         .withColumn("start", F.explode(further_starts))
         .repartition(bought.sparkSession.sparkContext.defaultParallelism, "user_id", "start")
         .withColumn("rank", ranks)

@@ -214,6 +214,8 @@ def load_settings(path: str, environment: Mapping[str, str]) -> Settings:
 
 def _settings_from(values: dict[str, Any], environment: Mapping[str, str]) -> Settings:
     _require("warehouse" in values, "the [warehouse] section is missing")
+    for name in ("warehouse", "sources", "drive", "pace", "mart_caps", "batch_sizes"):
+        _require(isinstance(values.get(name, {}), dict), f"{name} must be a section")
     values["warehouse"] = _warehouse_from(values["warehouse"], environment)
     for name, section in (("drive", Drive), ("pace", Pace)):
         if name in values:

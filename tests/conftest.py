@@ -53,6 +53,21 @@ def empty_shop(tmp_path_factory) -> str:
     return write_exports(tmp_path_factory.mktemp("empty"), **tables)
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(settings: dict[str, object]) -> None:
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture
 def crash_once(monkeypatch):
     """Make the next batch write to a path with some ending stop just before it is finished."""

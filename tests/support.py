@@ -28,6 +28,13 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def haversine_km(here: Sequence[float], there: Sequence[float]) -> float:
+    """The great-circle distance between two (latitude, longitude) pairs."""
+    north_1, east_1, north_2, east_2 = map(math.radians, (*here, *there))
+    across = math.cos(north_1) * math.cos(north_2) * math.sin((east_2 - east_1) / 2) ** 2
+    return 2 * 6371 * math.asin(min(1, math.sqrt(math.sin((north_2 - north_1) / 2) ** 2 + across)))
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of these rows. Going through Arrow spares the start of Python workers."""
     struct, rows = StructType.fromDDL(schema), list(rows)
