@@ -15,9 +15,10 @@ _DECIMAL = r"[+-]?0*[0-9]{1,38}"
 _WHOLE_NUMBER = _INTEGER + r"(?:\.0+)?"
 _PLAIN_NUMBER = _INTEGER + r"(?:\.[0-9]+)?"
 _ANY_NUMBER = r" *(?:[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN) *"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
-_ZONE = r"(?: UTC|Z|[+-][0-9]{2}:[0-9]{2})"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_ZONE = r"(?: UTC|Z|[+-]\d\d:\d\d)"
+_MOMENT = f"{_DATE}(?:{_TIME}{_ZONE}?)?"
 
 # The types that inference chooses from, narrowest first, with the Spark type of each.
 TYPE_LADDER = {
@@ -67,6 +68,14 @@ def is_invalid(cell: Column, value: Column) -> Column:
     return F.isnull(value) & (F.trim(cell) != "")
 
 
+def as_cell(value: Column, data_type: str) -> Column:
+    """A cell that :func:`declared_value` reads as this value."""
+    if data_type == "timestamp":
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        value = F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
+    return value.cast("string")
+
+
 def fitting_types(cell: Column) -> Column:
     """The types that a cell fits, as bits; ``bit_and`` gives those that a whole column fits."""
 
@@ -80,8 +89,7 @@ def fitting_types(cell: Column) -> Column:
         .when(_has_form(cell, _DECIMAL), bits("decimal", "double"))
         .otherwise(bits("double"))
     )
-    is_date = F.length(cell) == len("YYYY-MM-DD")
-    time_bits = F.when(is_date, bits("date", "timestamp")).otherwise(bits("timestamp"))
+    time_bits = F.when(_is_bare_date(cell), bits("date", "timestamp")).otherwise(bits("timestamp"))
     return (
         F.when(_has_form(cell, _INTEGER), integer_bits)
         .when(_has_form(cell, _ANY_NUMBER), bits("double"))
@@ -112,9 +120,12 @@ def _unquote(cell: Column) -> Column:
 
 
 def _timestamp(text: Column) -> Column:
-    with_zone = (
-        F.when(_has_form(text, _DATE + _TIME + _ZONE), text)
-        .when(_has_form(text, _DATE + _TIME), F.concat(text, F.lit("Z")))
-        .when(_has_form(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return with_zone.try_cast("timestamp")
+    """A time without a zone is given UTC, so that the cast does not take the session's."""
+    has_zone = text.endswith("Z") | text.endswith("C") | F.substring(text, -6, 1).isin("+", "-")
+    ending = F.when(_is_bare_date(text), "T00:00:00Z").when(has_zone, "").otherwise("Z")
+    complete = F.when(_has_form(text, _MOMENT), F.concat(text, ending))
+    return complete.try_cast("timestamp")
+
+
+def _is_bare_date(moment: Column) -> Column:
+    return F.octet_length(moment) == len("YYYY-MM-DD")

@@ -36,8 +36,12 @@ class LatestOrderItems:
 
     def apply(self, load_no: int, order_items: DataFrame) -> None:
         """Insert new ids, and update known ones unless the stored version is the later one."""
+        if self._items.has(load_no):
+            return
         self.quarantine.write(load_no, order_items.where(F.isnull("id")))
-        self._items.merge(load_no, self._latest(order_items.where(F.isnotnull("id"))), self._latest)
+        arriving = order_items.where(F.isnotnull("id"))
+        stored = self._items.lookup(arriving, load_no)
+        self._items.write(load_no, self._latest(stored.unionByName(arriving)))
 
     def read(self) -> DataFrame:
         """The table after the last finished load."""

@@ -10,5 +10,4 @@ def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
     Pushing a filter down copies the expressions that it reads, and fusing many parsing steps gives
     a method too long for the JVM to compile. Both stop at this generator of exactly one row.
     """
-    just_that = F.expr(f"explode(transform(array({name}), x -> x))")
-    return frame.withColumn(name, value).withColumn(name, just_that)
+    return frame.withColumn(name, value).withColumn(name, F.stack(F.lit(1), name))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most that is broadcast of a table whose size has just been measured.
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 
 # A key counts as heavy if a sample of this share holds it this often. That finds a key with 600
 # copies 99 times in 100, and never takes the few copies that a resent export leaves for heavy.

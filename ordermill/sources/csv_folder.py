@@ -3,6 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,32 +39,36 @@ class Columns(Enum):
 
 @dataclass(frozen=True)
 class CsvExport:
-    """An entity's records, parsed once and stored. Columns that are not required are still text."""
+    """An entity's records, parsed once and stored.
+
+    ``parsed`` has each cell's ``value``, and its ``text`` too in a record where an optional cell is
+    invalid.
+    """
 
     entity: Entity
     parsed: DataFrame
 
     def typed_rows(self) -> DataFrame:
-        """The sound records with their declared types. An invalid optional cell becomes null."""
-        return self._rows_with(self._optional_values())
+        """The sound records. An invalid optional cell is null, and an undeclared column is text."""
+        return self._rows_with({})
 
     def raw_rows(self) -> DataFrame:
         """The sound records, typed so that no cell becomes null.
 
-        An optional column has its declared type if all its cells are valid. Otherwise, or if it is
-        not declared at all, it has the narrowest type that fits them.
+        An optional column with an invalid cell becomes text. An undeclared column gets the
+        narrowest type that fits all its cells.
         """
-        values = self._optional_values()
-        for name in self._with_invalid_cells(values):
-            del values[name]
-        untyped = [name for name in self._names() if name not in {*self.entity.required, *values}]
-        for name, type_name in self._inferred_types(untyped).items():
-            values[name] = cells.inferred_value(_stored(name), type_name)
+        values = {
+            name: F.coalesce(_text(name), cells.as_cell(_value(name), self.entity.optional[name]))
+            for name in self._flawed_columns()
+        }
+        for name, type_name in self._inferred_types().items():
+            values[name] = cells.inferred_value(_value(name), type_name)
         return self._rows_with(values)
 
     def rejected_records(self) -> DataFrame:
         """``file_name``, ``invalid_columns`` and ``line`` of the records that cannot be loaded."""
-        rejected = self.parsed.where(F.isnotnull("invalid_columns")).drop("value")
+        rejected = self.parsed.where(F.isnotnull("invalid_columns")).drop("text", "value")
         # A split does not know its line numbers, so headers were set aside by their text. One such
         # line in a file's first split is the header, and all others are records.
         may_be_header = F.col("in_first_split") & (F.col("invalid_columns") == HEADER_AGAIN)
@@ -78,30 +84,24 @@ class CsvExport:
         return self.parsed.where(F.isnull("invalid_columns"))
 
     def _rows_with(self, values: Mapping[str, Column]) -> DataFrame:
-        columns = [values.get(name, _stored(name)).alias(name) for name in self._names()]
+        columns = [values.get(name, _value(name)).alias(name) for name in self._names()]
         return self._sound_records().select(*columns)
 
-    def _optional_values(self) -> dict[str, Column]:
-        return {
-            name: cells.declared_value(_stored(name), data_type)
-            for name, data_type in self.entity.optional.items()
-            if name in self._names()
-        }
-
-    def _with_invalid_cells(self, values: Mapping[str, Column]) -> list[str]:
-        names = [name for name in values if self.entity.optional[name] != "string"]
-        if not names:
+    def _flawed_columns(self) -> list[str]:
+        checks = _optional_checks(self.entity, self._names())
+        if not checks:
             return []
-        checks = [F.bool_or(cells.is_invalid(_stored(name), values[name])) for name in names]
-        found = self._sound_records().agg(*checks).first()
-        return [name for name, has_invalid in zip(names, found) if has_invalid]
+        suspects = self._sound_records().where(F.isnotnull("text"))
+        found = suspects.agg(*map(F.bool_or, checks.values())).first()
+        return [name for name, is_flawed in zip(checks, found) if is_flawed]
 
-    def _inferred_types(self, names: Sequence[str]) -> dict[str, str]:
+    def _inferred_types(self) -> dict[str, str]:
+        names = [name for name in self._names() if name not in self.entity.columns]
         if not names:
             return {}
         narrowest = (
             self._sound_records()
-            .select(F.posexplode(F.array(*map(_stored, names))).alias("no", "cell"))
+            .select(F.posexplode(F.array(*map(_value, names))).alias("no", "cell"))
             .withColumn("fits", cells.fitting_types(F.col("cell")))
             .groupBy("no")
             .agg(cells.narrowest_type(F.bit_and("fits")))
@@ -143,7 +143,7 @@ def parse_export(lines: DataFrame, files: DataFrame, entity: Entity, columns: Co
     totals, *named = _header_totals(usable, entity)
     wanted = {Columns.REQUIRED: entity.required, Columns.DECLARED: entity.columns}.get(columns)
     types = {
-        row["name"]: entity.required.get(row["name"], "string")
+        row["name"]: entity.columns.get(row["name"], "string")
         for row in named
         if not wanted or row["name"] in wanted
     }
@@ -152,19 +152,33 @@ def parse_export(lines: DataFrame, files: DataFrame, entity: Entity, columns: Co
         layouts = F.broadcast(layouts)
     records = _packed(lines, totals["text_bytes"]).where("line != ''").join(layouts, "file_name")
     like_header = F.when(F.col("line") == F.col("header"), HEADER_AGAIN)
-    parsed = (
-        csv_records.parse_records(records, entity, types)
-        .withColumn("invalid_columns", F.coalesce(like_header, "invalid_columns"))
-        .transform(csv_records.without_sound_lines)
-        .select("file_name", "in_first_split", "invalid_columns", "line", "value")
+    invalid_columns = F.coalesce(like_header, "invalid_columns")
+    is_flawed = reduce(or_, _optional_checks(entity, list(types)).values(), F.lit(False))
+    parsed = csv_records.parse_records(records, entity, types).select(
+        "file_name",
+        "in_first_split",
+        invalid_columns.alias("invalid_columns"),
+        F.when(F.isnotnull(invalid_columns), F.col("line")).alias("line"),
+        F.when(is_flawed, F.col("text")).alias("text"),
+        "value",
     )
     return CsvExport(entity, materialize(parsed, entity.name))
 
 
-def _stored(name: str) -> Column:
+def _text(name: str) -> Column:
+    return F.col("text")[name]
+
+
+def _value(name: str) -> Column:
     return F.col("value")[name]
 
 
+def _optional_checks(entity: Entity, names: Sequence[str]) -> dict[str, Column]:
+    """For each of these columns that is optional and not text: whether its cell is invalid."""
+    typed = [name for name in names if entity.optional.get(name, "string") != "string"]
+    return {name: cells.is_invalid(_text(name), _value(name)) for name in typed}
+
+
 def _told_apart(names: Column) -> Column:
     """Header names in which an empty or repeated one ends in its position, as ``_c2`` does."""
 

@@ -126,12 +126,6 @@ def parse_files(files: DataFrame, entity: Entity, types: Mapping[str, str]) -> D
     return parse_records(records, entity, types)
 
 
-def without_sound_lines(parsed: DataFrame) -> DataFrame:
-    """Parsed records in the form to store: without ``text``, and only rejected ones with a line."""
-    line = F.when(F.isnotnull("invalid_columns"), F.col("line"))
-    return parsed.withColumn("line", line).drop("text")
-
-
 def sound_records(parsed: DataFrame) -> DataFrame:
     """``file_name`` and the values of those rows of :func:`parse_files` that can be loaded."""
     sound = F.isnull("unusable") & F.isnull("invalid_columns")

@@ -25,7 +25,8 @@ class LandedOrderItems:
     def apply(self, batch_no: int, files: DataFrame) -> None:
         """Load a batch of checked files. Unusable ones are reported and passed over."""
         parsed = csv_records.parse_files(files, ORDER_ITEMS, ORDER_ITEMS.required)
-        parsed = materialize(csv_records.without_sound_lines(parsed), "records")
+        line_if_rejected = F.when(F.isnotnull("invalid_columns"), F.col("line"))
+        parsed = materialize(parsed.withColumn("line", line_if_rejected).drop("text"), "records")
         report_files(parsed, "unusable")
         self.quarantine.write(batch_no, csv_records.rejected_records(parsed))
         self._rows.write(batch_no, csv_records.sound_records(parsed))

@@ -35,6 +35,7 @@ VALUES = {
         **dict.fromkeys(["2023-02-29", "2024", "2024-1-2", "02/01/2024", "now"], INVALID),
         **dict.fromkeys(["2024-01-02 24:00:00", "2024-01-02 03:04", "2024-01-02Z"], INVALID),
         **dict.fromkeys(["2024-01-02 03:04:05.1234567", "2024-01-02 03:04:05 CET"], INVALID),
+        **dict.fromkeys(["2024-01-02 03:60:00", "2024-01-02 23:59:60", "0000-01-01"], INVALID),
     },
     "string": {" a ": " a ", " ": " "},
 }

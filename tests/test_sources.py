@@ -66,7 +66,8 @@ def test_only_the_wanted_columns_are_parsed(csv_job):
 
 def test_raw_rows_lose_no_cell(csv_job):
     header = "id,product_id,product_distribution_center_id,cost,sold_at,lot.no,gift,,gift"
-    text = f"{header}\n1,2,3,1.5,yesterday,3000000000,true,2024-01-02,\n4,5,6,2,,7,FALSE\n"
+    records = ["1,2,3,1.5,yesterday,3000000000,true,2024-01-02,", "4,5,6,2,2024-01-02,7,FALSE"]
+    text = "\n".join([header, *records])
     rows = csv_job({"cleaned_inventory_items.csv": text}).read_raw("inventory_items")
     assert rows.dtypes[3:] == [
         ("cost", "decimal(18,2)"),
@@ -77,6 +78,7 @@ def test_raw_rows_lose_no_cell(csv_job):
         ("gift_c8", "string"),
     ]
     assert rows.where("id = 1").first()[3:7] == (Decimal("1.5"), "yesterday", 3 * 10**9, True)
+    assert rows.where("id = 4").first()[3:7] == (Decimal(2), "2024-01-02 00:00:00", 7, False)
 
 
 def test_a_single_file_may_have_any_name(spark, tmp_path):
