@@ -11,9 +11,10 @@ from ordermill.entities import LANDED, ORDER_ITEMS, PRODUCTS, Entity
 from ordermill.functions.cells import is_invalid
 from ordermill.jobs.common import Job, report_files
 from ordermill.settings import Source
+from ordermill.sinks.file_copy import copy_files
 from ordermill.sources import csv_records
 from ordermill.sources.csv_folder import file_pattern
-from ordermill.sources.drive import copy_files, read_drive, select_files
+from ordermill.sources.drive import read_drive, select_files
 from ordermill.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -27,8 +28,12 @@ def fetch_files(job: Job) -> DataFrame:
     """
     drive = job.settings.required("drive")
     files = select_files(read_drive(job.spark, drive), drive.folder, drive.prefix)
-    labelled = csv_records.label_files(files, job.settings.landed_entities, drive.prefix)
-    manifest = materialize(copy_files(labelled, drive.source_folder), "manifest")
+    labels = {
+        "entity": csv_records.entity_of_file(job.settings.landed_entities, drive.prefix),
+        "header": csv_records.header_of(F.col("first_line").cast("string")),
+    }
+    receipts = copy_files(files, drive).withColumns(labels).drop("first_line")
+    manifest = materialize(receipts, "manifest")
     report_files(manifest, "error")
     return manifest
 

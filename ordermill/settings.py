@@ -74,6 +74,11 @@ class Drive:
         for name in ("location", "source_folder", "folder"):
             _require(getattr(self, name), f"drive.{name} is not set")
 
+    @property
+    def mounted_folder(self) -> str:
+        """Where the fetched folder of a mounted drive lies."""
+        return f"{self.location}/{self.folder}"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -113,6 +118,20 @@ class Lake:
         check_identifier(self.schema, "warehouse.schema")
 
 
+@dataclass(frozen=True)
+class Catalog:
+    """A warehouse in an existing schema of a Spark catalog, with tables in some ``format``."""
+
+    catalog: str
+    schema: str
+    format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        check_identifier(self.catalog, "warehouse.catalog")
+        check_identifier(self.schema, "warehouse.schema")
+        _require(self.format, "warehouse.format is empty")
+
+
 @dataclass(frozen=True)
 class Route:
     """The raw table that a source is copied to. No ``cap`` means all rows, 0 an empty table."""
@@ -151,7 +170,7 @@ class Settings:
     that are kept load by load, and stream offsets.
     """
 
-    warehouse: Database | Lake
+    warehouse: Database | Lake | Catalog
     state_folder: str
     sources: Mapping[str, Source] = field(default_factory=dict)
     drive: Drive | None = None
@@ -181,6 +200,17 @@ class Settings:
         names = [*(entity.name for entity in LANDED), *(route.source for route in self.routes)]
         return [entity_named(name) for name in dict.fromkeys(names)]
 
+    @property
+    def input_paths(self) -> set[str]:
+        """The paths of the sources and of the drive. Catalog tables have none."""
+        paths = {source.location for source in self.sources.values() if source.format != "table"}
+        if self.drive and self.drive.format != "table":
+            # What was fetched earlier is a copy of what the drive holds.
+            paths.discard(self.drive.source_folder)
+            is_mounted = self.drive.format == "mounted"
+            paths.add(self.drive.mounted_folder if is_mounted else self.drive.location)
+        return paths
+
     def source(self, name: str) -> Source:
         """The source of an export that the job cannot do without."""
         _require(name in self.sources, f"no source is set for {name}")
@@ -229,13 +259,17 @@ def _settings_from(values: dict[str, Any], environment: Mapping[str, str]) -> Se
     return Settings(**values | {"sources": sources})
 
 
-def _warehouse_from(values: dict[str, Any], environment: Mapping[str, str]) -> Database | Lake:
+def _warehouse_from(
+    values: dict[str, Any], environment: Mapping[str, str]
+) -> Database | Lake | Catalog:
     if "folder" in values:
         return Lake(**values)
+    if "catalog" in values:
+        return Catalog(**values)
     if "url" not in values:
         parts = {name: values.pop(name, None) for name in ("vendor", "host", "port", "database")}
         absent = ", ".join(name for name, value in parts.items() if not value)
-        _require(not absent, f"the warehouse needs a folder, a url, or these too: {absent}")
+        _require(not absent, f"the warehouse needs a folder, a catalog, a url, or these: {absent}")
         values["url"] = "jdbc:{vendor}://{host}:{port}/{database}".format(**parts)
     user, password = (environment.get(name, "") for name in (USER_VARIABLE, PASSWORD_VARIABLE))
     return Database(**values, user=user, password=password)

@@ -1 +1 @@
-"""Writers: the warehouse, tables that are kept batch by batch, and CSV exports."""
+"""Writers: the warehouse, tables that are kept batch by batch, CSV exports and file copies."""

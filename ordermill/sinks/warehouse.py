@@ -1,11 +1,12 @@
-"""What the jobs need of a warehouse, be it a database or a folder of Parquet tables."""
+"""What the jobs need of a warehouse, be it a database, a catalog or a folder of Parquet tables."""
 
 from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.settings import Database, Lake, Settings
+from ordermill.settings import Catalog, Database, Lake, Settings
+from ordermill.sinks.catalog import CatalogWarehouse
 from ordermill.sinks.database import DatabaseWarehouse
 from ordermill.sinks.lake import LakeWarehouse
 
@@ -34,6 +35,8 @@ def open_warehouse(spark: SparkSession, settings: Settings) -> Warehouse:
     """The configured warehouse."""
     if isinstance(settings.warehouse, Database):
         return DatabaseWarehouse(spark, settings.warehouse)
+    if isinstance(settings.warehouse, Catalog):
+        return CatalogWarehouse(spark, settings.warehouse)
     return LakeWarehouse(spark, settings.warehouse)
 
 

@@ -16,7 +16,7 @@ from ordermill.operators.joins import BROADCAST_BYTES
 from ordermill.settings import FILE_PREFIX
 from ordermill.sources import csv_records
 from ordermill.sources.tables import required_input
-from ordermill.storage import escape_glob, materialize
+from ordermill.storage import FOREIGN_FILES, escape_glob, materialize
 
 # More different header names than this mean that some files start with data, not with a header.
 MAX_COLUMNS = 1_000
@@ -116,8 +116,9 @@ def file_pattern(entity: Entity, prefix: str = FILE_PREFIX) -> str:
 
 def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The lines of the folder's own files that match ``pattern``."""
+    reader = spark.read.options(**FOREIGN_FILES)
     with required_input(pattern, folder):
-        lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
+        lines = reader.text(folder, lineSep="\n", pathGlobFilter=pattern)
     # The name comes escaped as in a URI, where "+" stands for itself.
     escaped = F.col("_metadata.file_name")
     unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

@@ -28,20 +28,25 @@ def entity_files(
     prefix: str = FILE_PREFIX,
 ) -> DataFrame:
     """The drive's CSV files of these entities, with the columns of :func:`check_headers`."""
-    files = label_files(select_files(entries, folder, prefix), entities, prefix)
-    files = files.withColumn("content", F.col("content").cast("string"))
-    return check_headers(files.where(F.isnotnull("entity")), entities)
+    files = select_files(entries, folder, prefix).withColumns(
+        {"content": F.col("content").cast("string"), "entity": entity_of_file(entities, prefix)}
+    )
+    files = files.where(F.isnotnull("entity")).withColumn("header", header_of(F.col("content")))
+    return check_headers(files, entities)
 
 
-def label_files(files: DataFrame, entities: Sequence[Entity], prefix: str) -> DataFrame:
-    """Add the ``entity`` that a file's name stands for and, if there is one, its ``header``."""
+def entity_of_file(entities: Sequence[Entity], prefix: str) -> Column:
+    """The entity that a ``file_name`` stands for, or null if it is no CSV file of any."""
     name = F.col("file_name")
     longest_first = sorted((entity.name for entity in entities), key=len, reverse=True)
     by_start = [F.when(name.startswith(prefix + each), each) for each in longest_first]
-    entity = F.when(name.endswith(".csv"), F.coalesce(*by_start))
-    first_line = F.substring_index(F.col("content").cast("string"), "\n", 1)
-    header = F.ltrim(cells.without_carriage_return(first_line), F.lit("\N{BYTE ORDER MARK}"))
-    return files.withColumns({"entity": entity, "header": F.when(entity.isNotNull(), header)})
+    return F.when(name.endswith(".csv"), F.coalesce(*by_start))
+
+
+def header_of(text: Column) -> Column:
+    """The first line of a file's text, without its line end or a byte order mark."""
+    first_line = cells.without_carriage_return(F.substring_index(text, "\n", 1))
+    return F.ltrim(first_line, F.lit("\N{BYTE ORDER MARK}"))
 
 
 def check_headers(files: DataFrame, entities: Sequence[Entity]) -> DataFrame:

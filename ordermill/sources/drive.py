@@ -1,25 +1,12 @@
-"""The shared drive: choosing the files of one folder, and copying them to the source folder."""
+"""The shared drive: its entries, and the choice of the files of one folder."""
 
-import sys
-from collections.abc import Iterator
-from contextlib import suppress
-from functools import partial
-from uuid import uuid4
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill.entities import Entity
 from ordermill.settings import DRIVE_FOLDER, FILE_PREFIX, Drive, Pace, Source
 from ordermill.sources.tables import read_table, required_input, stream_reader, stream_table
-from ordermill.storage import escape_glob, make_folder, qualified_uri
-
-# The file writer is sent along with the tasks, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ordermill.storage import FOREIGN_FILES, escape_glob
 
 DRIVE_ENTRIES = Entity("the drive", {"folder": "string", "name": "string", "kind": "string"})
 
@@ -32,10 +19,12 @@ def read_drive(spark: SparkSession, drive: Drive, pace: Pace | None = None) -> D
     if drive.format != "mounted":
         listing = (spark, Source(drive.format, drive.location), DRIVE_ENTRIES)
         return stream_table(*listing, pace) if pace else read_table(*listing)
-    path = f"{drive.location}/{drive.folder}"
-    options = {"format": "binaryFile", "pathGlobFilter": f"{escape_glob(drive.prefix)}*"}
+    path = drive.mounted_folder
+    pattern = f"{escape_glob(drive.prefix)}*"
+    options = {"format": "binaryFile", "pathGlobFilter": pattern, **FOREIGN_FILES}
     with required_input(DRIVE_ENTRIES.name, path):
-        files = spark.read.load(path, **options)
+        # A file that is withdrawn after the listing counts as if it had gone just before.
+        files = spark.read.load(path, ignoreMissingFiles=True, **options)
     if pace:
         files = stream_reader(spark, pace).load(path, schema=files.schema, **options)
     return files.select(
@@ -57,46 +46,3 @@ def select_files(
         F.octet_length("content").cast("bigint").alias("size_bytes"),
         "content",
     )
-
-
-def copy_files(files: DataFrame, source_folder: str) -> DataFrame:
-    """Store each file's bytes under its name; gives ``sha256`` and ``error`` in place of content.
-
-    The tasks that scan the drive write the files, each time the result is computed. A file appears
-    under its name only when it is whole, so a repeated or lost task does no harm.
-    """
-    spark = files.sparkSession
-    make_folder(spark, source_folder)
-    uri = qualified_uri(spark, source_folder).replace("s3a://", "s3://", 1)
-    data = F.col("content").cast("binary")
-    files = files.withColumns({"content": data, "sha256": F.sha2(data, 256)})
-    schema = StructType([*files.drop("content").schema, StructField("error", StringType())])
-    return files.mapInArrow(partial(_store_batches, uri), schema)
-
-
-def _store_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = FileSystem.from_uri(uri)
-    for batch in batches:
-        errors = [
-            _store_file(file_system, folder, name, content)
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"])
-        ]
-        yield batch.drop_columns("content").append_column("error", pa.array(errors, pa.string()))
-
-
-def _store_file(file_system: FileSystem, folder: str, name: str, content: pa.Scalar) -> str | None:
-    """Write one file; returns what went wrong, if anything did."""
-    if not content.is_valid:
-        return "could not be downloaded"
-    if "/" in name or name in ("", ".", ".."):
-        return "is not a plain file name"
-    unfinished = f"{folder}/.{uuid4().hex}.part"
-    try:
-        with file_system.open_output_stream(unfinished, compression=None) as stream:
-            stream.write(content.as_buffer())
-        file_system.move(unfinished, f"{folder}/{name}")
-    except (OSError, ValueError) as error:
-        with suppress(OSError):
-            file_system.delete_file(unfinished)
-        return f"could not be stored: {error}"
-    return None

@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.errors import SettingsError
 
+# Reader options for files that other programs wrote to a mounted file system. They turn off the
+# search for Hadoop's checksum files, which may be stale and which fails on a name with a colon.
+FOREIGN_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -66,6 +73,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if there is neither."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+
 def read_note(spark: SparkSession, location: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
     file_system, path = _resolve(spark, location)

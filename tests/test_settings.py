@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from ordermill.errors import SettingsError
-from ordermill.settings import PASSWORD_VARIABLE, USER_VARIABLE, Source, load_settings
+from ordermill.settings import PASSWORD_VARIABLE, USER_VARIABLE, Catalog, Source, load_settings
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
+EXAMPLE_NAMES = ("lake.toml", "database.toml")
 
 # This login and this host are made up for the tests.
 LOGIN = {USER_VARIABLE: "tester", PASSWORD_VARIABLE: "not-a-secret"}
@@ -41,6 +42,18 @@ def test_url_is_built_from_its_parts(load):
     assert load(DATABASE).warehouse.url == "jdbc:postgresql://db.example.com:5432/shop"
 
 
+def test_a_warehouse_may_lie_in_a_catalog(load):
+    settings = load('warehouse = { catalog = "main", schema = "shop", format = "orc" }')
+    assert settings.warehouse == Catalog("main", "shop", "orc")
+
+
+def test_input_paths_leave_out_tables_and_fetched_copies():
+    lake, database = (load_settings(str(EXAMPLES / name), LOGIN) for name in EXAMPLE_NAMES)
+    assert "hdfs:///shop/exports/order_items.parquet" in lake.input_paths
+    assert not any("products" in path for path in lake.input_paths)
+    assert database.input_paths == {"/mnt/drive/inbox"}
+
+
 def test_password_is_not_shown(load):
     assert LOGIN[PASSWORD_VARIABLE] not in repr(load(DATABASE))
 
@@ -99,6 +112,6 @@ def test_mistakes_are_named(load, text, complaint):
         load(text)
 
 
-@pytest.mark.parametrize("name", ["database.toml", "lake.toml"])
+@pytest.mark.parametrize("name", EXAMPLE_NAMES)
 def test_examples_are_valid(name):
     assert load_settings(str(EXAMPLES / name), LOGIN).source("order_items")

@@ -10,8 +10,10 @@ from ordermill.errors import MissingInputError
 from ordermill.jobs.common import Job
 from ordermill.jobs.landing import fetch_files, quarantine_landed
 from ordermill.settings import Drive, Source, sources_in
+from ordermill.sinks import file_copy
 from ordermill.sources import csv_records
 from ordermill.sources.csv_folder import Columns
+from ordermill.sources.drive import read_drive, select_files
 from tests.support import assert_rows, drive_listing, frame, records_of, utc, write_exports
 
 
@@ -163,6 +165,46 @@ def test_fetch_without_a_prefix_takes_all_files_of_a_mounted_folder(spark, tmp_p
     assert {path.name: path.read_bytes() for path in source.iterdir()} == files
 
 
+def test_a_mounted_file_is_copied_in_chunks_and_never_loaded_whole(
+    spark, tmp_path, monkeypatch, configure
+):
+    monkeypatch.setattr(file_copy, "CHUNK_BYTES", 64)
+    configure({"spark.sql.sources.binaryFile.maxLength": 64})
+    data = b"id,name\r\n" + b"1,Coat\r\n" * 1000
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/cleaned_products.csv").write_bytes(data)
+    drive = Drive("mounted", str(tmp_path), str(tmp_path / "source"))
+
+    manifest = fetch_files(Job.trial(spark, "unused", drive=drive))
+
+    assert (tmp_path / "source/cleaned_products.csv").read_bytes() == data
+    described = manifest.select("entity", "header", "size_bytes", "sha256")
+    assert_rows(described, [("products", "id,name", len(data), sha256(data).hexdigest())])
+
+
+def test_a_withdrawn_or_unreadable_mounted_file_does_not_stop_the_others(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    gone, unreadable, kept = (tmp_path / "inbox" / f"cleaned_{no}.csv" for no in range(3))
+    for path in (gone, unreadable, kept):
+        path.write_text("id\n")
+    drive = Drive("mounted", str(tmp_path), str(tmp_path / "source"))
+    listed = select_files(read_drive(spark, drive))
+    gone.unlink()
+    unreadable.unlink()
+    unreadable.mkdir()
+
+    receipts = file_copy.copy_files(listed, drive)
+
+    failed = receipts.selectExpr("file_name", "error IS NOT NULL")
+    assert_rows(failed, [(unreadable.name, True), (kept.name, False)])
+    assert [path.name for path in (tmp_path / "source").iterdir()] == [kept.name]
+
+
+def test_a_file_name_may_hold_a_time_of_day(csv_job):
+    job = csv_job({"cleaned_products_2025-01-01T12:30.csv": "id,name\n1,a\n"})
+    assert_rows(job.read("products"), [(1, "a")])
+
+
 def test_the_quarantine_points_to_lines_and_does_not_double(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "BLOCK_LINES", 2)
     name = "cleaned_order_items.csv"
