@@ -65,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("ordermill").setLevel(logging.INFO)
     try:
         settings = load_settings(path, os.environ)
-        with job_session(name) as spark, scratch_scope(spark):
+        with job_session(name, settings.input_paths) as spark, scratch_scope(spark):
             run(Job(spark, settings), **options)
     except OrdermillError as error:
         log.error("%s failed: %s", name, error)

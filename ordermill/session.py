@@ -1,10 +1,12 @@
 """The Spark session that the command line starts. The library itself works with any session."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from ordermill.storage import stored_bytes
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,17 +23,37 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Stored input per shuffle partition. At the most partitions, 100 TB come to 1 GB each.
+PARTITION_INPUT_BYTES = 64 * 2**20
+MOST_PARTITIONS = 100_000
+
 
 def session_builder(job_name: str) -> SparkSession.Builder:
     """A builder with the settings above. Master, resources and jars are left to spark-submit."""
     return SparkSession.builder.appName(f"ordermill {job_name}").config(map=SESSION_SETTINGS)
 
 
+def size_shuffles(spark: SparkSession, input_paths: Iterable[str]) -> None:
+    """Start shuffles with enough partitions for these inputs, unless the user chose a number.
+
+    Adaptive execution merges partitions that turn out small, but never adds any to an aggregation.
+    """
+    if any(spark.conf.get(key, None) for key in (SHUFFLE_PARTITIONS, INITIAL_PARTITIONS)):
+        return
+    needed = sum(stored_bytes(spark, path) for path in input_paths) // PARTITION_INPUT_BYTES
+    if needed > int(spark.conf.get(SHUFFLE_PARTITIONS)):
+        spark.conf.set(INITIAL_PARTITIONS, min(needed, MOST_PARTITIONS))
+
+
 @contextmanager
-def job_session(job_name: str) -> Iterator[SparkSession]:
+def job_session(job_name: str, input_paths: Iterable[str] = ()) -> Iterator[SparkSession]:
     """The caller's session if one is running; otherwise a new one that ends with the block."""
     if running := SparkSession.getActiveSession():
         yield running
     else:
         with session_builder(job_name).getOrCreate() as spark:
+            size_shuffles(spark, input_paths)
             yield spark

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS
+
 ROWS_PER_FILE = 5_000_000
 
 # Spark numbers its files with five digits; with more partitions, name order would not be row order.
@@ -22,8 +24,7 @@ _FORMAT = {
 def write_sorted_csv(rows: DataFrame, key: str, folder: str) -> None:
     """Replace the export in ``folder`` by header CSV files that ascend by ``key``, null first."""
     conf = rows.sparkSession.conf
-    planned = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    if int(planned or conf.get("spark.sql.shuffle.partitions")) > _MAX_PARTITIONS:
+    if int(conf.get(INITIAL_PARTITIONS, None) or conf.get(SHUFFLE_PARTITIONS)) > _MAX_PARTITIONS:
         ordered = rows.repartitionByRange(_MAX_PARTITIONS, key).sortWithinPartitions(key)
     else:
         ordered = rows.orderBy(key)
