@@ -107,10 +107,8 @@ class Job:
     def publish(self, table: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
         """Replace a warehouse table, log its schema and first rows by ``order``, and return it."""
         stored = self.warehouse.replace(table, rows, self.settings.batch_size(table))
-        first = (stored.orderBy(*order) if order else stored).limit(PREVIEW_ROWS)
-        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        lines = [line for (line,) in first.select(as_json).collect()]
-        log.info("stored %s (%s)\n%s", table, stored.schema.toDDL(), "\n".join(lines))
+        if log.isEnabledFor(logging.INFO):
+            log.info("stored %s (%s)\n%s", table, stored.schema.toDDL(), _preview(stored, order))
         return stored
 
     def set_aside(self, table: str, rejected: DataFrame) -> DataFrame:
@@ -140,6 +138,12 @@ class Job:
         return self.parse_csv(name, lines, files, columns)
 
 
+def _preview(rows: DataFrame, order: Sequence[Column | str]) -> str:
+    first = (rows.orderBy(*order) if order else rows).limit(PREVIEW_ROWS)
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return "\n".join(line for (line,) in first.select(as_json).collect())
+
+
 def rejected_records_table(name: str) -> str:
     """The quarantine table for the CSV records of an export."""
     return f"{name}_records"
