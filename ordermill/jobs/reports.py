@@ -12,6 +12,7 @@ from ordermill.plans import (
     audits,
     baskets,
     best_sellers,
+    capacity,
     catalogue,
     customers,
     estimates,
@@ -32,6 +33,7 @@ Report = Callable[..., DataFrame]
 REPORTS: tuple[Report, ...] = (
     file_checks.csv_header_check,
     file_checks.csv_type_inference,
+    file_checks.resent_file_audit,
     audits.orphan_audit,
     audits.broken_reference_report,
     audits.duplicate_key_audit,
@@ -40,9 +42,11 @@ REPORTS: tuple[Report, ...] = (
     audits.oversold_inventory,
     audits.export_lag_report,
     audits.order_summary_changes,
+    capacity.warehouse_size_estimate,
     catalogue.product_duplicate_matching,
     catalogue.merged_best_sellers,
     marts.most_sold_top_five,
+    marts.order_summary_first_five,
     best_sellers.top_products_per_center,
     best_sellers.monthly_best_sellers,
     best_sellers.net_units_by_status,

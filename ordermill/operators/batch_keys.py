@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ordermill.functions.sizes import row_bytes
 from ordermill.operators.joins import BROADCAST_BYTES, join_groups
 
 
@@ -44,12 +45,8 @@ class BatchKeys:
 
     @cached_property
     def _extent(self) -> Row:
-        texts = [name for name, data_type in self._rows.dtypes if data_type == "string"]
-        # Spark holds a row in 8 bytes per value, 8 for the null flags, and the bytes of its texts.
-        fixed_bytes = F.lit(8 * (len(self._keys) + 1))
-        row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_bytes)
         return self._rows.agg(
-            F.zeroifnull(F.sum(row_bytes)).alias("size_bytes"),
+            F.zeroifnull(F.sum(row_bytes(self._rows))).alias("size_bytes"),
             F.min(self._keys[0]).cast("string").alias("low"),
             F.max(self._keys[0]).cast("string").alias("high"),
         ).first()

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import cells
+from ordermill.operators.joins import splittable
 from ordermill.sources.csv_records import entity_files, split_records
 from ordermill.sources.tables import read_exports
+from ordermill.storage import materialize
 
 
 def csv_header_check(landed_files: DataFrame) -> DataFrame:
@@ -14,10 +16,8 @@ def csv_header_check(landed_files: DataFrame) -> DataFrame:
     def listed(names: Column) -> Column:
         return F.array_join(F.sort_array(F.array_remove(names, "")), ",")
 
-    # A record begins after every line end that is followed by more than another line end.
-    record_count = F.zeroifnull(F.regexp_count("content", F.lit(r"\n(?!\r?(?:\n|\z))")))
     usable_status = F.when(F.col("record_count") == 0, "no_records").otherwise("ok")
-    return landed_files.withColumn("record_count", record_count.cast("bigint")).select(
+    return landed_files.withColumn("record_count", _record_count()).select(
         "file_name",
         "entity",
         F.coalesce("unusable", usable_status).alias("status"),
@@ -49,6 +49,31 @@ def csv_type_inference(landed_files: DataFrame) -> DataFrame:
     )
 
 
+def resent_file_audit(landed_files: DataFrame) -> DataFrame:
+    """The usable files that repeat another one exactly, so that the marts count their rows again.
+
+    ``same_as`` is the first, by name, of an entity's files with that content.
+    """
+    digests = landed_files.where(F.isnull("unusable")).select(
+        "file_name",
+        "entity",
+        F.sha2("content", 256).alias("digest"),
+        _record_count().alias("record_count"),
+    )
+    files = materialize(digests, "digests").where(F.col("record_count") > 0)
+    firsts = files.groupBy("entity", "digest").agg(F.min("file_name").alias("same_as"))
+    return (
+        files.join(splittable(firsts, "digest"), ["entity", "digest"])
+        .where(F.col("file_name") != F.col("same_as"))
+        .select("file_name", "entity", "same_as", "record_count")
+    )
+
+
+def _record_count() -> Column:
+    """A record begins after every line end that is followed by more than another line end."""
+    return F.zeroifnull(F.regexp_count("content", F.lit(r"\n(?!\r?(?:\n|\z))"))).cast("bigint")
+
+
 def run_csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`csv_header_check` of the drive listed in ``folder``."""
     return csv_header_check(entity_files(*read_exports(spark, folder, "landing_files")))
@@ -57,3 +82,8 @@ def run_csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
 def run_csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`csv_type_inference` of the drive listed in ``folder``."""
     return csv_type_inference(entity_files(*read_exports(spark, folder, "landing_files")))
+
+
+def run_resent_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`resent_file_audit` of the drive listed in ``folder``."""
+    return resent_file_audit(entity_files(*read_exports(spark, folder, "landing_files")))

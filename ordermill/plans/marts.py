@@ -88,6 +88,14 @@ def order_summary(
     return with_double_amount(add_summaries(lines))
 
 
+def order_summary_first_five(
+    order_items: DataFrame, inventory_items: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The first five rows of the order summary by order id, the null order first."""
+    summary = order_summary(order_items, inventory_items, products)
+    return top_per_group(summary, [], ["order_id"], 5).select("place", *summary.columns)
+
+
 def order_lines(units: DataFrame, products: DataFrame) -> DataFrame:
     """A partial summary per order and known product, with the amount as an exact decimal.
 
@@ -160,3 +168,8 @@ def order_item_detail(
 def run_most_sold_top_five(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`most_sold_top_five` of the exports in ``folder``."""
     return most_sold_top_five(*read_exports(spark, folder, *MOST_SOLD_INPUTS))
+
+
+def run_order_summary_first_five(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`order_summary_first_five` of the exports in ``folder``."""
+    return order_summary_first_five(*read_exports(spark, folder, *ORDER_SUMMARY_INPUTS))
