@@ -1,15 +1,18 @@
 """Copying the exports into warehouse tables as they are."""
 
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.entities import ORDER_ITEMS, entity_named
+from ordermill.errors import SettingsError
 from ordermill.jobs.common import Job, Outcome, Status, attempt, conclude
 from ordermill.operators.ordered import first_rows
 from ordermill.operators.profile import column_profile
-from ordermill.settings import Route
+from ordermill.settings import Lake, Route
+from ordermill.storage import lies_in
 
 # The row caps under which the raw tables fit a warehouse of 200 MB.
 SMALL_RAW_CAPS = {"inventory_items": 500_000, "order_items": 100_000}
@@ -20,8 +23,7 @@ def load_raw_tables(job: Job) -> list[Outcome]:
 
     A table that fails does not stop the others, but fails the run.
     """
-    for route in job.settings.routes:
-        job.settings.source(route.source)
+    _check_routes(job)
 
     def load(route: Route) -> Outcome:
         return attempt(route.table, lambda: copy_export(job, route, job.read_raw(route.source)))
@@ -29,6 +31,18 @@ def load_raw_tables(job: Job) -> list[Outcome]:
     return conclude(job.in_parallel(load, job.settings.routes))
 
 
+def _check_routes(job: Job) -> None:
+    """Every route needs a source, and none that is lost when a Parquet table is emptied."""
+    settings = job.settings
+    sources = [settings.source(route.source) for route in settings.routes]
+    if not isinstance(settings.warehouse, Lake):
+        return
+    for source, route in product(sources, settings.routes):
+        table = f"{settings.warehouse.schema_folder}/{route.table}"
+        if source.format != "table" and lies_in(job.spark, source.location, table):
+            raise SettingsError(f"loading {route.table} would delete the source {source.location}")
+
+
 def copy_export(job: Job, route: Route, export: DataFrame) -> Status:
     """Replace a route's table by the export, or under a cap by its first rows."""
     order = list(entity_named(route.source).required) or export.columns

@@ -117,6 +117,11 @@ class Lake:
         _require(self.folder, "warehouse.folder is not set")
         check_identifier(self.schema, "warehouse.schema")
 
+    @property
+    def schema_folder(self) -> str:
+        """The folder that holds the tables."""
+        return f"{self.folder.rstrip('/')}/{self.schema}"
+
 
 @dataclass(frozen=True)
 class Catalog:

@@ -23,7 +23,7 @@ class LakeWarehouse:
 
     def __init__(self, spark: SparkSession, lake: Lake) -> None:
         self._spark = spark
-        self.address = f"{lake.folder.rstrip('/')}/{lake.schema}"
+        self.address = lake.schema_folder
 
     def replace(self, table: str, rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
         return write_marked(rows, self._path(table))

@@ -52,8 +52,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """The location as a full URI; a bare path belongs to the cluster's default file system."""
-    file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return _qualified(spark, location).toUri().toASCIIString()
+
+
+def lies_in(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether the location is the folder or lies below it, however the two are spelt."""
+    inner, outer = (f"{_qualified(spark, each).toString()}/" for each in (location, folder))
+    return inner.startswith(outer)
 
 
 def escape_glob(text: str) -> str:
@@ -112,6 +117,11 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _qualified(spark: SparkSession, location: str):
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

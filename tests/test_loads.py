@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.errors import IncompleteRunError
+from ordermill.errors import IncompleteRunError, SettingsError
 from ordermill.jobs.common import Job, Status
 from ordermill.jobs.raw_load import load_raw_tables
 from ordermill.jobs.sampling import extract_sample, rows_reached
 from ordermill.jobs.validation import validate_order_items
-from ordermill.settings import Route, Source, sources_in
+from ordermill.settings import Lake, Route, Source, sources_in
 from tests.support import assert_same, rows_of, sql_result, write_exports
 
 
@@ -36,6 +36,16 @@ def test_a_missing_or_broken_source_does_not_stop_the_others(spark, awkward_shop
     assert job.warehouse.row_count("ABSENT") is None
 
 
+def test_a_raw_table_is_not_loaded_from_itself(spark, awkward_shop, tmp_path):
+    settings = {"warehouse": Lake(str(tmp_path), "SHOP"), "routes": [Route("products", "PRODUCTS")]}
+    job = Job.trial(spark, awkward_shop, **settings)
+    load_raw_tables(job)
+    stored = {"products": Source("parquet", f"file://{tmp_path}/SHOP/../SHOP/PRODUCTS/")}
+    with pytest.raises(SettingsError, match="would delete"):
+        load_raw_tables(Job.trial(spark, "unused", sources=stored, **settings))
+    assert_same(job.warehouse.read("PRODUCTS"), job.read("products"))
+
+
 def test_clean_and_quarantined_items_together_are_the_input(spark, awkward_shop, caplog):
     caplog.set_level(logging.INFO, "ordermill")
     job = Job.trial(spark, awkward_shop)
