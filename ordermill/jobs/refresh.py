@@ -7,7 +7,7 @@ only the tables that were not finished and those whose files or settings changed
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from threading import Lock
 from uuid import uuid4
 
@@ -122,7 +122,7 @@ class _Refresh:
         """Bring a raw table up to date."""
 
         def store() -> None:
-            copy_export(self._job, route, self._export(route.source).raw_rows())
+            copy_export(self._job, route, self._export(route.source, Columns.ALL).raw_rows())
 
         caps = {route.source: route.cap}
         return attempt(route.table, lambda: self._update(route.table, caps, store))
@@ -131,7 +131,9 @@ class _Refresh:
         """Bring a mart up to date. It is built from the files, not from the raw tables."""
 
         def store() -> None:
-            publish_mart(self._job, mart, [self._export(name).typed_rows() for name in mart.inputs])
+            parse = partial(self._export, columns=mart.columns)
+            exports = self._job.in_parallel(parse, mart.inputs)
+            publish_mart(self._job, mart, [export.typed_rows() for export in exports])
 
         caps = {name: self._job.settings.mart_caps.get(name) for name in mart.inputs}
         return attempt(mart.table, lambda: self._update(mart.table, caps, store))
@@ -159,13 +161,14 @@ class _Refresh:
         write_note(spark, ledger, json.dumps({"file_list": self._files_path, "finished": state()}))
         return Status.WRITTEN
 
-    def _export(self, name: str) -> CsvExport:
+    def _export(self, name: str, columns: Columns) -> CsvExport:
+        """The raw tables come first and take all columns, so a mart can use what they parsed."""
         with self._locks[name]:
             if name not in self._exports:
                 drive = self._job.settings.drive
                 pattern = file_pattern(entity_named(name), drive.prefix)
                 lines = read_lines(self._job.spark, drive.source_folder, pattern)
-                self._exports[name] = self._job.parse_csv(name, lines, self._files, Columns.ALL)
+                self._exports[name] = self._job.parse_csv(name, lines, self._files, columns)
         return self._exports[name]
 
 

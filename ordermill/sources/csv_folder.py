@@ -24,9 +24,9 @@ MAX_COLUMNS = 1_000
 # Stands in ``invalid_columns`` for a line that reads just like its file's header.
 HEADER_AGAIN = "(header)"
 
-# The text that one task parses, where the files are smaller than that.
+# The least text that is worth a task of its own, and the most that a scan gives to one.
 _LEAST_TASK_BYTES = 2**19
-_MOST_TASK_BYTES = 2**26
+_MOST_TASK_BYTES = 2**27
 
 
 class Columns(Enum):
@@ -141,17 +141,12 @@ def parse_export(lines: DataFrame, files: DataFrame, entity: Entity, columns: Co
     """Parse the lines of those checked ``files`` that are usable. Other lines are passed over."""
     usable = files.where((F.col("entity") == entity.name) & F.isnull("unusable"))
     usable = usable.withColumn("names", _told_apart(F.col("names")))
-    totals, *named = _header_totals(usable, entity)
-    wanted = {Columns.REQUIRED: entity.required, Columns.DECLARED: entity.columns}.get(columns)
-    types = {
-        row["name"]: entity.columns.get(row["name"], "string")
-        for row in named
-        if not wanted or row["name"] in wanted
-    }
+    totals, *named = _header_totals(usable, entity, columns)
+    types = {row["name"]: entity.columns.get(row["name"], "string") for row in named}
     layouts = usable.select("file_name", "header", csv_records.column_positions(list(types)))
     if totals["layout_bytes"] + 4 * len(types) * totals["files"] <= BROADCAST_BYTES:
         layouts = F.broadcast(layouts)
-    records = _packed(lines, totals["text_bytes"]).where("line != ''").join(layouts, "file_name")
+    records = _evened(lines.where("line != ''"), totals["text_bytes"]).join(layouts, "file_name")
     like_header = F.when(F.col("line") == F.col("header"), HEADER_AGAIN)
     invalid_columns = F.coalesce(like_header, "invalid_columns")
     is_flawed = reduce(or_, _optional_checks(entity, list(types)).values(), F.lit(False))
@@ -190,9 +185,11 @@ def _told_apart(names: Column) -> Column:
     return F.transform(names, told_apart)
 
 
-def _header_totals(usable: DataFrame, entity: Entity) -> list[Row]:
-    """The number and sizes of all files, then of those with each ``name``, in header order."""
-    all_and_each = F.concat(F.array(F.lit(None).cast("string")), "names")
+def _header_totals(usable: DataFrame, entity: Entity, columns: Columns) -> list[Row]:
+    """The number and sizes of all files, then of those with each wanted ``name``, in order."""
+    wanted = {Columns.REQUIRED: entity.required, Columns.DECLARED: entity.columns}.get(columns)
+    names = F.filter("names", lambda name: name.isin(*wanted)) if wanted else F.col("names")
+    all_and_each = F.concat(F.array(F.lit(None).cast("string")), names)
     found = (
         usable.select("*", F.posexplode(all_and_each).alias("position", "name"))
         .groupBy("name")
@@ -212,8 +209,14 @@ def _header_totals(usable: DataFrame, entity: Entity) -> list[Row]:
     return found
 
 
-def _packed(lines: DataFrame, text_bytes: int) -> DataFrame:
-    """Merge tiny partitions: Spark gives a task only a few dozen files, however small they are."""
+def _evened(lines: DataFrame, text_bytes: int) -> DataFrame:
+    """Deal the lines out evenly, unless there are so many that the scan keeps all cores busy.
+
+    A scan hands all the largest files to its first task, and parsing costs far more than a shuffle.
+    """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, 1 + text_bytes // _LEAST_TASK_BYTES)
-    return lines.coalesce(max(busy, 1 + text_bytes // _MOST_TASK_BYTES))
+    if text_bytes >= cores * _MOST_TASK_BYTES:
+        return lines
+    if text_bytes < _LEAST_TASK_BYTES:
+        return lines.coalesce(1)
+    return lines.repartition(min(cores, 1 + text_bytes // _LEAST_TASK_BYTES))

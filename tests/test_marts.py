@@ -1,6 +1,7 @@
 """The two marts on rows worked out by hand, and the jobs that publish and export them."""
 
 import csv
+import json
 import logging
 from dataclasses import replace
 
@@ -65,9 +66,12 @@ def test_most_sold_keeps_unmatched_items_and_merges_centers_by_name(job, caplog)
     assert '"total_quantity_sold":4' in largest
 
 
-def test_order_summary_drops_items_without_a_product(job):
+def test_order_summary_drops_items_without_a_product(job, caplog):
+    caplog.set_level(logging.INFO, "ordermill")
     marts.publish_order_summary(job)
     assert_rows(job.warehouse.read("ORDER_SUMMARY"), SUMMARY)
+    _, *shown = caplog.messages[-1].splitlines()
+    assert [json.loads(line)["order_id"] for line in shown] == [None, 1, 3, 4]
 
 
 def test_orphans_are_the_items_without_an_inventory_row(job):

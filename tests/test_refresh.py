@@ -6,6 +6,7 @@ from ordermill.errors import IncompleteRunError
 from ordermill.jobs.common import Job, Status
 from ordermill.jobs.refresh import control_totals, refresh_warehouse
 from ordermill.settings import Route
+from ordermill.sources import csv_folder
 from tests.support import assert_rows, drive_listing, write_exports
 
 CENTERS = {"cleaned_distribution_centers.csv": "id,name,latitude,longitude\n7,Port,1,2\n"}
@@ -79,6 +80,13 @@ def test_a_table_that_failed_half_way_stops_no_mart_and_is_redone(
     assert job.warehouse.row_count("ITEMS") == 2
 
 
+def test_files_too_wide_for_a_raw_table_still_feed_the_marts(spark, tmp_path, refresh, monkeypatch):
+    monkeypatch.setattr(csv_folder, "MAX_COLUMNS", 4)
+    job = Job.trial(spark, str(tmp_path), routes=[Route("products", "PRODUCTS")])
+    tables = refresh(job, FILES | {"cleaned_products.csv": "id,name,a,b,c\n100,Coat\n"})
+    assert (tables[Status.FAILED], tables[Status.WRITTEN]) == ({"PRODUCTS"}, {"ORDER_SUMMARY"})
+
+
 def test_any_export_can_be_routed_and_follows_the_drive_and_the_warehouse(spark, tmp_path, refresh):
     job = Job.trial(spark, str(tmp_path), routes=[Route("users", "USERS")])
     staying = {"cleaned_users.csv": "id,Age\n1,30.5\n"}

@@ -5,13 +5,14 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.errors import MissingInputError
 from ordermill.jobs.common import Job
 from ordermill.jobs.landing import fetch_files, quarantine_landed
 from ordermill.settings import Drive, Source, sources_in
 from ordermill.sinks import file_copy
-from ordermill.sources import csv_records
+from ordermill.sources import csv_folder, csv_records
 from ordermill.sources.csv_folder import Columns
 from ordermill.sources.drive import read_drive, select_files
 from tests.support import assert_rows, drive_listing, frame, records_of, utc, write_exports
@@ -57,6 +58,15 @@ def test_a_file_of_many_splits_has_one_header(csv_job, configure):
     assert job.quarantine.row_count("products_records") == 0
 
 
+def test_one_large_file_among_small_ones_is_parsed_by_several_tasks(spark, csv_job, monkeypatch):
+    monkeypatch.setattr(csv_folder, "_LEAST_TASK_BYTES", 100)
+    files = {f"cleaned_products_{no}.csv": "id,name\n1,a\n" for no in range(20)}
+    rows = csv_job(files | {"cleaned_products.csv": "id,name\n" + "2,b\n" * 5000}).read("products")
+    per_task = [count for _, count in rows.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 5020
+    assert max(per_task) < 2 * 5020 / spark.sparkContext.defaultParallelism
+
+
 def test_only_the_wanted_columns_are_parsed(csv_job):
     job = csv_job({"cleaned_products.csv": "id,sku,name,retail_price\n1,007,a,soon\n"})
     required = {"id": 1, "name": "a"}
