@@ -2,10 +2,11 @@
 
 A batch is written to a folder of its own and is visible only when that write has finished. Nothing
 finished is ever rewritten, so a job that stops half-way can simply be given the same batch again.
-One job at a time may write to a table.
+One job at a time may write to a table, so it lists the finished batches only when it opens it.
 """
 
 import re
+from bisect import insort
 from collections.abc import Callable, Sequence
 from math import inf
 
@@ -18,10 +19,12 @@ from ordermill.operators.batch_keys import BatchKeys
 from ordermill.operators.joins import join_groups
 from ordermill.operators.ordered import first_per_group
 from ordermill.sinks.lake import FINISHED_MARKER, write_marked
-from ordermill.storage import glob, materialize, scratch_scope
+from ordermill.storage import glob, materialize, scratch_scope, stored_bytes
 
-# A keyed table is written whole after this many batches, which bounds what a reader must merge.
+# Every so many batches a keyed table is written whole, if they have grown to this share of it. That
+# bounds what a reader must merge, and small changes never cause a large table to be copied.
 SNAPSHOT_EVERY = 16
+SNAPSHOT_SHARE = 0.5
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -34,14 +37,15 @@ class AppendTable:
         self._folder = folder
         fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
         self._schema = StructType([*fields, StructField("_batch", LongType())])
+        self._finished = {kind: self._list_finished(kind) for kind in ("batch", "snapshot")}
 
     def has(self, batch_no: int) -> bool:
         """Whether the batch is finished."""
-        return bool(glob(self._spark, self._path("batch", batch_no), FINISHED_MARKER))
+        return batch_no in self._finished["batch"]
 
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store the rows as this batch unless it is finished already; returns the stored batch."""
-        finished = self._finished("batch")
+        finished = self._finished["batch"]
         if batch_no not in finished:
             if finished and batch_no < finished[-1]:
                 raise OrdermillError(f"{self._folder} is at batch {finished[-1]}, past {batch_no}")
@@ -61,17 +65,18 @@ class AppendTable:
 
     def _live_paths(self, before: float) -> list[str]:
         """The latest snapshot, if there is one, and the batches after it."""
-        snapshots = [no for no in self._finished("snapshot") if no < before][-1:]
+        snapshots = [no for no in self._finished["snapshot"] if no < before][-1:]
         after = max(snapshots, default=-1)
-        batches = [self._path("batch", no) for no in self._finished("batch") if after < no < before]
+        batches = [self._path("batch", no) for no in self._finished["batch"] if after < no < before]
         return [self._path("snapshot", no) for no in snapshots] + batches
 
     def _store(self, kind: str, batch_no: int, rows: DataFrame) -> None:
         declared = [F.col(field.name).cast(field.dataType) for field in self._schema]
         numbered = rows.withColumn("_batch", F.lit(batch_no)).select(*declared)
         write_marked(numbered, self._path(kind, batch_no))
+        insort(self._finished[kind], batch_no)
 
-    def _finished(self, kind: str) -> list[int]:
+    def _list_finished(self, kind: str) -> list[int]:
         markers = glob(self._spark, self._folder, f"{kind}-*/{FINISHED_MARKER}")
         return sorted(int(re.search(r"(\d+)/[^/]+$", marker)[1]) for marker in markers)
 
@@ -96,7 +101,7 @@ class KeyedTable(AppendTable):
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Insert or replace the rows, which have one key each; returns the stored batch."""
         stored = super().write(batch_no, rows)
-        if len(self._live_paths(batch_no + 1)) > SNAPSHOT_EVERY:
+        if self._is_snapshot_due(batch_no):
             self._store("snapshot", batch_no, self.read(batch_no + 1))
         return stored
 
@@ -118,6 +123,13 @@ class KeyedTable(AppendTable):
         """The part of :meth:`read` whose keys occur in ``wanted``."""
         return self.read(before, BatchKeys(wanted, self._keys).select)
 
+    def _is_snapshot_due(self, batch_no: int) -> bool:
+        oldest, *newer = self._live_paths(batch_no + 1)
+        if not newer or len(newer) % SNAPSHOT_EVERY:
+            return False
+        newer_bytes = sum(stored_bytes(self._spark, path) for path in newer)
+        return newer_bytes >= SNAPSHOT_SHARE * stored_bytes(self._spark, oldest)
+
     def _assemble(self, paths: list[str], narrow: Step) -> DataFrame:
         """The newest row of each key. The oldest part, which is the largest, is only filtered."""
         oldest = narrow(self._scan(paths[:1]))

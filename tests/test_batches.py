@@ -23,6 +23,8 @@ def test_a_batch_is_invisible_until_finished_and_then_final(spark, tmp_path, cra
     with pytest.raises(ConnectionError):
         table.write(2, frame(spark, SCHEMA, [(2, -1)]))
     assert_rows(table.read(), [(1, 1)])
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    assert_rows(table.read(), [(1, 1)])
 
     table.write(2, frame(spark, SCHEMA, [(2, 2)]))
     table.write(2, frame(spark, SCHEMA, [(2, -2)]))
@@ -46,3 +48,15 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path, monkeypa
     for no, state in enumerate(states):
         assert_rows(table.read(before=no + 1), state)
     assert_rows(table.lookup(frame(spark, SCHEMA, [(None, 0), (9, 0)])), [(None, 3)])
+
+
+def test_small_changes_do_not_copy_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 1)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    large = spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS total")
+    table.write(0, large)
+    table.write(1, frame(spark, SCHEMA, [(-1, 1)]))
+    assert not list(tmp_path.glob("snapshot-*"))
+    table.write(2, large)
+    assert [path.name for path in tmp_path.glob("snapshot-*")] == ["snapshot-0000000002"]
+    assert KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).read().count() == 50_001
