@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if normalize("NFD", c)[0].isascii())
 _UNACCENTED = "".join(normalize("NFD", letter)[0] for letter in _ACCENTED)
 
+# A longer run of letters, as in scripts without spaces, counts as several words.
+WORD_LETTERS = 40
+_WORD = rf"[\p{{L}}\p{{M}}]{{1,{WORD_LETTERS}}}+"
+_NUMBER = r"\p{N}++(?:[./]\p{N}++)*+"
+
 
 def plain_label(text: Column | str) -> Column:
     """A status or column name without surrounding spaces and in ASCII lower case."""
@@ -20,4 +25,4 @@ def plain_words(text: Column | str) -> Column:
     """The words and numbers of a text, in lower case and without accents or punctuation."""
     plain = F.translate(F.lower(text), _ACCENTED, _UNACCENTED)
     plain = F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", "")
-    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]++|\p{N}++(?:[./]\p{N}++)*+"), 0)
+    return F.regexp_extract_all(plain, F.lit(f"{_WORD}|{_NUMBER}"), 0)

@@ -30,6 +30,7 @@ def product_duplicate_matching(products: DataFrame) -> DataFrame:
     left out, added, changed or moved in a rare word. Entries of different brands never match.
     """
     entries = products.where(F.isnotnull("id")).select(
+        F.monotonically_increasing_id().alias("entry_no"),
         "id",
         "name",
         plain_words("name").alias("words"),
@@ -93,7 +94,9 @@ def _name_keys(entries: DataFrame) -> DataFrame:
     def keyed(rows: DataFrame, words: Column) -> DataFrame:
         return rows.select("id", "brand", F.array_join(words, "").alias("key"))
 
-    typos = entries.withColumn("word", F.explode("words")).join(_corrections(entries), "word")
+    # A word travels with its entry's number only, so that a long name is not copied for each word.
+    uses = entries.select("entry_no", F.explode(F.array_distinct("words")).alias("word"))
+    typos = uses.join(_corrections(entries), "word").join(entries, "entry_no")
     corrected = F.transform(
         "words", lambda word: F.when(word == F.col("word"), F.col("correction")).otherwise(word)
     )

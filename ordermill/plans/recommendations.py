@@ -85,7 +85,8 @@ def _popularity_votes(bought: DataFrame, count: int) -> DataFrame:
     ranks = F.explode(F.sequence("start", F.least("depth", F.col("start") + RANKS_PER_ROW - 1)))
 
     # Everyone needs the first ranks, so that stretch is broadcast. A guest account needs nearly all
-    # the others too, and its stretches are spread over the tasks.
+    # the others too. Its stretches are spread over the tasks, and kept from a broadcast, for which
+    # Spark would judge their size before they are expanded.
     first_ranks = F.broadcast(ranked.where(F.col("rank") <= RANKS_PER_ROW))
     first = depths.withColumn("start", F.lit(1)).withColumn("rank", ranks).join(first_ranks, "rank")
     further_starts = F.sequence(F.lit(RANKS_PER_ROW + 1), "depth", F.lit(RANKS_PER_ROW))
@@ -94,6 +95,7 @@ def _popularity_votes(bought: DataFrame, count: int) -> DataFrame:
         .withColumn("start", F.explode(further_starts))
         .repartition(bought.sparkSession.sparkContext.defaultParallelism, "user_id", "start")
         .withColumn("rank", ranks)
+        .hint("merge")
         .join(ranked, "rank")
     )
     return first.unionByName(further).select("user_id", "product_id", "vote")
