@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from ordermill.entities import ORDER_ITEMS
 from ordermill.functions.calendar import utc_day
 from ordermill.operators.batch_keys import BatchKeys
-from ordermill.operators.joins import weighted_join
 from ordermill.operators.ordered import first_per_group
 from ordermill.plans import marts
 from ordermill.plans.sold_units import (
@@ -94,13 +93,13 @@ class IncrementalMostSold(StoredQuantities):
         key = "inventory_item_id"
         lookup = inventory_lookup(inventory_items, "product_id", "center_id")
         new_items = self._items.write(load_no, units_per_inventory_item(order_items))
-        new_stock = self._stock.write(load_no, lookup)
+        new_stock = self._stock.write(load_no, lookup.rows)
         touched = BatchKeys(new_items.select(key).union(new_stock.select(key)), [key])
         old_items = self._items.read(load_no, touched.narrow)
         old_stock = self._stock.read(load_no, touched.narrow)
 
-        arriving = weighted_join(new_items, old_stock.unionByName(new_stock), key, "left")
-        matched_late = weighted_join(old_items, new_stock, key)
+        arriving = lookup.with_rows(old_stock.unionByName(new_stock)).match(new_items, "left")
+        matched_late = lookup.with_rows(new_stock).match(old_items)
         no_longer_unmatched = (
             old_items.join(new_stock, key, "left_semi")
             .join(old_stock, key, "left_anti")
@@ -158,12 +157,15 @@ class IncrementalOrderSummary(StoredSummaries):
         if self._orders.has(load_no):
             return
         key = "inventory_item_id"
+        lookup = inventory_lookup(inventory_items, "product_id")
         new_items = self._items.write(load_no, order_items)
-        new_stock = self._stock.write(load_no, inventory_lookup(inventory_items, "product_id"))
+        new_stock = self._stock.write(load_no, lookup.rows)
         touched = BatchKeys(new_items.select(key).union(new_stock.select(key)), [key])
+        old_items = self._items.read(load_no, touched.narrow)
         old_stock = self._stock.read(load_no, touched.narrow)
-        arriving = match_items(new_items, old_stock.unionByName(new_stock))
-        matched_late = match_items(self._items.read(load_no, touched.narrow), new_stock)
+
+        arriving = match_items(new_items, lookup.with_rows(old_stock.unionByName(new_stock)))
+        matched_late = match_items(old_items, lookup.with_rows(new_stock))
         self.add(load_no, arriving.unionByName(matched_late), products)
 
 

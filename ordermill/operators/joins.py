@@ -3,9 +3,14 @@
 A hot key among the probing rows is split by adaptive execution. A key that repeats in the lookup
 table multiplies its matches; there, equal lookup rows are folded into one with a ``copies`` count,
 and the join multiplies the ``units`` weight of a row instead of emitting the row many times.
+
+Spark can split both sides of an inner join, but not the right side of a left join. So with a heavy
+lookup key, a left join is made of an inner join and an anti join.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,31 +45,59 @@ def fold_copies(lookup: DataFrame, key: str) -> DataFrame:
     return splittable(keyed.groupBy(*lookup.columns).agg(F.count("*").alias("copies")), key)
 
 
-def fold_heavy_copies(lookup: DataFrame, key: str) -> DataFrame:
-    """:func:`fold_copies` for a table as large as the facts, which is folded only if it pays.
-
-    Without heavy keys, folding would shuffle the table once more and hardly shrink it, so every
-    row stays and counts as one copy. A weighted join has the same totals either way.
-    """
-    if has_heavy_keys(lookup, key):
-        return fold_copies(lookup, key)
-    return lookup.where(F.isnotnull(key)).withColumn("copies", F.lit(1).cast("bigint"))
-
-
 def weighted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows with ``units`` to a folded lookup. An unmatched row keeps its weight."""
     units = F.col("units") * F.coalesce("copies", F.lit(1))
     return rows.join(lookup, key, how).withColumn("units", units).drop("copies")
 
 
-def left_join_rows(rows: DataFrame, lookup: DataFrame, key: str, condition: Column) -> DataFrame:
+@dataclass(frozen=True)
+class Lookup:
+    """A lookup table as large as the facts: ``rows`` with ``copies``, to be matched by ``key``."""
+
+    rows: DataFrame
+    key: str
+    is_heavy: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, key: str) -> Self:
+        """Probe the table for heavy keys, and fold it only if there are any.
+
+        Without them, folding would shuffle the table once more and hardly shrink it, so every row
+        stays and counts as one copy. The matches have the same totals either way.
+        """
+        if has_heavy_keys(table, key):
+            return cls(fold_copies(table, key), key, is_heavy=True)
+        single = table.where(F.isnotnull(key)).withColumn("copies", F.lit(1).cast("bigint"))
+        return cls(single, key, is_heavy=False)
+
+    def with_rows(self, rows: DataFrame) -> Self:
+        """The same lookup over other rows, such as a part of its own or a stored copy."""
+        return replace(self, rows=rows)
+
+    def match(self, units: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left :func:`weighted_join`, which splits a heavy key's differing rows too."""
+        if not self.is_heavy:
+            return weighted_join(units, self.rows, self.key, how)
+        units = splittable(units, self.key)
+        matched = weighted_join(units, self.rows, self.key)
+        if how == "inner":
+            return matched
+        known = fold_copies(self.rows.select(self.key), self.key)
+        unmatched = units.join(known, self.key, "left_anti")
+        return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
+def left_join_rows(
+    rows: DataFrame, lookup: DataFrame, key: str, condition: Column, *compared: str
+) -> DataFrame:
     """A left join that emits every combination, also if the lookup's ``key`` has heavy values.
 
-    Spark cannot split the right side of a left join, but it can split both sides of an inner one.
+    ``compared`` names the further columns of the lookup that the condition reads.
     """
     if not has_heavy_keys(lookup, key):
         return rows.join(lookup, condition, "left")
-    unmatched = rows.join(fold_copies(lookup, key), condition, "left_anti")
+    unmatched = rows.join(fold_copies(lookup.select(key, *compared), key), condition, "left_anti")
     return rows.join(lookup, condition).unionByName(unmatched, allowMissingColumns=True)
 
 

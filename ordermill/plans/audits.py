@@ -32,7 +32,8 @@ LAST_PUBLISHED = date(2024, 12, 1)
 
 def orphan_audit(order_items: DataFrame, inventory_items: DataFrame) -> DataFrame:
     """Per order, the items that have no inventory row and so drop out of the order summary."""
-    orphans = order_items.join(inventory_lookup(inventory_items), "inventory_item_id", "left_anti")
+    known = inventory_lookup(inventory_items).rows
+    orphans = order_items.join(known, "inventory_item_id", "left_anti")
     return orphans.groupBy("order_id").agg(F.count("*").alias("orphan_items"))
 
 

@@ -79,7 +79,7 @@ def approx_best_sellers(
     The counts come out exact. Partial sums per product shuffle far less than the join before them,
     so a frequent-items sketch would add an error and save next to nothing.
     """
-    lookup = inventory_lookup(inventory_items, "product_id").where(F.isnotnull("product_id"))
+    lookup = inventory_lookup(inventory_items.where(F.isnotnull("product_id")), "product_id")
     per_product = (
         match_counted_items(order_items, lookup)
         .groupBy("product_id")

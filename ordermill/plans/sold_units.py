@@ -7,7 +7,7 @@ carry that multiplicity as ``units``: plans add up ``units`` where they would ot
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import fold_copies, fold_heavy_copies, weighted_join
+from ordermill.operators.joins import Lookup, fold_copies, weighted_join
 
 
 def inventory_rows(inventory_items: DataFrame, *columns: Column | str) -> DataFrame:
@@ -28,17 +28,17 @@ def center_rows(distribution_centers: DataFrame, *columns: Column | str) -> Data
     return distribution_centers.withColumns(names).select("center_id", *columns)
 
 
-def inventory_lookup(inventory_items: DataFrame, *columns: Column | str) -> DataFrame:
+def inventory_lookup(inventory_items: DataFrame, *columns: Column | str) -> Lookup:
     """:func:`inventory_rows`, prepared for :func:`match_items`."""
-    return fold_heavy_copies(inventory_rows(inventory_items, *columns), "inventory_item_id")
+    return Lookup.of(inventory_rows(inventory_items, *columns), "inventory_item_id")
 
 
-def match_items(order_items: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+def match_items(order_items: DataFrame, lookup: Lookup, how: str = "inner") -> DataFrame:
     """Order items, one unit each, with the columns of their rows in an inventory lookup."""
     items = order_items.withColumn("units", F.lit(1).cast("bigint"))
     # An export may carry columns of its own that are named like those of the inventory.
-    items = items.drop(*(name for name in lookup.columns if name != "inventory_item_id"))
-    return weighted_join(items, lookup, "inventory_item_id", how)
+    items = items.drop(*(name for name in lookup.rows.columns if name != lookup.key))
+    return lookup.match(items, how)
 
 
 def sold_units(
@@ -53,9 +53,9 @@ def units_per_inventory_item(order_items: DataFrame) -> DataFrame:
     return order_items.groupBy("inventory_item_id").agg(F.count("*").alias("units"))
 
 
-def match_counted_items(order_items: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+def match_counted_items(order_items: DataFrame, lookup: Lookup, how: str = "inner") -> DataFrame:
     """:func:`match_items` for such plans: the items are counted first, so a hot id is one row."""
-    return weighted_join(units_per_inventory_item(order_items), lookup, "inventory_item_id", how)
+    return lookup.match(units_per_inventory_item(order_items), how)
 
 
 def with_products(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import hours_between, midnight, utc_day
+from ordermill.operators.joins import splittable
 from ordermill.operators.ordered import with_running
 from ordermill.plans.sold_units import (
     inventory_lookup,
@@ -27,20 +28,20 @@ _NEVER = 2**63 - 1
 
 def stock_sell_through(inventory_items: DataFrame, order_items: DataFrame) -> DataFrame:
     """Received and ordered units per product and center, including stock that never sold."""
+    stock = inventory_lookup(inventory_items, "product_id", "center_id")
+    named = units_per_inventory_item(order_items)
+    if stock.is_heavy:
+        # Folding has left each row once, but a heavy id may still have many different ones.
+        listed = stock.rows.join(splittable(named, stock.key), stock.key, "left")
+    else:
+        # The join brings the rows of an id together, so dropping copies needs no further shuffle.
+        listed = stock.rows.join(named, stock.key, "left").drop("copies").distinct()
     received, ordered = F.count("*"), F.count("units")
-    return (
-        inventory_lookup(inventory_items, "product_id", "center_id")
-        .join(units_per_inventory_item(order_items), "inventory_item_id", "left")
-        # The join has brought the rows of an id together, so this needs no shuffle of its own.
-        .drop("copies")
-        .distinct()
-        .groupBy("product_id", "center_id")
-        .agg(
-            received.alias("received_units"),
-            ordered.alias("ordered_units"),
-            (received - ordered).alias("unordered_units"),
-            (ordered / received).alias("sell_through"),
-        )
+    return listed.groupBy("product_id", "center_id").agg(
+        received.alias("received_units"),
+        ordered.alias("ordered_units"),
+        (received - ordered).alias("unordered_units"),
+        (ordered / received).alias("sell_through"),
     )
 
 

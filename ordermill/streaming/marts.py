@@ -9,6 +9,7 @@ from ordermill.entities import ORDER_ITEMS
 from ordermill.jobs.common import Job
 from ordermill.jobs.maintained import StoredQuantities, StoredSummaries
 from ordermill.operators.batch_keys import BatchKeys
+from ordermill.operators.joins import Lookup
 from ordermill.plans.marts import quantities_by_name
 from ordermill.plans.sold_units import inventory_lookup, match_counted_items, match_items
 from ordermill.streaming.runner import run_stream, stream_export
@@ -22,8 +23,7 @@ def stream_most_sold_products(job: Job) -> StoredQuantities:
     mart = StoredQuantities(job.spark, folder)
 
     def apply_batch(batch_no: int, items: DataFrame) -> None:
-        named = BatchKeys(items, ["inventory_item_id"]).narrow(lookup)
-        units = match_counted_items(items, named, "left")
+        units = match_counted_items(items, _named_by(items, lookup), "left")
         mart.add(batch_no, quantities_by_name(units, products, centers))
 
     items = stream_export(job, "order_items").select("inventory_item_id")
@@ -39,14 +39,17 @@ def stream_order_summary(job: Job) -> StoredSummaries:
     summary = StoredSummaries(job.spark, folder)
 
     def apply_batch(batch_no: int, items: DataFrame) -> None:
-        named = BatchKeys(items, ["inventory_item_id"]).narrow(lookup)
-        summary.add(batch_no, match_items(items, named), products)
+        summary.add(batch_no, match_items(items, _named_by(items, lookup)), products)
 
     items = stream_export(job, "order_items").select(*ORDER_ITEMS.required)
     run_stream(job, items, folder, apply_batch)
     return summary
 
 
+def _named_by(items: DataFrame, lookup: Lookup) -> Lookup:
+    return lookup.with_rows(BatchKeys(items, [lookup.key]).narrow(lookup.rows))
+
+
 def run_stream_most_sold_products(spark: SparkSession, folder: str) -> DataFrame:
     """The mart after :func:`stream_most_sold_products` has taken the exports in ``folder``."""
     return stream_most_sold_products(Job.trial(spark, folder)).read()

@@ -38,7 +38,8 @@ class ItemMatches:
         (new_items, new_stock), (old_items, old_stock) = _sides(new), _sides(old)
         apart = F.abs(F.unix_micros("exported_at") - F.col("moment"))
         match = (F.col("inventory_item_id") == F.col("unit")) & (apart <= self._reach)
-        arriving = left_join_rows(new_items, old_stock.unionByName(new_stock), "unit", match)
+        all_stock = old_stock.unionByName(new_stock)
+        arriving = left_join_rows(new_items, all_stock, "unit", match, "moment")
         awaited = old_items.join(new_stock, match).withColumn("item_came_first", F.lit(True))
         results = arriving.unionByName(awaited, allowMissingColumns=True)
         self._results.write(batch_no, results.withColumn("matched", F.isnotnull("unit")))

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from ordermill.entities import ENTITIES
@@ -45,6 +46,18 @@ def awkward_shop(tmp_path_factory) -> str:
     return write_exports(tmp_path_factory.mktemp("awkward"), **awkward_exports())
 
 
+@pytest.fixture(scope="session")
+def lopsided_shop(tmp_path_factory) -> str:
+    """Awkward exports in which one unit's id stands on a thousand further inventory rows."""
+    tables = awkward_exports(seed=3)
+    stock = tables["inventory_items"]
+    (unit, *_) = tables["order_items"]["inventory_item_id"].drop_null()
+    further = stock.take([no % len(stock) for no in range(1000)])
+    further = further.set_column(stock.column_names.index("id"), "id", pa.repeat(unit, 1000))
+    tables["inventory_items"] = pa.concat_tables([stock, further])
+    return write_exports(tmp_path_factory.mktemp("lopsided"), **tables)
+
+
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
     """Exports without a row, and a drive whose files hold nothing but a header."""

@@ -9,6 +9,7 @@ from ordermill.operators.itemsets import frequent_pairs
 from ordermill.operators.ordered import first_per_group
 from ordermill.plans.audits import mart_reconciliation
 from ordermill.plans.marts import MOST_SOLD_INPUTS, most_sold_products, order_summary
+from ordermill.plans.stock import stock_sell_through
 from ordermill.sources.tables import read_exports
 from tests.support import assert_rows, final_plan, frame
 
@@ -80,6 +81,18 @@ def test_ten_billion_matches_of_one_id_are_counted_not_listed(spark, as_if_large
     assert_rows(totals, [(copies**2 + 2 * copies, copies / 10)])
 
 
+def test_one_id_on_a_third_of_all_products_is_split_over_tasks(spark, as_if_large):
+    items, stock, *others = hot_exports(spark, hot_stock_id=False)
+    stock = stock.withColumns({"id": F.col("product_id"), "product_id": F.col("id")})
+    copies, split_by_unit = ROWS // 3, r"skew=true\) \[inventory_item_id"
+    sold = most_sold_products(items, stock, *others).agg(F.sum("total_quantity_sold"))
+    assert re.search(split_by_unit + ".*Inner", final_plan(sold))
+    assert_rows(sold, [(copies**2 + 2 * copies,)])
+    ordered = stock_sell_through(stock, items).agg(F.sum("ordered_units"))
+    assert re.search(split_by_unit, final_plan(ordered))
+    assert_rows(ordered, [(ROWS,)])
+
+
 def test_an_order_of_the_whole_catalogue_is_not_expanded_into_pairs(spark, as_if_large):
     giant = spark.range(ROWS // 3).selectExpr("0L AS basket", "id AS item")
     small = frame(spark, "basket bigint, item bigint", [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)])
