@@ -21,36 +21,19 @@ def sales_margin_rollup(
     """
     units = sold_units(order_items, inventory_items, "product_id", "cost", how="left")
     margin = (F.col("sale_price") - F.col("cost")) * F.col("units")
-    totals = [F.sum(name).alias(name) for name in ("units", "revenue", "margin")]
-    parts = (
-        with_products(units, products, *HIERARCHY, how="left")
-        .withColumns({"revenue": amount(), "margin": margin})
-        .groupBy("order_id", *HIERARCHY)
-        .agg(*totals)
-    )
-    # An order counts at each depth in the first of its parts under that heading. That makes order
-    # counts add up, so only the few finest groups are rolled up instead of every item. The window
-    # sees at most one row per finest group.
-    in_order = Window.partitionBy("order_id").orderBy(*HIERARCHY)
-    opens = [F.row_number().over(in_order) == 1]
-    for level in HIERARCHY:
-        opens.append(opens[-1] | ~F.col(level).eqNullSafe(F.lag(level).over(in_order)))
-    counted = {f"orders_{n}": F.when(first, F.col("order_id")) for n, first in enumerate(opens)}
     depth = len(HIERARCHY) - F.bit_count(F.grouping_id())
     return (
-        parts.withColumns(counted)
-        .groupBy(*HIERARCHY)
-        .agg(*totals, *(F.count(name).alias(name) for name in counted))
+        with_products(units, products, *HIERARCHY, how="left")
+        .withColumns({"revenue": amount(), "margin": margin})
         .rollup(*HIERARCHY)
-        .agg(*totals, depth.alias("depth"), F.array(*map(F.sum, counted)).alias("orders"))
-        .select(
-            "depth",
-            *HIERARCHY,
-            "units",
-            F.get("orders", "depth").alias("order_count"),
-            F.col("revenue").cast("double"),
-            F.col("margin").cast("double"),
+        .agg(
+            depth.alias("depth"),
+            F.sum("units").alias("units"),
+            F.count_distinct("order_id").alias("order_count"),
+            money_total("revenue").alias("revenue"),
+            money_total("margin").alias("margin"),
         )
+        .select("depth", *HIERARCHY, "units", "order_count", "revenue", "margin")
     )
 
 
