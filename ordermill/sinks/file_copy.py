@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.settings import Drive
-from ordermill.storage import make_folder, qualified_uri
+from ordermill.storage import arrow_uri, make_folder
 
 # The file writer is sent along with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,11 +48,11 @@ def copy_files(files: DataFrame, drive: Drive) -> DataFrame:
     make_folder(spark, drive.source_folder)
     if drive.format == "mounted":
         files = files.select("file_name")
-        chunks_of = partial(_mounted_chunks, _arrow_uri(spark, drive.mounted_folder))
+        chunks_of = partial(_mounted_chunks, arrow_uri(spark, drive.mounted_folder))
     else:
         files = files.select("file_name", F.col("content").cast("binary"))
         chunks_of = _listed_chunks
-    target_uri = _arrow_uri(spark, drive.source_folder)
+    target_uri = arrow_uri(spark, drive.source_folder)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = partial(_store_file, *FileSystem.from_uri(target_uri))
@@ -63,10 +63,6 @@ def copy_files(files: DataFrame, drive: Drive) -> DataFrame:
     return files.mapInArrow(copy, from_arrow_schema(_RECEIPT))
 
 
-def _arrow_uri(spark: SparkSession, location: str) -> str:
-    return qualified_uri(spark, location).replace("s3a://", "s3://", 1)
-
-
 def _listed_chunks(batch: pa.RecordBatch) -> Iterator[list[bytes] | None]:
     """Each file's content as one chunk, or None if the listing lacks it."""
     return ([content.as_py()] if content.is_valid else None for content in batch["content"])

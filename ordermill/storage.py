@@ -55,6 +55,11 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
     return _qualified(spark, location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """The location as Arrow's file systems name it, for tasks that open files themselves."""
+    return qualified_uri(spark, location).replace("s3a://", "s3://", 1)
+
+
 def lies_in(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether the location is the folder or lies below it, however the two are spelt."""
     inner, outer = (f"{_qualified(spark, each).toString()}/" for each in (location, folder))
