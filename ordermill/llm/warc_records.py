@@ -29,7 +29,9 @@ class Capture(NamedTuple):
     @property
     def target(self) -> str:
         """The URL with all escaped that a header cannot hold, or a URN if there is none."""
-        return quote(self.url, safe=punctuation) if self.url else f"urn:page:{self.page_id}"
+        if self.url:
+            return quote(self.url, safe=punctuation)
+        return f"urn:page:{'unknown' if self.page_id is None else self.page_id}"
 
 
 class Record(NamedTuple):
