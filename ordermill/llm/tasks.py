@@ -6,13 +6,14 @@ from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 # About this much of a batch is turned into Python objects at a time.
 SLICE_BYTES = 2 * 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(column: str = "text") -> Column:
@@ -28,6 +29,7 @@ def per_slice(function: Callable[..., Sequence], result: str, *columns: Column)
     def compute(*arrays: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array(function(*part), arrow_type) for part in _slices(arrays)])
 
+    _bound_batches(SparkSession.active())
     return F.arrow_udf(compute, spark_type)(*columns)
 
 
@@ -49,6 +51,7 @@ def map_slices(
                 for block in function(*part):
                     yield pa.record_batch(list(block), schema=arrow_schema)
 
+    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(compute, spark_schema)
 
 
@@ -64,6 +67,7 @@ def map_stream(
         for block in _blocks(function(given)):
             yield pa.record_batch(list(zip(*block)), schema=arrow_schema)
 
+    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(compute, spark_schema)
 
 
@@ -89,6 +93,15 @@ def expand_to_arrays(
     return map_slices(rows, expand, schema)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send batches of two slices, unless the user chose a size.
+
+    Its default of 64 MB is held several times over for each task, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
 def _slices(arrays: Sequence[pa.Array]) -> Iterator[list[list]]:
     """The arrays' values as lists, halved until they fit a slice or are down to one row."""
     rows = len(arrays[0])
