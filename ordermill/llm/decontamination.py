@@ -22,8 +22,9 @@ from ordermill.storage import materialize
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
-# A run of lower-case ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A run of ASCII that is neither letter nor digit. Listed one by one, the characters become a bit set
+# in Java's matcher, which is several times faster than their ranges.
+_SEPARATORS = f"[{''.join(rf'\x{code:02X}' for code in range(128) if not chr(code).isalnum())}]+"
 
 
 def mark_contamination(
@@ -46,7 +47,7 @@ def mark_contamination(
     A null or empty text has no words, on either side. A repeated item counts once, and one without
     an id hits words but is not listed. Repeated documents each get their own row back.
     """
-    counted = docs.withColumn("n_words", F.size(_words()).cast("bigint"))
+    counted = docs.withColumn("n_words", F.size(_split(F.col("text"))).cast("bigint"))
     marked = attach(counted, document_key(), _hits(docs, benchmark, window_words, gram_words))
     return marked.withColumns(
         {
@@ -121,8 +122,11 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words:
 
 
 def _words() -> Column:
-    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return _split(F.translate("text", ascii_uppercase, ascii_lowercase))
+
+
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SEPARATORS), "")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
