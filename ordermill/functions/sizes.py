@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 WORD_BYTES = 8
 
@@ -12,3 +13,18 @@ def row_bytes(table: DataFrame) -> Column:
     lengths = (F.octet_length(f"`{name.replace('`', '``')}`") for name in texts)
     fixed = F.lit(WORD_BYTES * (len(table.columns) + 1)).cast("bigint")
     return sum(map(F.zeroifnull, lengths), fixed)
+
+
+def value_bytes(value: Column, data_type: DataType) -> Column:
+    """The same measure for a value of any type, with all that is nested in it."""
+    word = F.lit(WORD_BYTES).cast("bigint")
+    match data_type:
+        case StructType(fields=fields):
+            return sum((value_bytes(value[field.name], field.dataType) for field in fields), word)
+        case ArrayType(elementType=element):
+            items = F.aggregate(value, word, lambda total, item: total + value_bytes(item, element))
+            return word + F.zeroifnull(items)
+        case StringType() | BinaryType():
+            return word + F.zeroifnull(F.octet_length(value))
+        case _:
+            return word

@@ -27,6 +27,7 @@ def frequent_pairs(
 
     ``first`` is below ``second``. ``members`` is read several times and should be a stored table.
     """
+    members = _of_frequent_items(members, min_baskets)
     return _frequent(_shared_baskets(members, [], min_baskets, narrow_items), [], min_baskets)
 
 
@@ -38,6 +39,7 @@ def frequent_sets(
     A set's items fill the leading ``names`` in ascending order. Frequent sets that differ only in
     their last item are the items of the next pass, whose frequent pairs are one item larger.
     """
+    members = _of_frequent_items(members, min_baskets)
     for size in range(2, len(names) + 1):
         stem, newest = list(names[: size - 2]), names[size - 2]
         shared = _shared_baskets(members, stem, min_baskets, narrow_items)
@@ -50,6 +52,15 @@ def frequent_sets(
         yield found.toDF(*names[:size], "basket_count")
 
 
+def _of_frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
+    """Without the items that are in too few baskets to be in any frequent pair."""
+    if min_baskets <= 1:
+        return members
+    frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    kept = members.join(splittable(frequent, "item"), "item", "left_semi")
+    return materialize(kept, "frequent-members")
+
+
 def _frequent(shared: DataFrame, stem: list[str], min_baskets: int) -> DataFrame:
     counted = shared.groupBy(*stem, "first", "second").agg(F.count("*").alias("basket_count"))
     return counted.where(F.col("basket_count") >= min_baskets)

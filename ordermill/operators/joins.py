@@ -15,6 +15,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.sizes import value_bytes
+from ordermill.storage import materialize
+
 # The most that is broadcast of a table whose size has just been measured.
 BROADCAST_BYTES = 32 * 2**20
 
@@ -33,6 +36,17 @@ def splittable(aggregate: DataFrame, key: str) -> DataFrame:
     return aggregate.withColumn(key, F.greatest(key, key))
 
 
+def measured(lookup: DataFrame, label: str) -> DataFrame:
+    """Store one side of a join, and have it broadcast if it proves small.
+
+    That spares the other side its shuffle. A larger one is shuffled, and as it then comes straight
+    from a scan, adaptive execution can split the join's hot keys.
+    """
+    stored = materialize(lookup, label)
+    (size,) = stored.agg(F.sum(value_bytes(F.struct("*"), stored.schema))).first()
+    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+
+
 def has_heavy_keys(lookup: DataFrame, key: str) -> bool:
     """Whether a key repeats hundreds of times, judged by a sample of the key column."""
     hits = lookup.select(key).dropna().sample(_PROBE_SHARE, seed=0).groupBy(key).count()
@@ -53,7 +67,7 @@ def weighted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inne
 
 @dataclass(frozen=True)
 class Lookup:
-    """A lookup table as large as the facts: ``rows`` with ``copies``, to be matched by ``key``."""
+    """A lookup table of any size: ``rows`` with ``copies``, to be matched by ``key``."""
 
     rows: DataFrame
     key: str
@@ -71,6 +85,12 @@ class Lookup:
         single = table.where(F.isnotnull(key)).withColumn("copies", F.lit(1).cast("bigint"))
         return cls(single, key, is_heavy=False)
 
+    @classmethod
+    def folded(cls, table: DataFrame, key: str, how: str) -> Self:
+        """Fold a dimension. Heavy keys matter only to a left join that cannot broadcast it."""
+        is_heavy = how == "left" and not _is_broadcast_anyway(table) and has_heavy_keys(table, key)
+        return cls(fold_copies(table, key), key, is_heavy)
+
     def with_rows(self, rows: DataFrame) -> Self:
         """The same lookup over other rows, such as a part of its own or a stored copy."""
         return replace(self, rows=rows)
@@ -88,19 +108,20 @@ class Lookup:
         return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def left_join_rows(
-    rows: DataFrame, lookup: DataFrame, key: str, condition: Column, *compared: str
-) -> DataFrame:
-    """A left join that emits every combination, also if the lookup's ``key`` has heavy values.
-
-    ``compared`` names the further columns of the lookup that the condition reads.
-    """
-    if not has_heavy_keys(lookup, key):
+def left_join_rows(rows: DataFrame, lookup: DataFrame, key: str, condition: Column) -> DataFrame:
+    """A left join that emits every combination, also if the lookup's ``key`` has heavy values."""
+    if _is_broadcast_anyway(lookup) or not has_heavy_keys(lookup, key):
         return rows.join(lookup, condition, "left")
-    unmatched = rows.join(fold_copies(lookup.select(key, *compared), key), condition, "left_anti")
+    unmatched = rows.join(fold_copies(lookup.select(key), key), condition, "left_anti")
     return rows.join(lookup, condition).unionByName(unmatched, allowMissingColumns=True)
 
 
+def _is_broadcast_anyway(table: DataFrame) -> bool:
+    """Whether Spark's own estimate of the size is within its limit for a broadcast."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on grouping keys, where null is a value like any other. The keys come from ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.entities import INVENTORY_ITEMS
 from ordermill.functions.calendar import exported_between, hours_between, utc_day, utc_month
-from ordermill.operators.joins import splittable
+from ordermill.operators.joins import measured, splittable
 from ordermill.operators.ordered import first_rows
 from ordermill.plans.marts import MOST_SOLD_INPUTS, ORDER_SUMMARY_INPUTS
 from ordermill.plans.sold_units import (
@@ -80,13 +80,14 @@ def duplicate_key_audit(
     """The repeated ids that inflate both marts; ``versions`` is 1 for plain copies."""
 
     def repeated_ids(name: str, table: DataFrame) -> DataFrame:
+        # The ids alone show which rows need to be compared in all their columns.
+        ids = table.groupBy("id").count().where(F.isnotnull("id") & (F.col("count") > 1))
         return (
-            table.where(F.isnotnull("id"))
+            table.join(measured(ids.select("id"), "repeated-ids"), "id", "left_semi")
             .groupBy(*table.columns)
             .agg(F.count("*").alias("_rows"))
             .groupBy(F.lit(name).alias("table_name"), "id")
             .agg(F.sum("_rows").alias("row_count"), F.count("*").alias("versions"))
-            .where(F.col("row_count") > 1)
         )
 
     tables = (order_items, inventory_items, products, distribution_centers)

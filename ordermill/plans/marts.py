@@ -157,12 +157,14 @@ def order_item_detail(
     stock = stock.toDF("unit", "product_key", "center_key")
     catalogue = product_rows(products, "product_name", "category")
     centers = center_rows(distribution_centers, "distribution_center")
-    return (
-        left_join_rows(items, stock, "unit", F.col("inventory_item_id") == F.col("unit"))
-        .join(catalogue, F.col("product_key") == F.col("product_id"), "left")
-        .join(centers, F.col("center_key") == F.col("center_id"), "left")
-        .select(*items.columns, *catalogue.columns, *centers.columns)
-    )
+    detail = items
+    for lookup, key, reference in (
+        (stock, "unit", "inventory_item_id"),
+        (catalogue, "product_id", "product_key"),
+        (centers, "center_id", "center_key"),
+    ):
+        detail = left_join_rows(detail, lookup, key, F.col(reference) == F.col(key))
+    return detail.select(*items.columns, *catalogue.columns, *centers.columns)
 
 
 def run_most_sold_top_five(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ carry that multiplicity as ``units``: plans add up ``units`` where they would ot
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import Lookup, fold_copies, weighted_join
+from ordermill.operators.joins import Lookup
 
 
 def inventory_rows(inventory_items: DataFrame, *columns: Column | str) -> DataFrame:
@@ -62,16 +62,15 @@ def with_products(
     units: DataFrame, products: DataFrame, *columns: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Match units to the catalogue by ``product_id``, adding these columns of it."""
-    lookup = fold_copies(product_rows(products, *columns), "product_id")
-    return weighted_join(units, lookup, "product_id", how)
+    return Lookup.folded(product_rows(products, *columns), "product_id", how).match(units, how)
 
 
 def with_centers(
     units: DataFrame, distribution_centers: DataFrame, *columns: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Match units to the distribution centers by ``center_id``, adding these columns of them."""
-    lookup = fold_copies(center_rows(distribution_centers, *columns), "center_id")
-    return weighted_join(units, lookup, "center_id", how)
+    centers = center_rows(distribution_centers, *columns)
+    return Lookup.folded(centers, "center_id", how).match(units, how)
 
 
 def amount() -> Column:

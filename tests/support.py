@@ -74,6 +74,13 @@ def write_exports(folder: Path, **tables: pa.Table) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, name: str, table: pa.Table) -> None:
+    """Add one more file to an export."""
+    files = folder / f"{name}.parquet"
+    files.mkdir(exist_ok=True)
+    pq.write_table(table, files / f"part-{len(list(files.iterdir()))}.parquet")
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan that computing the result ended with."""
     result.collect()
@@ -81,6 +88,23 @@ def final_plan(result: DataFrame) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+def scanned_rows(result: DataFrame) -> int:
+    """How many rows come out of file scans when the result is computed."""
+
+    def below(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return below(node.plan())
+        return sum(below(node.children().apply(no)) for no in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def sql_result(sql: str, folder: str) -> pa.Table:
     """What DuckDB makes of the SQL, over the exports in a folder."""
     with duckdb.connect() as database:

@@ -5,13 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.operators import itemsets
 from ordermill.operators.itemsets import frequent_pairs
 from ordermill.operators.ordered import first_per_group
 from ordermill.plans.audits import mart_reconciliation
-from ordermill.plans.marts import MOST_SOLD_INPUTS, most_sold_products, order_summary
+from ordermill.plans.marts import (
+    MOST_SOLD_INPUTS,
+    most_sold_products,
+    order_item_detail,
+    order_summary,
+)
 from ordermill.plans.stock import stock_sell_through
 from ordermill.sources.tables import read_exports
-from tests.support import assert_rows, final_plan, frame
+from tests.support import assert_rows, final_plan, frame, rows_of
 
 ROWS = 300_000
 
@@ -93,6 +99,31 @@ def test_one_id_on_a_third_of_all_products_is_split_over_tasks(spark, as_if_larg
     assert_rows(ordered, [(ROWS,)])
 
 
+def test_a_product_id_with_very_many_names_is_split_over_tasks(spark, as_if_large):
+    items, stock, products, centers = hot_exports(spark, hot_stock_id=False)
+    items = items.withColumns({"id": F.col("order_id"), "inventory_item_id": F.col("order_id")})
+    stock = stock.withColumn("product_id", F.col("id"))
+    names = ["md5(string(id)) AS name", "'Coats' AS category"]
+    products = products.selectExpr("if(id % 3 = 0, 0, id) AS id", *names)
+    for mart in (order_item_detail, most_sold_products):
+        names = mart(items, stock, products, centers).agg(F.count("product_name"))
+        assert re.search(r"skew=true\) \[product_(key|id).*Inner", final_plan(names))
+        assert_rows(names, [(ROWS,)])
+
+
+def test_items_too_rare_to_qualify_are_not_paired(spark, monkeypatch):
+    real_pairs, paired = itemsets._pairs, set()
+
+    def pairs(left, right, keys):
+        paired.update(rows_of(left.select("item")))
+        return real_pairs(left, right, keys)
+
+    monkeypatch.setattr(itemsets, "_pairs", pairs)
+    members = frame(spark, "basket bigint, item bigint", [(1, 5), (1, 6), (1, 7), (2, 5), (2, 6)])
+    assert_rows(frequent_pairs(members, 2), [(5, 6, 2)])
+    assert paired == {(5,), (6,)}
+
+
 def test_an_order_of_the_whole_catalogue_is_not_expanded_into_pairs(spark, as_if_large):
     giant = spark.range(ROWS // 3).selectExpr("0L AS basket", "id AS item")
     small = frame(spark, "basket bigint, item bigint", [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)])
