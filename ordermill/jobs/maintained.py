@@ -22,6 +22,8 @@ from ordermill.plans.sold_units import (
 )
 from ordermill.sinks.batches import AppendTable, KeyedTable
 
+_UNIT = ["inventory_item_id"]
+
 
 class LatestOrderItems:
     """The latest version of every order item. Rows without an id are kept apart."""
@@ -42,6 +44,10 @@ class LatestOrderItems:
         stored = self._items.lookup(arriving, load_no)
         self._items.write(load_no, self._latest(stored.unionByName(arriving)))
 
+    def has(self, load_no: int) -> bool:
+        """Whether the load is finished."""
+        return self._items.has(load_no)
+
     def read(self) -> DataFrame:
         """The table after the last finished load."""
         return self._items.read()
@@ -64,6 +70,10 @@ class StoredQuantities:
         """Add rows of the mart to the stored ones."""
         self._mart.merge(batch_no, quantities, marts.add_quantities)
 
+    def has(self, load_no: int) -> bool:
+        """Whether the load is finished."""
+        return self._mart.has(load_no)
+
     def read(self, after: float = float("inf")) -> DataFrame:
         """The mart as it stands, or as it stood after some batch."""
         return self._mart.read(after + 1).where(F.col("total_quantity_sold") != 0)
@@ -76,8 +86,8 @@ class IncrementalMostSold(StoredQuantities):
         super().__init__(spark, folder)
         items = "inventory_item_id bigint, units bigint"
         stock = "inventory_item_id bigint, product_id bigint, center_id bigint, copies bigint"
-        self._items = AppendTable(spark, f"{folder}/items", items)
-        self._stock = AppendTable(spark, f"{folder}/stock", stock)
+        self._items = AppendTable(spark, f"{folder}/items", items, _UNIT)
+        self._stock = AppendTable(spark, f"{folder}/stock", stock, _UNIT)
 
     def apply(
         self,
@@ -90,19 +100,18 @@ class IncrementalMostSold(StoredQuantities):
         """Add the load's matches. An item leaves the all-null group when its stock row arrives."""
         if self._mart.has(load_no):
             return
-        key = "inventory_item_id"
         lookup = inventory_lookup(inventory_items, "product_id", "center_id")
         new_items = self._items.write(load_no, units_per_inventory_item(order_items))
         new_stock = self._stock.write(load_no, lookup.rows)
-        touched = BatchKeys(new_items.select(key).union(new_stock.select(key)), [key])
+        touched = BatchKeys(new_items.select(_UNIT).union(new_stock.select(_UNIT)), _UNIT)
         old_items = self._items.read(load_no, touched.narrow)
         old_stock = self._stock.read(load_no, touched.narrow)
 
         arriving = lookup.with_rows(old_stock.unionByName(new_stock)).match(new_items, "left")
         matched_late = lookup.with_rows(new_stock).match(old_items)
         no_longer_unmatched = (
-            old_items.join(new_stock, key, "left_semi")
-            .join(old_stock, key, "left_anti")
+            old_items.join(new_stock, _UNIT, "left_semi")
+            .join(old_stock, _UNIT, "left_anti")
             .withColumn("units", -F.col("units"))
         )
         units = arriving.unionByName(matched_late).unionByName(no_longer_unmatched, True)
@@ -118,7 +127,8 @@ class StoredSummaries:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         summary = """order_id bigint, total_items bigint, total_amount decimal(38,2),
             unique_products bigint, first_order_date timestamp, last_order_date timestamp"""
-        self._lines = AppendTable(spark, f"{folder}/lines", f"{summary}, product_id bigint")
+        lines = f"{summary}, product_id bigint"
+        self._lines = AppendTable(spark, f"{folder}/lines", lines, ["order_id", "product_id"])
         self._orders = KeyedTable(
             spark, f"{folder}/orders", f"{summary}, last_load_no int", ["order_id"]
         )
@@ -136,6 +146,10 @@ class StoredSummaries:
         changes = summarise(lines.unionByName(counted_before, allowMissingColumns=True))
         self._orders.merge(batch_no, changes, summarise)
 
+    def has(self, load_no: int) -> bool:
+        """Whether the load is finished."""
+        return self._orders.has(load_no)
+
     def read(self) -> DataFrame:
         """The summary as it stands; ``last_load_no`` is the last batch that added to an order."""
         return marts.with_double_amount(self._orders.read())
@@ -147,8 +161,8 @@ class IncrementalOrderSummary(StoredSummaries):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         stock = "inventory_item_id bigint, product_id bigint, copies bigint"
-        self._items = AppendTable(spark, f"{folder}/items", ORDER_ITEMS.required_ddl)
-        self._stock = AppendTable(spark, f"{folder}/stock", stock)
+        self._items = AppendTable(spark, f"{folder}/items", ORDER_ITEMS.required_ddl, _UNIT)
+        self._stock = AppendTable(spark, f"{folder}/stock", stock, _UNIT)
 
     def apply(
         self, load_no: int, order_items: DataFrame, inventory_items: DataFrame, products: DataFrame
@@ -156,11 +170,10 @@ class IncrementalOrderSummary(StoredSummaries):
         """Add the matches of which this load brings the item, the inventory row or both."""
         if self._orders.has(load_no):
             return
-        key = "inventory_item_id"
         lookup = inventory_lookup(inventory_items, "product_id")
         new_items = self._items.write(load_no, order_items)
         new_stock = self._stock.write(load_no, lookup.rows)
-        touched = BatchKeys(new_items.select(key).union(new_stock.select(key)), [key])
+        touched = BatchKeys(new_items.select(_UNIT).union(new_stock.select(_UNIT)), _UNIT)
         old_items = self._items.read(load_no, touched.narrow)
         old_stock = self._stock.read(load_no, touched.narrow)
 
@@ -175,7 +188,7 @@ class DailySales:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         orders = "sale_date date, order_id bigint, units bigint, revenue decimal(38,2)"
         days = "sale_date date, units bigint, order_count bigint, revenue double, last_load_no int"
-        self._orders = AppendTable(spark, f"{folder}/orders", orders)
+        self._orders = AppendTable(spark, f"{folder}/orders", orders, ["sale_date", "order_id"])
         self._days = KeyedTable(spark, f"{folder}/days", days, ["sale_date"])
 
     def apply(self, load_no: int, order_items: DataFrame) -> None:
@@ -194,6 +207,10 @@ class DailySales:
         )
         self._days.write(load_no, days)
 
+    def has(self, load_no: int) -> bool:
+        """Whether the load is finished."""
+        return self._days.has(load_no)
+
     def read(self) -> DataFrame:
         """The table as it stands; ``last_load_no`` is the load that last wrote a day."""
         return self._days.read()

@@ -3,18 +3,26 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermill.functions.sizes import row_bytes
 from ordermill.operators.joins import BROADCAST_BYTES, join_groups
 
+# A batch's first key is covered by at most so many ranges, found from at most so many values.
+KEY_RANGES = 64
+_MOST_VALUES = 2**16
+
+# How a whole number is written as a value of each type that ranges are made for.
+_LITERALS = {"bigint": "{}L", "date": "date_from_unix_date({})"}
+
 
 class BatchKeys:
-    """The keys of a batch, null included, as a filter.
+    """The keys of a batch, as a filter.
 
-    Ids and dates grow with time, so the batch's range of its first key lets a scan skip all that is
-    older than its oldest row. The keys of a batch that is measured to be small are broadcast too.
+    The ranges that cover its first key reach the scan, which skips the row groups and pages between
+    them. The keys of a batch that is measured to be small are broadcast too.
     """
 
     def __init__(
@@ -23,30 +31,54 @@ class BatchKeys:
         self._keys = list(keys)
         self._rows = batch.select(*keys)
         self._broadcast_bytes = broadcast_bytes
+        self._first, self._first_type = self._rows.dtypes[0]
 
     def select(self, history: DataFrame) -> DataFrame:
-        """Exactly the rows of ``history`` whose keys are in the batch."""
+        """Exactly the rows of ``history`` whose keys are in the batch; null is a key too."""
         wanted = F.broadcast(self._rows) if self._is_small() else self._rows.distinct()
-        return join_groups(self._in_range(history), wanted, self._keys, "left_semi")
+        covered = self._covered | F.isnull(self._first) if self._extent["nulls"] else self._covered
+        return join_groups(history.where(covered), wanted, self._keys, "left_semi")
 
     def narrow(self, history: DataFrame) -> DataFrame:
-        """At least those rows, without a shuffle: for a history that is joined to the batch."""
-        return self.select(history) if self._is_small() else self._in_range(history)
+        """At least the rows that a join with the batch can match, without a shuffle."""
+        near = history.where(self._covered)
+        if not self._is_small():
+            return near
+        return near.join(F.broadcast(self._rows), self._keys, "left_semi")
 
     def _is_small(self) -> bool:
         return self._extent["size_bytes"] <= self._broadcast_bytes
 
-    def _in_range(self, history: DataFrame) -> DataFrame:
-        key, data_type = self._rows.dtypes[0]
-        if data_type not in ("bigint", "date"):
-            return history
-        low, high = (F.lit(self._extent[end]).cast(data_type) for end in ("low", "high"))
-        return history.where(F.isnull(key) | F.col(key).between(low, high))
+    def _number(self) -> Column:
+        first = F.unix_date(self._first) if self._first_type == "date" else F.col(self._first)
+        return first.cast("bigint") if self._first_type in _LITERALS else F.lit(0)
 
     @cached_property
     def _extent(self) -> Row:
         return self._rows.agg(
             F.zeroifnull(F.sum(row_bytes(self._rows))).alias("size_bytes"),
-            F.min(self._keys[0]).cast("string").alias("low"),
-            F.max(self._keys[0]).cast("string").alias("high"),
+            F.count(self._first).alias("values"),
+            F.count_if(F.isnull(self._first)).alias("nulls"),
+            F.min(self._number()).alias("low"),
+            F.max(self._number()).alias("high"),
         ).first()
+
+    @cached_property
+    def _covered(self) -> Column:
+        """Whether the first key lies in the ranges that leave out the batch's widest gaps."""
+        if self._first_type not in _LITERALS or not self._extent["values"]:
+            return F.lit(bool(self._extent["values"]))
+        # Many values are first gathered into equal steps, each with its least and its greatest.
+        span = self._extent["high"] - self._extent["low"]
+        shift = (span // _MOST_VALUES).bit_length() if self._extent["values"] > _MOST_VALUES else 0
+        number = self._number()
+        steps = self._rows.dropna(subset=self._first).groupBy(F.shiftright(number, shift))
+        found = steps.agg(F.min(number), F.max(number)).toArrow()
+        lows, highs = (np.sort(column.to_numpy()) for column in found.columns[1:])
+        gaps = (lows[1:] - highs[:-1]).view(np.uint64)
+        cuts = np.sort(np.argsort(gaps)[::-1][: min(KEY_RANGES - 1, (gaps > 1).sum())])
+        literal = _LITERALS[self._first_type].format
+        ranges = zip([lows[0], *lows[cuts + 1]], [*highs[cuts], highs[-1]])
+        key = self._first
+        tests = (f"{key} >= {literal(low)} AND {key} <= {literal(high)}" for low, high in ranges)
+        return F.expr(" OR ".join(tests))

@@ -3,10 +3,11 @@
 A batch is written to a folder of its own and is visible only when that write has finished. Nothing
 finished is ever rewritten, so a job that stops half-way can simply be given the same batch again.
 One job at a time may write to a table, so it lists the finished batches only when it opens it.
+
+Rows are stored in the order of the table's keys, so that a scan for some keys can skip the others.
 """
 
 import re
-from bisect import insort
 from collections.abc import Callable, Sequence
 from math import inf
 
@@ -21,90 +22,101 @@ from ordermill.operators.ordered import first_per_group
 from ordermill.sinks.lake import FINISHED_MARKER, write_marked
 from ordermill.storage import glob, materialize, scratch_scope, stored_bytes
 
-# Every so many batches a keyed table is written whole, if they have grown to this share of it. That
-# bounds what a reader must merge, and small changes never cause a large table to be copied.
-SNAPSHOT_EVERY = 16
-SNAPSHOT_SHARE = 0.5
+# The most folders that a reader opens. Beyond that the newest are merged into one, and with them
+# each older one that is at most this many times their size. Small changes never copy a large table.
+MOST_PARTS = 12
+MERGE_RATIO = 2
 
 Step = Callable[[DataFrame], DataFrame]
+# The first and the last batch that a folder holds.
+Part = tuple[int, int]
 
 
 class AppendTable:
     """A table to which each batch adds rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str] = ()
+    ) -> None:
         self._spark = spark
         self._folder = folder
+        self._keys = list(keys)
         fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
         self._schema = StructType([*fields, StructField("_batch", LongType())])
-        self._finished = {kind: self._list_finished(kind) for kind in ("batch", "snapshot")}
+        names = (path.split("/")[-2] for path in glob(spark, folder, f"batch*/{FINISHED_MARKER}"))
+        numbers = (re.findall(r"\d+", name) for name in names)
+        self._finished = {(int(found[0]), int(found[-1])) for found in numbers}
+
+    @property
+    def end(self) -> int:
+        """The number after that of the last finished batch."""
+        return max((last + 1 for _, last in self._finished), default=0)
 
     def has(self, batch_no: int) -> bool:
         """Whether the batch is finished."""
-        return batch_no in self._finished["batch"]
+        return any(first <= batch_no <= last for first, last in self._finished)
 
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store the rows as this batch unless it is finished already; returns the stored batch."""
-        finished = self._finished["batch"]
-        if batch_no not in finished:
-            if finished and batch_no < finished[-1]:
-                raise OrdermillError(f"{self._folder} is at batch {finished[-1]}, past {batch_no}")
-            self._store("batch", batch_no, rows)
-        return self._scan([self._path("batch", batch_no)]).drop("_batch")
+        if not self.has(batch_no):
+            if batch_no < self.end:
+                raise OrdermillError(f"{self._folder} is at batch {self.end - 1}, past {batch_no}")
+            self._make_room()
+            self._store((batch_no, batch_no), rows.withColumn("_batch", F.lit(batch_no)))
+        return self._scan([(batch_no, batch_no)]).drop("_batch")
 
     def read(self, before: float = inf, narrow: Step | None = None) -> DataFrame:
         """The table as it stands, or as it stood before some batch.
 
         ``narrow`` filters the stored rows first. It is not called while there are none.
         """
-        paths = self._live_paths(before)
-        return self._assemble(paths, narrow if narrow and paths else _unchanged).drop("_batch")
-
-    def _assemble(self, paths: list[str], narrow: Step) -> DataFrame:
-        return narrow(self._scan(paths))
-
-    def _live_paths(self, before: float) -> list[str]:
-        """The latest snapshot, if there is one, and the batches after it."""
-        snapshots = [no for no in self._finished["snapshot"] if no < before][-1:]
-        after = max(snapshots, default=-1)
-        batches = [self._path("batch", no) for no in self._finished["batch"] if after < no < before]
-        return [self._path("snapshot", no) for no in snapshots] + batches
-
-    def _store(self, kind: str, batch_no: int, rows: DataFrame) -> None:
-        declared = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        numbered = rows.withColumn("_batch", F.lit(batch_no)).select(*declared)
-        write_marked(numbered, self._path(kind, batch_no))
-        insort(self._finished[kind], batch_no)
-
-    def _list_finished(self, kind: str) -> list[int]:
-        markers = glob(self._spark, self._folder, f"{kind}-*/{FINISHED_MARKER}")
-        return sorted(int(re.search(r"(\d+)/[^/]+$", marker)[1]) for marker in markers)
-
-    def _path(self, kind: str, batch_no: int) -> str:
-        return f"{self._folder}/{kind}-{batch_no:010d}"
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        parts = self._live_parts(before)
+        return self._assemble(parts, narrow if narrow and parts else _unchanged).drop("_batch")
+
+    def _assemble(self, parts: list[Part], narrow: Step) -> DataFrame:
+        return narrow(self._scan(parts))
+
+    def _live_parts(self, before: float) -> list[Part]:
+        """The fewest folders that hold all earlier batches, oldest first."""
+        live = []
+        for first, last in sorted(self._finished, key=lambda part: (part[0], -part[1])):
+            if last < before and (not live or first > live[-1][1]):
+                live.append((first, last))
+        return live
+
+    def _make_room(self) -> None:
+        parts = self._live_parts(inf)
+        if len(parts) < MOST_PARTS:
+            return
+        sizes = [stored_bytes(self._spark, self._path(part)) for part in parts]
+        start = len(parts) - 2
+        while start and sizes[start - 1] <= MERGE_RATIO * sum(sizes[start:]):
+            start -= 1
+        rows = self._assemble(parts[start:], _unchanged)
+        tie_breaker = F.xxhash64(F.to_json(F.struct(*rows.columns)))
+        rows = rows.repartitionByRange(*self._keys, tie_breaker) if self._keys else rows
+        self._store((parts[start][0], parts[-1][1]), rows)
+
+    def _store(self, part: Part, rows: DataFrame) -> None:
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        ordered = rows.sortWithinPartitions(*self._keys) if self._keys else rows
+        write_marked(ordered, self._path(part))
+        self._finished.add(part)
+
+    def _path(self, part: Part) -> str:
+        first, last = part
+        name = f"batch-{first:010d}" if first == last else f"batches-{first:010d}-{last:010d}"
+        return f"{self._folder}/{name}"
+
+    def _scan(self, parts: list[Part]) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*map(self._path, parts))
         # An explicit limit lets the optimizer drop the joins with a table that is still empty.
-        return rows if paths else rows.limit(0)
+        return rows if parts else rows.limit(0)
 
 
 class KeyedTable(AppendTable):
     """A table with one row per key. A batch holds only the rows that it inserts or replaces."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]
-    ) -> None:
-        super().__init__(spark, folder, schema)
-        self._keys = list(keys)
-
-    def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
-        """Insert or replace the rows, which have one key each; returns the stored batch."""
-        stored = super().write(batch_no, rows)
-        if self._is_snapshot_due(batch_no):
-            self._store("snapshot", batch_no, self.read(batch_no + 1))
-        return stored
-
     def merge(self, batch_no: int, changes: DataFrame, combine: Step) -> None:
         """Upsert ``changes``, which have one key each.
 
@@ -114,7 +126,7 @@ class KeyedTable(AppendTable):
         if self.has(batch_no):
             return
         with scratch_scope(self._spark):
-            if self._live_paths(batch_no):
+            if self._live_parts(batch_no):
                 changes = materialize(changes, "changes")
                 changes = combine(self.lookup(changes, batch_no).unionByName(changes))
             self.write(batch_no, changes)
@@ -123,21 +135,14 @@ class KeyedTable(AppendTable):
         """The part of :meth:`read` whose keys occur in ``wanted``."""
         return self.read(before, BatchKeys(wanted, self._keys).select)
 
-    def _is_snapshot_due(self, batch_no: int) -> bool:
-        oldest, *newer = self._live_paths(batch_no + 1)
-        if not newer or len(newer) % SNAPSHOT_EVERY:
-            return False
-        newer_bytes = sum(stored_bytes(self._spark, path) for path in newer)
-        return newer_bytes >= SNAPSHOT_SHARE * stored_bytes(self._spark, oldest)
-
-    def _assemble(self, paths: list[str], narrow: Step) -> DataFrame:
+    def _assemble(self, parts: list[Part], narrow: Step) -> DataFrame:
         """The newest row of each key. The oldest part, which is the largest, is only filtered."""
-        oldest = narrow(self._scan(paths[:1]))
-        if len(paths) < 2:
+        oldest = narrow(self._scan(parts[:1]))
+        if len(parts) < 2:
             return oldest
-        newer = narrow(self._scan(paths[1:]))
+        newer = narrow(self._scan(parts[1:]))
         unchanged = join_groups(oldest, newer.select(*self._keys), self._keys, "left_anti")
-        if len(paths) > 2:
+        if len(parts) > 2:
             newer = first_per_group(newer, self._keys, [F.desc("_batch")])
         return unchanged.unionByName(newer)
 

@@ -1,13 +1,13 @@
 """Matching a stream of order items to a stream of inventory rows, whichever comes first."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import MICROS_PER_HOUR
 from ordermill.jobs.common import Job
 from ordermill.operators.batch_keys import BatchKeys
-from ordermill.operators.joins import left_join_rows, splittable
-from ordermill.sinks.batches import AppendTable
+from ordermill.operators.joins import splittable
+from ordermill.sinks.batches import AppendTable, KeyedTable
 from ordermill.streaming.runner import run_stream, stream_export
 
 MATCH_WITHIN_HOURS = 30 * 24
@@ -15,20 +15,25 @@ MATCH_WITHIN_HOURS = 30 * 24
 # Both streams in one shape. `unit` is the inventory id, `moment` the export time in microseconds.
 _ARRIVALS = """is_item boolean, unit bigint, moment bigint,
     item_id bigint, order_id bigint, product_id bigint, center_id bigint"""
-_RESULTS = """item_id bigint, order_id bigint, inventory_item_id bigint, exported_at timestamp,
-    product_id bigint, center_id bigint, matched boolean, item_came_first boolean"""
+_ITEM = "item_id bigint, order_id bigint, inventory_item_id bigint, exported_at timestamp"
+# Whether an item matches depends on these two columns alone.
+_DECIDING = ["inventory_item_id", "exported_at"]
 
 
 class ItemMatches:
     """Order items with the inventory rows of their id that were exported near them in time.
 
-    A match is settled, and stored, in the batch that brings its second row. An item without one
-    is stored as open, since its inventory row may still come, and reads as unmatched until then.
+    A match is ``settled``, and stored there, in the batch that brings its second row. An item
+    without one waits in a table of open items, since its inventory row may still come.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_hours: int) -> None:
-        self._arrivals = AppendTable(spark, f"{folder}/arrivals", _ARRIVALS)
-        self._results = AppendTable(spark, f"{folder}/results", _RESULTS)
+        matches, item_key = f"{_ITEM}, product_id bigint, center_id bigint", ["item_id", "order_id"]
+        self._arrivals = AppendTable(spark, f"{folder}/arrivals", _ARRIVALS, ["unit"])
+        self.settled = AppendTable(spark, f"{folder}/results", matches)
+        self._open = KeyedTable(
+            spark, f"{folder}/open", f"{_ITEM}, count bigint", [*_DECIDING, *item_key]
+        )
         self._reach = within_hours * MICROS_PER_HOUR
 
     def apply(self, batch_no: int, arrivals: DataFrame) -> None:
@@ -36,24 +41,46 @@ class ItemMatches:
         new = self._arrivals.write(batch_no, arrivals)
         old = self._arrivals.read(batch_no, lambda earlier: self._within_reach(earlier, new))
         (new_items, new_stock), (old_items, old_stock) = _sides(new), _sides(old)
-        apart = F.abs(F.unix_micros("exported_at") - F.col("moment"))
-        match = (F.col("inventory_item_id") == F.col("unit")) & (apart <= self._reach)
-        all_stock = old_stock.unionByName(new_stock)
-        arriving = left_join_rows(new_items, all_stock, "unit", match, "moment")
-        awaited = old_items.join(new_stock, match).withColumn("item_came_first", F.lit(True))
-        results = arriving.unionByName(awaited, allowMissingColumns=True)
-        self._results.write(batch_no, results.withColumn("matched", F.isnotnull("unit")))
+        arriving = self._match(new_items, old_stock.unionByName(new_stock))
+        matches = self.settled.write(batch_no, arriving.union(self._match(old_items, new_stock)))
+
+        decided = splittable(matches.select(*_DECIDING).distinct(), "inventory_item_id")
+        unmatched = new_items.join(decided, _DECIDING, "left_anti").withColumn("count", F.lit(1))
+        units = new.select(F.col("unit").alias("inventory_item_id"))
+        waiting = self._open.read(batch_no, BatchKeys(units, units.columns).narrow)
+        closed = waiting.join(decided, _DECIDING, "left_semi").withColumn("count", -F.col("count"))
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*new_items.columns).agg(F.sum("count").alias("count"))
+
+        self._open.merge(batch_no, add_up(unmatched.unionByName(closed)), add_up)
+
+    def open_items(self) -> DataFrame:
+        """The item rows that have no match so far."""
+        counted = self._open.read().where(F.col("count") > 0)
+        copies = counted.withColumn("count", F.explode(F.sequence(F.lit(1), "count")))
+        return copies.drop("count")
 
     def read(self) -> DataFrame:
-        """One row per match, and one per item that has none so far."""
-        results = self._results.read()
-        # Whether an item matches depends on these two columns alone.
-        deciding = ["inventory_item_id", "exported_at"]
-        closed = results.where("item_came_first").select(*deciding).distinct()
-        unmatched = results.where("NOT matched").join(
-            splittable(closed, "inventory_item_id"), deciding, "left_anti"
-        )
-        return results.where("matched").unionByName(unmatched).drop("item_came_first")
+        """One row per match and one per open item, as of the last batch that both tables have."""
+        matched = self.settled.read(self._open.end).withColumn("matched", F.lit(True))
+        unmatched = self.open_items().withColumn("matched", F.lit(False))
+        return matched.unionByName(unmatched, allowMissingColumns=True)
+
+    def _match(self, items: DataFrame, stock: DataFrame) -> DataFrame:
+        """Join by unit and period, so a unit that is hot on both sides meets only near rows."""
+
+        def period(moment: str) -> Column:
+            return F.expr(f"({moment}) div {2 * self._reach + 1}")
+
+        reached = F.sequence(period(f"moment - {self._reach}"), period(f"moment + {self._reach}"))
+        stock = stock.withColumn("period", F.explode(reached))
+        match = [
+            F.col("inventory_item_id") == F.col("unit"),
+            period("unix_micros(exported_at)") == F.col("period"),
+            F.abs(F.unix_micros("exported_at") - F.col("moment")) <= self._reach,
+        ]
+        return items.join(stock, match)
 
     def _within_reach(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
         """The earlier rows that could match a new one, by their time and by their id."""

@@ -1,12 +1,15 @@
 """Tables that take each numbered batch exactly once."""
 
+from os.path import dirname
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.errors import OrdermillError
+from ordermill.operators.batch_keys import BatchKeys
 from ordermill.sinks import batches
 from ordermill.sinks.batches import AppendTable, KeyedTable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, scanned_rows
 
 SCHEMA = "key bigint, total bigint"
 
@@ -15,6 +18,10 @@ def add_up(rows):
     return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
 
+def merged_parts(folder) -> list[tuple[int, ...]]:
+    return sorted(tuple(map(int, path.name.split("-")[1:])) for path in folder.glob("batches-*"))
+
+
 def test_a_batch_is_invisible_until_finished_and_then_final(spark, tmp_path, crash_once):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     assert_rows(table.read(), [])
@@ -33,8 +40,8 @@ def test_a_batch_is_invisible_until_finished_and_then_final(spark, tmp_path, cra
         table.write(1, frame(spark, SCHEMA, []))
 
 
-def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 3)
+def test_a_keyed_table_reads_the_same_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MOST_PARTS", 4)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     changes = [[(1, 1), (None, 1)], [(1, 2), (2, 1)], [(1, 4)], [], [(None, 2), (3, 1)]]
     totals, states = {}, []
@@ -44,19 +51,46 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path, monkeypa
         states.append(list(totals.items()))
     table.merge(1, frame(spark, SCHEMA, changes[1]), add_up)
 
-    assert [path.name for path in tmp_path.glob("snapshot-*")] == ["snapshot-0000000003"]
+    assert merged_parts(tmp_path) == [(0, 3)]
     for no, state in enumerate(states):
         assert_rows(table.read(before=no + 1), state)
     assert_rows(table.lookup(frame(spark, SCHEMA, [(None, 0), (9, 0)])), [(None, 3)])
 
 
 def test_small_changes_do_not_copy_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 1)
+    monkeypatch.setattr(batches, "MOST_PARTS", 3)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     large = spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS total")
-    table.write(0, large)
-    table.write(1, frame(spark, SCHEMA, [(-1, 1)]))
-    assert not list(tmp_path.glob("snapshot-*"))
-    table.write(2, large)
-    assert [path.name for path in tmp_path.glob("snapshot-*")] == ["snapshot-0000000002"]
+    small = frame(spark, SCHEMA, [(-1, 1)])
+    for no, rows in enumerate([large, small, small, large]):
+        table.write(no, rows)
+    assert merged_parts(tmp_path) == [(1, 2)]
+    table.write(4, small)
+    assert merged_parts(tmp_path) == [(0, 3), (1, 2)]
     assert KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).read().count() == 50_001
+
+
+def test_a_reader_opens_few_folders_however_many_batches_there_were(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for no in range(50):
+        table.write(no, frame(spark, SCHEMA, [(no, 1)]))
+        assert len({dirname(file) for file in table.read().inputFiles()}) <= batches.MOST_PARTS
+    for before in (7, 50):
+        reopened = AppendTable(spark, str(tmp_path), SCHEMA, ["key"])
+        assert_rows(reopened.read(before), [(no, 1) for no in range(before)])
+
+
+def test_a_small_batch_scans_a_small_part_of_a_history_that_has_nulls(spark, tmp_path):
+    every_2000th_null = "if(id % 2000 = 0, null, id) AS key"
+    rows = spark.range(0, 1_000_000, 1, 4).selectExpr(every_2000th_null, "1L AS total")
+    rows.write.parquet(str(tmp_path / "export"))
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
+    table.write(0, add_up(rows).repartition(2))
+    batch = frame(spark, SCHEMA, [(5, 0), (999_999, 0), (None, 0)])
+
+    joinable = BatchKeys(batch, ["key"]).narrow(spark.read.parquet(str(tmp_path / "export")))
+    stored = table.lookup(batch)
+
+    assert max(scanned_rows(joinable), scanned_rows(stored)) < 100_000
+    assert_rows(joinable, [(5, 1), (999_999, 1)])
+    assert_rows(stored, [(5, 1), (999_999, 1), (None, 500)])

@@ -1,8 +1,5 @@
 """Streams reach the result of their definition over several batches, a crash and a restart."""
 
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,18 +11,11 @@ from ordermill.streaming.marts import stream_most_sold_products, stream_order_su
 from ordermill.streaming.matching import stream_item_inventory_match
 from ordermill.streaming.totals import stream_hourly_sales, stream_status_counts
 from tests.awkward import awkward_exports
-from tests.support import assert_rows, assert_same, export, sql_result, write_exports
+from tests.support import assert_rows, assert_same, deliver, export, sql_result, write_exports
 
 PARTS = 3
 
 
-def deliver(folder: Path, name: str, table) -> None:
-    """Add one more file to an export."""
-    files = folder / f"{name}.parquet"
-    files.mkdir(exist_ok=True)
-    pq.write_table(table, files / f"part-{len(list(files.iterdir()))}.parquet")
-
-
 @pytest.mark.parametrize(
     ("stream", "streamed", "last_step"),
     [
@@ -35,6 +25,7 @@ def deliver(folder: Path, name: str, table) -> None:
         (stream_hourly_sales, ["order_items"], "totals"),
         (stream_status_counts, ["order_items"], "totals"),
         (stream_item_inventory_match, ["order_items", "inventory_items"], "results"),
+        (stream_item_inventory_match, ["order_items", "inventory_items"], "open"),
     ],
 )
 def test_a_restart_neither_loses_nor_doubles_rows(
@@ -85,6 +76,9 @@ def test_an_item_waits_for_an_inventory_row_within_the_bound(spark, tmp_path):
     stock = export("inventory_items", "id product_id exported_at", rows)
     deliver(tmp_path, "inventory_items", stock)
     assert_rows(matches(), [(1, 100, True), (2, None, False)])
+    stored = stream_item_inventory_match(job, within_hours=24)
+    assert_rows(stored.settled.read().select("inventory_item_id", "product_id"), [(1, 100)])
+    assert_rows(stored.open_items().select("inventory_item_id"), [(2,)])
 
 
 def test_files_on_a_mounted_drive_are_loaded_once_each(spark, tmp_path):
