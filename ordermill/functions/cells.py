@@ -68,12 +68,9 @@ def is_invalid(cell: Column, value: Column) -> Column:
     return F.isnull(value) & (F.trim(cell) != "")
 
 
-def as_cell(value: Column, data_type: str) -> Column:
-    """A cell that :func:`declared_value` reads as this value."""
-    if data_type == "timestamp":
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        value = F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
-    return value.cast("string")
+def decimal_places(cell: Column) -> Column:
+    """How many digits after its point a number needs."""
+    return F.length(F.regexp_extract(cell, r"\.([0-9]*[1-9])", 1))
 
 
 def fitting_types(cell: Column) -> Column:

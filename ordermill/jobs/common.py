@@ -1,11 +1,12 @@
 """What the jobs share: reading their inputs, publishing a table, and accounting for a run."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
 from enum import StrEnum
+from itertools import product
 from typing import Self
 
 from pyspark import inheritable_thread_target
@@ -13,18 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.entities import entity_named
-from ordermill.errors import IncompleteRunError, MissingInputError
-from ordermill.settings import Drive, Lake, Settings, Source, sources_in
+from ordermill.errors import IncompleteRunError, MissingInputError, SettingsError
+from ordermill.settings import Catalog, Drive, Lake, Settings, Source, sources_in
 from ordermill.sinks.warehouse import Warehouse, open_quarantine, open_warehouse
-from ordermill.sources import csv_folder
-from ordermill.sources.csv_folder import Columns, CsvExport
+from ordermill.sources.csv_folder import Columns, CsvExport, CsvFiles, find_files
 from ordermill.sources.tables import read_table
-from ordermill.storage import is_file, materialize, work_folder
+from ordermill.storage import lies_in, work_folder
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 PARALLEL_TABLES = 4
+FILE_ID = "_file_id"
 
 
 class Status(StrEnum):
@@ -62,8 +63,9 @@ class Job:
             "warehouse": Lake(f"{root}/warehouse", "SHOP"),
             "state_folder": f"{root}/state",
             "outgoing_folder": f"{root}/outgoing",
+            "archive_folder": f"{root}/archive",
             "sources": sources_in(Source("parquet", folder)),
-            "drive": Drive("parquet", f"{folder}/landing_files.parquet", f"{root}/source"),
+            "drive": Drive.listed_in(folder, f"{root}/source"),
         }
         return cls(spark, Settings(**defaults | settings))
 
@@ -71,6 +73,23 @@ class Job:
         """Where the job of this name keeps what must last between its runs."""
         return f"{self.settings.state_folder}/{name}"
 
+    def check_sources_survive(
+        self, names: Iterable[str], tables: Sequence[str], warehouse: Lake | None = None
+    ) -> None:
+        """Each export needs a source, and none that is lost when these tables are replaced."""
+        warehouse = warehouse or self.settings.warehouse
+        for source, table in product(map(self.settings.source, names), tables):
+            if source.format == "table":
+                named = source.location.lower().split(".")[-2:]
+                replaced = [warehouse.schema.lower(), table.lower()]
+                is_lost = isinstance(warehouse, Catalog) and named == replaced
+            else:
+                is_lost = isinstance(warehouse, Lake) and lies_in(
+                    self.spark, source.location, f"{warehouse.schema_folder}/{table}"
+                )
+            if is_lost:
+                raise SettingsError(f"replacing {table} would delete the source {source.location}")
+
     def read(self, name: str, columns: Columns = Columns.DECLARED) -> DataFrame:
         """An export from its configured source, with its declared types.
 
@@ -78,16 +97,28 @@ class Job:
         """
         source = self.settings.source(name)
         if source.format == "csv":
-            return self._read_csv(name, source, columns).typed_rows()
+            return self._read_csv(name, columns).typed_rows()
         return read_table(self.spark, source, entity_named(name))
 
     def read_raw(self, name: str) -> DataFrame:
-        """An export with all its columns and values; see :meth:`CsvExport.raw_rows`."""
-        source = self.settings.source(name)
-        if source.format == "csv":
-            return self._read_csv(name, source, Columns.ALL).raw_rows()
+        """An export with all its rows, columns and values; see :meth:`CsvExport.raw_rows`."""
+        if self.settings.source(name).format == "csv":
+            return self.csv_files(name, Columns.ALL).export().raw_rows()
         return self.read(name)
 
+    def read_with_file_ids(self, name: str) -> DataFrame:
+        """:meth:`read` with ``FILE_ID``, which stands for a row's file and that file's version.
+
+        A catalog table counts as one file that never changes.
+        """
+        kind = self.settings.source(name).format
+        if kind == "csv":
+            export = self._read_csv(name, Columns.DECLARED)
+            return export.typed_rows(F.col("file_id").alias(FILE_ID))
+        facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
+        file_id = F.lit(0) if kind == "table" else F.xxhash64(*facts)
+        return self.read(name).withColumn(FILE_ID, file_id)
+
     def read_all(
         self, names: Sequence[str], columns: Columns = Columns.DECLARED
     ) -> list[DataFrame]:
@@ -96,12 +127,18 @@ class Job:
             self.settings.source(name)
         return self.in_parallel(lambda name: self.read(name, columns), names)
 
-    def parse_csv(
-        self, name: str, lines: DataFrame, files: DataFrame, columns: Columns
-    ) -> CsvExport:
-        """Parse the lines of an export's checked files, and quarantine the rejected records."""
-        export = csv_folder.parse_export(lines, files, entity_named(name), columns)
-        self.set_aside(rejected_records_table(name), export.rejected_records())
+    def csv_files(self, name: str, columns: Columns) -> CsvFiles:
+        """The usable files of an export whose source is CSV. The others are reported."""
+        source, entity = self.settings.source(name), entity_named(name)
+        files, folder = find_files(self.spark, source, entity)
+        unusable = report_files(files, "unusable")
+        if unusable and not source.skip_unusable:
+            raise MissingInputError(f"{unusable} files of {name} lack or repeat a needed column")
+        return CsvFiles.among(files, folder, entity, columns)
+
+    def screen(self, export: CsvExport) -> CsvExport:
+        """Quarantine the rejected records of an export, and return it."""
+        self.set_aside(rejected_records_table(export.entity.name), export.rejected_records())
         return export
 
     def publish(self, table: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
@@ -127,15 +164,8 @@ class Job:
             ]
         return [task.result() for task in tasks]
 
-    def _read_csv(self, name: str, source: Source, columns: Columns) -> CsvExport:
-        entity = entity_named(name)
-        usual = "*" if is_file(self.spark, source.location) else csv_folder.file_pattern(entity)
-        lines = csv_folder.read_lines(self.spark, source.location, source.pattern or usual)
-        files = materialize(csv_folder.find_headers(lines, entity), "headers")
-        unusable = report_files(files, "unusable")
-        if unusable and not source.skip_unusable:
-            raise MissingInputError(f"{unusable} files of {name} lack or repeat a needed column")
-        return self.parse_csv(name, lines, files, columns)
+    def _read_csv(self, name: str, columns: Columns) -> CsvExport:
+        return self.screen(self.csv_files(name, columns).export())
 
 
 def _preview(rows: DataFrame, order: Sequence[Column | str]) -> str:

@@ -1,21 +1,25 @@
 """Jobs on the shared drive: fetching its files, and reading or quarantining their records."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.entities import LANDED, ORDER_ITEMS, PRODUCTS, Entity
+from ordermill.entities import LANDED, ORDER_ITEMS, PRODUCTS, Entity, entity_named
 from ordermill.functions.cells import is_invalid
 from ordermill.jobs.common import Job, report_files
-from ordermill.settings import Source
-from ordermill.sinks.file_copy import copy_files
+from ordermill.operators.joins import measured
+from ordermill.settings import Drive, Lake, Source
+from ordermill.sinks.file_copy import copy_files, file_version
+from ordermill.sinks.lake import LakeWarehouse
 from ordermill.sources import csv_records
-from ordermill.sources.csv_folder import file_pattern
+from ordermill.sources.csv_folder import Columns, CsvFiles
 from ordermill.sources.drive import read_drive, select_files
-from ordermill.storage import materialize
+from ordermill.sources.folders import list_folder
+from ordermill.storage import make_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -23,44 +27,87 @@ log = logging.getLogger(__name__)
 def fetch_files(job: Job) -> DataFrame:
     """Copy the drive's chosen files to the source folder. One that fails is reported and skipped.
 
-    Returns a row per chosen file: ``file_name``, ``size_bytes``, ``sha256`` and ``error``, and for
-    an entity's CSV file its ``entity`` and ``header``.
+    A file is not copied again while neither it nor its copy has changed. Returns the manifest, a
+    row per chosen file: ``file_name``, ``size_bytes``, ``sha256`` and ``error``, and for an
+    entity's CSV file its ``entity`` and ``header``.
     """
-    drive = job.settings.required("drive")
-    files = select_files(read_drive(job.spark, drive), drive.folder, drive.prefix)
+    spark, drive = job.spark, job.settings.required("drive")
+    files = select_files(read_drive(spark, drive), drive.folder, drive.prefix)
+    state = LakeWarehouse(spark, Lake(job.settings.state_folder, "fetch"))
+    if state.row_count("receipts"):
+        valid = measured(_valid_receipts(state.read("receipts"), files, drive), "receipts")
+        receipts = copy_files(files.join(valid, "file_name", "left_anti"), drive).unionByName(valid)
+    else:
+        receipts = copy_files(files, drive)
     labels = {
         "entity": csv_records.entity_of_file(job.settings.landed_entities, drive.prefix),
         "header": csv_records.header_of(F.col("first_line").cast("string")),
     }
-    receipts = copy_files(files, drive).withColumns(labels).drop("first_line")
-    manifest = materialize(receipts, "manifest")
+    manifest = materialize(receipts.withColumns(labels), "manifest")
+    state.replace("receipts", manifest.drop(*labels))
     report_files(manifest, "error")
-    return manifest
+    return manifest.drop("first_line", "stored_at", "version")
 
 
-def on_fetched_files(job: Job) -> Job:
-    """Fetch, and return a job that takes its exports from the usable files in the source folder."""
-    fetch_files(job)
-    drive = job.settings.drive
-    files = Source("csv", drive.source_folder, skip_unusable=True)
-    sources = {
-        entity.name: replace(files, pattern=file_pattern(entity, drive.prefix))
-        for entity in job.settings.landed_entities
-    }
-    return Job(job.spark, replace(job.settings, sources=sources))
+def account_for_drive(job: Job) -> DataFrame:
+    """Fetch, and publish DRIVE_LISTING: what became of each direct entry of the drive's folder.
 
+    Its ``outcome`` is ``taken``, ``failed``, ``skipped`` for its name or kind, or ``sub_folder``.
+    """
+    drive = job.settings.required("drive")
+    fetched = F.when(F.isnull("error"), "taken").otherwise("failed")
+    manifest = fetch_files(job).select(F.col("file_name").alias("name"), fetched.alias("outcome"))
+    left_alone = F.when(F.col("kind") == "folder", "sub_folder").otherwise("skipped")
+    entries = read_drive(job.spark, drive).where(F.col("folder") == drive.folder)
+    listing = entries.join(manifest, "name", "left").select(
+        F.col("name").alias("entry_name"),
+        F.coalesce("outcome", left_alone).alias("outcome"),
+        "size_bytes",
+    )
+    return job.publish("DRIVE_LISTING", listing, ["entry_name"])
+
+
+class FetchedJob(Job):
+    """A job that fetches first, and takes its exports from the usable files of that fetch.
+
+    Older files that still lie in the source folder are not read.
+    """
 
-def landed_files(job: Job) -> DataFrame:
-    """The drive's entity files, with their content and their checked headers."""
+    def __init__(self, job: Job) -> None:
+        entities = job.settings.landed_entities
+        fetched = Source("csv", job.settings.required("drive").source_folder)
+        sources = {entity.name: fetched for entity in entities}
+        super().__init__(job.spark, replace(job.settings, sources=sources))
+        self.files = fetch_entity_files(job)
+
+    def csv_files(self, name: str, columns: Columns) -> CsvFiles:
+        folder = self.settings.drive.source_folder
+        return CsvFiles.among(self.files, folder, entity_named(name), columns)
+
+
+def fetch_entity_files(job: Job) -> DataFrame:
+    """Fetch; the entities' files with checked headers and a ``file_id``. Reports the unusable."""
+    manifest = fetch_files(job).where(F.isnotnull("entity"))
+    files = csv_records.check_headers(manifest, job.settings.landed_entities).withColumns(
+        {"unusable": F.coalesce("unusable", "error"), "file_id": F.xxhash64("file_name", "sha256")}
+    )
+    files = materialize(files, "files")
+    report_files(files, "unusable")
+    return files
+
+
+def landed_files(
+    job: Job, entities: Sequence[Entity] = LANDED, numbered: bool = False
+) -> DataFrame:
+    """The drive's files of these entities, in pieces and with their checked headers."""
     drive = job.settings.required("drive")
-    entries = read_drive(job.spark, drive)
-    return csv_records.entity_files(entries, LANDED, drive.folder, drive.prefix)
+    return csv_records.entity_files(read_drive(job.spark, drive), drive, entities, numbered)
 
 
 def read_landed(job: Job, entity: Entity, with_optional: bool = False) -> DataFrame:
     """An entity's sound records straight from the drive; what was left out is reported."""
     types = entity.columns if with_optional else entity.required
-    parsed = csv_records.parse_files(landed_files(job), entity, types)
+    parsed = csv_records.parse_files(landed_files(job, [entity]), entity, types)
     parsed = materialize(parsed.drop("line_no", "line", "text"), entity.name)
     unusable, rejected = parsed.agg(F.count("unusable"), F.count("invalid_columns")).first()
     level = logging.WARNING if unusable or rejected else logging.INFO
@@ -73,9 +120,9 @@ def quarantine_landed(job: Job) -> DataFrame:
 
     Returns one row per invalid cell, with its file, line and column.
     """
-    files = landed_files(job)
 
     def invalid_cells(entity: Entity) -> DataFrame:
+        files = landed_files(job, [entity], numbered=True)
         parsed = csv_records.parse_files(files, entity, entity.required)
         text, value = F.col("text"), F.col("value")
         checked = [
@@ -93,6 +140,16 @@ def quarantine_landed(job: Job) -> DataFrame:
     return reduce(DataFrame.unionByName, job.in_parallel(invalid_cells, LANDED))
 
 
+def _valid_receipts(receipts: DataFrame, files: DataFrame, drive: Drive) -> DataFrame:
+    """The receipts of the last fetch whose file and whose copy are both as they were."""
+    make_folder(files.sparkSession, drive.source_folder)
+    copies = list_folder(files.sparkSession, drive.source_folder).drop("kind")
+    copies = copies.toDF("file_name", "size_bytes", "stored_at")
+    originals = files.select("file_name", file_version(drive))
+    intact = receipts.join(copies, copies.columns, "left_semi")
+    return intact.join(originals, originals.columns, "left_semi")
+
+
 def run_landing_fetch(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch from the drive listed in ``folder``, and list the files that were stored."""
     manifest = fetch_files(Job.trial(spark, folder))

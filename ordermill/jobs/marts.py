@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from ordermill.entities import ENTITIES
 from ordermill.jobs.common import Job
-from ordermill.jobs.landing import on_fetched_files
+from ordermill.jobs.landing import FetchedJob
 from ordermill.operators.ordered import first_rows
 from ordermill.plans import marts
 from ordermill.plans.sold_units import sold_units
@@ -93,12 +93,12 @@ def run_order_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_landed_most_sold_products(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the most sold products of the CSV files on the drive listed in ``folder``."""
-    return publish_most_sold_products(on_fetched_files(Job.trial(spark, folder)))
+    return publish_most_sold_products(FetchedJob(Job.trial(spark, folder)))
 
 
 def run_landed_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the order summary of the CSV files on the drive listed in ``folder``."""
-    return publish_order_summary(on_fetched_files(Job.trial(spark, folder)))
+    return publish_order_summary(FetchedJob(Job.trial(spark, folder)))
 
 
 def run_order_item_detail(spark: SparkSession, folder: str) -> DataFrame:

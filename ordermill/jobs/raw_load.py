@@ -1,55 +1,72 @@
 """Copying the exports into warehouse tables as they are."""
 
-from functools import reduce
-from itertools import product
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.entities import ORDER_ITEMS, entity_named
-from ordermill.errors import SettingsError
 from ordermill.jobs.common import Job, Outcome, Status, attempt, conclude
+from ordermill.jobs.landing import FetchedJob
 from ordermill.operators.ordered import first_rows
-from ordermill.operators.profile import column_profile
-from ordermill.settings import Lake, Route
-from ordermill.storage import lies_in
+from ordermill.operators.profile import column_profile, declared_type_profile
+from ordermill.settings import Route
+from ordermill.sources.csv_folder import Columns
 
 # The row caps under which the raw tables fit a warehouse of 200 MB.
 SMALL_RAW_CAPS = {"inventory_items": 500_000, "order_items": 100_000}
 
+_LANDED_PROFILE = """table_name string, column_name string,
+    row_count bigint, null_count bigint, invalid_count bigint, sub_cent_count bigint"""
+
 
 def load_raw_tables(job: Job) -> list[Outcome]:
     """Replace the raw table of every route by a copy of its export.
 
     A table that fails does not stop the others, but fails the run.
     """
-    _check_routes(job)
+    routes = job.settings.routes
+    job.check_sources_survive([each.source for each in routes], [each.table for each in routes])
 
     def load(route: Route) -> Outcome:
         return attempt(route.table, lambda: copy_export(job, route, job.read_raw(route.source)))
 
-    return conclude(job.in_parallel(load, job.settings.routes))
+    return conclude(job.in_parallel(load, routes))
+
+
+def copy_landed_exports(job: Job) -> DataFrame:
+    """Fetch the drive's files, and copy every record of the usable ones to the raw tables.
 
+    An export without a usable file is reported and skipped. Returns, for each named column of the
+    stored tables, its rows, nulls, values that break its declared type, and prices beyond cents.
+    """
+    job, profiles = FetchedJob(job), [job.spark.createDataFrame([], _LANDED_PROFILE).limit(0)]
+
+    def copy(route: Route) -> Status:
+        export = job.csv_files(route.source, Columns.ALL).export()
+        stored = job.publish(route.table, _capped(route, export.raw_rows()))
+        names = [(column, name) for column, name in export.raw_names().items() if column.is_named]
+        declared = {name: export.entity.columns.get(column.label) for column, name in names}
+        profiles.append(declared_type_profile(stored, declared).select(F.lit(route.table), "*"))
+        return Status.WRITTEN
 
-def _check_routes(job: Job) -> None:
-    """Every route needs a source, and none that is lost when a Parquet table is emptied."""
-    settings = job.settings
-    sources = [settings.source(route.source) for route in settings.routes]
-    if not isinstance(settings.warehouse, Lake):
-        return
-    for source, route in product(sources, settings.routes):
-        table = f"{settings.warehouse.schema_folder}/{route.table}"
-        if source.format != "table" and lies_in(job.spark, source.location, table):
-            raise SettingsError(f"loading {route.table} would delete the source {source.location}")
+    routes = job.settings.routes
+    outcomes = job.in_parallel(lambda route: attempt(route.table, partial(copy, route)), routes)
+    conclude([outcome for outcome in outcomes if outcome.status is not Status.MISSING_INPUT])
+    return reduce(DataFrame.union, profiles)
 
 
 def copy_export(job: Job, route: Route, export: DataFrame) -> Status:
     """Replace a route's table by the export, or under a cap by its first rows."""
-    order = list(entity_named(route.source).required) or export.columns
-    job.publish(route.table, first_rows(export, order, route.cap))
+    job.publish(route.table, _capped(route, export))
     return Status.WRITTEN
 
 
+def _capped(route: Route, export: DataFrame) -> DataFrame:
+    order = list(entity_named(route.source).required) or export.columns
+    return first_rows(export, order, route.cap)
+
+
 def profile_raw_tables(job: Job) -> DataFrame:
     """Rows, nulls and different values of every column of the stored raw tables."""
     profiles = [
@@ -66,6 +83,11 @@ def run_raw_table_load(spark: SparkSession, folder: str) -> DataFrame:
     return profile_raw_tables(job)
 
 
+def run_landed_raw_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`copy_landed_exports` for the drive listed in ``folder``."""
+    return copy_landed_exports(Job.trial(spark, folder))
+
+
 def run_capped_order_items_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load as many of the order items in ``folder`` as a small warehouse takes."""
     route = Route(ORDER_ITEMS.name, "ORDER_ITEMS", SMALL_RAW_CAPS[ORDER_ITEMS.name])

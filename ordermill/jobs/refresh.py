@@ -1,7 +1,8 @@
 """The whole way from the drive to the warehouse: fetch, raw tables, most sold, order summary.
 
 A ledger records which files each table was finished from, so a refresh that is started again redoes
-only the tables that were not finished and those whose files or settings changed.
+only the tables that were not finished and those whose files or settings changed. Of their files, it
+copies and parses only those that are new or changed.
 """
 
 import json
@@ -16,23 +17,15 @@ from pyspark.sql import functions as F
 
 from ordermill.entities import entity_named
 from ordermill.errors import IncompleteRunError, MissingInputError
-from ordermill.jobs.common import (
-    Job,
-    Outcome,
-    Status,
-    attempt,
-    conclude,
-    rejected_records_table,
-    report_files,
-)
-from ordermill.jobs.landing import fetch_files
+from ordermill.jobs.common import Job, Outcome, Status, attempt, conclude, rejected_records_table
+from ordermill.jobs.landing import fetch_entity_files
 from ordermill.jobs.marts import MOST_SOLD_PRODUCTS, ORDER_SUMMARY, Mart, publish_mart
 from ordermill.jobs.raw_load import copy_export
 from ordermill.plans.sold_units import money_total
 from ordermill.settings import Route
 from ordermill.sinks.lake import write_marked
-from ordermill.sources.csv_folder import Columns, CsvExport, file_pattern, read_lines
-from ordermill.sources.csv_records import check_headers
+from ordermill.sinks.parsed_files import parse_new_files
+from ordermill.sources.csv_folder import Columns, CsvExport, CsvFiles
 from ordermill.storage import read_note, scratch_scope, write_note
 
 log = logging.getLogger(__name__)
@@ -54,7 +47,7 @@ def refresh_warehouse(job: Job) -> list[Outcome]:
     once the others are done.
     """
     with scratch_scope(job.spark):
-        run = _Refresh(job, fetch_files(job))
+        run = _Refresh(job, fetch_entity_files(job))
         outcomes = job.in_parallel(run.raw_table, job.settings.routes)
         return conclude(outcomes + [run.mart(mart) for mart in MARTS])
 
@@ -104,28 +97,29 @@ def control_totals(job: Job, tables: Sequence[str]) -> DataFrame:
 class _Refresh:
     """One run over the fetched files. An entity is parsed once, when a table first needs it."""
 
-    def __init__(self, job: Job, manifest: DataFrame) -> None:
+    def __init__(self, job: Job, files: DataFrame) -> None:
         self._job = job
         self._files_path = job.state_path(f"refresh/files/{uuid4().hex}")
-        files = check_headers(manifest.where(F.isnotnull("entity")), job.settings.landed_entities)
-        files = files.withColumn("unusable", F.coalesce("unusable", "error"))
         self._files = write_marked(files, self._files_path)
-        report_files(self._files, "unusable")
         # A sum of hashes stands for an entity's usable files, however many they are.
-        digest = F.sum(F.xxhash64("file_name", "sha256").cast("decimal(38,0)")).cast("string")
+        digest = F.sum(F.col("file_id").cast("decimal(38,0)")).cast("string")
         usable = self._files.where(F.isnull("unusable"))
         self._digests = dict(usable.groupBy("entity").agg(digest).collect())
         self._exports: dict[str, CsvExport] = {}
+        self._parsed_whole: set[str] = set()
         self._locks = {name: Lock() for name in self._digests}
 
     def raw_table(self, route: Route) -> Outcome:
         """Bring a raw table up to date."""
 
         def store() -> None:
-            copy_export(self._job, route, self._export(route.source, Columns.ALL).raw_rows())
+            copy_export(self._job, route, self._export(route.source, Columns.ALL).sound_raw_rows())
 
         caps = {route.source: route.cap}
-        return attempt(route.table, lambda: self._update(route.table, caps, store))
+        outcome = attempt(route.table, lambda: self._update(route.table, caps, store))
+        if not outcome.error:
+            self._parsed_whole.add(route.source)
+        return outcome
 
     def mart(self, mart: Mart) -> Outcome:
         """Bring a mart up to date. It is built from the files, not from the raw tables."""
@@ -165,10 +159,11 @@ class _Refresh:
         """The raw tables come first and take all columns, so a mart can use what they parsed."""
         with self._locks[name]:
             if name not in self._exports:
-                drive = self._job.settings.drive
-                pattern = file_pattern(entity_named(name), drive.prefix)
-                lines = read_lines(self._job.spark, drive.source_folder, pattern)
-                self._exports[name] = self._job.parse_csv(name, lines, self._files, columns)
+                columns = Columns.ALL if name in self._parsed_whole else columns
+                job, folder = self._job, self._job.settings.drive.source_folder
+                files = CsvFiles.among(self._files, folder, entity_named(name), columns)
+                parsed = job.state_path(f"refresh/parsed/{name}/{columns.name.lower()}")
+                self._exports[name] = job.screen(parse_new_files(files, parsed))
         return self._exports[name]
 
 

@@ -1,8 +1,13 @@
 """Exact column statistics of a table, from one scan."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.entities import MONEY
+from ordermill.functions.cells import decimal_places, declared_value, is_invalid
+
 
 def column_profile(table: DataFrame) -> DataFrame:
     """One row per column: ``column_name``, ``row_count``, ``null_count``, ``distinct_count``.
@@ -40,3 +45,31 @@ def column_profile(table: DataFrame) -> DataFrame:
             "distinct_count",
         )
     )
+
+
+def declared_type_profile(table: DataFrame, declared: Mapping[str, str | None]) -> DataFrame:
+    """How these columns of a raw table hold up against the types declared for them, if any.
+
+    One row each: ``column_name``, ``row_count``, ``null_count``, ``invalid_count`` and
+    ``sub_cent_count``, the valid prices that are no whole cents.
+    """
+
+    def figures(name: str, value: Column, stored_type: str) -> Column:
+        invalid = sub_cent = F.lit(False)
+        if declared[name] == MONEY and stored_type != "string":
+            sub_cent = value != F.round(value, 2)
+        elif declared[name] not in (None, stored_type):
+            invalid = is_invalid(value, declared_value(value, declared[name]))
+            sub_cent = F.lit(declared[name] == MONEY) & ~invalid & (decimal_places(value) > 2)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(value)).alias("null_count"),
+            F.count_if(invalid).alias("invalid_count"),
+            F.count_if(sub_cent).alias("sub_cent_count"),
+        )
+
+    columns = [(no, *column) for no, column in enumerate(table.dtypes) if column[0] in declared]
+    profiles = F.array(*(figures(name, F.col(f"c{no}"), stored) for no, name, stored in columns))
+    numbered = table.toDF(*(f"c{no}" for no in range(len(table.columns))))
+    return numbered.agg(profiles.alias("profiles")).select(F.inline("profiles"))

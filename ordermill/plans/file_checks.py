@@ -1,12 +1,16 @@
-"""What the landed CSV files look like, before anything is loaded from them."""
+"""What the landed CSV files look like, before anything is loaded from them.
+
+``landed_files`` has a row for each piece of a file; see ``entity_files``.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import cells
 from ordermill.operators.joins import splittable
+from ordermill.settings import Drive
 from ordermill.sources.csv_records import entity_files, split_records
-from ordermill.sources.tables import read_exports
+from ordermill.sources.drive import read_drive
 from ordermill.storage import materialize
 
 
@@ -17,7 +21,8 @@ def csv_header_check(landed_files: DataFrame) -> DataFrame:
         return F.array_join(F.sort_array(F.array_remove(names, "")), ",")
 
     usable_status = F.when(F.col("record_count") == 0, "no_records").otherwise("ok")
-    return landed_files.withColumn("record_count", _record_count()).select(
+    files = landed_files.groupBy("file_name", "entity", "unusable", "required", "names")
+    return files.agg(_record_count()).select(
         "file_name",
         "entity",
         F.coalesce("unusable", usable_status).alias("status"),
@@ -54,12 +59,10 @@ def resent_file_audit(landed_files: DataFrame) -> DataFrame:
 
     ``same_as`` is the first, by name, of an entity's files with that content.
     """
-    digests = landed_files.where(F.isnull("unusable")).select(
-        "file_name",
-        "entity",
-        F.sha2("content", 256).alias("digest"),
-        _record_count().alias("record_count"),
-    )
+    piece = F.struct("piece_no", F.sha2("content", 256).alias("digest"))
+    digest = F.sha2(F.array_join(F.sort_array(F.collect_list(piece))["digest"], ""), 256)
+    usable = landed_files.where(F.isnull("unusable")).groupBy("file_name", "entity")
+    digests = usable.agg(digest.alias("digest"), _record_count())
     files = materialize(digests, "digests").where(F.col("record_count") > 0)
     firsts = files.groupBy("entity", "digest").agg(F.min("file_name").alias("same_as"))
     return (
@@ -71,19 +74,25 @@ def resent_file_audit(landed_files: DataFrame) -> DataFrame:
 
 def _record_count() -> Column:
     """A record begins after every line end that is followed by more than another line end."""
-    return F.zeroifnull(F.regexp_count("content", F.lit(r"\n(?!\r?(?:\n|\z))"))).cast("bigint")
+    in_piece = F.regexp_count("content", F.lit(r"\n(?!\r?(?:\n|\z))"))
+    return F.zeroifnull(F.sum(in_piece)).alias("record_count")
+
+
+def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    drive = Drive.listed_in(folder)
+    return entity_files(read_drive(spark, drive), drive)
 
 
 def run_csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`csv_header_check` of the drive listed in ``folder``."""
-    return csv_header_check(entity_files(*read_exports(spark, folder, "landing_files")))
+    return csv_header_check(_listed_files(spark, folder))
 
 
 def run_csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`csv_type_inference` of the drive listed in ``folder``."""
-    return csv_type_inference(entity_files(*read_exports(spark, folder, "landing_files")))
+    return csv_type_inference(_listed_files(spark, folder))
 
 
 def run_resent_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`resent_file_audit` of the drive listed in ``folder``."""
-    return resent_file_audit(entity_files(*read_exports(spark, folder, "landing_files")))
+    return resent_file_audit(_listed_files(spark, folder))

@@ -4,7 +4,8 @@ import re
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Any
+from datetime import date
+from typing import Any, Self
 
 from ordermill.entities import ENTITIES, LANDED, Entity, entity_named
 from ordermill.errors import SettingsError
@@ -74,6 +75,11 @@ class Drive:
         for name in ("location", "source_folder", "folder"):
             _require(getattr(self, name), f"drive.{name} is not set")
 
+    @classmethod
+    def listed_in(cls, folder: str, source_folder: str = "unused") -> Self:
+        """The drive whose listing is ``landing_files.parquet`` in a folder of exports."""
+        return cls("parquet", f"{folder}/landing_files.parquet", source_folder)
+
     @property
     def mounted_folder(self) -> str:
         """Where the fetched folder of a mounted drive lies."""
@@ -180,6 +186,8 @@ class Settings:
     sources: Mapping[str, Source] = field(default_factory=dict)
     drive: Drive | None = None
     outgoing_folder: str | None = None
+    archive_folder: str | None = None
+    archive_before: date | None = None
     routes: Sequence[Route] = RAW_ROUTES
     mart_caps: Mapping[str, int | None] = field(default_factory=dict)
     batch_sizes: Mapping[str, int] = field(default_factory=dict)
@@ -190,6 +198,8 @@ class Settings:
     def __post_init__(self) -> None:
         _require(self.state_folder, "state_folder is not set")
         _require(0 <= self.sample_share <= 1, "sample_share must lie between 0 and 1")
+        is_day = self.archive_before is None or type(self.archive_before) is date
+        _require(is_day, "archive_before must be a date, such as 2024-01-01")
         tables = {route.table.upper() for route in self.routes}
         _require(len(tables) == len(self.routes), "two routes lead to the same table")
         for name, cap in self.mart_caps.items():

@@ -1,6 +1,7 @@
 """A warehouse in one of the session's catalogs, where other jobs find the tables by name."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,15 @@ class CatalogWarehouse:
             raise SettingsError(f"cannot open the schema {self.address}: {error}") from error
 
     def replace(self, table: str, rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-        rows.write.saveAsTable(self._qualified(table), self._format, "overwrite")
+        """Load a staging table first: Spark's own overwrite drops the table before it writes."""
+        target, staging = self._qualified(table), self._qualified(f"staging_{uuid4().hex}")
+        try:
+            rows.write.saveAsTable(staging, self._format)
+        except Exception:
+            self._spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            raise
+        self._spark.sql(f"DROP TABLE IF EXISTS {target}")
+        self._spark.sql(f"ALTER TABLE {staging} RENAME TO {target.partition('.')[2]}")
         return self.read(table)
 
     def append(

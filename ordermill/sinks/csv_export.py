@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS
+from ordermill.storage import replacing
 
 ROWS_PER_FILE = 5_000_000
 
@@ -28,7 +29,8 @@ def write_sorted_csv(rows: DataFrame, key: str, folder: str) -> None:
         ordered = rows.repartitionByRange(_MAX_PARTITIONS, key).sortWithinPartitions(key)
     else:
         ordered = rows.orderBy(key)
-    ordered.write.options(**_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder, "overwrite")
+    with replacing(rows.sparkSession, folder) as staging:
+        ordered.write.options(**_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(staging)
 
 
 def read_numbered_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

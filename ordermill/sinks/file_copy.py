@@ -13,7 +13,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -23,15 +23,19 @@ from ordermill.storage import arrow_uri, make_folder
 # The file writer is sent along with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How much of a file on a mounted drive a task holds at a time. A header ends within this.
+# How much of a file on a mounted drive a task holds at a time.
 CHUNK_BYTES = 8 * 2**20
 
+# Mounted files differ much in size; with several tasks for each core, the large ones even out.
+_TASKS_PER_CORE = 4
+
 _RECEIPT = pa.schema(
     {
         "file_name": pa.string(),
         "size_bytes": pa.int64(),
         "sha256": pa.string(),
         "first_line": pa.binary(),
+        "stored_at": pa.timestamp("us", "UTC"),
         "error": pa.string(),
     }
 )
@@ -40,17 +44,18 @@ _RECEIPT = pa.schema(
 def copy_files(files: DataFrame, drive: Drive) -> DataFrame:
     """Store the chosen files of a drive in its source folder, each time the result is computed.
 
-    Gives ``file_name`` with ``size_bytes``, ``sha256`` and, of a CSV file, the ``first_line``; or
-    else with the ``error`` that kept the file out. A file appears under its name only when it is
-    whole, so a repeated or lost task does no harm.
+    Gives ``file_name`` and ``version`` with ``size_bytes``, ``sha256``, ``stored_at`` and, of a CSV
+    file, the ``first_line``; or else with the ``error`` that kept the file out. A file appears
+    under its name only when it is whole, so a repeated or lost task does no harm.
     """
     spark = files.sparkSession
     make_folder(spark, drive.source_folder)
     if drive.format == "mounted":
-        files = files.select("file_name")
+        files = files.select("file_name", file_version(drive))
+        files = files.repartition(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
         chunks_of = partial(_mounted_chunks, arrow_uri(spark, drive.mounted_folder))
     else:
-        files = files.select("file_name", F.col("content").cast("binary"))
+        files = files.select("file_name", file_version(drive), F.col("content").cast("binary"))
         chunks_of = _listed_chunks
     target_uri = arrow_uri(spark, drive.source_folder)
 
@@ -58,9 +63,17 @@ def copy_files(files: DataFrame, drive: Drive) -> DataFrame:
         store = partial(_store_file, *FileSystem.from_uri(target_uri))
         for batch in batches:
             receipts = map(store, batch["file_name"].to_pylist(), chunks_of(batch))
-            yield pa.RecordBatch.from_pylist(list(receipts), _RECEIPT)
+            stored = pa.RecordBatch.from_pylist(list(receipts), _RECEIPT)
+            yield stored.append_column("version", batch["version"])
+
+    return files.mapInArrow(copy, from_arrow_schema(_RECEIPT).add("version", "long"))
 
-    return files.mapInArrow(copy, from_arrow_schema(_RECEIPT))
+
+def file_version(drive: Drive) -> Column:
+    """A ``version`` that changes with a file on the drive. A mounted file is not read for it."""
+    if drive.format == "mounted":
+        return F.xxhash64(F.lit(drive.mounted_folder), "size_bytes", "modified_at").alias("version")
+    return F.xxhash64("content").alias("version")
 
 
 def _listed_chunks(batch: pa.RecordBatch) -> Iterator[list[bytes] | None]:
@@ -92,8 +105,8 @@ def _store_file(
     try:
         with file_system.open_output_stream(unfinished, compression=None) as stream:
             for chunk in chunks:
-                if size == 0 and name.endswith(".csv"):
-                    first_line = chunk.partition(b"\n")[0]
+                if size == len(first_line) and name.endswith(".csv"):
+                    first_line += chunk.partition(b"\n")[0]
                 size += stream.write(chunk)
                 digest.update(chunk)
         file_system.move(unfinished, f"{folder}/{name}")
@@ -106,4 +119,5 @@ def _store_file(
         "size_bytes": size,
         "sha256": digest.hexdigest(),
         "first_line": first_line,
+        "stored_at": file_system.get_file_info(f"{folder}/{name}").mtime,
     }

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.settings import BATCH_SIZE, Lake, check_identifier
-from ordermill.storage import glob
+from ordermill.storage import glob, replacing
 
 # Spark writes this file last, so a folder without it is half-written.
 FINISHED_MARKER = "_SUCCESS"
@@ -26,7 +26,9 @@ class LakeWarehouse:
         self.address = lake.schema_folder
 
     def replace(self, table: str, rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-        return write_marked(rows, self._path(table))
+        with replacing(self._spark, self._path(table)) as staging:
+            stored = write_marked(rows, staging, "error")
+        return self._spark.read.schema(stored.schema).parquet(self._path(table))
 
     def append(
         self,

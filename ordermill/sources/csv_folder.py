@@ -1,32 +1,27 @@
-"""One entity's header CSV files in a folder. They are read in splits, so any size will do."""
+"""One entity's header CSV files in a folder. They are read in pieces, so any size will do."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
-from functools import reduce
-from operator import or_
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.entities import Entity
-from ordermill.errors import MissingInputError, OrdermillError
+from ordermill.entities import MONEY, Entity
+from ordermill.errors import MissingInputError
 from ordermill.functions import cells
-from ordermill.operators.joins import BROADCAST_BYTES
-from ordermill.settings import FILE_PREFIX
+from ordermill.settings import FILE_PREFIX, Source
 from ordermill.sources import csv_records
-from ordermill.sources.tables import required_input
-from ordermill.storage import FOREIGN_FILES, escape_glob, materialize
-
-# More different header names than this mean that some files start with data, not with a header.
-MAX_COLUMNS = 1_000
+from ordermill.sources.folders import list_folder, read_pieces
+from ordermill.storage import escape_glob, glob_regex, is_file, materialize
 
 # Stands in ``invalid_columns`` for a line that reads just like its file's header.
 HEADER_AGAIN = "(header)"
 
-# The least text that is worth a task of its own, and the most that a scan gives to one.
-_LEAST_TASK_BYTES = 2**19
-_MOST_TASK_BYTES = 2**27
+# The digits of a price before its point, and the most digits of any decimal.
+_WHOLE_DIGITS = 16
+_MOST_DIGITS = 38
 
 
 class Columns(Enum):
@@ -37,128 +32,200 @@ class Columns(Enum):
     ALL = auto()
 
 
-@dataclass(frozen=True)
-class CsvExport:
-    """An entity's records, parsed once and stored.
+class HeaderColumn(NamedTuple):
+    """A column of an entity's files: the ``label`` that unites it, and its least ``spelling``.
 
-    ``parsed`` has each cell's ``value``, and its ``text`` too in a record where an optional cell is
-    invalid.
+    An unnamed or repeated column's label ends in a line feed and its position, as no name can.
     """
 
+    label: str
+    spelling: str
+
+    @property
+    def is_named(self) -> bool:
+        """Whether the headers give it a name of its own."""
+        return "\n" not in self.label
+
+    @property
+    def field(self) -> str:
+        """Its name among the parsed values, which Spark cannot mistake for another."""
+        is_plain = self.label.isascii() and self.label.isidentifier()
+        return self.label if is_plain else f"0x{self.label.encode().hex()}"
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """The ``usable`` files of an entity in a ``folder``, and the ``columns`` to be read of them."""
+
+    entity: Entity
+    folder: str
+    usable: DataFrame
+    size_bytes: int
+    columns: Sequence[HeaderColumn]
+    keeps_text: bool
+
+    @classmethod
+    def among(cls, checked: DataFrame, folder: str, entity: Entity, columns: Columns) -> Self:
+        """Choose from files with checked headers and a ``file_id``; none is a missing input."""
+        usable = checked.where((F.col("entity") == entity.name) & F.isnull("unusable"))
+        usable = usable.withColumn("names", _told_apart(F.col("names")))
+        totals, *named = _header_totals(usable, entity, columns) or [None]
+        if not totals:
+            raise MissingInputError(f"{entity.name} has no usable CSV file")
+        found = [HeaderColumn(row["label"], row["spelling"]) for row in named]
+        return cls(entity, folder, usable, totals["size_bytes"], found, columns is Columns.ALL)
+
+    def without(self, known: DataFrame) -> Self:
+        """Those of the files whose ``file_id`` is not known."""
+        others = self.usable.join(known, "file_id", "left_anti")
+        size = others.agg(F.zeroifnull(F.sum("size_bytes"))).first()[0]
+        return replace(self, usable=others, size_bytes=size)
+
+    def parse(self) -> DataFrame:
+        """Each record with its file, its ``value`` of each column, and why it may be unsound.
+
+        With ``keeps_text``, the ``text`` of the typed cells stays too.
+        """
+        declared = self.entity.columns
+        types = {column.field: declared.get(column.label, "string") for column in self.columns}
+        positions = csv_records.column_positions([column.label for column in self.columns])
+        layouts = self.usable.select("file_name", "file_id", "size_bytes", "header", positions)
+        lines = read_pieces(layouts, self.folder, self.size_bytes).select(
+            *layouts.columns, F.posexplode(F.split("content", "\n")).alias("no", "line")
+        )
+        records = lines.withColumn("line", cells.without_carriage_return(F.col("line")))
+        like_header = F.when(F.col("line") == F.col("header"), HEADER_AGAIN)
+        invalid_columns = F.coalesce(like_header, "invalid_columns")
+        texts = [_text(name).alias(name) for name, kind in types.items() if kind != "string"]
+        records = records.where((F.col("no") > 0) & (F.col("line") != ""))
+        parsed = csv_records.parse_records(records, self.entity, types)
+        return parsed.select(
+            "file_name",
+            "file_id",
+            invalid_columns.alias("invalid_columns"),
+            F.when(F.isnotnull(invalid_columns), F.col("line")).alias("line"),
+            "value",
+            *([F.struct(*texts).alias("text")] if self.keeps_text and texts else []),
+        )
+
+    def export(self, parsed: DataFrame | None = None) -> "CsvExport":
+        """The files' records. Unless they are given, they are parsed and stored for this run."""
+        parsed = materialize(self.parse(), self.entity.name) if parsed is None else parsed
+        return CsvExport(self.entity, self.columns, parsed)
+
+
+@dataclass(frozen=True)
+class CsvExport:
+    """An entity's records, parsed once and stored."""
+
     entity: Entity
+    columns: Sequence[HeaderColumn]
     parsed: DataFrame
 
-    def typed_rows(self) -> DataFrame:
+    def typed_rows(self, *further: Column) -> DataFrame:
         """The sound records. An invalid optional cell is null, and an undeclared column is text."""
-        return self._rows_with({})
+        names = self._table_names([column.label.partition("\n")[0] for column in self.columns])
+        values = [_value(column.field).alias(name) for column, name in names.items()]
+        return self._sound_records().select(*values, *further)
 
     def raw_rows(self) -> DataFrame:
-        """The sound records, typed so that no cell becomes null.
+        """Every record, under :meth:`raw_names` and in types that lose no value.
 
-        An optional column with an invalid cell becomes text. An undeclared column gets the
-        narrowest type that fits all its cells.
+        A declared column with an invalid cell is text, and a price keeps its digits beyond the
+        cent. An undeclared column gets the narrowest type that fits all its cells.
         """
-        values = {
-            name: F.coalesce(_text(name), cells.as_cell(_value(name), self.entity.optional[name]))
-            for name in self._flawed_columns()
-        }
-        for name, type_name in self._inferred_types().items():
-            values[name] = cells.inferred_value(_value(name), type_name)
-        return self._rows_with(values)
+        return self._without_loss(self.parsed, self.entity.columns)
+
+    def sound_raw_rows(self) -> DataFrame:
+        """Like :meth:`raw_rows` for the sound records; their required columns keep their types."""
+        return self._without_loss(self._sound_records(), self.entity.optional)
+
+    def raw_names(self) -> dict[HeaderColumn, str]:
+        """Each column's name in a raw table: as the headers spell it."""
+        return self._table_names([column.spelling for column in self.columns])
 
     def rejected_records(self) -> DataFrame:
-        """``file_name``, ``invalid_columns`` and ``line`` of the records that cannot be loaded."""
-        rejected = self.parsed.where(F.isnotnull("invalid_columns")).drop("text", "value")
-        # A split does not know its line numbers, so headers were set aside by their text. One such
-        # line in a file's first split is the header, and all others are records.
-        may_be_header = F.col("in_first_split") & (F.col("invalid_columns") == HEADER_AGAIN)
-        copy_no = F.row_number().over(Window.partitionBy("file_name").orderBy("line"))
-        repeats = rejected.where(may_be_header).withColumn("copy_no", copy_no).where("copy_no > 1")
-        records = rejected.where(~may_be_header).unionByName(repeats.drop("copy_no"))
-        return records.drop("in_first_split")
-
-    def _names(self) -> list[str]:
-        return self.parsed.schema["value"].dataType.names
+        """``file_name``, ``invalid_columns`` and ``line`` of the records that are not sound."""
+        rejected = self.parsed.where(F.isnotnull("invalid_columns"))
+        return rejected.select("file_name", "invalid_columns", "line")
 
     def _sound_records(self) -> DataFrame:
         return self.parsed.where(F.isnull("invalid_columns"))
 
-    def _rows_with(self, values: Mapping[str, Column]) -> DataFrame:
-        columns = [values.get(name, _value(name)).alias(name) for name in self._names()]
-        return self._sound_records().select(*columns)
-
-    def _flawed_columns(self) -> list[str]:
-        checks = _optional_checks(self.entity, self._names())
-        if not checks:
-            return []
-        suspects = self._sound_records().where(F.isnotnull("text"))
-        found = suspects.agg(*map(F.bool_or, checks.values())).first()
-        return [name for name, is_flawed in zip(checks, found) if is_flawed]
-
-    def _inferred_types(self) -> dict[str, str]:
-        names = [name for name in self._names() if name not in self.entity.columns]
+    def _table_names(self, wishes: Sequence[str]) -> dict[HeaderColumn, str]:
+        """Names that differ by more than case; a position tells them apart, as in ``_c2``."""
+        names, taken = {}, set()
+        named_first = sorted(zip(self.columns, wishes), key=lambda pair: not pair[0].is_named)
+        for column, name in named_first:
+            if not column.is_named:
+                name += "_c" + column.label.rpartition("\n")[2]
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            names[column] = name
+        return {column: names[column] for column in self.columns}
+
+    def _without_loss(self, records: DataFrame, flexible: Mapping[str, str]) -> DataFrame:
+        values = self._widened(records, flexible) | self._inferred(records)
+        names = self.raw_names().items()
+        columns = [values.get(each.field, _value(each.field)).alias(name) for each, name in names]
+        return records.select(*columns)
+
+    def _widened(self, records: DataFrame, flexible: Mapping[str, str]) -> dict[str, Column]:
+        """Those of these declared columns that their type cannot hold, in a type that can."""
+        names = [c.label for c in self.columns if flexible.get(c.label, "string") != "string"]
+        if not names:
+            return {}
+        needs = [
+            F.struct(
+                F.bool_or(cells.is_invalid(_text(name), _value(name))),
+                F.max(cells.decimal_places(_text(name)) if flexible[name] == MONEY else F.lit(0)),
+            )
+            for name in names
+        ]
+        values = {}
+        for name, (has_invalid, places) in zip(names, records.agg(*needs).first()):
+            text = F.when(F.trim(_text(name)) != "", _text(name))
+            digits = _WHOLE_DIGITS + (places or 0)
+            if has_invalid or digits > _MOST_DIGITS:
+                values[name] = text
+            elif digits > _WHOLE_DIGITS + 2:
+                values[name] = text.cast(f"decimal({digits},{places})")
+        return values
+
+    def _inferred(self, records: DataFrame) -> dict[str, Column]:
+        """The undeclared columns, each in the narrowest type that fits."""
+        names = [column.field for column in self.columns if column.label not in self.entity.columns]
         if not names:
             return {}
         narrowest = (
-            self._sound_records()
-            .select(F.posexplode(F.array(*map(_value, names))).alias("no", "cell"))
+            records.select(F.posexplode(F.array(*map(_value, names))).alias("no", "cell"))
             .withColumn("fits", cells.fitting_types(F.col("cell")))
             .groupBy("no")
             .agg(cells.narrowest_type(F.bit_and("fits")))
         )
-        return {names[no]: type_name for no, type_name in narrowest.collect()}
-
-
-def file_pattern(entity: Entity, prefix: str = FILE_PREFIX) -> str:
-    """The glob pattern of an entity's file names."""
-    return f"{escape_glob(prefix)}{entity.name}*.csv"
-
-
-def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The lines of the folder's own files that match ``pattern``."""
-    reader = spark.read.options(**FOREIGN_FILES)
-    with required_input(pattern, folder):
-        lines = reader.text(folder, lineSep="\n", pathGlobFilter=pattern)
-    # The name comes escaped as in a URI, where "+" stands for itself.
-    escaped = F.col("_metadata.file_name")
-    unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return lines.select(
-        F.when(escaped.contains("%"), unescaped).otherwise(escaped).alias("file_name"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        cells.without_carriage_return(F.col("value")).alias("line"),
-    )
+        return {
+            names[no]: cells.inferred_value(_value(names[no]), type_name)
+            for no, type_name in narrowest.collect()
+        }
 
 
-def find_headers(lines: DataFrame, entity: Entity) -> DataFrame:
-    """One row per file that has a line, with the columns of ``check_headers``."""
-    numbered = lines.where("in_first_split").withColumn("no", F.monotonically_increasing_id())
-    files = numbered.groupBy("file_name", "size_bytes").agg(F.min_by("line", "no").alias("header"))
-    return csv_records.check_headers(files.withColumn("entity", F.lit(entity.name)), [entity])
-
-
-def parse_export(lines: DataFrame, files: DataFrame, entity: Entity, columns: Columns) -> CsvExport:
-    """Parse the lines of those checked ``files`` that are usable. Other lines are passed over."""
-    usable = files.where((F.col("entity") == entity.name) & F.isnull("unusable"))
-    usable = usable.withColumn("names", _told_apart(F.col("names")))
-    totals, *named = _header_totals(usable, entity, columns)
-    types = {row["name"]: entity.columns.get(row["name"], "string") for row in named}
-    layouts = usable.select("file_name", "header", csv_records.column_positions(list(types)))
-    if totals["layout_bytes"] + 4 * len(types) * totals["files"] <= BROADCAST_BYTES:
-        layouts = F.broadcast(layouts)
-    records = _evened(lines.where("line != ''"), totals["text_bytes"]).join(layouts, "file_name")
-    like_header = F.when(F.col("line") == F.col("header"), HEADER_AGAIN)
-    invalid_columns = F.coalesce(like_header, "invalid_columns")
-    is_flawed = reduce(or_, _optional_checks(entity, list(types)).values(), F.lit(False))
-    parsed = csv_records.parse_records(records, entity, types).select(
-        "file_name",
-        "in_first_split",
-        invalid_columns.alias("invalid_columns"),
-        F.when(F.isnotnull(invalid_columns), F.col("line")).alias("line"),
-        F.when(is_flawed, F.col("text")).alias("text"),
-        "value",
+def find_files(spark: SparkSession, source: Source, entity: Entity) -> tuple[DataFrame, str]:
+    """A CSV source's files with checked headers, and their folder. Only first lines are read."""
+    files, folder = list_folder(spark, source.location), source.location
+    pattern = source.pattern or f"{escape_glob(FILE_PREFIX)}{entity.name}*.csv"
+    if is_file(spark, folder):
+        pattern, folder = source.pattern or "*", f"{folder}/.."
+    chosen = (F.col("kind") == "file") & F.col("name").rlike(glob_regex(spark, pattern))
+    # An empty file has neither a header that could be wrong nor records that could be lost.
+    files = files.where(chosen & (F.col("size_bytes") > 0)).select(
+        F.col("name").alias("file_name"),
+        F.xxhash64("name", "size_bytes", "modified_at").alias("file_id"),
+        F.lit(entity.name).alias("entity"),
+        "size_bytes",
     )
-    return CsvExport(entity, materialize(parsed, entity.name))
+    checked = csv_records.check_headers(csv_records.with_headers(files, folder), [entity])
+    return materialize(checked, "headers"), folder
 
 
 def _text(name: str) -> Column:
@@ -169,54 +236,31 @@ def _value(name: str) -> Column:
     return F.col("value")[name]
 
 
-def _optional_checks(entity: Entity, names: Sequence[str]) -> dict[str, Column]:
-    """For each of these columns that is optional and not text: whether its cell is invalid."""
-    typed = [name for name in names if entity.optional.get(name, "string") != "string"]
-    return {name: cells.is_invalid(_text(name), _value(name)) for name in typed}
-
-
 def _told_apart(names: Column) -> Column:
-    """Header names in which an empty or repeated one ends in its position, as ``_c2`` does."""
+    """The labels of a header's names; see :class:`HeaderColumn`."""
 
     def told_apart(name: Column, no: Column) -> Column:
         is_new = (name != "") & (F.array_position(names, name) > no)
-        return F.when(is_new, name).otherwise(F.concat(name, F.lit("_c"), no))
+        return F.when(is_new, name).otherwise(F.concat(name, F.lit("\n"), no))
 
     return F.transform(names, told_apart)
 
 
-def _header_totals(usable: DataFrame, entity: Entity, columns: Columns) -> list[Row]:
-    """The number and sizes of all files, then of those with each wanted ``name``, in order."""
+def _header_totals(usable: DataFrame, entity: Entity, columns: Columns) -> list:
+    """The size of all files, and then each wanted column in order: the schema of the table."""
     wanted = {Columns.REQUIRED: entity.required, Columns.DECLARED: entity.columns}.get(columns)
-    names = F.filter("names", lambda name: name.isin(*wanted)) if wanted else F.col("names")
-    all_and_each = F.concat(F.array(F.lit(None).cast("string")), names)
-    found = (
-        usable.select("*", F.posexplode(all_and_each).alias("position", "name"))
-        .groupBy("name")
+    label = F.col("label")
+    return (
+        usable.withColumn("spellings", cells.split_cells(F.col("header")))
+        .select("*", F.posexplode(F.array_prepend("names", None)).alias("position", "label"))
+        .where(label.isNull() | label.isin(*wanted) if wanted else F.lit(True))
+        .groupBy("label")
         .agg(
-            F.min("position").alias("position"),
-            F.count("*").alias("files"),
-            F.sum("size_bytes").alias("text_bytes"),
-            F.sum(F.octet_length(F.concat("file_name", "header"))).alias("layout_bytes"),
+            F.min("position").alias("first_position"),
+            F.min(F.trim(F.get("spellings", F.col("position") - 1))).alias("spelling"),
+            F.sum("size_bytes").alias("size_bytes"),
         )
-        .orderBy("position", "name")
-        .take(MAX_COLUMNS + 2)
+        .coalesce(1)
+        .sortWithinPartitions("first_position", "label")
+        .collect()
     )
-    if not found:
-        raise MissingInputError(f"{entity.name} has no usable CSV file")
-    if len(found) > MAX_COLUMNS + 1:
-        raise OrdermillError(f"the headers of {entity.name} name over {MAX_COLUMNS} columns")
-    return found
-
-
-def _evened(lines: DataFrame, text_bytes: int) -> DataFrame:
-    """Deal the lines out evenly, unless there are so many that the scan keeps all cores busy.
-
-    A scan hands all the largest files to its first task, and parsing costs far more than a shuffle.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if text_bytes >= cores * _MOST_TASK_BYTES:
-        return lines
-    if text_bytes < _LEAST_TASK_BYTES:
-        return lines.coalesce(1)
-    return lines.repartition(min(cores, 1 + text_bytes // _LEAST_TASK_BYTES))

@@ -14,25 +14,42 @@ from ordermill.entities import LANDED, Entity
 from ordermill.functions import cells
 from ordermill.functions.text import plain_label
 from ordermill.operators.evaluation import with_computed
-from ordermill.settings import DRIVE_FOLDER, FILE_PREFIX
+from ordermill.settings import Drive
 from ordermill.sources.drive import select_files
+from ordermill.sources.folders import first_line, read_pieces
+from ordermill.storage import materialize
 
 # A file's lines are dealt out to the tasks in blocks of this many.
 BLOCK_LINES = 2_000
 
 
 def entity_files(
-    entries: DataFrame,
-    entities: Sequence[Entity] = LANDED,
-    folder: str = DRIVE_FOLDER,
-    prefix: str = FILE_PREFIX,
+    entries: DataFrame, drive: Drive, entities: Sequence[Entity] = LANDED, numbered: bool = False
 ) -> DataFrame:
-    """The drive's CSV files of these entities, with the columns of :func:`check_headers`."""
-    files = select_files(entries, folder, prefix).withColumns(
-        {"content": F.col("content").cast("string"), "entity": entity_of_file(entities, prefix)}
-    )
-    files = files.where(F.isnotnull("entity")).withColumn("header", header_of(F.col("content")))
-    return check_headers(files, entities)
+    """The drive's CSV files of these entities, with the columns of :func:`check_headers`.
+
+    There is a row for each piece of a file, as :func:`read_pieces` describes. A listing holds every
+    file as one piece.
+    """
+    files = select_files(entries, drive.folder, drive.prefix)
+    files = files.withColumn("entity", entity_of_file(entities, drive.prefix))
+    files = files.where(F.isnotnull("entity"))
+    if drive.format != "mounted":
+        text = F.col("content").cast("string")
+        whole = {"piece_no": F.lit(0), "lines_before": F.lit(0), "content": text}
+        files = files.withColumns(whole).withColumn("header", header_of(F.col("content")))
+        return check_headers(files, entities)
+    files = with_headers(files, drive.mounted_folder)
+    files = files.withColumn("size_bytes", F.when(F.isnotnull("header"), F.col("size_bytes")))
+    files = materialize(check_headers(files, entities), "headers")
+    (size,) = files.agg(F.zeroifnull(F.sum("size_bytes"))).first()
+    return read_pieces(files, drive.mounted_folder, size, numbered)
+
+
+def with_headers(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``header`` of each of these files of a folder; null if it cannot be read."""
+    lines = files.withColumn("header", first_line(files.sparkSession, folder))
+    return lines.withColumn("header", header_of(F.col("header")))
 
 
 def entity_of_file(entities: Sequence[Entity], prefix: str) -> Column:
@@ -78,8 +95,9 @@ def column_positions(columns: Sequence[str]) -> Column:
 def split_records(files: DataFrame, *carried: Column | str, header: bool = False) -> DataFrame:
     """``file_name``, ``line_no`` and ``line`` of each record, with the ``carried`` file columns.
 
-    The lines are spread in blocks, so a large file is parsed by many tasks. A file without content
-    keeps one row, whose line is null. With ``header``, line 1 is returned too.
+    Lines are numbered within their piece, and spread in blocks, so that a large file of a listing
+    is parsed by many tasks. A piece without content keeps one row, whose line is null. With
+    ``header``, line 1 of each piece is returned too.
     """
     lines = files.select("file_name", *carried, F.split("content", "\n").alias("lines"))
     kept = lines.columns[:-1]
@@ -124,10 +142,17 @@ def parse_records(records: DataFrame, entity: Entity, types: Mapping[str, str])
 
 
 def parse_files(files: DataFrame, entity: Entity, types: Mapping[str, str]) -> DataFrame:
-    """:func:`parse_records` for checked files. An unusable file gives one row that says why."""
-    usable_content = F.when(F.isnull("unusable"), F.col("content"))
-    files = files.where(F.col("entity") == entity.name).withColumn("content", usable_content)
-    records = split_records(files, "unusable", column_positions(list(types)))
+    """:func:`parse_records` for :func:`entity_files`. An unusable file gives one row that says why.
+
+    If the pieces are numbered, ``line_no`` counts from the start of the file.
+    """
+    is_usable = F.isnull("unusable")
+    files = files.where((F.col("entity") == entity.name) & (is_usable | (F.col("piece_no") == 0)))
+    files = files.withColumn("content", F.when(is_usable, F.col("content")))
+    before = F.col("lines_before") if "lines_before" in files.columns else F.lit(None)
+    carried = "unusable", before.cast("bigint").alias("before"), column_positions(list(types))
+    records = split_records(files, *carried)
+    records = records.withColumn("line_no", F.col("before") + F.col("line_no")).drop("before")
     return parse_records(records, entity, types)
 
 

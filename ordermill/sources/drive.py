@@ -4,45 +4,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.entities import Entity
+from ordermill.errors import SettingsError
 from ordermill.settings import DRIVE_FOLDER, FILE_PREFIX, Drive, Pace, Source
+from ordermill.sources.folders import list_folder
 from ordermill.sources.tables import read_table, required_input, stream_reader, stream_table
-from ordermill.storage import FOREIGN_FILES, escape_glob
+from ordermill.storage import escape_glob, qualified_uri
 
 DRIVE_ENTRIES = Entity("the drive", {"folder": "string", "name": "string", "kind": "string"})
 
+# Reader options for files that other programs wrote to a mounted file system. They turn off the
+# search for Hadoop's checksum files, which may be stale and which fails on a name with a colon.
+_FOREIGN_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_drive(spark: SparkSession, drive: Drive, pace: Pace | None = None) -> DataFrame:
-    """The drive's entries, with ``folder``, ``name``, ``kind``, ``modified_at`` and ``content``.
+    """The drive's entries, with ``folder``, ``name``, ``kind`` and ``size_bytes``.
 
-    With a ``pace`` they come as a stream.
+    A listing holds each file's ``content``. Of a mounted drive these are the direct children of its
+    fetched folder, with ``modified_at``. With a ``pace`` they come as a stream.
     """
-    if drive.format != "mounted":
-        listing = (spark, Source(drive.format, drive.location), DRIVE_ENTRIES)
-        return stream_table(*listing, pace) if pace else read_table(*listing)
-    path = drive.mounted_folder
-    pattern = f"{escape_glob(drive.prefix)}*"
-    options = {"format": "binaryFile", "pathGlobFilter": pattern, **FOREIGN_FILES}
-    with required_input(DRIVE_ENTRIES.name, path):
-        # A file that is withdrawn after the listing counts as if it had gone just before.
-        files = spark.read.load(path, ignoreMissingFiles=True, **options)
-    if pace:
-        files = stream_reader(spark, pace).load(path, schema=files.schema, **options)
-    return files.select(
-        F.lit(drive.folder).alias("folder"),
-        F.substring_index("path", "/", -1).alias("name"),
-        F.lit("file").alias("kind"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    if drive.format == "mounted":
+        folder = drive.mounted_folder
+        entries = _arriving_files(spark, drive, pace) if pace else list_folder(spark, folder)
+        return entries.withColumn("folder", F.lit(drive.folder))
+    listing = (spark, Source(drive.format, drive.location), DRIVE_ENTRIES)
+    entries = stream_table(*listing, pace) if pace else read_table(*listing)
+    return entries.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
 
 
 def select_files(
     entries: DataFrame, folder: str = DRIVE_FOLDER, prefix: str = FILE_PREFIX
 ) -> DataFrame:
-    """``file_name``, ``size_bytes`` and ``content`` of the folder's own files with that prefix."""
+    """The folder's own files with that prefix; their name is called ``file_name``."""
     wanted = (F.col("folder") == folder) & (F.col("kind") == "file")
-    return entries.where(wanted & F.col("name").startswith(prefix)).select(
-        F.col("name").alias("file_name"),
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        "content",
+    files = entries.where(wanted & F.col("name").startswith(prefix))
+    held = "content" if "content" in entries.columns else "modified_at"
+    return files.select(F.col("name").alias("file_name"), "size_bytes", held)
+
+
+def _arriving_files(spark: SparkSession, drive: Drive, pace: Pace) -> DataFrame:
+    """The files of a mounted folder as they appear. Their content is not read."""
+    if drive.prefix.startswith(("_", ".")):
+        raise SettingsError("a stream of files cannot see names that begin with '_' or '.'")
+    folder, pattern = drive.mounted_folder, f"{escape_glob(drive.prefix)}*"
+    # Only a recursive lookup keeps Spark from taking sub-folders for partitions.
+    reader = stream_reader(spark, pace).options(recursiveFileLookup=True, **_FOREIGN_FILES)
+    with required_input(DRIVE_ENTRIES.name, folder):
+        files = reader.load(folder, "binaryFile", _BINARY_FILE, pathGlobFilter=pattern)
+    depth = sum(map(bool, qualified_uri(spark, folder).split("/")))
+    return files.where(F.size(F.split("path", "/+")) == depth + 1).select(
+        F.substring_index("path", "/", -1).alias("name"),
+        F.lit("file").alias("kind"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
     )

@@ -7,19 +7,13 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.errors import SettingsError
 
-# Reader options for files that other programs wrote to a mounted file system. They turn off the
-# search for Hadoop's checksum files, which may be stale and which fails on a name with a colon.
-FOREIGN_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -71,6 +65,12 @@ def escape_glob(text: str) -> str:
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in text)
 
 
+def glob_regex(spark: SparkSession, pattern: str) -> str:
+    """A regular expression for the whole names that a glob pattern matches."""
+    regex = spark._jvm.org.apache.hadoop.fs.GlobPattern(pattern).compiled().pattern()
+    return rf"(?s)\A(?:{regex})\z"
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match ``pattern``."""
     file_system, path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
@@ -111,6 +111,32 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A path beside ``folder`` to write to, which takes the folder's place if the block succeeds.
+
+    Until then the folder is untouched. What it held is not deleted, but kept under
+    ``_replaced/<name>/<time>`` beside it, from where it can be put back.
+    """
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+    staging, earlier = f"{parent}/staging-{name}-{version}", f"{parent}/_replaced/{name}/{version}"
+    file_system, target = _resolve(spark, folder)
+    try:
+        yield staging
+        if file_system.exists(target):
+            _move(spark, folder, earlier)
+        _move(spark, staging, folder)
+    finally:
+        file_system.delete(_resolve(spark, staging)[1], True)
+
+
+def _move(spark: SparkSession, location: str, destination: str) -> None:
+    (file_system, path), (_, target) = _resolve(spark, location), _resolve(spark, destination)
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(path, target)):
+        raise OSError(f"could not move {location} to {destination}")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -49,11 +49,14 @@ class LandedOrderItems:
 def stream_landing_ingest(job: Job) -> LandedOrderItems:
     """Load the drive's order item files that have not been loaded yet."""
     drive = job.settings.required("drive")
-    entries = read_drive(job.spark, drive, job.settings.pace)
-    files = csv_records.entity_files(entries, [ORDER_ITEMS], drive.folder, drive.prefix)
     folder = job.state_path("streams/landed_order_items")
     table = LandedOrderItems(job.spark, folder)
-    run_stream(job, files, folder, table.apply)
+
+    def apply_batch(batch_no: int, entries: DataFrame) -> None:
+        files = csv_records.entity_files(entries, drive, [ORDER_ITEMS], numbered=True)
+        table.apply(batch_no, files)
+
+    run_stream(job, read_drive(job.spark, drive, job.settings.pace), folder, apply_batch)
     return table
 
 

@@ -3,6 +3,7 @@
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from ordermill.definitions import sql_definition
 from ordermill.errors import SettingsError
@@ -39,6 +40,15 @@ def test_append_keeps_rows_and_replace_exchanges_rows_and_columns(spark, catalog
     assert_rows(warehouse.read("T"), [(1,), (None,)])
 
 
+def test_a_failed_replace_leaves_the_table(spark, catalog):
+    warehouse = CatalogWarehouse(spark, catalog)
+    warehouse.replace("T", spark.range(2))
+    with pytest.raises(ArithmeticException):
+        warehouse.replace("T", spark.range(9).selectExpr("1 div (id - 8) AS id"))
+    assert_rows(warehouse.read("T"), [(0,), (1,)])
+    assert [table.name for table in spark.catalog.listTables(catalog.schema)] == ["t"]
+
+
 @pytest.mark.parametrize("absent", [Catalog("spark_catalog", "absent"), Catalog("absent", "shop")])
 def test_an_absent_schema_is_found_before_any_work(spark, absent):
     with pytest.raises(SettingsError, match="absent"):

@@ -3,9 +3,11 @@
 import logging
 import math
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from ordermill.errors import IncompleteRunError, SettingsError
@@ -14,6 +16,8 @@ from ordermill.jobs.raw_load import load_raw_tables
 from ordermill.jobs.sampling import extract_sample, rows_reached
 from ordermill.jobs.validation import validate_order_items
 from ordermill.settings import Lake, Route, Source, sources_in
+from ordermill.sinks.csv_export import write_sorted_csv
+from ordermill.sinks.lake import LakeWarehouse
 from tests.support import assert_same, rows_of, sql_result, write_exports
 
 
@@ -46,6 +50,41 @@ def test_a_raw_table_is_not_loaded_from_itself(spark, awkward_shop, tmp_path):
     assert_same(job.warehouse.read("PRODUCTS"), job.read("products"))
 
 
+def test_a_raw_copy_of_csv_files_keeps_odd_records_decimals_and_spelling(spark, tmp_path):
+    header = "ID,product_id,product_distribution_center_id, Cost ,Product_SKU,É,é"
+    lines = [header, "1,7,3,12.3456,A-1,x,y", "2,seven,3,0.00000001,,,", "2, ,3.0,5"]
+    (tmp_path / "cleaned_inventory_items.csv").write_text("\n".join(lines))
+    settings = {"routes": [Route("inventory_items", "STOCK")]}
+    job = Job.trial(spark, "unused", sources=sources_in(Source("csv", str(tmp_path))), **settings)
+
+    load_raw_tables(job)
+
+    stored = job.warehouse.read("STOCK")
+    assert stored.columns == [*header.replace(" ", "").split(",")[:-1], "é_"]
+    assert rows_of(stored) == [
+        (1, "7", 3, Decimal("12.3456"), "A-1", "x", "y"),
+        (2, "seven", 3, Decimal("0.00000001"), None, None, None),
+        (2, None, 3, Decimal(5), None, None, None),
+    ]
+
+
+def test_a_failed_replace_leaves_the_table_and_a_finished_one_keeps_the_old_rows(spark, tmp_path):
+    warehouse = LakeWarehouse(spark, Lake(str(tmp_path), "SHOP"))
+    export, failing = str(tmp_path / "export"), spark.range(9).selectExpr("1 div (id - 8) AS id")
+    warehouse.replace("T", spark.range(2))
+    write_sorted_csv(spark.range(2), "id", export)
+    with pytest.raises(ArithmeticException):
+        warehouse.replace("T", failing)
+    with pytest.raises(ArithmeticException):
+        write_sorted_csv(failing, "id", export)
+    assert warehouse.row_count("T") == spark.read.csv(export, header=True).count() == 2
+    assert [path.name for path in (tmp_path / "SHOP").iterdir()] == ["T"]
+
+    assert warehouse.replace("T", spark.range(5)).count() == warehouse.row_count("T") == 5
+    (earlier,) = (tmp_path / "SHOP/_replaced/T").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 2
+
+
 def test_clean_and_quarantined_items_together_are_the_input(spark, awkward_shop, caplog):
     caplog.set_level(logging.INFO, "ordermill")
     job = Job.trial(spark, awkward_shop)

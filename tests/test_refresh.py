@@ -6,8 +6,7 @@ from ordermill.errors import IncompleteRunError
 from ordermill.jobs.common import Job, Status
 from ordermill.jobs.refresh import control_totals, refresh_warehouse
 from ordermill.settings import Route
-from ordermill.sources import csv_folder
-from tests.support import assert_rows, drive_listing, write_exports
+from tests.support import assert_rows, drive_listing, records_of, write_exports
 
 CENTERS = {"cleaned_distribution_centers.csv": "id,name,latitude,longitude\n7,Port,1,2\n"}
 FILES = {
@@ -80,11 +79,13 @@ def test_a_table_that_failed_half_way_stops_no_mart_and_is_redone(
     assert job.warehouse.row_count("ITEMS") == 2
 
 
-def test_files_too_wide_for_a_raw_table_still_feed_the_marts(spark, tmp_path, refresh, monkeypatch):
-    monkeypatch.setattr(csv_folder, "MAX_COLUMNS", 4)
+def test_a_raw_table_keeps_over_a_thousand_columns(spark, tmp_path, refresh):
     job = Job.trial(spark, str(tmp_path), routes=[Route("products", "PRODUCTS")])
-    tables = refresh(job, FILES | {"cleaned_products.csv": "id,name,a,b,c\n100,Coat\n"})
-    assert (tables[Status.FAILED], tables[Status.WRITTEN]) == ({"PRODUCTS"}, {"ORDER_SUMMARY"})
+    row = {"id": 100, "name": "Coat"} | {f"more_{no}": no for no in range(999)}
+    text = ",".join(row) + "\n" + ",".join(map(str, row.values()))
+    tables = refresh(job, FILES | {"cleaned_products.csv": text})
+    assert tables[Status.WRITTEN] == {"PRODUCTS", "ORDER_SUMMARY"}
+    assert records_of(job.warehouse.read("PRODUCTS")) == [row]
 
 
 def test_any_export_can_be_routed_and_follows_the_drive_and_the_warehouse(spark, tmp_path, refresh):

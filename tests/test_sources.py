@@ -12,7 +12,7 @@ from ordermill.jobs.common import Job
 from ordermill.jobs.landing import fetch_files, quarantine_landed
 from ordermill.settings import Drive, Source, sources_in
 from ordermill.sinks import file_copy
-from ordermill.sources import csv_folder, csv_records
+from ordermill.sources import csv_records, folders
 from ordermill.sources.csv_folder import Columns
 from ordermill.sources.drive import read_drive, select_files
 from tests.support import assert_rows, drive_listing, frame, records_of, utc, write_exports
@@ -38,6 +38,7 @@ def test_each_file_is_read_by_its_own_header(csv_job):
             "cleaned_products_joined.csv": "id,name\n5,e\nid,name\n",
             "raw_products.csv": "id,name\n6,other prefix\n",
             "archive/cleaned_products.csv": "id,name\n7,other folder\n",
+            "year=2023/cleaned_products.csv": "id,name\n8,no partition\n",
         }
     )
     expected = [(1, 'a, "b" \\'), (2, None), (3, "c"), (4, "é"), (5, "e")]
@@ -49,8 +50,8 @@ def test_each_file_is_read_by_its_own_header(csv_job):
     assert_rows(job.quarantine.read("products_records"), rejected)
 
 
-def test_a_file_of_many_splits_has_one_header(csv_job, configure):
-    configure({"spark.sql.files.maxPartitionBytes": 2048})
+def test_a_file_of_many_pieces_has_one_header(csv_job, monkeypatch):
+    monkeypatch.setattr(folders, "PIECE_BYTES", 2048)
     rows = [(no, f"name {no}") for no in range(2000)]
     text = "name,id\n" + "".join(f"{name},{no}\n" for no, name in rows)
     job = csv_job({"cleaned_products.csv": text})
@@ -59,7 +60,7 @@ def test_a_file_of_many_splits_has_one_header(csv_job, configure):
 
 
 def test_one_large_file_among_small_ones_is_parsed_by_several_tasks(spark, csv_job, monkeypatch):
-    monkeypatch.setattr(csv_folder, "_LEAST_TASK_BYTES", 100)
+    monkeypatch.setattr(folders, "_LEAST_TASK_BYTES", 100)
     files = {f"cleaned_products_{no}.csv": "id,name\n1,a\n" for no in range(20)}
     rows = csv_job(files | {"cleaned_products.csv": "id,name\n" + "2,b\n" * 5000}).read("products")
     per_task = [count for _, count in rows.groupBy(F.input_file_name()).count().collect()]
@@ -90,12 +91,12 @@ def test_raw_rows_lose_no_cell(csv_job):
         ("gift_c8", "string"),
     ]
     assert rows.where("id = 1").first()[3:7] == (Decimal("1.5"), "yesterday", 3 * 10**9, True)
-    assert rows.where("id = 4").first()[3:7] == (Decimal(2), "2024-01-02 00:00:00", 7, False)
+    assert rows.where("id = 4").first()[3:7] == (Decimal(2), "2024-01-02", 7, False)
 
 
 def test_a_single_file_may_have_any_name(spark, tmp_path):
-    (tmp_path / "catalogue.txt").write_text("id,name\n1,a\n")
-    sources = {"products": Source("csv", str(tmp_path / "catalogue.txt"))}
+    (tmp_path / "_catalogue.txt").write_text("id,name\n1,a\n")
+    sources = {"products": Source("csv", str(tmp_path / "_catalogue.txt"))}
     assert_rows(Job.trial(spark, "unused", sources=sources).read("products"), [(1, "a")])
 
 
@@ -180,7 +181,8 @@ def test_a_mounted_file_is_copied_in_chunks_and_never_loaded_whole(
 ):
     monkeypatch.setattr(file_copy, "CHUNK_BYTES", 64)
     configure({"spark.sql.sources.binaryFile.maxLength": 64})
-    data = b"id,name\r\n" + b"1,Coat\r\n" * 1000
+    header = "id,name" + ",further" * 20
+    data = f"{header}\r\n".encode() + b"1,Coat\r\n" * 1000
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox/cleaned_products.csv").write_bytes(data)
     drive = Drive("mounted", str(tmp_path), str(tmp_path / "source"))
@@ -189,7 +191,7 @@ def test_a_mounted_file_is_copied_in_chunks_and_never_loaded_whole(
 
     assert (tmp_path / "source/cleaned_products.csv").read_bytes() == data
     described = manifest.select("entity", "header", "size_bytes", "sha256")
-    assert_rows(described, [("products", "id,name", len(data), sha256(data).hexdigest())])
+    assert_rows(described, [("products", header, len(data), sha256(data).hexdigest())])
 
 
 def test_a_withdrawn_or_unreadable_mounted_file_does_not_stop_the_others(spark, tmp_path):
@@ -206,7 +208,7 @@ def test_a_withdrawn_or_unreadable_mounted_file_does_not_stop_the_others(spark,
     receipts = file_copy.copy_files(listed, drive)
 
     failed = receipts.selectExpr("file_name", "error IS NOT NULL")
-    assert_rows(failed, [(unreadable.name, True), (kept.name, False)])
+    assert_rows(failed, [(gone.name, True), (unreadable.name, True), (kept.name, False)])
     assert [path.name for path in (tmp_path / "source").iterdir()] == [kept.name]
 
 
