@@ -1,31 +1,22 @@
 """Catching the maintained tables up with the exports, one load after another.
 
-Loads are told apart by ``exported_at``: load 1 ends on the first of ``load_ends``, load 2 on the
-second, and so on. A last end of None takes all that remains, and is for exports that are complete.
-Finished loads are not applied again, so a later run names the same ends and adds new ones.
+:mod:`ordermill.jobs.loads` says which rows make a load. Finished loads are not applied again.
 """
 
-from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import reduce
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.errors import SettingsError
-from ordermill.functions.calendar import exported_between
-from ordermill.jobs.common import Job
+from ordermill.jobs.common import FILE_ID, Job
+from ordermill.jobs.loads import LoadEnds, pending_loads
 from ordermill.jobs.maintained import (
     DailySales,
     IncrementalMostSold,
     IncrementalOrderSummary,
     LatestOrderItems,
 )
-from ordermill.plans.marts import MOST_SOLD_INPUTS, ORDER_SUMMARY_INPUTS
-from ordermill.storage import read_note, write_note
-
-LoadEnds = Sequence[date | None]
 
 THREE_LOADS = (date(2024, 7, 1), date(2024, 12, 1), None)
 TWO_LOADS = (date(2024, 12, 1), None)
@@ -33,56 +24,45 @@ TWO_LOADS = (date(2024, 12, 1), None)
 
 def upsert_order_items(job: Job, load_ends: LoadEnds) -> LatestOrderItems:
     """Merge each load into the table of latest order item versions."""
-    items, folder = job.read("order_items"), job.state_path("latest_order_items")
-    table = LatestOrderItems(job.spark, folder, items.schema)
-    for load_no, in_load in _loads(job, folder, load_ends):
-        table.apply(load_no, items.where(in_load))
+    exports, folder = _arriving(job, "order_items"), job.state_path("latest_order_items")
+    table = LatestOrderItems(job.spark, folder, exports["order_items"].drop(FILE_ID).schema)
+    for load_no, rows in pending_loads(job, folder, exports, load_ends, table.has):
+        table.apply(load_no, *rows)
     return table
 
 
 def update_most_sold(job: Job, load_ends: LoadEnds) -> IncrementalMostSold:
     """Merge each load's changes into the stored most sold products."""
-    items, stock, products, centers = job.read_all(MOST_SOLD_INPUTS)
+    complete = job.read_all(["products", "distribution_centers"])
+    exports = _arriving(job, "order_items", "inventory_items")
     folder = job.state_path("most_sold_products")
     mart = IncrementalMostSold(job.spark, folder)
-    for load_no, in_load in _loads(job, folder, load_ends):
-        mart.apply(load_no, items.where(in_load), stock.where(in_load), products, centers)
+    for load_no, rows in pending_loads(job, folder, exports, load_ends, mart.has):
+        mart.apply(load_no, *rows, *complete)
     return mart
 
 
 def update_order_summary(job: Job, load_ends: LoadEnds) -> IncrementalOrderSummary:
     """Upsert the orders that each load touches into the stored order summary."""
-    items, stock, products = job.read_all(ORDER_SUMMARY_INPUTS)
-    folder = job.state_path("order_summary")
+    products, folder = job.read("products"), job.state_path("order_summary")
+    exports = _arriving(job, "order_items", "inventory_items")
     summary = IncrementalOrderSummary(job.spark, folder)
-    for load_no, in_load in _loads(job, folder, load_ends):
-        summary.apply(load_no, items.where(in_load), stock.where(in_load), products)
+    for load_no, rows in pending_loads(job, folder, exports, load_ends, summary.has):
+        summary.apply(load_no, *rows, products)
     return summary
 
 
 def backfill_daily_sales(job: Job, load_ends: LoadEnds) -> DailySales:
     """Rewrite the days of the stored daily sales that each load's rows fall on."""
-    items, folder = job.read("order_items"), job.state_path("daily_sales")
+    exports, folder = _arriving(job, "order_items"), job.state_path("daily_sales")
     table = DailySales(job.spark, folder)
-    for load_no, in_load in _loads(job, folder, load_ends):
-        table.apply(load_no, items.where(in_load))
+    for load_no, rows in pending_loads(job, folder, exports, load_ends, table.has):
+        table.apply(load_no, *rows)
     return table
 
 
-def _loads(job: Job, folder: str, load_ends: LoadEnds) -> Iterator[tuple[int, Column]]:
-    """The number of each load, and the condition for its rows.
-
-    The ends are noted beside the table, as moving one later would lose or double rows.
-    """
-    if any(earlier >= later for earlier, later in pairwise(end or date.max for end in load_ends)):
-        raise SettingsError("the ends of the loads must ascend")
-    note, text = f"{folder}/load_ends.txt", "".join(f"{end or 'rest'}\n" for end in load_ends)
-    noted = read_note(job.spark, note) or ""
-    if not text.startswith(noted):
-        raise SettingsError(f"the loads must begin with those of earlier runs: {noted.split()}")
-    write_note(job.spark, note, text)
-    for load_no, (start, end) in enumerate(pairwise([None, *load_ends]), start=1):
-        yield load_no, exported_between(start, end)
+def _arriving(job: Job, *names: str) -> dict[str, DataFrame]:
+    return dict(zip(names, job.in_parallel(job.read_with_file_ids, names)))
 
 
 def run_order_items_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from ordermill.definitions import sql_definition
-from ordermill.errors import SettingsError
+from ordermill.errors import OrdermillError, SettingsError
 from ordermill.functions.calendar import exported_between
 from ordermill.jobs import incremental
 from ordermill.jobs.common import Job
 from ordermill.jobs.maintained import LatestOrderItems
-from tests.support import assert_rows, assert_same, export, sql_result, write_exports
+from ordermill.settings import Source
+from tests.awkward import awkward_exports
+from tests.support import assert_rows, assert_same, deliver, export, sql_result, write_exports
 
 OCTOBER, DECEMBER = date(2024, 10, 1), date(2024, 12, 1)
 
@@ -82,3 +84,56 @@ def test_the_ends_of_loads_must_ascend_and_stay(spark, empty_shop):
     incremental.backfill_daily_sales(job, [OCTOBER])
     with pytest.raises(SettingsError, match="2024-10-01"):
         incremental.backfill_daily_sales(job, [date(2024, 9, 1), DECEMBER])
+
+
+UPDATES = [
+    (incremental.upsert_order_items, ("jobs", "order_items_upsert")),
+    (incremental.update_most_sold, ("plans", "most_sold_products")),
+    (incremental.update_order_summary, ("plans", "order_summary")),
+    (incremental.backfill_daily_sales, ("jobs", "daily_sales_backfill")),
+]
+
+
+@pytest.mark.parametrize(("update", "definition"), UPDATES)
+def test_new_files_count_in_full_whatever_their_export_times(spark, tmp_path, update, definition):
+    exports = awkward_exports(seed=4)
+    arriving = {name: exports.pop(name) for name in ("order_items", "inventory_items")}
+    job = Job.trial(spark, write_exports(tmp_path, **exports))
+    for part, ends in enumerate([[OCTOBER], [OCTOBER, None], [OCTOBER, None]]):
+        for name, rows in arriving.items():
+            deliver(tmp_path, name, rows[part::3])
+        table = update(job, ends)
+    expected = sql_result(sql_definition(*definition), str(tmp_path))
+    columns = [name for name in expected.column_names if name != "rewritten"]
+    assert_same(table.read().select(*columns), expected.select(columns))
+
+
+def test_a_file_that_comes_while_a_load_is_stopped_counts_once(spark, tmp_path, crash_once):
+    def land(name: str, order_id: int) -> None:
+        header = "order_id,inventory_item_id,sale_price,created_at,exported_at"
+        (tmp_path / f"cleaned_order_items_{name}.csv").write_text(f"{header}\n{order_id},,1,,")
+
+    job = Job.trial(spark, "unused", sources={"order_items": Source("csv", str(tmp_path))})
+    land("first", 1)
+    crash_once("days/batch-0000000001")
+    with pytest.raises(ConnectionError):
+        incremental.backfill_daily_sales(job, [None])
+    land("second", 2)
+    assert_rows(incremental.backfill_daily_sales(job, [None]).read(), [(None, 2, 2, 2.0, 2)])
+
+
+@pytest.mark.parametrize("kind", ["parquet", "table"])
+def test_a_rewritten_source_may_not_change_the_finished_loads(spark, tmp_path, kind):
+    location = str(tmp_path / "order_items.parquet") if kind == "parquet" else "rewritten_items"
+    job = Job.trial(spark, "unused", sources={"order_items": Source(kind, location)})
+
+    def update(ends: list, *times: str | None):
+        items = export("order_items", "exported_at", zip(times))
+        write_exports(tmp_path, order_items=items)
+        spark.createDataFrame(items).createOrReplaceTempView("rewritten_items")
+        return incremental.backfill_daily_sales(job, ends).read().select("units")
+
+    update([OCTOBER], "2024-01-01")
+    assert_rows(update([OCTOBER, DECEMBER], "2024-11-01", "2024-01-01"), [(2,)])
+    with pytest.raises(OrdermillError, match="3 rows for loads that took 2"):
+        update([OCTOBER, DECEMBER, None], "2024-11-01", "2024-01-01", None)
