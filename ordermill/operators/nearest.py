@@ -7,6 +7,7 @@ equi-join on grid cells, which grow until every point has a site that is provabl
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from ordermill.storage import materialize
 # The most sites that are collected and put into the plan.
 FEW_SITES = 128
 
+# The first grid has at most so many sites in a cell, unless that takes cells of under this share.
+CELL_SITES = 32
+_FINEST_SHARE = 1e-9
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -80,20 +85,25 @@ def _option(metric: Metric, site: Column) -> Column:
     return F.struct(distance.alias("distance"), site["id"].alias("site_id"))
 
 
+def _ties_up_to(metric: Metric, least_square: Column) -> Column:
+    """The greatest squared length that counts as equal to the least. Both searches decide by it."""
+    return least_square * (1 + metric.tie_margin)
+
+
 def _search_list(points: DataFrame, sites: list[Row], metric: Metric) -> DataFrame:
     """Compare each point with all the sites, which ascend by id, in one compiled expression."""
     axes = {f"_axis_{no}": axis for no, axis in enumerate(metric.axes(F.col("place")))}
-    listed, squares = [], []
+    choices, squares = [], []
     for no, (site_id, latitude, longitude, *position) in enumerate(sites):
         place = f"named_struct('latitude', {latitude!r}D, 'longitude', {longitude!r}D)"
-        listed.append(f"named_struct('id', {site_id}L, 'place', {place})")
-        square = " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(axes, position))
-        squares.append(f"({square}) * {1 + no * metric.tie_margin!r}D")
-    least_at = "int(array_position(_squares, array_min(_squares)))"
+        site = f"named_struct('id', {site_id}L, 'place', {place})"
+        choices.append(f"WHEN _squares[{no}] <= _tie THEN {site}")
+        squares.append(" + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(axes, position)))
     return (
         points.withColumns({name: F.zeroifnull(axis) for name, axis in axes.items()})
         .withColumn("_squares", F.expr(f"array({', '.join(squares)})"))
-        .withColumn("_site", F.expr(f"element_at(array({', '.join(listed)}), {least_at})"))
+        .withColumn("_tie", _ties_up_to(metric, F.array_min("_squares")))
+        .withColumn("_site", F.expr(f"CASE {' '.join(choices)} END"))
         .withColumn("nearest", _option(metric, F.col("_site")))
     )
 
@@ -101,11 +111,11 @@ def _search_list(points: DataFrame, sites: list[Row], metric: Metric) -> DataFra
 def _search_grid(points: DataFrame, sites: DataFrame, metric: Metric) -> DataFrame:
     one_per_place = sites.groupBy("place").agg(F.min("id").alias("id"))
     sites = materialize(one_per_place.select(F.struct("id", "place").alias("site")), "sites")
-    width = metric.extent / (16 * sites.count() ** 0.5)
-    settled = []
+    width, settled = _first_width(sites, metric), []
     while True:
         found = materialize(_search_adjacent_cells(points, sites, metric, width), "nearest")
-        proven = (F.col("nearest.distance") < metric.reach(width)).eqNullSafe(True)
+        # A site just beyond the adjacent cells could still tie.
+        proven = (F.col("nearest.distance") < metric.reach(0.99 * width)).eqNullSafe(True)
         settled.append(found.where(proven))
         points = found.where(~proven).drop("nearest")
         if width >= metric.extent or points.isEmpty():
@@ -113,18 +123,38 @@ def _search_grid(points: DataFrame, sites: DataFrame, metric: Metric) -> DataFra
         width *= 4
 
 
+def _first_width(sites: DataFrame, metric: Metric) -> float:
+    """A width at which even the densest cell has few sites, so that its points meet only those."""
+    width = metric.extent / (16 * sites.count() ** 0.5)
+    while width > metric.extent * _FINEST_SHARE:
+        cells = sites.groupBy(*_cells("site.place", metric, width).values()).count()
+        (densest,) = cells.agg(F.max("count")).first()
+        if densest <= CELL_SITES:
+            break
+        width /= max(2, (densest / CELL_SITES) ** 0.5)
+    return width
+
+
+def _cells(place: str, metric: Metric, width: float) -> dict[str, Column]:
+    axes = metric.axes(F.col(place))
+    return {f"_cell_{no}": F.floor(axis / width) for no, axis in enumerate(axes)}
+
+
 def _search_adjacent_cells(
     points: DataFrame, sites: DataFrame, metric: Metric, width: float
 ) -> DataFrame:
     """Each point with the ``nearest`` site in its own and the adjacent cells, if there is one."""
-
-    def cells(place: str) -> dict[str, Column]:
-        axes = metric.axes(F.col(place))
-        return {f"_cell_{no}": F.floor(axis / width) for no, axis in enumerate(axes)}
-
-    for name, cell in cells("site.place").items():
+    for name, cell in _cells("site.place", metric, width).items():
         sites = sites.withColumn(name, F.explode(F.sequence(cell - 1, cell + 1)))
-    own = cells("place")
-    near = points.withColumns(own).join(sites, list(own), "left")
-    option = F.when(F.col("site").isNotNull(), _option(metric, F.col("site")))
-    return near.groupBy(*points.columns).agg(F.min(option).alias("nearest"))
+    own = _cells("place", metric, width)
+    ends = (metric.axes(F.col(place)) for place in ("place", "site.place"))
+    square = reduce(add, (F.pow(here - there, 2) for here, there in zip(*ends)))
+
+    def least(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        near = rows.withColumns(own).join(sites, list(own), "left")
+        return near.groupBy(*points.columns).agg(F.min(value).alias(name))
+
+    tied = F.when(square <= _ties_up_to(metric, F.col("_square")), F.col("site"))
+    chosen = least(least(points, square, "_square"), tied, "_site")
+    option = F.when(F.isnotnull("_site"), _option(metric, F.col("_site")))
+    return chosen.withColumn("nearest", option).drop("_site")

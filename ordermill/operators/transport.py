@@ -1,10 +1,11 @@
-"""The cheapest way to move units from senders to receivers, solved for one row at a time."""
+"""The cheapest way to move units from senders to receivers, for many small problems at once."""
 
 import sys
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The solver is sent along with the tasks, so executors need no installed copy of this package.
@@ -14,10 +15,39 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _COST_STEP = 1e-6
 
 
-def cheapest_flows(supply: Column, demand: Column, costs: Column) -> Column:
-    """:func:`solve_transport` for array columns."""
-    result = "array<struct<sender: int, receiver: int, units: bigint>>"
-    return F.udf(solve_transport, result, useArrow=True)(supply, demand, costs)
+def cheapest_flows(problems: DataFrame, key: str) -> DataFrame:
+    """The routes that solve each problem: its columns with ``sender``, ``receiver`` and ``units``.
+
+    A problem has a unique ``key`` and the arrays ``supply``, ``demand`` and ``costs`` that
+    :func:`solve_transport` takes. With one sender or one receiver, filling the cheapest routes
+    first is optimal. That is by far the common case, and only the others go to the solver.
+    ``problems`` is read twice and should be a stored table.
+    """
+    is_one_sided = (F.size("supply") == 1) | (F.size("demand") == 1)
+    solve = F.arrow_udf(_solve_all, "array<struct<sender: int, receiver: int, units: bigint>>")
+    solved = problems.where(~is_one_sided).select("*", F.inline(solve("supply", "demand", "costs")))
+    return _cheapest_first(problems.where(is_one_sided), key).unionByName(solved)
+
+
+def _cheapest_first(problems: DataFrame, key: str) -> DataFrame:
+    one_sender = F.size("supply") == 1
+    single = F.when(one_sender, F.col("supply")).otherwise(F.col("demand"))[0]
+    most = F.get(F.when(one_sender, F.col("demand")).otherwise(F.col("supply")), "_route")
+    cheaper = Window.partitionBy(key).orderBy("_cost", "_route")
+    routes = problems.select("*", F.posexplode("costs").alias("_route", "_cost")).withColumns(
+        {
+            "sender": F.when(one_sender, 0).otherwise(F.col("_route")),
+            "receiver": F.when(one_sender, F.col("_route")).otherwise(0),
+            "units": F.least(most, single - (F.sum(most).over(cheaper) - most)),
+        }
+    )
+    return routes.where(F.col("units") > 0).drop("_route", "_cost")
+
+
+def _solve_all(supply: pa.Array, demand: pa.Array, costs: pa.Array) -> pa.Array:
+    flows = map(solve_transport, supply.to_pylist(), demand.to_pylist(), costs.to_pylist())
+    route = pa.struct({"sender": pa.int32(), "receiver": pa.int32(), "units": pa.int64()})
+    return pa.array(flows, pa.list_(route))
 
 
 def solve_transport(supply, demand, costs):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.calendar import midnight
 from ordermill.functions.geo import great_circle_km
-from ordermill.operators.evaluation import with_computed
 from ordermill.operators.joins import splittable
 from ordermill.operators.nearest import FLAT_DEGREES, GREAT_CIRCLE, nearest_site, pin_sites
 from ordermill.operators.transport import cheapest_flows
@@ -113,10 +112,10 @@ def stock_transfer_plan(
         "senders.place",
         lambda start: F.transform("receivers.place", lambda end: great_circle_km(start, end)),
     )
-    problems = with_computed(problems, "distances", F.flatten(distances))
-    flows = cheapest_flows(F.col("senders.units"), F.col("receivers.units"), F.col("distances"))
+    amounts = {"supply": F.col("senders.units"), "demand": F.col("receivers.units")}
+    problems = problems.withColumns(amounts).withColumn("costs", F.flatten(distances))
     sender, receiver = F.get("senders", "sender"), F.get("receivers", "receiver")
-    return problems.select("*", F.inline(flows)).select(
+    return cheapest_flows(materialize(problems, "problems"), "product_id").select(
         "product_id",
         sender["center_id"].alias("from_center_id"),
         receiver["center_id"].alias("to_center_id"),
