@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if normalize("NFD", c)[0].isascii())
 _UNACCENTED = "".join(normalize("NFD", letter)[0] for letter in _ACCENTED)
 
-# A longer run of letters, as in scripts without spaces, counts as several words.
-WORD_LETTERS = 40
-_WORD = rf"[\p{{L}}\p{{M}}]{{1,{WORD_LETTERS}}}+"
+_WORD = r"[\p{L}\p{M}]++"
 _NUMBER = r"\p{N}++(?:[./]\p{N}++)*+"
 
 
@@ -26,3 +24,26 @@ def plain_words(text: Column | str) -> Column:
     plain = F.translate(F.lower(text), _ACCENTED, _UNACCENTED)
     plain = F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", "")
     return F.regexp_extract_all(plain, F.lit(f"{_WORD}|{_NUMBER}"), 0)
+
+
+def slip_between(left: Column, right: Column) -> Column:
+    """How two texts differ if by one character: ``dropped``, ``changed`` or ``swapped``; else null.
+
+    Unlike Spark's Levenshtein distance, this takes linear time also for very long texts.
+    """
+
+    def slip_at(at: Column) -> Column:
+        def agree_after(skipped: int, other_skipped: int) -> Column:
+            return F.substr(left, at + skipped) == F.substr(right, at + other_skipped)
+
+        is_turned = F.substring(left, at, 2) == F.reverse(F.substring(right, at, 2))
+        return (
+            F.when(agree_after(1, 0) | agree_after(0, 1), "dropped")
+            .when(agree_after(1, 1), "changed")
+            .when(agree_after(2, 2) & is_turned, "swapped")
+        )
+
+    agreeing = F.zip_with(F.split(left, ""), F.split(right, ""), lambda a, b: a.eqNullSafe(b))
+    first_difference = F.array_position(agreeing, False)
+    may_slip = (F.abs(F.length(left) - F.length(right)) <= 1) & (left != right)
+    return F.when(may_slip, F.transform(F.array(first_difference), slip_at)[0])

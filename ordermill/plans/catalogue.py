@@ -1,46 +1,61 @@
 """Finding catalogue entries that are one product under several ids and spellings.
 
-No two entries are ever compared. Each entry gets a few keys: its name as bare letters and digits,
-and that name with one misspelt word put right. Entries of one brand that share a key are linked to
-the least id among them, and the connected components of those links are the products.
+Entries are reduced to their distinct names. Keys bring together the names that may differ by one
+slip in one word, and each such pair is then judged by itself, so no other row has a say in it. The
+connected components of the equal and the confirmed names within a brand are the products.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.text import plain_words
+from ordermill.functions.text import plain_words, slip_between
+from ordermill.functions.trade_words import TRADE_WORDS
 from ordermill.operators.components import with_components
-from ordermill.operators.joins import join_groups, splittable
-from ordermill.operators.ordered import first_per_group
+from ordermill.operators.evaluation import with_computed
+from ordermill.operators.joins import splittable
 from ordermill.plans.marts import ORDER_SUMMARY_INPUTS
 from ordermill.plans.sold_units import inventory_lookup, match_counted_items
 from ordermill.sources.tables import read_exports
 from ordermill.storage import materialize
 
-# Sizes and numbers tell products apart, so only words of letters, and this many, are corrected to.
+# Sizes and numbers tell products apart, so only words of letters, and this many, can be mistyped.
 MIN_WORD_LETTERS = 4
-# A word that occurs more than once is a typo only beside a word that is this much more common.
-TYPO_RARITY = 20
+# Below this length, two unknown words with one letter changed may well be two model names.
+SURE_WORD_LETTERS = 6
+# Columns that can vouch for such a pair, or for a slip that fits several known words, like "sirt".
+# They never speak against a pair.
+SOFT_EVIDENCE = ("category", "retail_price")
+
+# Up to this length a word's keys leave out each letter in turn; from it on, they are its halves.
+_LONG_WORD_LETTERS = 40
 
 
-def product_duplicate_matching(products: DataFrame) -> DataFrame:
+def product_duplicate_matching(
+    products: DataFrame, known_words: Collection[str] = TRADE_WORDS
+) -> DataFrame:
     """One row per product id, with the ``canonical_id`` and name of the product that it stands for.
 
     Names match whatever their case, accents, spacing and punctuation, and across one letter that is
-    left out, added, changed or moved in a rare word. Entries of different brands never match.
+    left out, added, changed or swapped with the next. Two ``known_words``, such as shirt and skirt,
+    are never taken for each other. Entries of different brands never match.
     """
+    columns = [name.lower() for name in products.columns]
+    hints = [F.col(name) if name in columns else F.lit(None) for name in SOFT_EVIDENCE]
     entries = products.where(F.isnotnull("id")).select(
-        F.monotonically_increasing_id().alias("entry_no"),
         "id",
         "name",
         plain_words("name").alias("words"),
-        F.nullif(F.array_join(plain_words("brand"), ""), F.lit("")).alias("brand"),
+        F.concat_ws("", plain_words("brand")).alias("brand"),
+        F.array(*(hint.cast("string") for hint in hints)).alias("hints"),
     )
-    entries = materialize(entries, "catalogue")
+    entries = materialize(entries.withColumn("key", _name_key()), "catalogue")
     names = entries.groupBy("id").agg(F.min("name").alias("product_name"))
     canonical_names = splittable(names.toDF("component", "canonical_name"), "component")
+    named = entries.where(F.size("words") > 0)
     return (
-        with_components(names, "id", _links(materialize(_name_keys(entries), "name-keys")))
+        with_components(names, "id", _links(named, known_words))
         .join(canonical_names, "component")
         .select(
             F.col("id").alias("product_id"),
@@ -67,55 +82,82 @@ def merged_best_sellers(
     )
 
 
-def _corrections(entries: DataFrame) -> DataFrame:
-    """Each rare ``word`` that is one slip away from a common one, with that ``correction``.
+def _name_key() -> Column:
+    """A digest of the words without blanks, but for those between two numbers."""
+    return F.md5(F.regexp_replace(F.array_join("words", " "), r"(?<!\p{N}) | (?!\p{N})", ""))
 
-    Two words are one slip apart if leaving at most one letter out of each makes them equal.
-    """
-    word = F.col("word")
-    letters_only = word.rlike(rf"\A\p{{L}}{{{MIN_WORD_LETTERS - 1},}}\z")
-    vocabulary = entries.select(F.explode("words").alias("word")).groupBy("word").count()
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(word) + 1), lambda at: F.overlay(word, F.lit(""), at, 1)
+
+def _links(entries: DataFrame, known_words: Collection[str]) -> DataFrame:
+    """Links between the ids of one brand whose names are equal or one slip apart."""
+    spellings = entries.groupBy("key", "brand", "words").agg(
+        F.min("id").alias("id"), F.min(F.struct("id", "hints"))["hints"].alias("hints")
     )
-    stubs = vocabulary.where(letters_only).withColumn("stub", F.explode(shortened))
-    commonest_first = [F.desc("uses"), "correction"]
-    targets = stubs.where(F.length(word) >= MIN_WORD_LETTERS).toDF("correction", "uses", "stub")
-    least_uses = F.when(F.col("count") == 1, 2).otherwise(F.col("count") * TYPO_RARITY)
-    plausible = stubs.join(first_per_group(targets, ["stub"], commonest_first), "stub").where(
-        F.col("uses") >= least_uses
+    spellings = materialize(spellings, "spellings")
+    firsts = spellings.groupBy("key", "brand").agg(F.min("id").alias("first"))
+    copies = entries.join(splittable(firsts, "key"), ["key", "brand"]).select("id", "first")
+
+    # An entry without a brand meets those of all brands. Its equal names count as slips of no word.
+    whole = spellings.select("id", "brand", "hints", F.xxhash64("key").alias("block"))
+    blocks = materialize(_slip_blocks(spellings).unionByName(whole, True), "blocks")
+    others = blocks.toDF(*(name if name == "block" else f"other_{name}" for name in blocks.columns))
+    brand, other_brand = F.col("brand"), F.col("other_brand")
+    pairs = blocks.join(others, "block").where(F.isnull("word") | _is_typo(known_words))
+    within_brand = pairs.where((brand == other_brand) & (F.col("id") < F.col("other_id")))
+    to_sole_brand = (
+        pairs.where((brand == "") & (other_brand != ""))
+        .groupBy("id")
+        .agg(F.min("other_id"), (F.min(other_brand) == F.max(other_brand)).alias("is_sole"))
+        .where("is_sole")
     )
-    return plausible.select("word", "correction").distinct()
+    typos = within_brand.select("id", "other_id").distinct()
+    return copies.union(typos).union(to_sole_brand.drop("is_sole"))
 
 
-def _name_keys(entries: DataFrame) -> DataFrame:
-    """``id``, ``brand`` and ``key``: each name as written, and with each of its corrections."""
+def _slip_blocks(spellings: DataFrame) -> DataFrame:
+    """For each ``word`` of a name, ``block`` keys that it shares with any name one slip in it away.
 
-    def keyed(rows: DataFrame, words: Column) -> DataFrame:
-        return rows.select("id", "brand", F.array_join(words, "").alias("key"))
-
-    # A word travels with its entry's number only, so that a long name is not copied for each word.
-    uses = entries.select("entry_no", F.explode(F.array_distinct("words")).alias("word"))
-    typos = uses.join(_corrections(entries), "word").join(entries, "entry_no")
-    corrected = F.transform(
-        "words", lambda word: F.when(word == F.col("word"), F.col("correction")).otherwise(word)
+    A key joins a piece of the word with a hash of all other words, so no name is copied for a word.
+    """
+    word, length = F.col("word"), F.length("word")
+    hashes = F.transform("words", lambda each, no: F.xxhash64(no, each))
+    whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, each: total.bitwiseXOR(each))
+    shortened = F.transform(
+        F.sequence(F.lit(1), length + 1), lambda at: F.overlay(word, F.lit(""), at, 1)
+    )
+    # A slip leaves one end whole, measured by the shorter word; that may be this one or the other.
+    ends = [F.left(word, F.floor(size / 2)) for size in (length, length - 1)]
+    ends += [F.right(word, F.ceil(size / 2) - 1) for size in (length, length - 1)]
+    pieces = F.concat(
+        F.when(length <= _LONG_WORD_LETTERS, shortened).otherwise(F.array()),
+        F.when(length >= _LONG_WORD_LETTERS, F.array(*ends)).otherwise(F.array()),
+    )
+    rest = F.col("whole").bitwiseXOR(F.xxhash64("no", word))
+    return (
+        with_computed(spellings, "whole", whole)
+        .select("id", "brand", "hints", "whole", F.posexplode("words").alias("no", "word"))
+        .where((length >= MIN_WORD_LETTERS - 1) & word.rlike(r"\A\p{L}"))
+        .withColumn("piece", F.explode(F.array_distinct(pieces)))
+        .select("id", "brand", "hints", "word", F.xxhash64(rest, "piece").alias("block"))
     )
-    keys = keyed(entries, F.col("words")).unionByName(keyed(typos, corrected))
-    return keys.where(F.col("key") != "")
 
 
-def _links(keys: DataFrame) -> DataFrame:
-    """Link every id to the least id with the same key and brand."""
-    groups = keys.groupBy("key", "brand").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    shared = groups.where(F.col("least") < F.col("most"))
-    within_brand = join_groups(keys, shared, ["key", "brand"], "inner").select("id", "least")
-    # Entries without a brand go with the others of their key, unless those are of several brands.
-    to_sole_brand = (
-        groups.groupBy("key")
-        .agg(F.min("least"), F.max("least"), F.count("brand").alias("brands"))
-        .where(F.col("brands") == 1)
-    )
-    return within_brand.union(to_sole_brand.drop("key", "brands"))
+def _is_typo(known_words: Collection[str]) -> Column:
+    """Whether ``word`` and ``other_word``, in otherwise equal names, are meant to be the same."""
+    one, other = F.col("word"), F.col("other_word")
+    shorter, longer = (pick(F.length(one), F.length(other)) for pick in (F.least, F.greatest))
+    lexicon = F.split(F.lit(" ".join(sorted(known_words))), " ")
+    known = F.size(F.array_intersect(F.array(one, other), lexicon))
+    odd_one = F.when(F.array_contains(lexicon, one), other).otherwise(one)
+    readings = F.filter(lexicon, lambda word: F.isnotnull(slip_between(word, odd_one)))
+    vouched = F.array_contains(F.zip_with("hints", "other_hints", lambda a, b: a == b), True)
+
+    def is_likely(slip: Column) -> Column:
+        least_letters = F.when(slip == "changed", SURE_WORD_LETTERS).otherwise(MIN_WORD_LETTERS)
+        is_sure = F.when(known == 1, F.size(readings) == 1).otherwise(shorter >= least_letters)
+        return F.isnotnull(slip) & ((slip == "swapped") | vouched | is_sure)
+
+    may_be_typo = (longer >= MIN_WORD_LETTERS) & (known < 2)
+    return F.when(may_be_typo, F.exists(F.array(slip_between(one, other)), is_likely))
 
 
 def run_product_duplicate_matching(spark: SparkSession, folder: str) -> DataFrame:
