@@ -11,9 +11,12 @@ from inspect import getdoc, signature
 
 from ordermill.errors import OrdermillError, SettingsError
 from ordermill.jobs import centers, incremental, landing, marts, raw_load, sampling, validation
+from ordermill.jobs.archive import archive_orders
 from ordermill.jobs.common import Job
+from ordermill.jobs.history import publish_order_item_history
 from ordermill.jobs.refresh import refresh_warehouse
 from ordermill.jobs.reports import REPORTS, publish_report
+from ordermill.jobs.star_schema import load_star_schema
 from ordermill.session import job_session
 from ordermill.settings import check_identifier, load_settings
 from ordermill.storage import scratch_scope
@@ -28,11 +31,16 @@ EXIT_BAD_SETTINGS = 2
 BATCH_JOBS = {
     "refresh": refresh_warehouse,
     "fetch": landing.fetch_files,
+    "list-drive": landing.account_for_drive,
     "load-raw": raw_load.load_raw_tables,
+    "copy-landed": raw_load.copy_landed_exports,
     "init-centers": centers.append_centers,
     "most-sold-products": marts.publish_most_sold_products,
     "order-summary": marts.publish_order_summary,
     "order-item-detail": marts.publish_order_item_detail,
+    "order-item-history": publish_order_item_history,
+    "load-star-schema": load_star_schema,
+    "archive-orders": archive_orders,
     "export-order-summary": marts.export_order_summary,
     "sample-orders": sampling.extract_sample,
     "validate-order-items": validation.validate_order_items,
