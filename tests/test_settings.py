@@ -113,5 +113,8 @@ def test_mistakes_are_named(load, text, complaint):
 
 
 @pytest.mark.parametrize("name", EXAMPLE_NAMES)
-def test_examples_are_valid(name):
-    assert load_settings(str(EXAMPLES / name), LOGIN).source("order_items")
+def test_examples_are_valid_and_lose_no_rows(name):
+    settings = load_settings(str(EXAMPLES / name), LOGIN)
+    assert settings.source("order_items")
+    assert not settings.mart_caps
+    assert all(route.cap is None for route in settings.routes)
