@@ -103,7 +103,7 @@ def _moves(spark: SparkSession, max_distance: int) -> DataFrame:
         for count in range(COVERING_RADIUS + threshold + 1)
         for bits in combinations(range(HALF_BITS), count)
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(moves), "half int, syndrome int, flips bigint")
+    return spark.createDataFrame(pa.Table.from_pylist(moves))
 
 
 def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

@@ -22,8 +22,8 @@ from ordermill.storage import materialize
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
-# A run of ASCII that is neither letter nor digit. Listed one by one, the characters become a bit set
-# in Java's matcher, which is several times faster than their ranges.
+# A run of ASCII that is neither letter nor digit. Listed one by one, the characters become a bit
+# set in Java's matcher, which is several times faster than their ranges.
 _SEPARATORS = f"[{''.join(rf'\x{code:02X}' for code in range(128) if not chr(code).isalnum())}]+"
 
 
@@ -133,7 +133,8 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each item's distinct windows, as a ``passage`` of ``length`` words."""
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     length = F.least(F.size("words"), F.lit(window_words))
-    starts = items.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)))
+    firsts = F.sequence(F.lit(1), F.size("words") - length + 1)
+    starts = items.withColumn("first", F.explode(firsts))
     passage = F.array_join(F.slice("words", "first", length), " ")
     return starts.select("item_id", passage.alias("passage"), length.alias("length")).distinct()
 

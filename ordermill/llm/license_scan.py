@@ -117,7 +117,8 @@ class _NoticeFinder:
         for phrase in self.labels:
             pieces = len(phrase) // chars_per_edit + 1
             self.patterns[phrase] = [
-                regex.compile(f"(?:{regex.escape(phrase)}){{e<={edits}}}") for edits in range(pieces)
+                regex.compile(f"(?:{regex.escape(phrase)}){{e<={edits}}}")
+                for edits in range(pieces)
             ]
             for start, end in pairwise(len(phrase) * no // pieces for no in range(pieces + 1)):
                 seeds[phrase[start:end]].append((phrase, end))

@@ -19,7 +19,7 @@ from ordermill.storage import materialize
 
 WINDOW = 2048
 
-_PLACE_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_PLACE_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
 
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Planning sequences from a histogram of lengths by non-negative least squares (Krell et al., 2021).
+"""Sequences for a histogram of lengths, by non-negative least squares (Krell et al., 2021).
 
 The work and the plan's size depend on the window alone, however many pieces the histogram counts.
 """
@@ -16,7 +16,7 @@ DEPTH = 3
 
 
 class Layout(NamedTuple):
-    """``repeats`` sequences alike: ``runs`` of (length, pieces) in their order, and unused ``room``."""
+    """``repeats`` sequences alike: their ``runs`` of (length, pieces), and unused ``room``."""
 
     room: int
     runs: tuple[tuple[int, int], ...]
@@ -38,7 +38,7 @@ def plan_layouts(histogram: Mapping[int, int], window: int, depth: int = DEPTH)
     wanted = np.array([sum(map(histogram.get, lengths)) for lengths in lengths_by_class], float)
 
     # Class 0 pads the shallower combinations. A misfit weighs as much as the tokens it concerns.
-    combinations = np.array([parts + (0,) * (depth - len(parts)) for parts in _sums(classes, depth)])
+    combinations = np.array([(*parts, *[0] * depth)[:depth] for parts in _sums(classes, depth)])
     repeats = np.rint(fit_repeats(combinations, wanted, np.arange(classes + 1) / classes))
 
     left, layouts = Counter(histogram), []

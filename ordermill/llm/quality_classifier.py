@@ -31,7 +31,8 @@ class Site(NamedTuple):
 def site_of_url(url: Column | str) -> Site:
     """A URL's host without case and ``www.``, and its first folder; both null if it is no URL."""
     host, path = (F.try_parse_url(url, F.lit(part)) for part in ("HOST", "PATH"))
-    return Site(F.regexp_replace(F.lower(host), r"^www\.", ""), F.regexp_extract(path, "^/(.*?)/", 1))
+    folder = F.regexp_extract(path, "^/(.*?)/", 1)
+    return Site(F.regexp_replace(F.lower(host), r"^www\.", ""), folder)
 
 
 def classify_quality(
@@ -75,6 +76,7 @@ def with_site_priors(judged: DataFrame) -> DataFrame:
     paths = materialize(judged.groupBy("host", "path").agg(*totals), "paths")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     n, good = paths.agg(F.zeroifnull(F.sum("n")), F.zeroifnull(F.sum("good"))).first()
+    corpus_rate = F.lit((good + 1) / (n + 2))
     host_strength, path_strength = prior_strength(hosts, F.lit("")), prior_strength(paths, "host")
 
     def posterior_mean(level: str, parent_rate: Column, strength: float) -> Column:
@@ -88,7 +90,7 @@ def with_site_priors(judged: DataFrame) -> DataFrame:
     )
     return (
         judged.join(measured(sites, "sites"), ["host", "path"])
-        .withColumn("host_prior", posterior_mean("host", F.lit((good + 1) / (n + 2)), host_strength))
+        .withColumn("host_prior", posterior_mean("host", corpus_rate, host_strength))
         .withColumn("path_prior", posterior_mean("path", F.col("host_prior"), path_strength))
         .select(*judged.columns, "host_prior", "path_prior")
     )
@@ -116,11 +118,13 @@ def prior_strength(groups: DataFrame, parent: Column | str) -> float:
     spread = F.try_divide(F.sum("between") - F.sum("between_degrees") * noise, F.sum("weight"))
     differ = (spread > 0) & (F.sum("between_degrees") > 0)
     (strength,) = parents.agg(F.when(differ, F.try_divide(noise, spread))).first()
-    return STRONGEST_PRIOR if strength is None else min(max(strength, WEAKEST_PRIOR), STRONGEST_PRIOR)
+    if strength is None:
+        return STRONGEST_PRIOR
+    return min(max(strength, WEAKEST_PRIOR), STRONGEST_PRIOR)
 
 
 def run_quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality of every document. Lacking a URL, its source is its host and its language its path."""
+    """The quality of every document, with its source as its host and its language as its path."""
     docs = read_corpus(spark, folder)
     classifier = train_classifier(docs, read_corpus(spark, folder, "labels"))
     judged = classify_quality(docs, classifier, Site("source", "lang"))

@@ -70,9 +70,10 @@ def apply_quality_rules(
     measures = measures.dropDuplicates(["document"]).select("document", "all.*")
     measures = materialize(measures, "measures")
 
+    boilerplate = measured(_boilerplate(measures, limits), "boilerplate")
     removals = (
         measures.select("document", "document.host", F.inline("lines"))
-        .join(measured(_boilerplate(measures, limits), "boilerplate"), ["host", "line"], "left_semi")
+        .join(boilerplate, ["host", "line"], "left_semi")
         .groupBy("document")
         .agg(
             F.sort_array(F.collect_list("number")).alias("removed_lines"),

@@ -53,7 +53,7 @@ class Ring:
             return [ceil((1 + slack) * rows / self.shards)] * self.shards
         return [rows // self.shards + (shard < rows % self.shards) for shard in range(self.shards)]
 
-    def walk(self, counts: Mapping[tuple[int, int], int], slack: float) -> Iterator[tuple[int, ...]]:
+    def walk(self, counts: Mapping[tuple[int, int], int], slack: float) -> Iterator[tuple]:
         """Share out the rows counted by (wave, arc); yields rows of ``_SHARE_COLUMNS``.
 
         The higher wave goes first. Its rows all try their own node before any moves on to the next,
@@ -79,9 +79,10 @@ def assign_shards(rows: DataFrame, ring: Ring, key: Column | str, slack: float =
     No shard gets more than ``1 + slack`` times the mean number of rows, rounded up. Without slack,
     the counts are at most one apart; with some, fewer rows move when a shard is added.
 
-    Rows with equal keys get one shard unless it fills up among them. To make that rare, large groups
-    are placed first. One that is larger than a shard flows on like any other rows, and is ranked
-    over many tasks. Null is a key like any other, and each repeated row gets a slot of its own.
+    Rows with equal keys get one shard unless it fills up among them. To make that rare, large
+    groups are placed first. One that is larger than a shard flows on like any other rows, and is
+    ranked over many tasks. Null is a key like any other, and each repeated row gets a slot of its
+    own.
 
     All columns are shuffled along. :func:`write_shards` spares the texts that.
     """
@@ -120,7 +121,7 @@ def assign_shards(rows: DataFrame, ring: Ring, key: Column | str, slack: float =
 
 
 def write_shards(docs: DataFrame, ring: Ring, folder: str, slack: float = 0) -> None:
-    """Store the rows as Parquet in a new ``folder``, partitioned by ``shard`` and sorted by ``slot``.
+    """Store the rows as Parquet in a new folder, partitioned by ``shard`` and sorted by ``slot``.
 
     Equal texts stay together as :func:`assign_shards` describes. Of rows that agree in id and text,
     one stands for all.

@@ -78,7 +78,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     prints = materialize(prints, "fingerprints")
     # However many copies a text has, they enter the search as one fingerprint.
     rank = F.struct(F.isnull("document.doc_id").alias("unnamed"), "document")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct")
+    distinct = prints.groupBy("fingerprint").agg(F.min(rank).alias("first"))
+    distinct = materialize(distinct, "distinct")
     links = near_links(distinct.select("fingerprint"), max_distance)
     linked = with_components(distinct, "fingerprint", links)
     firsts = linked.groupBy("component").agg(F.min("first")["document"].alias("keeper"))

@@ -67,7 +67,7 @@ def train_classifier(
 
 
 def _features(text: bytes) -> np.ndarray:
-    """The roots of the shares of each ASCII character and each word bucket, and the text's shape."""
+    """The roots of the shares of each ASCII character and word bucket, and the text's shape."""
     words = word_hashes(text)
     if not (count := len(words)):
         return np.zeros(_FEATURES, np.float32)

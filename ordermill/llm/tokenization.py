@@ -76,7 +76,7 @@ def _encode_whole(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
 
 
 def _encode_by_word(tokenizer: Tokenizer, memo: dict, texts: list[bytes]) -> list[bytes]:
-    """The same ids as :func:`_encode_whole`. ``memo`` keeps the ``known`` words and their ``size``."""
+    """The ids of :func:`_encode_whole`. ``memo`` keeps the ``known`` words and their ``size``."""
     if not memo or memo["size"] > MEMO_BYTES:
         memo.update(known={}, size=0)
     known = memo["known"]
@@ -100,7 +100,7 @@ def _encode_by_word(tokenizer: Tokenizer, memo: dict, texts: list[bytes]) -> lis
 
 
 def _with_fewer_spellings(text: bytes, delicate: list[bytes]) -> bytes:
-    """Lower A to Z and part marks from words, unless that could change an accent or special token."""
+    """Lower A to Z and part marks from words, unless an accent or special token could change."""
     lowered = text.lower()
     if any(part in lowered for part in delicate):
         return text

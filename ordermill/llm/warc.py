@@ -1,4 +1,4 @@
-"""Writing web pages as sharded WARC archives, byte for byte the same on every run, and reading them.
+"""Web pages as sharded WARC archives that are byte for byte the same on every run.
 
 Pages are range-sorted by URL into shards, and one task writes each shard as files of a bounded
 compressed size. A file is written under a temporary name and renamed when it is whole. A repeated
@@ -61,8 +61,8 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
 
     The payload is the HTML in UTF-8, and empty for null. Of equal payloads that are large enough,
     the one with the smallest id is a response and the others revisit it; a null id comes last. A
-    repeated row gets a record of its own, a missing URL becomes ``urn:page:<id>``, and other columns
-    are ignored. Each record is a gzip member of its own. No pages give an empty manifest.
+    repeated row gets a record of its own, a missing URL becomes ``urn:page:<id>``, and other
+    columns are ignored. Each record is a gzip member of its own. No pages give an empty manifest.
 
     A folder with a finished archive is refused. After a failure, the same call can be made again.
     """
@@ -144,7 +144,8 @@ def run_warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "record_id",
         "refers_to_record",
     )
-    resolved = resolve_revisits(materialize(described, "records"), "payload_bytes", "payload_digest")
+    stored = materialize(described, "records")
+    resolved = resolve_revisits(stored, "payload_bytes", "payload_digest")
     return resolved.drop("record_id", "refers_to_record")
 
 
@@ -172,7 +173,8 @@ def _shard_bounds(index: DataFrame, layout: ArchiveLayout) -> list[str]:
     total = index.agg(F.sum(weight)).first()[0] or 0
     shards = min(max(-(-total // layout.shard_bytes), layout.fewest_shards), layout.most_shards)
     stride = max(total // (shards * _SAMPLES_PER_SHARD), 1)
-    sampled = index.where(F.pmod(F.xxhash64("key"), F.lit(stride)) < weight).select("key").distinct()
+    is_drawn = F.pmod(F.xxhash64("key"), F.lit(stride)) < weight
+    sampled = index.where(is_drawn).select("key").distinct()
     keys = sorted(key for (key,) in sampled.collect())
     return sorted({keys[len(keys) * shard // shards] for shard in range(1, shards) if keys})
 
@@ -229,7 +231,8 @@ def _read_files(uri: str, files: Iterator[tuple[str, int]]) -> Iterator[tuple]:
     file_system, folder = FileSystem.from_uri(uri)
     for name, listed in files:
         found = 0
-        with file_system.open_input_stream(f"{folder}/{name}", None) as raw, gzip.open(raw) as stream:
+        packed = file_system.open_input_stream(f"{folder}/{name}", compression=None)
+        with packed, gzip.open(packed) as stream:
             for found, (headers, payload) in enumerate(read_records(stream), 1):
                 names = map(headers.get, ("warc-record-id", "warc-type", "warc-refers-to"))
                 page_id = int(headers["page-id"]) if "page-id" in headers else None

@@ -23,7 +23,7 @@ class Capture(NamedTuple):
 
     @property
     def record_id(self) -> str:
-        """An id that follows from the page alone, so a revisit can name a record in another file."""
+        """An id that follows from the page alone, so a revisit in any file can name it."""
         return f"<{uuid5(NAMESPACE_URL, repr(tuple(self))).urn}>"
 
     @property

@@ -14,7 +14,7 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 
 class RunHasher:
-    """Hashes every run of so many words to 64 bits, as a sum with a random factor for each place."""
+    """Hashes every run of so many words to 64 bits: a sum with a random factor for each place."""
 
     def __init__(self, length: int) -> None:
         factors = [xxh64_intdigest(b"", seed=place) | 1 for place in range(length)]

@@ -36,7 +36,8 @@ def test_repetitive_texts_and_items_of_every_length_equal_the_definition(
     chance = random.Random(broadcast_bytes)
 
     def babble(words: int) -> str:
-        return "".join(chance.choice("aAbéÉ") + chance.choice([" ", ", ", "_"]) for _ in range(words))
+        gaps = chance.choices([" ", ", ", "_"], k=words)
+        return "".join(chance.choice("aAbéÉ") + gap for gap in gaps)
 
     items = [*map(babble, [*range(2, 14), 30]), "a " * 12, *ODD_TEXTS]
     texts = [babble(40) + (item or "") + " " + babble(no % 3) for no, item in enumerate(items)]

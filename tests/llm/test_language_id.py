@@ -36,10 +36,13 @@ def test_predictions_equal_the_plain_out_of_place_distance(spark):
     size = 60
     profiles = {lang: plain_profile(text, size) for lang, text in EXAMPLES}
 
+    def out_of_place(gram: str, rank: int, ranked: list[str]) -> int:
+        return abs(ranked.index(gram) - rank) if gram in ranked else size
+
     def nearest(text: str) -> tuple[str, float]:
         own = plain_profile(text, size)
         distance, lang = min(
-            (sum(abs(ranked.index(g) - no) if g in ranked else size for no, g in enumerate(own)), lang)
+            (sum(out_of_place(gram, no, ranked) for no, gram in enumerate(own)), lang)
             for lang, ranked in profiles.items()
         )
         return lang, 1 - distance / (size * len(own))
@@ -69,7 +72,8 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark):
 
 
 def test_without_labels_no_language_is_named_and_no_worded_text_is_rejected(spark):
-    profiles, docs = learn_profiles(labelled(spark, [(None, "abc")])), documents(spark, ["abc", "1"])
+    profiles = learn_profiles(labelled(spark, [(None, "abc")]))
+    docs = documents(spark, ["abc", "1"])
     assert_rows(identify_languages(docs, profiles).select("lang_pred"), [("und",)] * 2)
     assert_rows(keep_identified(docs, profiles), [(0, "abc")])
 

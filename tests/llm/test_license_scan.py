@@ -42,7 +42,8 @@ def test_every_notice_within_its_edits_is_found_with_its_distance(spark):
         for _ in range(chance.randint(0, len(phrase) // 10 + 1)):
             at = chance.randrange(len(letters) + 1)
             letters[at : at + chance.randint(0, 1)] = chance.choice(["", "é", " ", "e"])
-        cases.append((phrase, chance.choice(["", "a "]) + "".join(letters) + chance.choice(["", " 2"])))
+        before, after = chance.choice(["", "a "]), chance.choice(["", " 2"])
+        cases.append((phrase, before + "".join(letters) + after))
 
     found = by_id(scan_licenses(documents(spark, [text for _, text in cases])))
 

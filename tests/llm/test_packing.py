@@ -51,9 +51,10 @@ def test_the_corpus_is_packed_whole_with_little_padding(spark):
 
 
 def test_sequences_give_the_documents_back(spark):
-    texts = [*ODD_TEXTS, *DELICATE_TEXTS, "a " * 31, "a " * 32, *(prose(no, no) for no in range(40))]
+    texts = [*ODD_TEXTS, *DELICATE_TEXTS, "a " * 31, "a " * 32, *(prose(n, n) for n in range(40))]
     pieces = defaultdict(dict)
-    for sequence in records_of(training_sequences(documents(spark, texts), word_vocabulary(), 32, 7)):
+    sequences = training_sequences(documents(spark, texts), word_vocabulary(), 32, pad_id=7)
+    for sequence in records_of(sequences):
         used = sum(piece["length"] for piece in sequence["pieces"])
         assert sequence["ids"][4 * used :] == b"\x07\x00\x00\x00" * (32 - used)
         for offset, doc_id, start, length in map(dict.values, sequence["pieces"]):
@@ -66,7 +67,8 @@ def test_a_worker_that_forgets_its_words_gives_the_same_ids(spark, monkeypatch,
     monkeypatch.setattr(tokenization, "MEMO_BYTES", 0)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
     texts = [prose(no % 3, 20) for no in range(9)]
-    found = documents(spark, texts).coalesce(1).select("doc_id", token_ids(spark, word_vocabulary()))
+    ids = token_ids(spark, word_vocabulary())
+    found = documents(spark, texts).coalesce(1).select("doc_id", ids)
     assert rows_of(found) == list(enumerate(plain_ids(texts)))
 
 
@@ -94,7 +96,8 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 1000), min_size=12, max_size=12))
 def test_the_fitted_repeats_meet_the_conditions_of_optimality(counts):
-    combinations = np.array([c for c in combinations_with_replacement(range(13), 3) if sum(c) == 12])
+    triples = combinations_with_replacement(range(13), 3)
+    combinations = np.array([triple for triple in triples if sum(triple) == 12])
     wanted, weights = np.array([0, *counts], float), np.arange(13) / 12
     matrix = np.array([weights * np.bincount(each, minlength=13) for each in combinations]).T
     repeats = fit_repeats(combinations, wanted, weights)
@@ -105,7 +108,7 @@ def test_the_fitted_repeats_meet_the_conditions_of_optimality(counts):
 
 
 @settings(deadline=None, max_examples=40)
-@given(st.integers(1, 700), st.dictionaries(st.integers(0, 699), st.integers(1, 10**12), max_size=30))
+@given(st.integers(1, 700), st.dictionaries(st.integers(0, 699), st.integers(1, 10**12)))
 def test_a_plan_has_one_place_for_every_piece(window, counts):
     histogram, placed = {length % window + 1: count for length, count in counts.items()}, Counter()
     for room, runs, repeats in plan_layouts(histogram, window):
@@ -119,5 +122,5 @@ def test_a_plan_has_one_place_for_every_piece(window, counts):
     ("histogram", "sequences"),
     [({768: 1000, 640: 2000}, 1000), ({1: 2048 * 50}, 50), ({256: 8000}, 1000), ({2048: 3}, 3)],
 )
-def test_full_sequences_are_found_also_where_longest_first_or_depth_three_fails(histogram, sequences):
+def test_sequences_are_full_also_where_longest_first_or_depth_three_fails(histogram, sequences):
     assert sum(layout.repeats for layout in plan_layouts(histogram, 2048)) == sequences

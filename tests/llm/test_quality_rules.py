@@ -22,7 +22,8 @@ def plain_measures(text: str | None) -> tuple:
     words, lines = re.findall(word, text or ""), (text or "").split("\n")
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     counts = Counter(windows)
-    repeats = {at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(8)}
+    starts = [at for at, window in enumerate(windows) if counts[window] > 1]
+    repeats = {at + step for at in starts for step in range(8)}
     return (
         len(words),
         sum(map(len, words)),

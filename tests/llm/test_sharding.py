@@ -36,7 +36,8 @@ def test_the_corpus_is_dealt_evenly_and_equal_texts_stay_together(spark):
 def test_a_row_passes_only_full_shards_also_if_a_third_share_one_key(spark, slack):
     ring = Ring(7, virtual_nodes=3)
     docs = documents(spark, [None if no % 3 == 0 else str(no) for no in range(1000)])
-    rows = records_of(assign_shards(docs.withColumn("hash", F.xxhash64("text")), ring, "text", slack))
+    hashed = docs.withColumn("hash", F.xxhash64("text"))
+    rows = records_of(assign_shards(hashed, ring, "text", slack))
     loads, capacities = loads_of(rows), ring.capacities(1000, slack)
     assert sorted(row["doc_id"] for row in rows) == list(range(1000))
     assert max(loads) == ceil((1 + slack) * 1000 / 7)

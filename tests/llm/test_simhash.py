@@ -55,7 +55,7 @@ def test_short_and_odd_texts_have_their_defined_fingerprints(spark):
     assert [row[2] for row in found[:4]] == [0, 0, 0, 3]
 
 
-@pytest.mark.parametrize(("distance", "tile_size"), [(0, 128), (1, 128), (4, 128), (4, 2), (5, 128)])
+@pytest.mark.parametrize(("distance", "tile_size"), [(0, 99), (1, 99), (4, 99), (4, 2), (5, 99)])
 def test_anchor_points_link_what_all_pairs_link(spark, distance, tile_size):
     chance, values = random.Random(distance), {0, 2**64 - 1, 2**63}
     for _ in range(400):
