@@ -16,7 +16,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.frames import attach, document_key, measured, read_corpus
+from ordermill.llm.frames import attach, document_key, read_corpus
+from ordermill.operators.joins import measured
 from ordermill.storage import materialize
 
 WINDOW_WORDS = 10

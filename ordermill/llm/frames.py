@@ -2,11 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
-
-from ordermill.functions.sizes import WORD_BYTES
-from ordermill.operators import joins
-from ordermill.storage import materialize
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -46,29 +41,3 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     computed = rows.withColumn(spare, F.explode(F.array(record)))
     fields = {name: F.col(spare)[name] for name in computed.schema[spare].dataType.names}
     return computed.drop(*fields).withColumns(fields).drop(spare)
-
-
-def measured(lookup: DataFrame, label: str) -> DataFrame:
-    """Store one side of a join, and have it broadcast if it proves small.
-
-    That spares the other side its shuffle. A larger one is shuffled, and as it then comes straight
-    from a scan, adaptive execution can split the join's hot keys.
-    """
-    stored = materialize(lookup, label)
-    (size,) = stored.agg(F.sum(_bytes_of(F.struct("*"), stored.schema))).first()
-    return F.broadcast(stored) if (size or 0) <= joins.BROADCAST_BYTES else stored
-
-
-def _bytes_of(value: Column, data_type: DataType) -> Column:
-    """About the room that a value takes in one of Spark's rows."""
-    word = F.lit(WORD_BYTES).cast("bigint")
-    match data_type:
-        case StructType(fields=fields):
-            return sum((_bytes_of(value[field.name], field.dataType) for field in fields), word)
-        case ArrayType(elementType=element):
-            items = F.aggregate(value, word, lambda total, item: total + _bytes_of(item, element))
-            return word + F.zeroifnull(items)
-        case StringType() | BinaryType():
-            return word + F.zeroifnull(F.octet_length(value))
-        case _:
-            return word

@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.frames import attach, document_key, measured, read_corpus
+from ordermill.llm.frames import attach, document_key, read_corpus
 from ordermill.llm.text_classifier import TextClassifier, train_classifier
-from ordermill.operators.joins import splittable
+from ordermill.operators.joins import measured, splittable
 from ordermill.storage import materialize
 
 # A prior weighs as much as so many documents, at least and at most.

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ordermill.llm.frames import attach, document_key, measured, read_corpus
+from ordermill.llm.frames import attach, document_key, read_corpus
 from ordermill.llm.tasks import per_value, utf8
-from ordermill.operators.joins import splittable
+from ordermill.operators.joins import measured, splittable
 from ordermill.storage import materialize
 
 REPEAT_WINDOW = 8

@@ -9,9 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.frames import attach, document_key, measured
+from ordermill.llm.frames import attach, document_key
 from ordermill.llm.tasks import per_value, utf8
 from ordermill.llm.word_hashes import word_hashes
+from ordermill.operators.joins import measured
 from ordermill.operators.ordered import first_rows
 from ordermill.storage import materialize
 
