@@ -12,9 +12,9 @@ from ordermill.entities import LANDED, ORDER_ITEMS, PRODUCTS, Entity, entity_nam
 from ordermill.functions.cells import is_invalid
 from ordermill.jobs.common import Job, report_files
 from ordermill.operators.joins import measured
-from ordermill.settings import Drive, Lake, Source
-from ordermill.sinks.file_copy import copy_files, file_version
-from ordermill.sinks.lake import LakeWarehouse
+from ordermill.settings import Drive, Source
+from ordermill.sinks.batches import AppendTable
+from ordermill.sinks.file_copy import copy_files, file_version, receipt_schema
 from ordermill.sources import csv_records
 from ordermill.sources.csv_folder import Columns, CsvFiles
 from ordermill.sources.drive import read_drive, select_files
@@ -33,9 +33,9 @@ def fetch_files(job: Job) -> DataFrame:
     """
     spark, drive = job.spark, job.settings.required("drive")
     files = select_files(read_drive(spark, drive), drive.folder, drive.prefix)
-    state = LakeWarehouse(spark, Lake(job.settings.state_folder, "fetch"))
-    if state.row_count("receipts"):
-        valid = measured(_valid_receipts(state.read("receipts"), files, drive), "receipts")
+    fetches = AppendTable(spark, job.state_path("fetch/receipts"), receipt_schema())
+    if fetches.end:
+        valid = measured(_valid_receipts(fetches.batch(fetches.end - 1), files, drive), "receipts")
         receipts = copy_files(files.join(valid, "file_name", "left_anti"), drive).unionByName(valid)
     else:
         receipts = copy_files(files, drive)
@@ -43,8 +43,7 @@ def fetch_files(job: Job) -> DataFrame:
         "entity": csv_records.entity_of_file(job.settings.landed_entities, drive.prefix),
         "header": csv_records.header_of(F.col("first_line").cast("string")),
     }
-    manifest = materialize(receipts.withColumns(labels), "manifest")
-    state.replace("receipts", manifest.drop(*labels))
+    manifest = fetches.write(fetches.end, receipts).withColumns(labels)
     report_files(manifest, "error")
     return manifest.drop("first_line", "stored_at", "version")
 
@@ -91,7 +90,6 @@ def fetch_entity_files(job: Job) -> DataFrame:
     files = csv_records.check_headers(manifest, job.settings.landed_entities).withColumns(
         {"unusable": F.coalesce("unusable", "error"), "file_id": F.xxhash64("file_name", "sha256")}
     )
-    files = materialize(files, "files")
     report_files(files, "unusable")
     return files
 

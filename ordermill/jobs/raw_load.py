@@ -40,10 +40,10 @@ def copy_landed_exports(job: Job) -> DataFrame:
     An export without a usable file is reported and skipped. Returns, for each named column of the
     stored tables, its rows, nulls, values that break its declared type, and prices beyond cents.
     """
-    job, profiles = FetchedJob(job), [job.spark.createDataFrame([], _LANDED_PROFILE).limit(0)]
+    fetched, profiles = FetchedJob(job), []
 
     def copy(route: Route) -> Status:
-        export = job.csv_files(route.source, Columns.ALL).export()
+        export = fetched.csv_files(route.source, Columns.ALL).export()
         stored = job.publish(route.table, _capped(route, export.raw_rows()))
         names = [(column, name) for column, name in export.raw_names().items() if column.is_named]
         declared = {name: export.entity.columns.get(column.label) for column, name in names}
@@ -53,7 +53,8 @@ def copy_landed_exports(job: Job) -> DataFrame:
     routes = job.settings.routes
     outcomes = job.in_parallel(lambda route: attempt(route.table, partial(copy, route)), routes)
     conclude([outcome for outcome in outcomes if outcome.status is not Status.MISSING_INPUT])
-    return reduce(DataFrame.union, profiles)
+    nothing = job.spark.createDataFrame([], _LANDED_PROFILE).limit(0)
+    return reduce(DataFrame.union, profiles, nothing)
 
 
 def copy_export(job: Job, route: Route, export: DataFrame) -> Status:

@@ -63,6 +63,10 @@ class AppendTable:
                 raise OrdermillError(f"{self._folder} is at batch {self.end - 1}, past {batch_no}")
             self._make_room()
             self._store((batch_no, batch_no), rows.withColumn("_batch", F.lit(batch_no)))
+        return self.batch(batch_no)
+
+    def batch(self, batch_no: int) -> DataFrame:
+        """The rows of one finished batch."""
         return self._scan([(batch_no, batch_no)]).drop("_batch")
 
     def read(self, before: float = inf, narrow: Step | None = None) -> DataFrame:

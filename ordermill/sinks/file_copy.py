@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ordermill.settings import Drive
 from ordermill.storage import arrow_uri, make_folder
@@ -66,7 +67,12 @@ def copy_files(files: DataFrame, drive: Drive) -> DataFrame:
             stored = pa.RecordBatch.from_pylist(list(receipts), _RECEIPT)
             yield stored.append_column("version", batch["version"])
 
-    return files.mapInArrow(copy, from_arrow_schema(_RECEIPT).add("version", "long"))
+    return files.mapInArrow(copy, receipt_schema())
+
+
+def receipt_schema() -> StructType:
+    """The columns that :func:`copy_files` gives."""
+    return from_arrow_schema(_RECEIPT).add("version", "long")
 
 
 def file_version(drive: Drive) -> Column:
