@@ -14,8 +14,13 @@ from ordermill.operators.joins import BROADCAST_BYTES, join_groups
 KEY_RANGES = 64
 _MOST_VALUES = 2**16
 
-# How a whole number is written as a value of each type that ranges are made for.
-_LITERALS = {"bigint": "{}L", "date": "date_from_unix_date({})"}
+# The types that ranges are made for: how each becomes a whole number, and that a literal again.
+_NUMBERS = {"bigint": F.col, "date": F.unix_date, "timestamp": F.unix_micros}
+_LITERALS = {
+    "bigint": "{}L",
+    "date": "date_from_unix_date({})",
+    "timestamp": "timestamp_micros({}L)",
+}
 
 
 class BatchKeys:
@@ -50,8 +55,8 @@ class BatchKeys:
         return self._extent["size_bytes"] <= self._broadcast_bytes
 
     def _number(self) -> Column:
-        first = F.unix_date(self._first) if self._first_type == "date" else F.col(self._first)
-        return first.cast("bigint") if self._first_type in _LITERALS else F.lit(0)
+        as_number = _NUMBERS.get(self._first_type)
+        return as_number(self._first).cast("bigint") if as_number else F.lit(0)
 
     @cached_property
     def _extent(self) -> Row:
@@ -79,6 +84,6 @@ class BatchKeys:
         cuts = np.sort(np.argsort(gaps)[::-1][: min(KEY_RANGES - 1, (gaps > 1).sum())])
         literal = _LITERALS[self._first_type].format
         ranges = zip([lows[0], *lows[cuts + 1]], [*highs[cuts], highs[-1]])
-        key = self._first
+        key = f"`{self._first}`"
         tests = (f"{key} >= {literal(low)} AND {key} <= {literal(high)}" for low, high in ranges)
         return F.expr(" OR ".join(tests))

@@ -171,5 +171,11 @@ def test_batch_keys_filter_a_history_with_or_without_a_broadcast(spark, broadcas
     history = frame(spark, schema, product([None, *range(10)], [None, "a"]))
     keys = BatchKeys(frame(spark, schema, wanted * 2), ["id", "name"], broadcast_bytes)
     assert_rows(keys.select(history), wanted)
-    in_range = set(product([None, 3, 4, 5, 6], [None, "a"]))
-    assert set(wanted) <= set(rows_of(keys.narrow(history))) <= in_range
+    # A join matches no null, and nothing in the gap between two ids.
+    assert {(3, "a")} <= set(rows_of(keys.narrow(history))) <= set(product([3, 6], [None, "a"]))
+
+
+def test_batch_keys_of_any_spread_and_number_are_covered(spark):
+    spread = spark.range(70_000).select(F.xxhash64("id").alias("id"))
+    batch = spread.union(frame(spark, "id bigint", [(-(2**63),), (2**63 - 1,)]))
+    assert BatchKeys(batch, ["id"], broadcast_bytes=0).narrow(batch).count() == 70_002
