@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.errors import OrdermillError, SettingsError
 from ordermill.settings import BATCH_SIZE, Database, check_identifier
-from ordermill.storage import materialize
+from ordermill.storage import as_stored
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ class DatabaseWarehouse:
             raise SettingsError(f"cannot open the warehouse: {error.java_exception}") from error
 
     def replace(self, table: str, rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-        rows = materialize(rows, table)
+        rows = as_stored(rows, table)
         with self._staged(rows, {}, batch_size) as staging:
             target = self._qualified(table)
             if not self._exists(table):
@@ -72,7 +72,7 @@ class DatabaseWarehouse:
         sql_types: Mapping[str, str],
         batch_size: int = BATCH_SIZE,
     ) -> None:
-        with self._staged(materialize(rows, table), sql_types, batch_size) as staging:
+        with self._staged(as_stored(rows, table), sql_types, batch_size) as staging:
             take_over = self._insert if self._exists(table) else self._rename
             self._transact(take_over(staging, table))
 

@@ -30,6 +30,12 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def as_stored(frame: DataFrame, label: str) -> DataFrame:
+    """:func:`materialize`, unless ``frame`` is nothing but a scan of files already."""
+    is_scan = frame._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+    return frame if is_scan and frame.inputFiles() else materialize(frame, label)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the block's intermediate results in a new folder, and remove that folder after it."""

@@ -42,6 +42,13 @@ def test_a_scope_removes_its_own_results_and_no_others(spark):
     assert outer.count() == 3
 
 
+def test_rows_that_are_stored_already_are_not_copied(spark):
+    stored = storage.as_stored(spark.range(3), "first")
+    assert stored.inputFiles()
+    assert storage.as_stored(stored, "again") is stored
+    assert storage.as_stored(stored.where("id > 0"), "part").inputFiles() != stored.inputFiles()
+
+
 def test_notes_are_read_back(spark, tmp_path):
     path = str(tmp_path / "new" / "note.txt")
     assert storage.read_note(spark, path) is None
