@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.frames import read_corpus
 from ordermill.llm.packing_plan import DEPTH, Layout, plan_layouts
 from ordermill.llm.tokenization import TOKEN_ID, Vocabulary, token_ids, word_vocabulary
+from ordermill.operators.joins import measured
 from ordermill.operators.ordered import with_running
 from ordermill.storage import materialize
 
@@ -25,9 +26,9 @@ _PLACE_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_o
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW) -> DataFrame:
     """Tokenize each row, and cut it into whole windows and a rest.
 
-    A piece has ``doc_id``, ``doc_tokens``, its ``start`` and ``length`` in those tokens, and its
-    ``ids`` (see :func:`token_ids`); other columns are left out. A null or empty text is a piece of
-    the end id alone. Every row is packed, also a repeated one or one without an id.
+    A piece has ``doc_id``, its ``start`` and ``length`` in the document's ``doc_tokens``, its
+    ``ids`` (see :func:`token_ids`) and their ``ids_crc32``; other columns are left out. A null or
+    empty text is a piece of the end id alone. Every row counts, also if repeated or without an id.
     """
     if window < 1:
         raise ValueError("the window must hold a token")
@@ -35,12 +36,14 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW)
     tokens = (F.octet_length("ids") / width).cast("bigint")
     encoded = docs.select("doc_id", ids.alias("ids")).withColumn("doc_tokens", tokens)
     starts = F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(window))
+    own_ids = F.substring("ids", F.col("start") * width + 1, window * width)
     return encoded.withColumn("start", F.explode(starts)).select(
         "doc_id",
-        "doc_tokens",
         "start",
         F.least(F.col("doc_tokens") - F.col("start"), F.lit(window)).alias("length"),
-        F.substring("ids", F.col("start") * width + 1, window * width).alias("ids"),
+        F.crc32(own_ids).alias("ids_crc32"),
+        "doc_tokens",
+        own_ids.alias("ids"),
     )
 
 
@@ -49,7 +52,7 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH) ->
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``window``. Those of one length are
     dealt in the order of ``doc_id`` and ``start``, so the result does not depend on partitioning.
-    All columns are shuffled along: leave out the ids, as :func:`training_sequences` does.
+    All columns are shuffled along: leave out the ids, as :func:`packed_pieces` does.
     """
     whole = F.struct("*").alias("piece")
     pieces = pieces.drop("sequence_id", "offset").select("length", "doc_id", "start", whole)
@@ -76,23 +79,22 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH) ->
     )
 
 
-def training_sequences(
-    docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW, pad_id: int = 0
-) -> DataFrame:
-    """The packed corpus: ``sequence_id``, its ``ids`` padded to the window, and its ``pieces``.
+def packed_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW) -> DataFrame:
+    """The :func:`token_pieces` with their places. The ids are stored while the plan is made."""
+    pieces = token_pieces(docs, vocabulary, window)
+    pieces = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "tokens")
+    places = place_pieces(pieces.drop("ids"), window).select("piece_id", "sequence_id", "offset")
+    return pieces.join(measured(places, "places"), "piece_id").drop("piece_id")
+
+
+def training_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
+    """Join :func:`packed_pieces` into rows of ``sequence_id``, padded ``ids`` and ``pieces``.
 
     These list ``offset``, ``doc_id``, ``start`` and ``length``, from which a trainer can build the
     masks that keep documents from attending to each other.
     """
-    pieces = token_pieces(docs, vocabulary, window)
-    pieces = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "tokens")
-    placed = place_pieces(pieces.withColumn("ids", F.crc32("ids")), window).drop("ids")
     part = F.struct("offset", "doc_id", "start", "length", "ids")
-    parts = (
-        placed.join(pieces.select("piece_id", "ids"), "piece_id")
-        .groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
-    )
+    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     padding = F.lit(pad_id.to_bytes(TOKEN_ID.itemsize, "little"))
     return parts.select(
@@ -103,10 +105,8 @@ def training_sequences(
 
 
 def packing_manifest(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW) -> DataFrame:
-    """Where each of the :func:`token_pieces` goes, with a CRC-32 in place of its ids."""
-    pieces = token_pieces(docs, vocabulary, window)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), window)
+    """:func:`packed_pieces` without the ids, which then need not be stored."""
+    return place_pieces(token_pieces(docs, vocabulary, window).drop("ids"), window)
 
 
 def run_packing(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ordermill.llm import tokenization
-from ordermill.llm.packing import packing_manifest, place_pieces, run_packing, training_sequences
+from ordermill.llm.packing import (
+    packed_pieces,
+    packing_manifest,
+    place_pieces,
+    run_packing,
+    training_sequences,
+)
 from ordermill.llm.packing_plan import fit_repeats, plan_layouts
 from ordermill.llm.tokenization import Vocabulary, token_ids, word_vocabulary
 from tests.llm.corpora import ODD_TEXTS, corpus_folder, corpus_rows, documents, prose
@@ -53,8 +59,8 @@ def test_the_corpus_is_packed_whole_with_little_padding(spark):
 def test_sequences_give_the_documents_back(spark):
     texts = [*ODD_TEXTS, *DELICATE_TEXTS, "a " * 31, "a " * 32, *(prose(n, n) for n in range(40))]
     pieces = defaultdict(dict)
-    sequences = training_sequences(documents(spark, texts), word_vocabulary(), 32, pad_id=7)
-    for sequence in records_of(sequences):
+    packed = packed_pieces(documents(spark, texts), word_vocabulary(), 32)
+    for sequence in records_of(training_sequences(packed, 32, pad_id=7)):
         used = sum(piece["length"] for piece in sequence["pieces"])
         assert sequence["ids"][4 * used :] == b"\x07\x00\x00\x00" * (32 - used)
         for offset, doc_id, start, length in map(dict.values, sequence["pieces"]):
