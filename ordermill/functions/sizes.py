@@ -28,3 +28,8 @@ def value_bytes(value: Column, data_type: DataType) -> Column:
             return word + F.zeroifnull(F.octet_length(value))
         case _:
             return word
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which takes no job."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

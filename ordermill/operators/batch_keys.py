@@ -7,13 +7,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ordermill.functions.sizes import row_bytes
+from ordermill.functions.sizes import estimated_bytes, row_bytes
 from ordermill.operators.joins import BROADCAST_BYTES, join_groups
 
 # A batch's first key is covered by at most so many ranges, found from at most so many values.
 KEY_RANGES = 64
 _MOST_VALUES = 2**16
 
+# A history of up to so many times the batch's keys costs less to read than to filter.
+_SHORT_HISTORY = 4
+
 # The types that ranges are made for: how each becomes a whole number, and that a literal again.
 _NUMBERS = {"bigint": F.col, "date": F.unix_date, "timestamp": F.unix_micros}
 _LITERALS = {
@@ -41,16 +44,23 @@ class BatchKeys:
     def select(self, history: DataFrame) -> DataFrame:
         """Exactly the rows of ``history`` whose keys are in the batch; null is a key too."""
         wanted = F.broadcast(self._rows) if self._is_small() else self._rows.distinct()
-        covered = self._covered | F.isnull(self._first) if self._extent["nulls"] else self._covered
-        return join_groups(history.where(covered), wanted, self._keys, "left_semi")
+        if self._is_long(history):
+            has_null = F.isnull(self._first) & F.lit(self._extent["nulls"] > 0)
+            history = history.where(self._covered | has_null)
+        return join_groups(history, wanted, self._keys, "left_semi")
 
     def narrow(self, history: DataFrame) -> DataFrame:
         """At least the rows that a join with the batch can match, without a shuffle."""
+        if not self._is_long(history):
+            return history
         near = history.where(self._covered)
         if not self._is_small():
             return near
         return near.join(F.broadcast(self._rows), self._keys, "left_semi")
 
+    def _is_long(self, history: DataFrame) -> bool:
+        return estimated_bytes(history) > _SHORT_HISTORY * self._extent["size_bytes"]
+
     def _is_small(self) -> bool:
         return self._extent["size_bytes"] <= self._broadcast_bytes
 

@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.sizes import value_bytes
+from ordermill.functions.sizes import estimated_bytes, value_bytes
 from ordermill.storage import materialize
 
 # The most that is broadcast of a table whose size has just been measured.
@@ -119,7 +119,7 @@ def left_join_rows(rows: DataFrame, lookup: DataFrame, key: str, condition: Colu
 def _is_broadcast_anyway(table: DataFrame) -> bool:
     """Whether Spark's own estimate of the size is within its limit for a broadcast."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from ordermill.entities import ENTITIES
+from ordermill.operators import batch_keys
 from ordermill.session import session_builder
 from ordermill.sinks import batches
 from ordermill.storage import scratch_scope
@@ -81,6 +82,12 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def as_if_long(monkeypatch):
+    """Make every history count as long, so that each batch filters it."""
+    monkeypatch.setattr(batch_keys, "_SHORT_HISTORY", 0)
+
+
 @pytest.fixture
 def crash_once(monkeypatch):
     """Make the next batch write to a path with some ending stop just before it is finished."""

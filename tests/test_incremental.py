@@ -94,6 +94,7 @@ UPDATES = [
 ]
 
 
+@pytest.mark.usefixtures("as_if_long")
 @pytest.mark.parametrize(("update", "definition"), UPDATES)
 def test_new_files_count_in_full_whatever_their_export_times(spark, tmp_path, update, definition):
     exports = awkward_exports(seed=4)

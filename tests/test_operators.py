@@ -178,4 +178,5 @@ def test_batch_keys_filter_a_history_with_or_without_a_broadcast(spark, broadcas
 def test_batch_keys_of_any_spread_and_number_are_covered(spark):
     spread = spark.range(70_000).select(F.xxhash64("id").alias("id"))
     batch = spread.union(frame(spark, "id bigint", [(-(2**63),), (2**63 - 1,)]))
-    assert BatchKeys(batch, ["id"], broadcast_bytes=0).narrow(batch).count() == 70_002
+    history = batch.union(spark.range(10**6).selectExpr("nullif(id, id)"))
+    assert BatchKeys(batch, ["id"], broadcast_bytes=0).narrow(history).count() == 70_002

@@ -28,6 +28,7 @@ PARTS = 3
         (stream_item_inventory_match, ["order_items", "inventory_items"], "open"),
     ],
 )
+@pytest.mark.usefixtures("as_if_long")
 def test_a_restart_neither_loses_nor_doubles_rows(
     spark, tmp_path, crash_once, stream, streamed, last_step
 ):
