@@ -166,10 +166,10 @@ class CsvExport:
         return {column: names[column] for column in self.columns}
 
     def _without_loss(self, records: DataFrame, flexible: Mapping[str, str]) -> DataFrame:
-        values = self._widened(records, flexible) | self._inferred(records)
-        names = self.raw_names().items()
-        columns = [values.get(each.field, _value(each.field)).alias(name) for each, name in names]
-        return records.select(*columns)
+        values = {name: _value(name) for name in self.entity.columns}
+        values |= self._widened(records, flexible) | self._inferred(records)
+        names = self.raw_names()
+        return records.select(*(values[column.field].alias(names[column]) for column in names))
 
     def _widened(self, records: DataFrame, flexible: Mapping[str, str]) -> dict[str, Column]:
         """Those of these declared columns that their type cannot hold, in a type that can."""
@@ -229,11 +229,11 @@ def find_files(spark: SparkSession, source: Source, entity: Entity) -> tuple[Dat
 
 
 def _text(name: str) -> Column:
-    return F.col("text")[name]
+    return F.col(f"text.`{name}`")
 
 
 def _value(name: str) -> Column:
-    return F.col("value")[name]
+    return F.col(f"value.`{name}`")
 
 
 def _told_apart(names: Column) -> Column:
