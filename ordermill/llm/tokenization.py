@@ -3,7 +3,6 @@
 import os
 import re
 from dataclasses import dataclass
-from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +15,10 @@ from ordermill.llm.tasks import per_slice
 
 TOKEN_ID = np.dtype("<u4")
 
-# A worker forgets the words it knows when they take about this much memory.
-MEMO_BYTES = 128 * 2**20
-_ENTRY_BYTES = 120
+# A worker forgets the words it knows when they take this much memory, as a million of them do.
+MEMO_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 2000
+_ENCODED = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 _MARK_AFTER_LETTER = re.compile(rb"[.,;:!?](?<=[a-z].)")
 # In UTF-8, the accents that combine with an ASCII letter begin with one of these bytes.
@@ -55,10 +54,10 @@ def token_ids(spark: SparkSession, vocabulary: Vocabulary) -> Column:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     probe, by_word = [_PROBE.encode()], vocabulary.by_word
-    if by_word and _encode_by_word(tokenizer, {}, probe) != _encode_whole(tokenizer, probe):
+    if by_word and _encode_by_word(tokenizer, [], probe) != _encode_whole(tokenizer, probe):
         raise ValueError(f"{vocabulary.path} cannot be applied word by word")
     # A worker keeps a broadcast value from task to task, and with it the words it has seen.
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
+    shared = spark.sparkContext.broadcast((tokenizer, []))
     ending = np.array(vocabulary.end_id, TOKEN_ID).tobytes()
 
     def encode(texts: list[bytes]) -> list[bytes]:
@@ -75,28 +74,37 @@ def _encode_whole(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
     return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
 
 
-def _encode_by_word(tokenizer: Tokenizer, memo: dict, texts: list[bytes]) -> list[bytes]:
-    """The ids of :func:`_encode_whole`. ``memo`` keeps the ``known`` words and their ``size``."""
-    if not memo or memo["size"] > MEMO_BYTES:
-        memo.update(known={}, size=0)
-    known = memo["known"]
+def _encode_by_word(tokenizer: Tokenizer, memo: list, texts: list[bytes]) -> list[bytes]:
+    """The ids of :func:`_encode_whole`, put together from those of the distinct words."""
     special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
     delicate = [*_ACCENT_LEADS, *map(bytes.lower, special)]
     plain = pa.array([_with_fewer_spellings(text, delicate) for text in texts], pa.string())
     words = pc.ascii_split_whitespace(plain)
     coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    per_word = _ids_of_words(tokenizer, memo, coded.dictionary).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, per_word), b"").to_pylist()
 
-    for new in batched([word for word in distinct if word not in known], _WORDS_PER_CALL):
-        spelt = list(map(bytes.decode, new))
-        encoding = tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * TOKEN_ID.itemsize
-        known.update(zip(new, [ids[start:end] for start, end in pairwise(bounds.tolist())]))
-        memo["size"] += len(ids) + sum(map(len, new)) + _ENTRY_BYTES * len(new)
 
-    per_word = pa.array(list(map(known.get, distinct)), pa.binary()).take(coded.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, per_word), b"").to_pylist()
+def _ids_of_words(tokenizer: Tokenizer, memo: list[pa.RecordBatch], words: pa.Array) -> pa.Array:
+    """The ids of distinct words. Those that ``memo`` lacks are encoded and added to it."""
+    if sum(batch.nbytes for batch in memo) > MEMO_BYTES:
+        memo.clear()
+    known = pa.Table.from_batches(memo, _ENCODED)
+    known = known.filter(pc.is_in(known["word"], words))
+    new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+    if len(new):
+        calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
+        memo.append(pa.concat_batches([_encode_words(tokenizer, part) for part in calls]))
+        known = pa.concat_tables([known, pa.table(memo[-1])])
+    return known["ids"].take(pc.index_in(words, known["word"])).combine_chunks()
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.RecordBatch:
+    encoding = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+    bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize
+    buffers = map(pa.py_buffer, (bounds.astype(np.int32), np.array(encoding.ids, TOKEN_ID)))
+    ids = pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
+    return pa.record_batch([words, ids], schema=_ENCODED)
 
 
 def _with_fewer_spellings(text: bytes, delicate: list[bytes]) -> bytes:
