@@ -3,6 +3,7 @@
 They take a DataFrame with an integer ``doc_id`` and a ``text``, and share these rules:
 
 - A null text is treated like an empty one, and an empty table gives an empty result.
+- Every text is read whole, however long. Results do not depend on row order or partitioning.
 - Rows that agree in ``doc_id`` and ``text`` are one document. It counts once in every statistic,
   and each of its rows gets the same verdict. A null ``doc_id`` is an id like any other.
 - Further columns pass through. One that is named like a result column is replaced by it.

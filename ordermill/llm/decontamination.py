@@ -47,6 +47,9 @@ def mark_contamination(
 
     A null or empty text has no words, on either side. A repeated item counts once, and one without
     an id hits words but is not listed. Repeated documents each get their own row back.
+
+    The rules of :mod:`ordermill.llm` hold for null ids, repeated rows, long texts, empty tables and
+    further columns.
     """
     counted = docs.withColumn("n_words", F.size(_split(F.col("text"))).cast("bigint"))
     marked = attach(counted, document_key(), _hits(docs, benchmark, window_words, gram_words))

@@ -83,6 +83,9 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     A tie goes to the language that sorts first. A text that is null or has no letter is ``und``
     with score 0, and so is every text if there are no profiles. Nothing is shuffled.
+
+    The rules of :mod:`ordermill.llm` hold for null ids, repeated rows, long texts, empty tables and
+    further columns.
     """
     return with_fields(docs, _prediction(profiles))
 

@@ -69,6 +69,9 @@ def scan_licenses(
       as it came (all from 0), and its ``phrase``, ``label`` and ``edits``.
     - ``licenses``: the distinct labels, sorted.
     - ``score``: the share of its phrase that the closest match has right; 0 without a match.
+
+    The rules of :mod:`ordermill.llm` hold for null ids, repeated rows, long texts, empty tables and
+    further columns.
     """
     finder = _NoticeFinder(notices, chars_per_edit)
     closeness = F.transform("notices", lambda each: 1 - each["edits"] / F.length(each["phrase"]))

@@ -80,7 +80,10 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH) ->
 
 
 def packed_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW) -> DataFrame:
-    """The :func:`token_pieces` with their places. The ids are stored while the plan is made."""
+    """The :func:`token_pieces` with their places. The ids are stored while the plan is made.
+
+    A text of any length is packed whole, and an empty table gives no pieces.
+    """
     pieces = token_pieces(docs, vocabulary, window)
     pieces = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "tokens")
     places = place_pieces(pieces.drop("ids"), window).select("piece_id", "sequence_id", "offset")

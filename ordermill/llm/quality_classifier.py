@@ -47,6 +47,9 @@ def classify_quality(
 
     A text without a word scores 0 and says nothing about its site. A null host or path is a site of
     its own. Rows are added up before any shuffle by site, so a hot host costs nothing extra.
+
+    The rules of :mod:`ordermill.llm` hold for null ids, repeated rows, long texts, empty tables and
+    further columns.
     """
     key = document_key(host=F.xxhash64(site.host), path=F.xxhash64(site.path))
     evidence = F.when(F.col("text").rlike(r"\S"), classifier.evidence())

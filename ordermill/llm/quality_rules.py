@@ -62,6 +62,9 @@ def apply_quality_rules(
     Lines are compared without case, blanks and ASCII punctuation, and with all digits alike. One
     that has nothing else, such as a closing brace, always stays. Rows without a host form a host of
     their own. A null text has no words, fails, and has a null ``clean_text``.
+
+    The rules of :mod:`ordermill.llm` hold for null ids, repeated rows, long texts, empty tables and
+    further columns.
     """
     key = document_key(host=F.xxhash64(host))
     fields = ", ".join(f"{name} bigint" for name in MEASURES)

@@ -85,7 +85,8 @@ def assign_shards(rows: DataFrame, ring: Ring, key: Column | str, slack: float =
     ranked over many tasks. Null is a key like any other, and each repeated row gets a slot of its
     own.
 
-    All columns are shuffled along. :func:`write_shards` spares the texts that.
+    An empty table stays empty. Columns named ``shard`` or ``slot`` are replaced, and all others are
+    shuffled along; :func:`write_shards` spares the texts that.
     """
     if slack < 0:
         raise ValueError("with negative slack the shards cannot hold all rows")

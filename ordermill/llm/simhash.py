@@ -39,7 +39,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and ``component_id`` is
     the smallest id that links lead to. It is null only if the whole group has no id. All texts
-    without words have the same fingerprint, and so the same group.
+    without words have the same fingerprint, and so the same group. So do repeated rows. Texts are
+    read whole, and an empty table gives no rows.
     """
     groups = _groups(docs, shingle_words, max_distance)
     return groups.select(
