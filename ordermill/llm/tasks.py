@@ -24,9 +24,13 @@ def utf8(column: str = "text") -> Column:
 def per_slice(function: Callable[..., Sequence], result: str, *columns: Column) -> Column:
     """A column of DDL type ``result``. ``function`` maps a list for each column to its values."""
     spark_type = DataType.fromDDL(result)
-    arrow_type = to_arrow_type(spark_type)
+    arrow_type, is_new_task = to_arrow_type(spark_type), True
 
     def compute(*arrays: pa.Array) -> pa.Array:
+        nonlocal is_new_task
+        if is_new_task:
+            is_new_task = False
+            _release_leftovers()
         return pa.concat_arrays([pa.array(function(*part), arrow_type) for part in _slices(arrays)])
 
     _bound_batches(SparkSession.active())
@@ -46,6 +50,7 @@ def map_slices(
     arrow_schema = to_arrow_schema(spark_schema)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_leftovers()
         for batch in batches:
             for part in _slices(batch.columns):
                 for block in function(*part):
@@ -63,6 +68,7 @@ def map_stream(
     arrow_schema = to_arrow_schema(spark_schema)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_leftovers()
         given = (row for batch in batches for part in _slices(batch.columns) for row in zip(*part))
         for block in _blocks(function(given)):
             yield pa.record_batch(list(zip(*block)), schema=arrow_schema)
@@ -102,6 +108,12 @@ def _bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
 
 
+def _release_leftovers() -> None:
+    """Give back what the worker's earlier tasks freed; its allocators would keep their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _slices(arrays: Sequence[pa.Array]) -> Iterator[list[list]]:
     """The arrays' values as lists, halved until they fit a slice or are down to one row."""
     rows = len(arrays[0])
