@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 # About this much of a batch is turned into Python objects at a time.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
