@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ordermill.entities import MONEY, Entity
 from ordermill.errors import MissingInputError
 from ordermill.functions import cells
+from ordermill.operators.evaluation import with_computed
 from ordermill.settings import FILE_PREFIX, Source
 from ordermill.sources import csv_records
 from ordermill.sources.folders import list_folder, read_pieces
@@ -46,12 +47,6 @@ class HeaderColumn(NamedTuple):
         """Whether the headers give it a name of its own."""
         return "\n" not in self.label
 
-    @property
-    def field(self) -> str:
-        """Its name among the parsed values, which Spark cannot mistake for another."""
-        is_plain = self.label.isascii() and self.label.isidentifier()
-        return self.label if is_plain else f"0x{self.label.encode().hex()}"
-
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -68,7 +63,7 @@ class CsvFiles:
     def among(cls, checked: DataFrame, folder: str, entity: Entity, columns: Columns) -> Self:
         """Choose from files with checked headers and a ``file_id``; none is a missing input."""
         usable = checked.where((F.col("entity") == entity.name) & F.isnull("unusable"))
-        usable = usable.withColumn("names", _told_apart(F.col("names")))
+        usable = with_computed(usable, "names", _told_apart(F.col("names")))
         totals, *named = _header_totals(usable, entity, columns) or [None]
         if not totals:
             raise MissingInputError(f"{entity.name} has no usable CSV file")
@@ -82,13 +77,14 @@ class CsvFiles:
         return replace(self, usable=others, size_bytes=size)
 
     def parse(self) -> DataFrame:
-        """Each record with its file, its ``value`` of each column, and why it may be unsound.
+        """Each record with its file, its value of each column, and why it may be unsound.
 
         With ``keeps_text``, the ``text`` of the typed cells stays too.
         """
-        declared = self.entity.columns
-        types = {column.field: declared.get(column.label, "string") for column in self.columns}
-        positions = csv_records.column_positions([column.label for column in self.columns])
+        declared, labels = self.entity.columns, [column.label for column in self.columns]
+        types = {label: declared[label] for label in labels if label in declared}
+        further = [label for label in labels if label not in declared]
+        positions = csv_records.column_positions([*types, *further])
         layouts = self.usable.select("file_name", "file_id", "size_bytes", "header", positions)
         lines = read_pieces(layouts, self.folder, self.size_bytes).select(
             *layouts.columns, F.posexplode(F.split("content", "\n")).alias("no", "line")
@@ -104,7 +100,11 @@ class CsvFiles:
             "file_id",
             invalid_columns.alias("invalid_columns"),
             F.when(F.isnotnull(invalid_columns), F.col("line")).alias("line"),
-            "value",
+            *(F.col("value")[label].alias(_stored_name(label)) for label in types),
+            *(
+                cells.cell_at("cells", F.get("positions", no)).alias(_stored_name(label))
+                for no, label in enumerate(further, start=len(types))
+            ),
             *([F.struct(*texts).alias("text")] if self.keeps_text and texts else []),
         )
 
@@ -125,7 +125,7 @@ class CsvExport:
     def typed_rows(self, *further: Column) -> DataFrame:
         """The sound records. An invalid optional cell is null, and an undeclared column is text."""
         names = self._table_names([column.label.partition("\n")[0] for column in self.columns])
-        values = [_value(column.field).alias(name) for column, name in names.items()]
+        values = [_value(column.label).alias(name) for column, name in names.items()]
         return self._sound_records().select(*values, *further)
 
     def raw_rows(self) -> DataFrame:
@@ -169,7 +169,7 @@ class CsvExport:
         values = {name: _value(name) for name in self.entity.columns}
         values |= self._widened(records, flexible) | self._inferred(records)
         names = self.raw_names()
-        return records.select(*(values[column.field].alias(names[column]) for column in names))
+        return records.select(*(values[column.label].alias(names[column]) for column in names))
 
     def _widened(self, records: DataFrame, flexible: Mapping[str, str]) -> dict[str, Column]:
         """Those of these declared columns that their type cannot hold, in a type that can."""
@@ -195,7 +195,7 @@ class CsvExport:
 
     def _inferred(self, records: DataFrame) -> dict[str, Column]:
         """The undeclared columns, each in the narrowest type that fits."""
-        names = [column.field for column in self.columns if column.label not in self.entity.columns]
+        names = [column.label for column in self.columns if column.label not in self.entity.columns]
         if not names:
             return {}
         narrowest = (
@@ -229,11 +229,17 @@ def find_files(spark: SparkSession, source: Source, entity: Entity) -> tuple[Dat
 
 
 def _text(name: str) -> Column:
-    return F.col(f"text.`{name}`")
+    return F.col("text")[name]
+
+
+def _value(label: str) -> Column:
+    return F.col(_stored_name(label))
 
 
-def _value(name: str) -> Column:
-    return F.col(f"value.`{name}`")
+def _stored_name(label: str) -> str:
+    """A column's name among the parsed records, which Spark cannot mistake for another."""
+    is_plain = label.isascii() and label.isidentifier()
+    return f"value_{label}" if is_plain else f"coded_{label.encode().hex()}"
 
 
 def _told_apart(names: Column) -> Column:

@@ -121,22 +121,22 @@ def split_records(files: DataFrame, *carried: Column | str, header: bool = False
 def parse_records(records: DataFrame, entity: Entity, types: Mapping[str, str]) -> DataFrame:
     """Parse each ``line`` by its ``positions``, which follow the order of ``types``.
 
-    Adds the structs ``text`` and ``value`` with a field per column, and ``invalid_columns``: the
-    required columns whose cell is invalid, joined by commas, or null for a sound record.
+    Adds its ``cells``, the structs ``text`` and ``value`` with a field per column, and
+    ``invalid_columns``: the required columns whose cell is invalid, joined by commas, or else null.
     """
-    # As SQL text, the cells of a wide file cost one call to the JVM instead of many for each.
-    texts = (f"nullif(get(cells, positions[{no}]), '') `{name}`" for no, name in enumerate(types))
-    text = {name: F.col(f"text.`{name}`") for name in types}
+    texts = [
+        cells.cell_at("cells", F.get("positions", no)).alias(name) for no, name in enumerate(types)
+    ]
+    text = {name: F.col("text")[name] for name in types}
     values = [cells.declared_value(text[name], types[name]).alias(name) for name in types]
     invalid = [
         F.when(cells.is_invalid(text[name], F.col("value")[name]), name) for name in entity.required
     ]
     return (
         records.withColumn("cells", cells.split_cells(F.col("line")))
-        .transform(with_computed, "text", F.expr(f"struct({', '.join(texts)})"))
+        .transform(with_computed, "text", F.struct(*texts))
         .transform(with_computed, "value", F.struct(*values))
         .withColumn("invalid_columns", F.nullif(F.concat_ws(",", *invalid), F.lit("")))
-        .drop("cells", "positions")
     )
 
 
@@ -152,7 +152,7 @@ def parse_files(files: DataFrame, entity: Entity, types: Mapping[str, str]) -> D
     carried = "unusable", before.cast("bigint").alias("before"), column_positions(list(types))
     records = split_records(files, *carried)
     records = records.withColumn("line_no", F.col("before") + F.col("line_no")).drop("before")
-    return parse_records(records, entity, types)
+    return parse_records(records, entity, types).drop("cells", "positions")
 
 
 def sound_records(parsed: DataFrame) -> DataFrame:
