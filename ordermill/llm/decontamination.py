@@ -6,7 +6,8 @@ fingerprints of both sides are joined, and each hit is extended to whole benchma
 are compared word for word. So no window is missed, and no hash collision counts.
 
 All of it is built-in functions. Texts are not shuffled: only hits are, and with a benchmark too
-large to broadcast, the few words around each fingerprint.
+large to broadcast, the few words around each fingerprint. A template that many items share is
+searched for once, and a document that holds it meets those items once, not at each of its words.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.frames import attach, document_key, read_corpus
-from ordermill.operators.joins import measured
+from ordermill.operators.joins import measured, splittable
 from ordermill.storage import materialize
 
 WINDOW_WORDS = 10
@@ -70,8 +71,9 @@ def drop_contaminated(
     gram_words: int = GRAM_WORDS,
 ) -> DataFrame:
     """The rows that :func:`mark_contamination` finds clean, with their columns unchanged."""
-    hits = _hits(docs, benchmark, window_words, gram_words)
-    return attach(docs, document_key(), hits.select("document"), "left_anti")
+    found = _search(docs, _passages(_windows(benchmark, window_words)), window_words, gram_words)
+    contaminated = measured(found.select("document").distinct(), "contaminated")
+    return attach(docs, document_key(), contaminated, "left_anti")
 
 
 def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,22 +93,16 @@ def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
     """``n_hit``, ``hit_spans`` and ``item_ids`` of each contaminated ``document``."""
-    if min(window_words, gram_words) < 1:
-        raise ValueError("windows and k-grams need at least one word")
-    texts = docs.select(document_key().alias("document"), _words().alias("words"))
-    windows = materialize(_windows(benchmark, window_words), "windows")
-
-    # Short items need denser fingerprints. They get a pass of their own, so the others' stay rare.
-    is_short = F.col("length") < window_words
-    passes = [(windows.where(~is_short), window_words)]
-    if shortest := windows.where(is_short).agg(F.min("length")).first()[0]:
-        passes.append((windows.where(is_short), shortest))
-    found = [_occurrences(texts, part, span, min(gram_words, span)) for part, span in passes]
+    windows = _windows(benchmark, window_words)
+    passages = _passages(windows)
+    found = materialize(_search(docs, passages, window_words, gram_words), "occurrences")
+    members = windows.join(splittable(passages, "passage"), "passage").select("holders", "item_id")
+    items = found.select("document", "holders").distinct().join(members.distinct(), "holders")
 
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     per_document = (
-        reduce(DataFrame.unionByName, found)
-        .select("document", "item_id", F.explode(covered).alias("word"))
+        found.select("document", F.explode(covered).alias("word"))
+        .unionByName(items, allowMissingColumns=True)
         .groupBy("document")
         .agg(
             F.sort_array(F.collect_set("word")).alias("hit"),
@@ -143,6 +139,28 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return starts.select("item_id", passage.alias("passage"), length.alias("length")).distinct()
 
 
+def _passages(windows: DataFrame) -> DataFrame:
+    """The distinct windows. Those that the same items have agree in ``holders``, a 64-bit hash."""
+    holders = F.bit_xor(F.xxhash64("item_id")).alias("holders")
+    return windows.groupBy("passage", "length").agg(holders)
+
+
+def _search(docs: DataFrame, passages: DataFrame, window_words: int, gram_words: int) -> DataFrame:
+    """``document``, ``start``, ``length`` and ``holders`` of every occurrence of a passage."""
+    if min(window_words, gram_words) < 1:
+        raise ValueError("windows and k-grams need at least one word")
+    texts = docs.select(document_key().alias("document"), _words().alias("words"))
+    windows = materialize(passages, "windows")
+
+    # Short items need denser fingerprints. They get a pass of their own, so the others' stay rare.
+    is_short = F.col("length") < window_words
+    passes = [(windows.where(~is_short), window_words)]
+    if shortest := windows.where(is_short).agg(F.min("length")).first()[0]:
+        passes.append((windows.where(is_short), shortest))
+    found = [_occurrences(texts, part, span, min(gram_words, span)) for part, span in passes]
+    return reduce(DataFrame.unionByName, found).drop("passage")
+
+
 def _occurrences(texts: DataFrame, windows: DataFrame, span: int, gram_words: int) -> DataFrame:
     """Where the texts hold these windows, none of which has fewer than ``span`` words."""
     openings = windows.select("length", F.slice(F.split("passage", " "), 1, span).alias("words"))

@@ -65,6 +65,17 @@ def test_hits_are_extended_to_whole_spans_and_nine_words_are_none(spark):
     assert drop_contaminated(docs, benchmark(spark)).count() == 2
 
 
+def test_a_template_of_all_items_is_not_multiplied_by_them(spark):
+    """Listing each hit word once for each item would take over a billion rows here."""
+    template = prose("template", 30)
+    items = benchmark(spark, *((no, f"{template} {prose(no, 10)}") for no in range(1000)))
+    docs = documents(spark, [f"{template} and " * 5000, prose(7, 10), prose("clean", 50)])
+
+    marked = mark_contamination(docs, items).select("doc_id", "n_hit", "item_ids")
+
+    assert_rows(marked, [(0, 150_000, list(range(1000))), (1, 10, [7]), (2, 0, [])])
+
+
 def test_every_window_has_a_fingerprint_but_most_words_have_none(spark):
     texts = documents(spark, [prose(0, 5000)]).select(F.split("text", " ").alias("words"))
     places = sorted(at for (at,) in winnow(texts, 10, 5).select("at").collect())
