@@ -30,6 +30,8 @@ def minimizers(hashes: np.ndarray, window: int) -> np.ndarray:
     """For every ``window`` consecutive hashes, the place of the first smallest."""
     if len(hashes) < window:
         return np.empty(0, np.int64)
+    if window == 1:
+        return np.arange(len(hashes))
     within = sliding_window_view(hashes, window).argmin(axis=1)
     return within + np.arange(len(within))
 
