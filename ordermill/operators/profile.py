@@ -1,29 +1,37 @@
-"""Exact column statistics of a table, from one scan."""
+"""Exact column statistics of a table, which read each cell once."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.entities import MONEY
 from ordermill.functions.cells import decimal_places, declared_value, is_invalid
+from ordermill.session import tasks_for_rows
+from ordermill.storage import as_stored, materialize
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """One row per column: ``column_name``, ``row_count``, ``null_count``, ``distinct_count``.
 
     The cells are stacked and counted by value. Columns of the same type share one slot of the
-    stack, which keeps the shuffled rows narrow and compares every value in its own type.
+    stack, which keeps the shuffled rows narrow and compares every value in its own type. A task
+    reads a single column, and the values are merged by as many tasks as the cells need.
     """
+    table = as_stored(table, "profiled")
+    with tasks_for_rows(table.sparkSession, table.count() * len(table.columns)):
+        return materialize(_counted_values(table), "profile")
+
+
+def _counted_values(table: DataFrame) -> DataFrame:
     types = [field.dataType for field in table.schema]
     slots = {f"slot_{no}": data_type for no, data_type in enumerate(dict.fromkeys(types))}
-    stacked = []
+    numbered, stacked = table.toDF(*(f"c{no}" for no in range(len(types)))), []
     for no, data_type in enumerate(types):
         row = [F.col(f"c{no}") if slot == data_type else F.lit(None) for slot in slots.values()]
-        stacked += [F.lit(no), *row]
-    cells = table.toDF(*(f"c{no}" for no in range(len(types)))).select(
-        F.stack(F.lit(len(types)), *stacked).alias("column_no", *slots)
-    )
+        stacked.append(numbered.select(F.lit(no), *row).toDF("column_no", *slots))
+    cells = reduce(DataFrame.union, stacked)
     is_null = F.least(F.lit(True), *(F.isnull(slot) for slot in slots))
     values = cells.groupBy(*cells.columns).count().select("column_no", is_null, "count")
 

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from ordermill.storage import stored_bytes
+from ordermill.storage import configured, stored_bytes
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,10 +25,13 @@ SESSION_SETTINGS = {
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 
 # Stored input per shuffle partition. At the most partitions, 100 TB come to 1 GB each.
 PARTITION_INPUT_BYTES = 64 * 2**20
 MOST_PARTITIONS = 100_000
+# So many narrow rows take about 100 MB in a task's hash table or sort buffer.
+TASK_ROWS = 2**20
 
 
 def session_builder(job_name: str) -> SparkSession.Builder:
@@ -48,6 +51,19 @@ def size_shuffles(spark: SparkSession, input_paths: Iterable[str]) -> None:
         spark.conf.set(INITIAL_PARTITIONS, min(needed, MOST_PARTITIONS))
 
 
+@contextmanager
+def tasks_for_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Give the shuffles that the block computes a task for every ``TASK_ROWS`` of so many rows.
+
+    Adaptive execution sizes tasks by compressed bytes. Rows of a few numbers take ten times those
+    in memory, so it gives a task many millions of them.
+    """
+    tasks = max(min(rows // TASK_ROWS + 1, MOST_PARTITIONS), spark.sparkContext.defaultParallelism)
+    settings = {SHUFFLE_PARTITIONS: tasks, MERGE_PARTITIONS: False}
+    with configured(spark, settings if rows > TASK_ROWS else {}):
+        yield
+
+
 @contextmanager
 def job_session(job_name: str, input_paths: Iterable[str] = ()) -> Iterator[SparkSession]:
     """The caller's session if one is running; otherwise a new one that ends with the block."""

@@ -1,10 +1,11 @@
 """Building small exports, and comparing results with SQL or with expected rows."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -105,6 +106,20 @@ def scanned_rows(result: DataFrame) -> int:
     return below(result._jdf.queryExecution().executedPlan())
 
 
+def most_tasks(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The most tasks that any stage of the work ran."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage and stage.numCompletedTasks)
+
+
 def sql_result(sql: str, folder: str) -> pa.Table:
     """What DuckDB makes of the SQL, over the exports in a folder."""
     with duckdb.connect() as database:

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill import session
 from ordermill.operators import itemsets
 from ordermill.operators.itemsets import frequent_pairs
 from ordermill.operators.ordered import first_per_group
+from ordermill.operators.profile import column_profile
 from ordermill.plans.audits import mart_reconciliation
 from ordermill.plans.marts import (
     MOST_SOLD_INPUTS,
@@ -17,7 +19,7 @@ from ordermill.plans.marts import (
 )
 from ordermill.plans.stock import stock_sell_through
 from ordermill.sources.tables import read_exports
-from tests.support import assert_rows, final_plan, frame, rows_of
+from tests.support import assert_rows, final_plan, frame, most_tasks, rows_of
 
 ROWS = 300_000
 
@@ -134,3 +136,11 @@ def test_the_first_row_of_a_hot_group_is_chosen_before_the_shuffle(spark):
     versions = spark.range(ROWS).withColumn("key", F.col("id") % 2)
     plan = final_plan(first_per_group(versions, ["key"], [F.desc("id")]))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_a_profile_spreads_its_values_over_as_many_tasks_as_its_cells_need(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    table = spark.range(0, 20_000, 1, 1).selectExpr("id", "nullif(id % 4, 0) AS few", "'a' AS one")
+    expected = [("id", 20_000, 0, 20_000), ("few", 20_000, 5000, 3), ("one", 20_000, 0, 1)]
+    assert most_tasks(spark, lambda: assert_rows(column_profile(table), expected)) >= 60
+    assert spark.conf.get(session.MERGE_PARTITIONS) == "true"
