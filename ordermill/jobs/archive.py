@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from ordermill.errors import SettingsError
 from ordermill.functions.calendar import midnight, utc_month
 from ordermill.jobs.common import Job
-from ordermill.operators.joins import measured
+from ordermill.operators.joins import splittable
 from ordermill.plans.sold_units import money_total
 from ordermill.settings import Lake
 from ordermill.sinks.lake import LakeWarehouse
 from ordermill.sources.csv_folder import Columns
-from ordermill.storage import lies_in
+from ordermill.storage import lies_in, materialize
 
 # The exports that are divided, with the column that states each row's worth.
 AMOUNTS = {"order_items": "sale_price", "inventory_items": "cost"}
@@ -42,29 +42,28 @@ def archive_orders(job: Job) -> DataFrame:
     items, stock = job.read_all(list(AMOUNTS), Columns.ALL)
 
     is_old = F.every((F.col("exported_at") < cut_off).eqNullSafe(True)).alias("is_old")
-    orders = items.groupBy("order_id").agg(is_old).where("is_old").select("order_id")
-    orders = measured(orders, "old-orders")
-    old_items, live_items = (_having(items, "order_id", orders, how) for how in ("semi", "anti"))
-    tiers = items.join(orders.withColumn("_old", F.lit(True)), "order_id", "left")
-    named = tiers.groupBy(F.col("inventory_item_id").alias("id")).agg(
-        F.count("_old").alias("old_items"), F.count_if(F.isnull("_old")).alias("live_items")
-    )
-    needed = measured(named.where("old_items > 0"), "old-units")
-    old_stock = _having(stock, "id", needed, "semi")
-    live_stock = _having(stock, "id", needed.where("live_items = 0"), "anti")
+    orders = items.groupBy("order_id").agg(is_old).where("is_old")
+    items = _with_tiers(items, "order_id", orders.select("order_id", F.lit(False)))
+    units = items.groupBy("inventory_item_id").agg(F.some("_live"), F.some("_archive").alias("old"))
+    stock = _with_tiers(stock, "id", units.where("old").drop("old"))
 
     stored = {}
-    for tier, store, tables in (
-        ("archive", archive.replace, (old_items, old_stock)),
-        ("live", job.publish, (live_items, live_stock)),
-    ):
-        for name, rows in zip(AMOUNTS, tables):
-            stored[name, tier] = store(name.upper(), rows)
+    for tier, store in (("archive", archive.replace), ("live", job.publish)):
+        for name, rows in zip(AMOUNTS, (items, stock)):
+            in_tier = rows.where(F.col(f"_{tier}")).drop("_archive", "_live")
+            stored[name, tier] = store(name.upper(), in_tier)
     return reduce(DataFrame.unionByName, (_monthly(rows, *key) for key, rows in stored.items()))
 
 
-def _having(rows: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame:
-    return rows.join(keys.select(F.col(key).alias("_key")), F.col(key) == F.col("_key"), how)
+def _with_tiers(rows: DataFrame, key: str, archived: DataFrame) -> DataFrame:
+    """Store the rows with the flags ``_archive`` and ``_live``, so one join serves both tiers.
+
+    ``archived`` has each key of the archive once, and whether it also stays live.
+    """
+    keys = splittable(archived.toDF("_key", "_live"), "_key")
+    flags = {"_archive": F.isnotnull("_key"), "_live": F.coalesce("_live", F.lit(True))}
+    flagged = rows.join(keys, F.col(key) == F.col("_key"), "left").withColumns(flags)
+    return materialize(flagged.drop("_key"), "tiers")
 
 
 def _monthly(rows: DataFrame, name: str, tier: str) -> DataFrame:

@@ -15,6 +15,7 @@ from ordermill.plans.capacity import warehouse_size_estimate
 from ordermill.plans.file_checks import run_resent_file_audit
 from ordermill.plans.marts import order_summary, order_summary_first_five
 from ordermill.settings import Lake
+from ordermill.sinks.lake import LakeWarehouse
 from tests.support import assert_rows, assert_same, drive_listing, export, frame, utc, write_exports
 
 
@@ -36,6 +37,20 @@ def test_each_order_has_its_summary_in_one_tier_also_after_a_stop(
     assert_same(old.union(live), order_summary(*(job.read(t.lower()) for t in tables), products))
 
 
+def test_the_tiers_are_stored_without_a_join_for_each(spark, awkward_shop, monkeypatch):
+    job = Job.trial(spark, awkward_shop, archive_before=date(2024, 12, 15))
+    real_replace, joins = LakeWarehouse.replace, []
+
+    def replace(warehouse, table, rows, *options):
+        assert rows.dtypes == job.read(table.lower()).dtypes
+        joins.append(rows._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return real_replace(warehouse, table, rows, *options)
+
+    monkeypatch.setattr(LakeWarehouse, "replace", replace)
+    archive_orders(job)
+    assert joins == [0] * 4
+
+
 def test_the_archive_cannot_be_the_warehouse(spark, empty_shop, tmp_path):
     settings = {"warehouse": Lake(str(tmp_path), "SHOP"), "archive_folder": f"{tmp_path}/"}
     with pytest.raises(SettingsError, match="must not lie"):
