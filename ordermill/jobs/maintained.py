@@ -5,6 +5,9 @@ A load that is finished changes nothing when it is applied again, and one that w
 with its first unfinished step. Load numbers must ascend.
 """
 
+from contextlib import AbstractContextManager
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +23,7 @@ from ordermill.plans.sold_units import (
     money_total,
     units_per_inventory_item,
 )
+from ordermill.session import tasks_for_rows
 from ordermill.sinks.batches import AppendTable, KeyedTable
 
 _UNIT = ["inventory_item_id"]
@@ -101,8 +105,10 @@ class IncrementalMostSold(StoredQuantities):
         if self._mart.has(load_no):
             return
         lookup = inventory_lookup(inventory_items, "product_id", "center_id")
-        new_items = self._items.write(load_no, units_per_inventory_item(order_items))
-        new_stock = self._stock.write(load_no, lookup.rows)
+        with _tasks_for(order_items, inventory_items):
+            new_items = self._items.write(load_no, units_per_inventory_item(order_items))
+            # A batch is sorted as it is written, and an input split can have millions of rows.
+            new_stock = self._stock.write(load_no, lookup.rows.repartition(*lookup.rows.columns))
         touched = BatchKeys(new_items.select(_UNIT).union(new_stock.select(_UNIT)), _UNIT)
         old_items = self._items.read(load_no, touched.narrow)
         old_stock = self._stock.read(load_no, touched.narrow)
@@ -115,7 +121,8 @@ class IncrementalMostSold(StoredQuantities):
             .withColumn("units", -F.col("units"))
         )
         units = arriving.unionByName(matched_late).unionByName(no_longer_unmatched, True)
-        self.add(load_no, marts.quantities_by_name(units, products, distribution_centers))
+        with _tasks_for(new_items, new_stock, old_items, old_stock):
+            self.add(load_no, marts.quantities_by_name(units, products, distribution_centers))
 
 
 class StoredSummaries:
@@ -214,3 +221,8 @@ class DailySales:
     def read(self) -> DataFrame:
         """The table as it stands; ``last_load_no`` is the load that last wrote a day."""
         return self._days.read()
+
+
+def _tasks_for(*tables: DataFrame) -> AbstractContextManager[None]:
+    rows = reduce(DataFrame.union, (table.select(F.lit(1)) for table in tables))
+    return tasks_for_rows(rows.sparkSession, rows.count())

@@ -5,15 +5,24 @@ from pathlib import Path
 
 import pytest
 
+from ordermill import session
 from ordermill.definitions import sql_definition
 from ordermill.errors import OrdermillError, SettingsError
 from ordermill.functions.calendar import exported_between
 from ordermill.jobs import incremental
 from ordermill.jobs.common import Job
-from ordermill.jobs.maintained import LatestOrderItems
+from ordermill.jobs.maintained import IncrementalMostSold, LatestOrderItems
 from ordermill.settings import Source
 from tests.awkward import awkward_exports
-from tests.support import assert_rows, assert_same, deliver, export, sql_result, write_exports
+from tests.support import (
+    assert_rows,
+    assert_same,
+    deliver,
+    export,
+    most_tasks,
+    sql_result,
+    write_exports,
+)
 
 OCTOBER, DECEMBER = date(2024, 10, 1), date(2024, 12, 1)
 
@@ -138,3 +147,15 @@ def test_a_rewritten_source_may_not_change_the_finished_loads(spark, tmp_path, k
     assert_rows(update([OCTOBER, DECEMBER], "2024-11-01", "2024-01-01"), [(2,)])
     with pytest.raises(OrdermillError, match="3 rows for loads that took 2"):
         update([OCTOBER, DECEMBER, None], "2024-11-01", "2024-01-01", None)
+
+
+def test_a_small_load_gets_enough_tasks_for_the_history_it_meets(spark, tmp_path, monkeypatch):
+    mart, ids = IncrementalMostSold(spark, str(tmp_path)), spark.range(30_000)
+    items = ids.toDF("inventory_item_id")
+    stock = ids.selectExpr("id", "1L AS product_id", "1L AS product_distribution_center_id")
+    names = [spark.sql(f"SELECT 1L AS id, '{name}' AS name") for name in ("Coat", "Port")]
+    mart.apply(1, items, stock.limit(0), *names)
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    late = items.limit(0), stock.where("id < 20000")
+    assert most_tasks(spark, lambda: mart.apply(2, *late, *names)) >= 40
+    assert_rows(mart.read(), [(1, "Coat", "Port", 20_000), (None, None, None, 10_000)])
