@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from ordermill.operators.batch_keys import BatchKeys
 from ordermill.operators.components import with_components
 from ordermill.operators.itemsets import frequent_pairs, frequent_sets
-from ordermill.operators.joins import has_heavy_keys, left_join_rows
+from ordermill.operators.joins import has_heavy_keys, left_join_rows, measured
 from ordermill.operators.nearest import FLAT_DEGREES, GREAT_CIRCLE, nearest_site
 from ordermill.operators.ordered import first_rows, with_running
 from ordermill.operators.quantiles import exact_percentiles
 from ordermill.operators.transport import solve_transport
-from tests.support import assert_rows, frame, haversine_km, rows_of
+from tests.support import assert_rows, final_plan, frame, haversine_km, rows_of
 
 
 def nulls_first(row: tuple) -> list[tuple]:
@@ -180,3 +180,15 @@ def test_batch_keys_of_any_spread_and_number_are_covered(spark):
     batch = spread.union(frame(spark, "id bigint", [(-(2**63),), (2**63 - 1,)]))
     history = batch.union(spark.range(10**6).selectExpr("nullif(id, id)"))
     assert BatchKeys(batch, ["id"], broadcast_bytes=0).narrow(history).count() == 70_002
+
+
+@pytest.mark.parametrize(("keys", "is_broadcast"), [(1000, True), (700_000, False)])
+def test_a_lookup_is_broadcast_only_if_its_hash_table_is_small(
+    spark, configure, keys, is_broadcast
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    key = F.xxhash64("id").alias("key")
+    lookup = measured(spark.range(keys).select(key, "id"), "lookup")
+    found = spark.range(5).select(key).join(lookup, "key").select("id")
+    assert ("BroadcastHashJoin" in final_plan(found)) == is_broadcast
+    assert_rows(found, [(no,) for no in range(5)])
