@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 
 from ordermill.llm import first_holders
+from ordermill.storage import glob, scratch_scope, work_folder
 from tests.support import assert_rows, frame
 
 
@@ -32,3 +33,18 @@ def test_first_holders_are_found_across_blocks_buckets_and_passes(spark, monkeyp
 
     shared = (places for places in holders.values() if min(places)[0] < max(places)[0])
     assert_rows(found, [(*place, *min(places)) for places in shared for place in places])
+
+
+def test_the_blocks_of_a_finished_pass_are_freed(spark, monkeypatch):
+    monkeypatch.setattr(first_holders, "BLOCK_WORDS", 10)
+    monkeypatch.setattr(first_holders, "BUCKET_SEEDS", 10)
+    texts = spark.range(0, 40, 1, 20).selectExpr("id doc_id", "id text_hash", "binary('a b') text")
+    steps = lambda words: (words.astype(np.int64), np.arange(2)), lambda doc_id, *_: [(doc_id,)]
+    doc_ids, files = [], []
+    with scratch_scope(spark):
+        scratch = work_folder(spark, "any").rpartition("/")[0]
+        for part in first_holders._parts(texts, *steps, "doc_id bigint"):
+            doc_ids += [doc_id for (doc_id,) in part.collect()]
+            files.append(len(glob(spark, scratch, "*-blocks-*/*/*.parquet")))
+    assert sorted(doc_ids) == list(range(40))
+    assert files[0] > files[1] > files[2] > files[3]
