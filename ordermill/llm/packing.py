@@ -8,17 +8,19 @@ plan from its rank among the pieces of its length.
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.frames import read_corpus
 from ordermill.llm.packing_plan import DEPTH, Layout, plan_layouts
 from ordermill.llm.tokenization import TOKEN_ID, Vocabulary, token_ids, word_vocabulary
-from ordermill.operators.joins import measured
 from ordermill.operators.ordered import with_running
-from ordermill.storage import materialize
+from ordermill.session import INITIAL_PARTITIONS, MOST_PARTITIONS, SHUFFLE_PARTITIONS
+from ordermill.storage import materialize, materialize_bucketed
 
 WINDOW = 2048
+# Up to so many consecutive pieces of a task are stored together, and get their places in one row.
+BLOCK_PIECES = 2**13
 
 _PLACE_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
@@ -82,12 +84,20 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH) ->
 def packed_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW) -> DataFrame:
     """The :func:`token_pieces` with their places. The ids are stored while the plan is made.
 
-    A text of any length is packed whole, and an empty table gives no pieces.
+    They take more room than the texts, so they are never shuffled: the places are sent to the
+    bucket that holds their block. A text of any length is packed whole, and an empty table gives
+    no pieces.
     """
-    pieces = token_pieces(docs, vocabulary, window)
-    pieces = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "tokens")
-    places = place_pieces(pieces.drop("ids"), window).select("piece_id", "sequence_id", "offset")
-    return pieces.join(measured(places, "places"), "piece_id").drop("piece_id")
+    pieces = _stored_in_blocks(token_pieces(docs, vocabulary, window))
+    placed = place_pieces(pieces.drop("ids", "block"), window)
+    in_order = F.sort_array(F.collect_list(F.struct("piece_id", "sequence_id", "offset")))
+    places = placed.groupBy(_block()).agg(in_order.alias("places"))
+    place = F.col("places")[(F.col("piece_id") % BLOCK_PIECES).cast("int")]
+    return (
+        pieces.join(places.hint("shuffle_hash"), "block")
+        .withColumns({"sequence_id": place["sequence_id"], "offset": place["offset"]})
+        .drop("block", "piece_id", "places")
+    )
 
 
 def training_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -117,6 +127,21 @@ def run_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing_manifest(read_corpus(spark, folder), word_vocabulary())
 
 
+def _block() -> Column:
+    return F.expr(f"piece_id div {BLOCK_PIECES}").alias("block")
+
+
+def _stored_in_blocks(pieces: DataFrame) -> DataFrame:
+    """Store the pieces with a ``piece_id`` and their ``block``, within which the ids have no gap.
+
+    A task's ids begin at a multiple of 2**33, so the size of a block must be a power of two.
+    """
+    conf = pieces.sparkSession.conf
+    partitions = max(int(conf.get(key) or 0) for key in (SHUFFLE_PARTITIONS, INITIAL_PARTITIONS))
+    numbered = pieces.withColumn("piece_id", F.monotonically_increasing_id()).select("*", _block())
+    return materialize_bucketed(numbered, "block", min(partitions, MOST_PARTITIONS), "tokens")
+
+
 def _places(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
     """For each run of the plan, which ranks of its length it takes and where they begin."""
     places, dealt, sequence = [], Counter(), 0

@@ -1,6 +1,7 @@
 """Every token lies in exactly one place, sequences are nearly full, and the fit is optimal."""
 
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations_with_replacement
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ordermill.llm import tokenization
+from ordermill.llm import packing, tokenization
 from ordermill.llm.packing import (
     packed_pieces,
     packing_manifest,
@@ -21,6 +22,9 @@ from ordermill.llm.packing import (
 )
 from ordermill.llm.packing_plan import fit_repeats, plan_layouts
 from ordermill.llm.tokenization import Vocabulary, token_ids, word_vocabulary
+from ordermill.operators import joins
+from ordermill.session import INITIAL_PARTITIONS
+from ordermill.storage import configured
 from tests.llm.corpora import ODD_TEXTS, corpus_folder, corpus_rows, documents, prose
 from tests.support import assert_same, frame, records_of, rows_of
 
@@ -69,6 +73,29 @@ def test_sequences_give_the_documents_back(spark):
     assert restored == plain_ids(texts)
 
 
+@pytest.mark.parametrize("sizing", [{}, {INITIAL_PARTITIONS: 13}])
+def test_the_ids_stay_in_place_when_their_places_are_too_many_to_broadcast(
+    spark, monkeypatch, capsys, sizing
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    docs = documents(spark, [prose(no, no) for no in range(40)])
+    with configured(spark, sizing | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        packed_pieces(docs, word_vocabulary(), 32).explain("formatted")
+    exchanged = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert exchanged
+    assert not [columns for columns in exchanged if "ids#" in columns]
+
+
+def test_pieces_get_their_own_places_across_blocks_and_leave_no_table(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_PIECES", 8)
+    docs = documents(spark, [prose(no, no) for no in range(60)]).repartition(3)
+    tables = spark.catalog.listTables("default")
+    packed = packed_pieces(docs, word_vocabulary(), 32)
+    assert spark.catalog.listTables("default") == tables
+    assert_same(packed.drop("ids"), packing_manifest(docs, word_vocabulary(), 32))
+    assert all(zlib.crc32(piece["ids"]) == piece["ids_crc32"] for piece in records_of(packed))
+
+
 def test_a_worker_that_forgets_its_words_gives_the_same_ids(spark, monkeypatch, configure):
     monkeypatch.setattr(tokenization, "MEMO_BYTES", 0)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
