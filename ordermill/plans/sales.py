sales_margin_rollup: count orders before rolling up

Symptom: The tasks that join sales to the catalogue held large hash tables, the best-selling product's task most of all, so they spill as sales grow.
Evidence: The rollup's distinct count kept an entry with money sums per order and group at all four depths. On 0.10 GB that stage made 4,978,473 rows of 1,587,301 and took 210 MB in one task.
Fix: Add sales up per order and product before the catalogue join, count an order at its first line in each group, and roll up only the totals of the brands.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 756 -> 528 s, shuffle 2.73 -> 1.89 GB, spill 0.29 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 55 -> 13 s, peak JVM execution memory of a task 1009 -> 537 MB; at 6 GB of input CPU 3585 -> 1802 s, shuffle 14.35 -> 11.65 GB, spill 6.26 -> 0.13 GB, read 2.39 -> 2.39 GB, longest task 251 -> 22 s, peak JVM execution memory of a task 2820 -> 941 MB; with hot keys, at 1 GB of input CPU 658 -> 548 s, shuffle 2.42 -> 1.71 GB, spill 0.27 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 58 -> 11 s, peak JVM execution memory of a task 1141 -> 537 MB.

@@ -18,18 +18,24 @@ def sales_margin_rollup(
 
     ``depth`` is the number of levels that a row is grouped by; it tells a subtotal from a group
     whose value is null. Items without an inventory row or product count in the null groups.
+
+    An order counts at its first line in each group. So all subtotals are sums over the brands, and
+    no task has to remember every order once for each depth.
     """
-    units = sold_units(order_items, inventory_items, "product_id", "cost", how="left")
-    margin = (F.col("sale_price") - F.col("cost")) * F.col("units")
+    lines = _with_new_depth(_catalogued_lines(order_items, inventory_items, products))
+    orders = {level: f"orders_{level}" for level in range(len(HIERARCHY) + 1)}
+    brands = lines.groupBy(*HIERARCHY).agg(
+        *(F.sum(name).alias(name) for name in ("units", "revenue", "margin")),
+        *(F.count_if(F.col("new_depth") <= level).alias(name) for level, name in orders.items()),
+    )
     depth = len(HIERARCHY) - F.bit_count(F.grouping_id())
+    order_counts = (F.when(depth == level, F.sum(name)) for level, name in orders.items())
     return (
-        with_products(units, products, *HIERARCHY, how="left")
-        .withColumns({"revenue": amount(), "margin": margin})
-        .rollup(*HIERARCHY)
+        brands.rollup(*HIERARCHY)
         .agg(
             depth.alias("depth"),
             F.sum("units").alias("units"),
-            F.count_distinct("order_id").alias("order_count"),
+            F.coalesce(*order_counts).alias("order_count"),
             money_total("revenue").alias("revenue"),
             money_total("margin").alias("margin"),
         )
@@ -37,6 +43,41 @@ def sales_margin_rollup(
     )
 
 
+def _catalogued_lines(
+    order_items: DataFrame, inventory_items: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Units, revenue and margin per order and product, with its place in the hierarchy."""
+    units = sold_units(order_items, inventory_items, "product_id", "cost", how="left")
+    lines = units.groupBy("order_id", "product_id").agg(
+        F.sum("units").alias("sold"),
+        F.sum(amount()).alias("revenue"),
+        F.sum((F.col("sale_price") - F.col("cost")) * F.col("units")).alias("margin"),
+    )
+    # A line is matched as one unit, so ``units`` becomes the number of its product's copies.
+    matched = with_products(lines.withColumn("units", F.lit(1)), products, *HIERARCHY, how="left")
+    copies = F.col("units")
+    return matched.select(
+        "order_id",
+        "product_id",
+        *HIERARCHY,
+        (F.col("sold") * copies).alias("units"),
+        (F.col("revenue") * copies).alias("revenue"),
+        (F.col("margin") * copies).alias("margin"),
+    )
+
+
+def _with_new_depth(lines: DataFrame) -> DataFrame:
+    """Add ``new_depth``: from which depth on a line is its order's first in its group, if any."""
+    has_order = F.isnotnull("order_id")
+    # Lines without an order count at no depth, so they need not meet in one task.
+    order = Window.partitionBy("order_id", F.when(~has_order, F.col("product_id")))
+    changes = (
+        F.when(~F.col(name).eqNullSafe(F.lag(name).over(order.orderBy(*HIERARCHY))), depth)
+        for depth, name in enumerate(("order_id", *HIERARCHY))
+    )
+    return lines.withColumn("new_depth", F.when(has_order, F.coalesce(*changes)))
+
+
 def daily_center_sales(order_items: DataFrame, inventory_items: DataFrame) -> DataFrame:
     """Each center's daily units and revenue, with a trailing week and the change over a week.
 
