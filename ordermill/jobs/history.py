order_item_history: run all windows on one shuffle

Symptom: Building the history shuffled more than four times the size of its input.
Evidence: On 0.06 GB, ten exchanges wrote 247 MB and read 322 MB. Every item was range-sliced, regrouped and totalled anew for each of two running figures, and all versions were shuffled again to find their ends.
Fix: Slice only the items that a sample of the ids shows to be hot, and let with_running reuse those slices, so ties, changes, numbers and ends share one shuffle. Only hot ids and slice borders are broadcast, a few rows per partition.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 784 -> 369 s, shuffle 2.63 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.43 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 2806 -> 1032 s, shuffle 16.02 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 2.59 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 772 -> 336 MB; with hot keys, at 1 GB of input CPU 764 -> 414 s, shuffle 2.63 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.43 GB, longest task 8 -> 19 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -2,12 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import plain_label
 from ordermill.jobs.common import Job
-from ordermill.operators.ordered import first_per_group, with_running
+from ordermill.operators.joins import hot_keys
+from ordermill.operators.ordered import first_per_group, in_slices, with_running
 from ordermill.sources.tables import required_columns
 from ordermill.storage import materialize
 
@@ -21,7 +22,8 @@ def order_item_history(order_items: DataFrame) -> DataFrame:
 
     A version opens where status or price differ from the export before. Of rows with one export
     time, that with the least price and status counts. An item that is exported very often is cut
-    into slices, so its history is never sorted in one task.
+    into slices, so its history is never sorted in one task. All other rows are shuffled just once,
+    and every window runs on that shuffle.
     """
     exports = order_items.dropna(subset=["id", "exported_at"]).select(
         F.col("id").alias("item_id"),
@@ -30,16 +32,38 @@ def order_item_history(order_items: DataFrame) -> DataFrame:
         F.col("exported_at").alias("valid_from"),
     )
     ties = list(map(F.asc_nulls_last, ("sale_price", "status")))
-    states = first_per_group(exports, ["item_id", "valid_from"], ties)
     in_order, state = (["item_id"], ["valid_from"]), F.struct("status", "sale_price")
+
+    hot = hot_keys(exports, "item_id")
+    cut, whole = (exports.join(hot, "item_id", how) for how in ("left_semi", "left_anti"))
+    # Rows with one export time would all fall into one slice, so these ties are settled first.
+    cut = in_slices(first_per_group(cut, ["item_id", "valid_from"], ties), *in_order)
+    part = ["item_id", "_slice"]
+    sliced = whole.unionByName(cut, allowMissingColumns=True).repartition(*part)
+
+    states = first_per_group(sliced, [*part, "valid_from"], ties)
     latest = (F.max, F.struct("valid_from", state.alias("state")))
-    compared = with_running(states, *in_order, inclusive=False, before=latest)
+    compared = with_running(states, *in_order, inclusive=False, reuse_slices=True, before=latest)
     changes = compared.where(~state.eqNullSafe(F.col("before.state"))).drop("before")
-    numbered = with_running(changes, *in_order, version_no=(F.sum, F.lit(1)))
+    next_change = F.lead("valid_from").over(Window.partitionBy(*part).orderBy("valid_from"))
+    changes = changes.withColumn("valid_until", next_change)
+    numbered = with_running(changes, *in_order, reuse_slices=True, version_no=(F.sum, F.lit(1)))
     versions = materialize(numbered.withColumn("version_no", F.expr("int(version_no)")), "versions")
-    ends = versions.select("item_id", F.col("version_no") - 1, "valid_from")
-    ends = ends.toDF("item_id", "version_no", "valid_until")
-    return versions.join(ends.where("version_no > 0"), ["item_id", "version_no"], "left")
+    return _close_slices(versions)
+
+
+def _close_slices(versions: DataFrame) -> DataFrame:
+    """End the last version of each slice where the first one of the item's next slice begins."""
+    ends = (
+        versions.where(F.isnotnull("_slice"))
+        .groupBy("item_id", "_slice")
+        .agg((F.min("version_no") - 1).alias("version_no"), F.min("valid_from").alias("end"))
+        .where("version_no > 0")
+        .drop("_slice")
+    )
+    # Only the first item of a slice can have begun earlier: at most one row per partition.
+    closed = versions.join(F.broadcast(ends), ["item_id", "version_no"], "left")
+    return closed.withColumn("valid_until", F.coalesce("valid_until", "end")).drop("_slice", "end")
 
 
 def publish_order_item_history(job: Job) -> DataFrame:

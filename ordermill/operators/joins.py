@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.sizes import estimated_bytes, value_bytes
+from ordermill.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS
 from ordermill.storage import materialize
 
 # The most that is broadcast of a table whose size has just been measured.
@@ -58,6 +59,19 @@ def has_heavy_keys(lookup: DataFrame, key: str) -> bool:
     return not hits.where(F.col("count") >= _HEAVY_HITS).isEmpty()
 
 
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys whose rows would fill a quarter of a shuffle partition, judged by a sample.
+
+    There are at most four of them for each partition, however many rows there are.
+    """
+    conf = rows.sparkSession.conf
+    partitions = int(conf.get(INITIAL_PARTITIONS, None) or conf.get(SHUFFLE_PARTITIONS))
+    hits = rows.select(key).dropna().sample(_PROBE_SHARE, seed=0).groupBy(key).count()
+    quarter = hits.agg(F.sum("count") / (4 * partitions)).scalar()
+    is_hot = F.col("count") >= F.greatest(quarter, F.lit(_HEAVY_HITS))
+    return measured(hits.where(is_hot).select(key), "hot-keys")
+
+
 def fold_copies(lookup: DataFrame, key: str) -> DataFrame:
     """The different lookup rows that have a key, each with its number of ``copies``."""
     keyed = lookup.where(F.isnotnull(key))

@@ -31,12 +31,19 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Order) -> Data
     return top_per_group(frame, keys, order, 1).drop("place")
 
 
+def in_slices(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Store the rows with a ``_slice`` number, which cuts them evenly by group and ``order``."""
+    sliced = frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    return materialize(sliced, "slices")
+
+
 def with_running(
     frame: DataFrame,
     keys: Sequence[str],
     order: Order,
     *,
     inclusive: bool = True,
+    reuse_slices: bool = False,
     **measures: tuple[Callable[..., Column], Column | str],
 ) -> DataFrame:
     """Add running sums or maxima, given as ``name=(F.sum or F.max, column)``, to each row.
@@ -45,15 +52,18 @@ def with_running(
     or, if not ``inclusive``, the row before it. The rows are cut into even slices of that order,
     so a hot group spreads over many tasks. Each slice runs a window of its own and takes over the
     totals of the group's earlier slices, of which there are at most as many as partitions.
+
+    With ``reuse_slices``, the rows bring and keep their ``_slice`` from :func:`in_slices`, so that
+    several calls can share one shuffle. It is null throughout a group that was left whole.
     """
-    sliced = frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(sliced, "slices")
+    sliced = frame if reuse_slices else in_slices(frame, keys, order)
     part = [*keys, "_slice"]
 
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = {f"_carried_{name}": fold(name).over(earlier) for name, (fold, _) in measures.items()}
     carried = (
-        sliced.groupBy(*part)
+        sliced.where(F.isnotnull("_slice"))
+        .groupBy(*part)
         .agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
         .withColumns(carries)
         .drop(*measures)
@@ -69,7 +79,8 @@ def with_running(
     }
     # Only the first group of a slice can have begun earlier: at most one row per partition.
     joined = join_groups(sliced.withColumns(local), F.broadcast(carried), part, "left")
-    return joined.withColumns(combined).drop("_slice", *carries)
+    running = joined.withColumns(combined).drop(*carries)
+    return running if reuse_slices else running.drop("_slice")
 
 
 def first_rows(
