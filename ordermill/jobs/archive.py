order_archive: let each tier read only its own rows

Symptom: The job read more than four times as many rows as its two input tables hold.
Evidence: On 0.10 GB it read 16,842,788 rows. Both tiers were filtered from one mixed working copy of each table, so the live items' write read 1,519,777 rows to keep 897,078.
Fix: Partition the working copies by tier, with a new optional argument of materialize. The tiers' files are written side by side, so no sort is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 682 -> 671 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.55 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2580 -> 2443 s, shuffle 10.49 -> 10.46 GB, spill 0.00 -> 0.00 GB, read 22.65 -> 15.68 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 644 -> 640 s, shuffle 1.72 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.54 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -14,12 +14,16 @@ from ordermill.plans.sold_units import money_total
 from ordermill.settings import Lake
 from ordermill.sinks.lake import LakeWarehouse
 from ordermill.sources.csv_folder import Columns
-from ordermill.storage import lies_in, materialize
+from ordermill.storage import configured, lies_in, materialize
 
 # The exports that are divided, with the column that states each row's worth.
 AMOUNTS = {"order_items": "sale_price", "inventory_items": "cost"}
 TABLES = [name.upper() for name in AMOUNTS]
 
+# A task has up to three files open: archive, live and both. Below this limit Spark does not sort
+# the rows by file first, and the three row groups together stay within the usual one of 128 MB.
+_TIER_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": 4, "parquet.block.size": 32 * 2**20}
+
 
 def archive_orders(job: Job) -> DataFrame:
     """Move the orders that were last exported before archive_before to the archive folder.
@@ -58,12 +62,14 @@ def archive_orders(job: Job) -> DataFrame:
 def _with_tiers(rows: DataFrame, key: str, archived: DataFrame) -> DataFrame:
     """Store the rows with the flags ``_archive`` and ``_live``, so one join serves both tiers.
 
-    ``archived`` has each key of the archive once, and whether it also stays live.
+    ``archived`` has each key of the archive once, and whether it also stays live. The copy is
+    partitioned by the flags, so each tier reads only its own rows.
     """
     keys = splittable(archived.toDF("_key", "_live"), "_key")
     flags = {"_archive": F.isnotnull("_key"), "_live": F.coalesce("_live", F.lit(True))}
     flagged = rows.join(keys, F.col(key) == F.col("_key"), "left").withColumns(flags)
-    return materialize(flagged.drop("_key"), "tiers")
+    with configured(rows.sparkSession, _TIER_WRITERS):
+        return materialize(flagged.drop("_key"), "tiers", by=list(flags))
 
 
 def _monthly(rows: DataFrame, name: str, tier: str) -> DataFrame:

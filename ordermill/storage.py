@@ -4,7 +4,7 @@ Intermediate results are written under ``spark.checkpoint.dir``, where they outl
 """
 
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
@@ -26,10 +26,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{parent.rstrip('/')}/ordermill-{label}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once and continue from a written copy, which cuts its lineage."""
+def materialize(frame: DataFrame, label: str, by: Sequence[str] | None = None) -> DataFrame:
+    """Compute ``frame`` once and continue from a written copy, which cuts its lineage.
+
+    The copy is partitioned ``by`` these columns, which then come last. A filter on them reads only
+    the rows that it keeps.
+    """
     path = work_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -16,7 +16,16 @@ from ordermill.plans.file_checks import run_resent_file_audit
 from ordermill.plans.marts import order_summary, order_summary_first_five
 from ordermill.settings import Lake
 from ordermill.sinks.lake import LakeWarehouse
-from tests.support import assert_rows, assert_same, drive_listing, export, frame, utc, write_exports
+from tests.support import (
+    assert_rows,
+    assert_same,
+    drive_listing,
+    export,
+    frame,
+    scanned_rows,
+    utc,
+    write_exports,
+)
 
 
 def test_each_order_has_its_summary_in_one_tier_also_after_a_stop(
@@ -51,6 +60,38 @@ def test_the_tiers_are_stored_without_a_join_for_each(spark, awkward_shop, monke
     assert joins == [0] * 4
 
 
+def test_each_tier_reads_only_its_own_rows(spark, awkward_shop, monkeypatch):
+    real_replace, surplus = LakeWarehouse.replace, []
+
+    def replace(warehouse, table, rows, *options):
+        surplus.append(scanned_rows(rows) - rows.count())
+        return real_replace(warehouse, table, rows, *options)
+
+    monkeypatch.setattr(LakeWarehouse, "replace", replace)
+    archive_orders(Job.trial(spark, awkward_shop, archive_before=date(2024, 12, 15)))
+    assert surplus == [0] * 4
+
+
+def test_null_keys_stay_live_and_repeated_rows_stay_repeated_in_their_tiers(spark, tmp_path):
+    old, new = "2023-12-31", "2024-01-01"
+    archived = [(1, 10, old), (1, 10, old), (1, 11, old), (1, None, old)]
+    live = [(2, 11, old), (2, 12, new), (3, 13, old), (3, 13, None), (None, 14, old)]
+    units = [(unit,) for unit in (10, 11, 11, 12, 13, 14, 15, None)]
+    columns = "order_id inventory_item_id exported_at"
+    folder = write_exports(
+        tmp_path,
+        order_items=export("order_items", columns, archived + live),
+        inventory_items=export("inventory_items", "id", units),
+    )
+    job = Job.trial(spark, folder, archive_before=date(2024, 1, 1))
+    archive_orders(job)
+    archive = LakeWarehouse(spark, Lake(job.settings.archive_folder, "SHOP"))
+    for tier, items, stock in ((archive, archived, units[:3]), (job.warehouse, live, units[1:])):
+        keys = tier.read("ORDER_ITEMS").select("order_id", "inventory_item_id")
+        assert_rows(keys, [item[:2] for item in items])
+        assert_rows(tier.read("INVENTORY_ITEMS").select("id"), stock)
+
+
 def test_the_archive_cannot_be_the_warehouse(spark, empty_shop, tmp_path):
     settings = {"warehouse": Lake(str(tmp_path), "SHOP"), "archive_folder": f"{tmp_path}/"}
     with pytest.raises(SettingsError, match="must not lie"):
